@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -36,9 +37,6 @@ class Folder:
         matches = self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))
         return sorted(match.getPath().toString() for match in matches or [])
 
-    def exists(self) -> bool:
-        return self._files.exists(self._root)
-
     def touch(self, name: str) -> None:
         """Create an empty file; fails if it exists."""
         self._files.create(self._new_path(self._root, name), False).close()
@@ -48,9 +46,15 @@ class Folder:
             if not self._files.rename(self._new_path(path), self._new_path(path.removesuffix(old) + new)):
                 raise OSError(f"could not give {path} the ending {new}")
 
-    def create_temporary(self) -> None:
-        """Create this folder, to be removed when the application ends. It must be new."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name, removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/swimshed-{uuid.uuid4().hex}")
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swimshed.functions.geometry import area, shape_from_geojson
+from swimshed.functions.geometry import area, fields, shape_from_geojson, to_geojson, vertex_count
 from swimshed.functions.tiles import TILE
 from swimshed.operators.components import connected_components
 from swimshed.operators.dissolve import dissolve, union_by_tile
 from swimshed.operators.joins import join_null_safe
 from swimshed.operators.ordering import top_k
+from swimshed.operators.simplify import simplified
 from swimshed.operators.spatial_join import intersection_join, intersections
 from swimshed.plans.pools import ORIGIN, POOL
-from swimshed.workspace import materialize
+from swimshed.workspace import materialize, spread
 
 CLUB = ["metro_key", "club_name"]
 
@@ -43,6 +44,17 @@ def dissolved(catchments: DataFrame, keys: Sequence[str]) -> DataFrame:
     return unions.fillna(0, ["polygon_count", "hole_count", "area_deg2"])
 
 
+def thinned(catchments: DataFrame, tolerance_deg: float = 0.0005) -> DataFrame:
+    """Each catchment that has a shape, with a lighter outline and its vertex counts before and after."""
+    shapes = with_shape(spread(catchments.select("catchment_id", "geometry"), "catchment_id"))
+    lighter = F.struct(simplified("shape", tolerance_deg).alias("shape"), vertex_count("shape").alias("vertices_before"))
+    return (
+        shapes.select("catchment_id", fields(lighter))
+        .where("vertices_before > 0")
+        .select("catchment_id", to_geojson("shape").alias("geometry"), "vertices_before", vertex_count("shape").alias("vertices_after"))
+    )
+
+
 def of_clubs(catchments: DataFrame) -> DataFrame:
     return catchments.where("club_name IS NOT NULL")
 

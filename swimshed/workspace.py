@@ -2,35 +2,55 @@
 
 from __future__ import annotations
 
-import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from swimshed.filesystem import Folder, escape_glob
+from swimshed.filesystem import TemporaryFolder, escape_glob
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that all executors can reach and that lasts as long as the application."""
-    return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path that all executors can reach.
+
+    It lasts until the enclosing `scratch_scope` ends or, outside any, as long as the application.
+    """
+    folder = _scope.get() or _application_folder(spark)
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that a block makes when it ends, as each batch of an endless stream must."""
+    folder = TemporaryFolder(spark, _application_folder(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into a scratch table and read them from there.
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch table and read them from there, in their own or another session.
 
     This cuts the lineage and survives lost executors. It also gives the planner the true size, so
     a table is broadcast only while it is under `spark.sql.autoBroadcastJoinThreshold`.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
@@ -39,7 +59,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a few independent Spark actions at the same time, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor() as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in started]
 
 
@@ -55,11 +78,11 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-@functools.lru_cache(maxsize=16)
-def _session_folder(spark: SparkSession) -> str:
-    folder = Folder(spark, f"{_shared_folder(spark)}/swimshed-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+def _application_folder(spark: SparkSession) -> str:
+    key = spark.sparkContext.applicationId, _shared_folder(spark)
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(spark, key[1]).path
+    return _application_folders[key]
 
 
 def _shared_folder(spark: SparkSession) -> str:
