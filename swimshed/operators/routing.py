@@ -96,7 +96,7 @@ def change_stops(labels: DataFrame, changes: DataFrame, traveller: Sequence[str]
     if "legs" in labels.columns:
         walk = leg("walk", "NULL", "arrival_sec - walk_sec", "arrival_sec")
         walked = walked.withColumn("legs", F.expr(f"if(stayed, legs, concat(legs, array({walk})))"))
-    return earliest(walked, traveller)
+    return earliest(walked.where("arrival_sec <= deadline_sec"), traveller)
 
 
 def earliest(labels: DataFrame, traveller: Sequence[str]) -> DataFrame:

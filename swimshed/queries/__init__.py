@@ -1,6 +1,6 @@
 """Ready-made questions about a data folder.
 
 Every public function takes a session and the folder and returns a DataFrame. Those that run a job store
-its output in scratch space; call the job itself to keep it. The .sql files beside them state the same
+its output in scratch space; call the job itself to keep it. The files in sql/ state the same
 results in plain SQL for DuckDB, and the tests hold the two against each other.
 """
