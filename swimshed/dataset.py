@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +34,8 @@ class Dataset:
 
     def check(self, *names: str) -> None:
         """Fail unless the named tables exist with their declared columns."""
-        side_by_side(self.spark, lambda name: check_table(self.spark, self.path(name), INPUT_TABLES[name]), names)
+        checks = (partial(check_table, self.spark, self.path(name), INPUT_TABLES[name]) for name in names)
+        side_by_side(self.spark, *checks)
 
     @cached_property
     def metros(self) -> DataFrame:

@@ -37,6 +37,9 @@ class Folder:
         matches = self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))
         return sorted(match.getPath().toString() for match in matches or [])
 
+    def size_bytes(self) -> int:
+        return self._files.getContentSummary(self._root).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file; fails if it exists."""
         self._files.create(self._new_path(self._root, name), False).close()

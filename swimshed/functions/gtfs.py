@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LAST_SECOND = 100 * 3600 - 1
+
 
 def clock_seconds(text: str) -> Column:
     """Seconds since the start of the service day; null unless the text is H:MM:SS or HH:MM:SS.
@@ -18,6 +20,13 @@ def clock_seconds(text: str) -> Column:
                   + int(substr({clock}, -5, 2)) * 60 + int(substr({clock}, -2)) END""")
 
 
+def may_lie_between(text: str, start_sec: int, end_sec: int) -> Column:
+    """A cheap test on the bare text that all valid times in the span pass, and few others."""
+    start, end = (min(max(seconds, 0), _LAST_SECOND) for seconds in (start_sec, end_sec))
+    first, last = (f"{seconds // 3600:02}:{seconds // 60 % 60:02}:{seconds % 60:02}" for seconds in (start, end))
+    return F.expr(f"lpad(trim({text}), 8, '0') BETWEEN '{first}' AND '{last}'")
+
+
 def is_blank(text: str) -> Column:
     return F.expr(f"coalesce(trim({text}), '') = ''")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,12 +74,11 @@ def ingest_catchments(spark: SparkSession, source: str, output: str, metros: Dat
 
 def ingest_feeds(spark: SparkSession, source: str, data_dir: str) -> Feeds:
     """Load all GTFS feeds under source/metro_key/feed_id into the six timetable tables of a data folder."""
-    tables = read_feeds(spark, source)._asdict()
-
-    def store(name: str) -> DataFrame:
-        return write_table(tables[name], f"{data_dir}/gtfs_{name}.parquet", ["metro_key"])
-
-    return Feeds(*side_by_side(spark, store, tables))
+    writes = [
+        partial(write_table, table, f"{data_dir}/gtfs_{name}.parquet", ["metro_key"])
+        for name, table in read_feeds(spark, source)._asdict().items()
+    ]
+    return Feeds(*side_by_side(spark, *writes))
 
 
 def _with_ids(features: DataFrame, id_column: str, reading_order: list[str]) -> DataFrame:

@@ -42,9 +42,7 @@ def layers_by(shapes: DataFrame, keys: Sequence[str], max_depth: int, *, combine
     what it holds, and a crowded key reaches its last task as one outline per task. Pass `combine=False`
     where groups are known to be small. Empty layers other than the first give no row.
     """
-    keys = list(keys)
-    rows = shapes.select(*keys, "shape")
-    schema = StructType([*rows.schema[:-1], StructField("shape", SHAPE), StructField("depth", IntegerType())])
+    rows, schema = shapes.select(*keys, "shape"), layer_schema(shapes, keys)
     merge = partial(merge_sorted, max_depth=max_depth)
     if combine:
         rows = rows.sortWithinPartitions(*keys).mapInArrow(merge, schema).drop("depth")
@@ -58,6 +56,19 @@ def union_without(once: pa.Array, twice: pa.Array, member: pa.Array) -> pa.Array
     return covered(Rings.concat([*layers[:2], layers[2].reversed()]))[0].to_arrow(len(once))
 
 
+def layer_schema(rows: DataFrame, keys: Sequence[str]) -> StructType:
+    added = [StructField("shape", SHAPE), StructField("depth", IntegerType())]
+    return StructType([*(rows.schema[key] for key in keys), *added])
+
+
+def key_run_starts(keys: pa.RecordBatch) -> np.ndarray:
+    """The rows at which a run of equal keys begins; null equals null."""
+    fresh = np.arange(keys.num_rows) == 0
+    for column in keys.columns:
+        fresh[1:] |= np.diff(column.dictionary_encode("encode").indices.to_numpy()) != 0
+    return np.flatnonzero(fresh)
+
+
 def small_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Re-cut batches so that an overlay's working arrays stay small."""
     for batch in batches:
@@ -91,10 +102,7 @@ def _plain_lists(shapes: pa.Array) -> pa.Array:
 
 def _merge_runs(batch: pa.RecordBatch, max_depth: int) -> pa.RecordBatch:
     keys = batch.drop_columns("shape")
-    fresh = np.arange(batch.num_rows) == 0
-    for column in keys.columns:
-        fresh[1:] |= np.diff(column.dictionary_encode("encode").indices.to_numpy()) != 0
-    starts = np.flatnonzero(fresh)
+    starts = key_run_starts(keys)
     rings = Rings.from_arrow(batch["shape"]).oriented()
     rings = _cascade(rings, np.diff(starts, append=batch.num_rows), max_depth)
     layers = np.union1d(rings.row, np.arange(len(starts)) * max_depth)

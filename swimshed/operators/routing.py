@@ -1,11 +1,15 @@
 """Earliest arrivals on a timetable, for all travellers at once.
 
 The search adds one ride at a time, as in RAPTOR (Delling, Pajor and Werneck, 2012), with each step
-written as equi-joins and minimum aggregates. Nothing is grouped by metro or feed, and no table of all
-stop pairs of a trip is built.
+written as equi-joins and minimum aggregates on whole numbers. Nothing is grouped by metro or feed, and no
+table of all stop pairs of a trip is built.
 
-A label says that a traveller is at a stop: the traveller's key columns, `deadline_sec`, the stop's key
-columns and `arrival_sec`. If the starting labels have a `legs` column, journeys are recorded in it.
+    labels   the traveller's key columns, deadline_sec, stop_no, arrival_sec
+    calls    trip_no, stop_sequence, stop_no, arrival_sec, departure_sec
+    changes  stop_no, to_stop_no, walk_sec
+
+If the starting labels have a `legs` column, journeys are recorded in it. Calls and changes must then also
+have the `feed_id` and `stop_id` they lead to, and calls their `trip_id`.
 """
 
 from __future__ import annotations
@@ -16,13 +20,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swimshed.workspace import materialize
-
-STOP = ("metro_key", "feed_id", "stop_id")
-TRIP = ("metro_key", "feed_id", "trip_id")
+from swimshed.workspace import materialize, spread
 
 
-def leg(kind: str, trip_id: str, start_sec: str, end_sec: str) -> str:
+def leg(kind: str, trip_id: str, start_sec: int | str, end_sec: str) -> str:
     """SQL for one leg of a journey that ends at the row's stop."""
     return f"""named_struct('kind', '{kind}', 'feed_id', feed_id, 'stop_id', stop_id,
         'trip_id', string({trip_id}), 'start_sec', {start_sec}, 'end_sec', {end_sec})"""
@@ -40,17 +41,16 @@ def earliest_arrivals(
 
     One of the `changes` may follow each ride but the last allowed one. With `max_rides` None, the search
     goes on until another ride improves nothing. `may_board` is a condition over the traveller's and the
-    call's columns, so one search can cover several scenarios.
+    call's columns, so one search can cover several scenarios. `starts` is read once per ride.
     """
-    found = frontier = materialize(starts.withColumn("rides", F.lit(0)), "first-stops")
+    found = frontier = starts.withColumn("rides", F.lit(0))
     for rides in count(1):
-        arrivals = alightings(frontier, calls, traveller, may_board).select(*starts.columns)
+        arrivals = earliest(alightings(frontier, calls, traveller, may_board), traveller)
         if rides == max_rides:
             found = found.unionByName(arrivals.withColumn("rides", F.lit(rides)))
             break
-        arrivals = change_stops(earliest(arrivals, traveller), changes, traveller)
-        improved = _improvements(arrivals, found, traveller).withColumn("rides", F.lit(rides))
-        frontier = materialize(improved, "improved-stops")
+        improved = _improvements(change_stops(arrivals, changes, traveller), found, traveller)
+        frontier = materialize(improved.withColumn("rides", F.lit(rides)), "improved-stops")
         if max_rides is None and frontier.isEmpty():
             break
         found = found.unionByName(frontier)
@@ -63,17 +63,18 @@ def alightings(
     """Every call at which a traveller can get off by the deadline after one more ride.
 
     A trip is boarded once, at the first call the traveller can catch, so the work is linear in its length.
+    While the calls are small enough to broadcast, a traveller stays in one task and nothing is shuffled.
     """
     recorded = "legs" in labels.columns
-    waiting = labels.drop("rides").withColumnRenamed("arrival_sec", "ready_sec")
-    catchable = waiting.join(calls, list(STOP)).where(
+    waiting = spread(labels.drop("rides"), *traveller).withColumnRenamed("arrival_sec", "ready_sec")
+    catchable = waiting.join(calls, "stop_no").where(
         f"departure_sec BETWEEN ready_sec AND deadline_sec AND ({may_board})"
     )
-    first_call = [F.min("stop_sequence").alias("boarded_sequence")]
+    first_call = [F.expr("min(stop_sequence) AS boarded_sequence")]
     if recorded:
         first_call.append(F.expr("min_by(struct(departure_sec, legs), stop_sequence) AS boarding"))
-    boarded = catchable.groupBy(*traveller, "deadline_sec", *TRIP).agg(*first_call)
-    later_calls = boarded.join(calls, list(TRIP)).where(
+    boarded = catchable.groupBy("trip_no", *traveller, "deadline_sec").agg(*first_call)
+    later_calls = boarded.join(calls, "trip_no").where(
         "stop_sequence > boarded_sequence AND arrival_sec <= deadline_sec"
     )
     if recorded:
@@ -83,30 +84,23 @@ def alightings(
 
 
 def change_stops(labels: DataFrame, changes: DataFrame, traveller: Sequence[str]) -> DataFrame:
-    """The earliest labels after one change: from a stop to `to_feed_id`, `to_stop_id` in `walk_sec`.
-
-    Staying put is a change like any other, so each stop must be linked to itself.
-    """
-    walked = labels.join(changes, list(STOP)).withColumns({
-        "stayed": F.expr("feed_id = to_feed_id AND stop_id = to_stop_id"),
-        "feed_id": F.col("to_feed_id"),
-        "stop_id": F.col("to_stop_id"),
-        "arrival_sec": F.expr("arrival_sec + walk_sec"),
-    })
+    """The earliest labels after one change. Staying put is a change too: each stop must link to itself."""
+    walked = labels.join(changes, "stop_no").withColumn("arrival_sec", F.expr("arrival_sec + walk_sec"))
     if "legs" in labels.columns:
         walk = leg("walk", "NULL", "arrival_sec - walk_sec", "arrival_sec")
-        walked = walked.withColumn("legs", F.expr(f"if(stayed, legs, concat(legs, array({walk})))"))
-    return earliest(walked.where("arrival_sec <= deadline_sec"), traveller)
+        walked = walked.withColumn("legs", F.expr(f"if(stop_no = to_stop_no, legs, concat(legs, array({walk})))"))
+    in_time = walked.where("arrival_sec <= deadline_sec")
+    return earliest(in_time.withColumn("stop_no", F.col("to_stop_no")), traveller)
 
 
 def earliest(labels: DataFrame, traveller: Sequence[str]) -> DataFrame:
     """The best label per traveller and stop: the earliest and, if rides are counted, the most direct."""
-    keys = [*traveller, "deadline_sec", *STOP]
+    keys = ["stop_no", *traveller, "deadline_sec"]
     if "legs" in labels.columns:
         values = [name for name in ("arrival_sec", "rides", "legs") if name in labels.columns]
         return labels.groupBy(*keys).agg(F.min(F.struct(*values)).alias("best")).select(*keys, "best.*")
     # Plain numbers keep this a hash aggregate; a minimum over structs would sort.
-    best = [F.min("arrival_sec").alias("arrival_sec")]
+    best = [F.expr("min(arrival_sec) AS arrival_sec")]
     if "rides" in labels.columns:
         best.append(F.expr("min_by(rides, shiftleft(bigint(arrival_sec), 32) + rides) AS rides"))
     return labels.groupBy(*keys).agg(*best)
@@ -114,16 +108,18 @@ def earliest(labels: DataFrame, traveller: Sequence[str]) -> DataFrame:
 
 def reversed_in_time(calls: DataFrame) -> DataFrame:
     """The timetable run backwards on negated times: its earliest arrivals are latest departures."""
-    return calls.withColumns({
-        "stop_sequence": F.expr("~stop_sequence"),
-        "arrival_sec": F.expr("-departure_sec"),
-        "departure_sec": F.expr("-arrival_sec"),
-    })
+    return calls.selectExpr(
+        "trip_no",
+        "stop_no",
+        "~stop_sequence AS stop_sequence",
+        "-departure_sec AS arrival_sec",
+        "-arrival_sec AS departure_sec",
+    )
 
 
 def _improvements(labels: DataFrame, found: DataFrame, traveller: Sequence[str]) -> DataFrame:
     """Labels that beat all found so far; only those can lead anywhere new."""
-    keys = [*traveller, *STOP]
+    keys = [*traveller, "stop_no"]
     known = found.selectExpr(*(f"{name} AS known_{name}" for name in (*keys, "arrival_sec")))
     same_place = " AND ".join(f"{key} = known_{key}" for key in keys)
     return labels.join(known, F.expr(f"{same_place} AND known_arrival_sec <= arrival_sec"), "left_anti")

@@ -12,14 +12,13 @@ from swimshed.functions.geometry import has_shape
 from swimshed.functions.gtfs import calendar_date, clock_seconds, is_blank
 from swimshed.operators.joins import join_null_safe
 from swimshed.operators.proximity import within_distance
-from swimshed.operators.routing import TRIP
 from swimshed.plans.catchments import with_shape
 from swimshed.plans.census import REPORTED_GROUPS
 from swimshed.plans.pools import POOL, located
 from swimshed.plans.trips import stretches, trip_summaries
 from swimshed.sources.gtfs import Feeds
 from swimshed.sources.json_arrays import json_object
-from swimshed.sources.schemas import FEED, GROUP_COUNTS, GTFS, without
+from swimshed.sources.schemas import FEED, GROUP_COUNTS, GTFS, TRIP, without
 
 MOVED_M = 100
 
@@ -159,4 +158,4 @@ def _trip_issues(feeds: Feeds) -> DataFrame:
         "trip_without_calls": "backward IS NULL",
         "backward_trip": "backward",
     }
-    return _with_issues(trips.join(trip_summaries(stretches(feeds.stop_times)), list(TRIP), "left"), checks)
+    return _with_issues(trips.join(trip_summaries(stretches(feeds.stop_times)), TRIP, "left"), checks)

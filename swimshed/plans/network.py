@@ -8,12 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swimshed.functions.gtfs import may_lie_between
 from swimshed.functions.sphere import walk_seconds
 from swimshed.operators.proximity import chained_groups, within_distance
-from swimshed.operators.routing import STOP
-from swimshed.plans.timetable import located_stops, timetable
+from swimshed.plans.timetable import located_stops, running_trips
+from swimshed.plans.trips import sound_stretches
 from swimshed.sources.gtfs import Feeds
-from swimshed.workspace import materialize
+from swimshed.sources.schemas import STOP, TRIP
+from swimshed.workspace import lookup_table, materialize, numbered, side_by_side
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,15 @@ class TravelRules:
 
 @dataclass(frozen=True)
 class Network:
-    """Stored `stops`, timetable `calls` and walking `changes`, ready for any number of searches."""
+    """Stored tables for any number of searches.
+
+    `stops` and `trips` give each a number, `stop_no` or `trip_no`. The large tables, `calls` and walking
+    `changes`, hold only numbers, which makes them several times cheaper to join and shuffle.
+    """
 
     rules: TravelRules
     stops: DataFrame
+    trips: DataFrame
     calls: DataFrame
     changes: DataFrame
 
@@ -62,24 +69,30 @@ class Network:
 def build_network(
     feeds: Feeds, rules: TravelRules, seconds: tuple[int, int] | None = None, days: tuple[date, date] | None = None
 ) -> Network:
-    """Prepare routing for the rules' day and time, or for a wider span of seconds or days."""
-    start, end = seconds or (rules.depart_sec, rules.deadline_sec)
-    calls = timetable(feeds, *(days or [rules.service_date])).drop("direction_id", "last_sequence")
-    calls = materialize(calls.where(f"departure_sec >= {start} AND arrival_sec <= {end}"), "calls")
-    stops = materialize(located_stops(feeds.stops), "stops")
-    return Network(rules, stops, calls, walking_changes(stops, rules).drop("distance_m"))
-
+    """Prepare routing for the rules' day and time, or for a wider span of seconds or days.
 
-def walking_changes(stops: DataFrame, rules: TravelRules) -> DataFrame:
-    """From each stop to each stop of its metro within a short walk, itself included."""
-    targets = stops.withColumnsRenamed({"feed_id": "to_feed_id", "stop_id": "to_stop_id"})
-    pairs = within_distance(stops, targets, rules.change_walk_m, 3 * rules.change_walk_m, ["metro_key"])
-    return pairs.withColumn("walk_sec", walk_seconds("distance_m", rules.walk_m_per_sec))
+    Trips that are not under way in the span are set aside first, so most calls are never parsed.
+    """
+    spark = feeds.stops.sparkSession
+    start, end = seconds or (rules.depart_sec, rules.deadline_sec)
+    in_span = may_lie_between("arrival_time", start, end) | may_lie_between("departure_time", start, end)
+    under_way = feeds.stop_times.where(in_span).select(*TRIP).distinct()
+    running = running_trips(feeds, *(days or (rules.service_date, rules.service_date)))
+    trips, stops = side_by_side(
+        spark,
+        lambda: numbered(running.join(under_way, TRIP, "left_semi"), "trip_no"),
+        lambda: numbered(located_stops(feeds.stops), "stop_no"),
+    )
+    packed = sound_stretches(feeds.stop_times.join(trips, TRIP).join(stops, STOP), ["trip_no"], "stop_no")
+    calls = packed.selectExpr("trip_no", "inline(timed)").where(f"departure_sec >= {start} AND arrival_sec <= {end}")
+    changes = _short_walks(stops, rules).select("stop_no", "to_stop_no", "walk_sec")
+    stored = side_by_side(spark, lambda: lookup_table(calls, "calls"), lambda: lookup_table(changes, "changes"))
+    return Network(rules, stops, trips, *stored)
 
 
 def footpaths(stops: DataFrame, rules: TravelRules) -> DataFrame:
-    """The walks between different stops, in both directions."""
-    walks = walking_changes(stops, rules).where("feed_id != to_feed_id OR stop_id != to_stop_id")
+    """The short walks between different stops of a metro, in both directions."""
+    walks = _short_walks(stops, rules).where("feed_id != to_feed_id OR stop_id != to_stop_id")
     return walks.withColumnsRenamed({"feed_id": "from_feed_id", "stop_id": "from_stop_id"})
 
 
@@ -94,3 +107,10 @@ def stop_groups(stops: DataFrame, rules: TravelRules) -> DataFrame:
         F.count("*").alias("feed_count"),
     )
     return members.select(*STOP, "component").join(groups, "component").drop("component")
+
+
+def _short_walks(stops: DataFrame, rules: TravelRules) -> DataFrame:
+    """From each stop to each stop of its metro within a change's walk, itself included."""
+    targets = stops.withColumnsRenamed({name: f"to_{name}" for name in ("feed_id", "stop_id", "stop_no")})
+    pairs = within_distance(stops, targets, rules.change_walk_m, 3 * rules.change_walk_m, ["metro_key"])
+    return pairs.withColumn("walk_sec", walk_seconds("distance_m", rules.walk_m_per_sec))

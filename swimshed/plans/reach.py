@@ -5,26 +5,27 @@ Origins are rows of `pools_by_metro` with a point. Walks are straight lines.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swimshed.functions.estimates import percent, total
-from swimshed.functions.sphere import METRES_PER_DEGREE, walk_seconds
-from swimshed.operators.overlay import union_by
+from swimshed.functions.sphere import walk_seconds
+from swimshed.operators.discs import union_of_discs
 from swimshed.operators.proximity import within_distance
-from swimshed.operators.routing import STOP, earliest_arrivals, leg
+from swimshed.operators.routing import earliest_arrivals, leg
 from swimshed.plans.census import at_centroids, group_sums, metro_totals
 from swimshed.plans.network import Network, TravelRules
 from swimshed.plans.pools import ORIGIN
-from swimshed.workspace import materialize, spread
+from swimshed.sources.schemas import STOP
+from swimshed.workspace import lookup_table, materialize
 
+# A facility listed under two metros is one traveller, since the two networks share no stop.
 TRAVELLER = ["facility_id"]
+ORIGIN_STOP = [*ORIGIN, "feed_id", "stop_id"]
 DISC_SIDES = 32
 
-_DISC_BLOCK_DEG = 0.25
 _QUANTILE_ACCURACY = 1000
 
 
@@ -40,59 +41,70 @@ def walk_access(origins: DataFrame, stops: DataFrame, rules: TravelRules) -> Dat
     )
 
 
-def first_labels(walks: DataFrame, rules: TravelRules, *scenario: str, depart: int | str | None = None) -> DataFrame:
+def first_walks(origins: DataFrame, network: Network) -> DataFrame:
+    """The stored `walk_sec` from each traveller's origin to each `stop_no` nearby."""
+    walks = walk_access(origins, network.stops, network.rules)
+    return materialize(walks.select(*TRAVELLER, "stop_no", "walk_sec"), "first-walks")
+
+
+def first_labels(walks: DataFrame, rules: TravelRules, depart: int | str | None = None) -> DataFrame:
     """Routing labels at the end of the first walks, which start at `depart` or as the rules say."""
     depart = rules.depart_sec if depart is None else depart
     times = f"{depart} + {rules.budget_sec} AS deadline_sec", f"{depart} + walk_sec AS arrival_sec"
-    return walks.selectExpr(*TRAVELLER, *scenario, *STOP, *times)
+    return walks.selectExpr("* EXCEPT (walk_sec)", *times)
 
 
-def reached_stops(origins: DataFrame, network: Network, *, with_legs: bool = False) -> DataFrame:
-    """The earliest arrival at each stop in reach, its rides and, if asked for, the `legs` of one journey."""
+def search(walks: DataFrame, network: Network) -> DataFrame:
+    """The earliest arrival and its rides at each stop in reach of the first walks, with the stop's columns."""
     rules = network.rules
-    starts = first_labels(walk_access(origins, network.stops, rules), rules)
-    if with_legs:
-        starts = starts.withColumn("legs", F.expr(f"array({leg('walk', 'NULL', rules.depart_sec, 'arrival_sec')})"))
-    arrivals = earliest_arrivals(starts, network.calls, network.changes, TRAVELLER, rules.max_rides)
-    return arrivals.selectExpr("metro_key", "* EXCEPT (metro_key, deadline_sec)")
+    arrivals = earliest_arrivals(first_labels(walks, rules), network.calls, network.changes, TRAVELLER, rules.max_rides)
+    return arrivals.join(network.stops, "stop_no")
+
+
+def reached_stops(origins: DataFrame, network: Network) -> DataFrame:
+    """The earliest `arrival_sec` at each stop in reach of each origin, and the fewest `rides` for it."""
+    return search(first_walks(origins, network), network).select(*ORIGIN_STOP, "arrival_sec", "rides")
+
+
+def itineraries(origins: DataFrame, network: Network) -> DataFrame:
+    """Like `reached_stops`, with the `legs` of one journey that achieves each arrival."""
+    rules, names = network.rules, network.stops.select("stop_no", *STOP)
+    first_leg = F.expr(f"array({leg('walk', 'NULL', rules.depart_sec, 'arrival_sec')})")
+    starts = first_labels(first_walks(origins, network), rules).join(names, "stop_no")
+    calls = network.calls.join(names, "stop_no").join(network.trips.select("trip_no", "trip_id"), "trip_no")
+    changes = network.changes.join(names.withColumnRenamed("stop_no", "to_stop_no"), "to_stop_no")
+    arrivals = earliest_arrivals(
+        starts.withColumn("legs", first_leg).drop(*STOP),
+        lookup_table(calls, "named-calls"),
+        lookup_table(changes, "named-changes"),
+        TRAVELLER,
+        rules.max_rides,
+    )
+    return arrivals.join(names, "stop_no").select(*ORIGIN_STOP, "arrival_sec", "rides", "legs")
 
 
-def last_walk_starts(origins: DataFrame, reached: DataFrame, network: Network) -> DataFrame:
+def last_walk_starts(origins: DataFrame, walks: DataFrame, network: Network) -> DataFrame:
     """Where a last walk can begin, and its `radius_m`: the origin itself and every stop reached."""
-    rules = network.rules
-    place = [*ORIGIN, "lon", "lat"]
+    rules, place = network.rules, [*ORIGIN, "lon", "lat"]
     at_origin = origins.selectExpr(*place, f"{rules.depart_sec} AS arrival_sec", "true AS is_origin")
-    at_stops = reached.join(network.stops, list(STOP)).selectExpr(*place, "arrival_sec", "false AS is_origin")
+    at_stops = search(walks, network).selectExpr(*place, "arrival_sec", "false AS is_origin")
     radius = F.expr(f"{float(rules.walk_m_per_sec)}D * ({rules.deadline_sec} - arrival_sec)")
     return at_origin.unionByName(at_stops).withColumn("radius_m", radius)
 
 
 def catchment_shapes(origins: DataFrame, network: Network, sides: int = DISC_SIDES) -> DataFrame:
     """Each origin with its `stop_count` and the `shape` of all land it reaches within the budget."""
-    centres = materialize(last_walk_starts(origins, reached_stops(origins, network), network), "walk-starts")
+    centres = materialize(last_walk_starts(origins, first_walks(origins, network), network), "walk-starts")
     counts = centres.groupBy(*ORIGIN).agg(F.expr("count_if(NOT is_origin) AS stop_count"))
-    # Only centres are shuffled. Discs are drawn where their neighbours are and merged on the spot.
-    block = [F.floor(F.col(axis) / _DISC_BLOCK_DEG) for axis in ("lon", "lat")]
-    discs = spread(centres.where("radius_m > 0"), *ORIGIN, *block).withColumn("shape", disc(sides))
-    return union_by(discs, ORIGIN).join(origins.join(counts, ORIGIN), ORIGIN)
-
-
-def disc(sides: int) -> Column:
-    """A regular polygon of `radius_m` around `lon`, `lat`, starting due east."""
-    north, east = f"radius_m / {METRES_PER_DEGREE}", f"radius_m / ({METRES_PER_DEGREE} * cos(radians(lat)))"
-    angles = [2 * math.pi * (corner % sides) / sides for corner in range(sides + 1)]
-    corners = ", ".join(f"array({math.cos(angle)}D, {math.sin(angle)}D)" for angle in angles)
-    return F.expr(f"""
-        array(transform(array(array({east}, {north})), span ->
-            transform(array({corners}), unit -> array(lon + span[0] * unit[0], lat + span[1] * unit[1]))))""")
+    return origins.join(counts, ORIGIN).join(union_of_discs(centres, ORIGIN, sides).hint("merge"), ORIGIN)
 
 
 def travel_times(origins: DataFrame, network: Network, tracts: DataFrame) -> DataFrame:
     """Door-to-door `travel_sec` from each origin to each tract centre in reach, in any metro."""
     rules = network.rules
-    centres = last_walk_starts(origins, reached_stops(origins, network), network)
+    centres = last_walk_starts(origins, first_walks(origins, network), network)
     cell_m = rules.budget_sec * rules.walk_m_per_sec * 2 / 3
-    targets = materialize(at_centroids(tracts, "geoid"), "tract-centres")
+    targets = lookup_table(at_centroids(tracts, "geoid"), "tract-centres")
     walks = within_distance(centres, targets, "radius_m + 1", cell_m).withColumn(
         "travel_sec", F.expr(f"arrival_sec - {rules.depart_sec}") + walk_seconds("distance_m", rules.walk_m_per_sec)
     )
@@ -134,7 +146,7 @@ def population_near_service(tracts: DataFrame, metros: DataFrame, network: Netwo
     """The people within a first walk of a stop of their metro that has a departure in the rules' hour."""
     rules = network.rules
     departures = network.calls.where(f"departure_sec BETWEEN {rules.depart_sec} AND {rules.deadline_sec}")
-    served = network.stops.join(departures.select(*STOP).distinct(), list(STOP), "left_semi")
+    served = network.stops.join(departures.select("stop_no").distinct(), "stop_no", "left_semi")
     radius_m = rules.first_walk_sec * rules.walk_m_per_sec
     centres = at_centroids(tracts, "metro_key", "geoid", "population")
     near = (

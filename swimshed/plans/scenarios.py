@@ -6,6 +6,7 @@ A scenario is one more column in the traveller's key, so all scenarios share a s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,51 +14,44 @@ from pyspark.sql import functions as F
 
 from swimshed.functions.estimates import total
 from swimshed.operators.ordering import top_k
-from swimshed.operators.routing import (
-    STOP,
-    alightings,
-    change_stops,
-    earliest,
-    earliest_arrivals,
-    reversed_in_time,
-)
+from swimshed.operators.routing import alightings, change_stops, earliest, earliest_arrivals, reversed_in_time
 from swimshed.plans.network import Network, TravelRules, build_network
 from swimshed.plans.pools import ORIGIN
-from swimshed.plans.reach import TRAVELLER, first_labels, walk_access
+from swimshed.plans.reach import ORIGIN_STOP, TRAVELLER, first_labels, first_walks
 from swimshed.sources.gtfs import Feeds
-from swimshed.sources.schemas import FEED
-from swimshed.workspace import materialize
+from swimshed.sources.schemas import ROUTE
+from swimshed.workspace import lookup_table, materialize, numbered
 
-ROUTE = [*FEED, "route_id"]
 BUS_ROUTE_TYPE = 3
 
-_PAIR = [*ORIGIN, "feed_id", "stop_id"]
+_PAIR = ["stop_no", *TRAVELLER]
 
 
 def direct_rides(origins: DataFrame, network: Network) -> DataFrame:
     """The earliest arrival at each stop that one ride reaches, and how many trips get there in time."""
-    starts = first_labels(walk_access(origins, network.stops, network.rules), network.rules)
-    return alightings(starts, network.calls, TRAVELLER).groupBy(*_PAIR).agg(
-        F.min("arrival_sec").alias("arrival_sec"), F.count_distinct("trip_id").alias("trip_count")
+    starts = first_labels(first_walks(origins, network), network.rules)
+    arrivals = alightings(starts, network.calls, TRAVELLER).groupBy(*_PAIR).agg(
+        F.min("arrival_sec").alias("arrival_sec"), F.count_distinct("trip_no").alias("trip_count")
     )
+    return arrivals.join(network.stops, "stop_no").select(*ORIGIN_STOP, "arrival_sec", "trip_count")
 
 
 def by_departure_time(origins: DataFrame, feeds: Feeds, rules: TravelRules, departures: Sequence[int]) -> DataFrame:
     """The number of stops reached and the mean time to them, for each origin and second of leaving."""
     network = build_network(feeds, rules, seconds=(min(departures), max(departures) + rules.budget_sec))
     scenario = F.explode(F.lit(list(departures))).alias("depart_sec")
-    walks = walk_access(origins, network.stops, rules).select("*", scenario)
-    reached = _search(first_labels(walks, rules, "depart_sec", depart="depart_sec"), network, "depart_sec")
-    return _summary(origins.select(*ORIGIN, scenario), reached, rules)
+    starts = first_labels(first_walks(origins, network).select("*", scenario), rules, "depart_sec")
+    return _summary(origins.select(*ORIGIN, scenario), _search(starts, network, "depart_sec"), network)
 
 
 def by_day(origins: DataFrame, feeds: Feeds, rules: TravelRules, first: date, last: date) -> DataFrame:
     """The number of stops reached and the mean time to them, for each origin and service date."""
     network = build_network(feeds, rules, days=(first, last))
+    network = _with_trip_facts(network, network.trips.select("trip_no", "service_dates"))
     scenario = F.expr(f"explode(sequence(DATE '{first}', DATE '{last}')) AS service_date")
-    starts = first_labels(walk_access(origins, network.stops, rules).select("*", scenario), rules, "service_date")
+    starts = first_labels(first_walks(origins, network).select("*", scenario), rules)
     reached = _search(starts, network, "service_date", "array_contains(service_dates, service_date)")
-    return _summary(origins.select(*ORIGIN, scenario), reached, rules)
+    return _summary(origins.select(*ORIGIN, scenario), reached, network)
 
 
 def week_of(day: date) -> tuple[date, date]:
@@ -68,22 +62,20 @@ def week_of(day: date) -> tuple[date, date]:
 def arrive_by(origins: DataFrame, feeds: Feeds, rules: TravelRules) -> DataFrame:
     """The latest `leave_sec` at each stop that gets a traveller to the pool by the rules' time of day."""
     network = build_network(feeds, rules, seconds=(rules.depart_sec - rules.budget_sec, rules.depart_sec))
-    starts = first_labels(walk_access(origins, network.stops, rules), rules, depart=-rules.depart_sec)
+    starts = first_labels(first_walks(origins, network), rules, -rules.depart_sec)
     calls = reversed_in_time(network.calls)
     reached = earliest_arrivals(starts, calls, network.changes, TRAVELLER, rules.max_rides)
-    return reached.selectExpr(*_PAIR, "-arrival_sec AS leave_sec", "rides")
+    return reached.join(network.stops, "stop_no").selectExpr(*ORIGIN_STOP, "-arrival_sec AS leave_sec", "rides")
 
 
 def bus_only(origins: DataFrame, network: Network, routes: DataFrame) -> DataFrame:
     """Each origin's reach on all modes and on buses alone, and the delay that buses alone cause."""
     buses = routes.where(f"route_type = {BUS_ROUTE_TYPE}").selectExpr(*ROUTE, "true AS is_bus").distinct()
-    calls = materialize(network.calls.join(buses, ROUTE, "left"), "calls-by-mode")
-    rules = network.rules
-    walks = walk_access(origins, network.stops, rules).selectExpr("*", "explode(array(false, true)) AS by_bus")
-    starts, traveller = first_labels(walks, rules, "by_bus"), [*TRAVELLER, "by_bus"]
-    reached = earliest_arrivals(starts, calls, network.changes, traveller, rules.max_rides, "is_bus OR NOT by_bus")
+    network = _with_trip_facts(network, network.trips.join(buses, ROUTE).select("trip_no", "is_bus"))
+    walks = first_walks(origins, network).selectExpr("*", "explode(array(false, true)) AS by_bus")
+    reached = _search(first_labels(walks, network.rules), network, "by_bus", "is_bus OR NOT by_bus")
     delay = F.expr("min(if(by_bus, arrival_sec, NULL)) - min(arrival_sec) AS delay_sec")
-    counts = reached.groupBy(*_PAIR).agg(delay).groupBy(*ORIGIN).agg(
+    counts = reached.groupBy(*_PAIR).agg(delay).join(network.stops, "stop_no").groupBy(*ORIGIN).agg(
         F.count("*").alias("stop_count"),
         F.count("delay_sec").alias("bus_stop_count"),
         F.expr("count_if(delay_sec > 0) AS delayed_stops"),
@@ -98,6 +90,10 @@ def route_closure_impact(origins: DataFrame, network: Network) -> DataFrame:
     One search keeps the earliest arrival per combination of routes. Only the routes of a pair's fastest
     journey matter to it, and the best combination without such a route is what remains.
     """
+    if network.rules.transfers != 1:
+        raise ValueError("route closures are worked out for journeys with one transfer")
+    routes = numbered(network.trips.where("route_id IS NOT NULL").select(*ROUTE).distinct(), "route_no")
+    network = _with_trip_facts(network, network.trips.join(routes, ROUTE).select("trip_no", "route_no"))
     options = _arrivals_by_routes(origins, network)
     in_order = Window.partitionBy(*_PAIR).orderBy("arrival_sec", "first_route", "second_route")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -109,9 +105,9 @@ def route_closure_impact(origins: DataFrame, network: Network) -> DataFrame:
         ranked.withColumns({**fallbacks, "place": F.row_number().over(in_order)})
         .where("place = 1")
         .withColumn("second_route", F.nullif("second_route", "first_route"))
-        .selectExpr(*ORIGIN, f"stack(2, {closures}) AS (route, delay_sec)")
-        .where("route IS NOT NULL AND NOT delay_sec <=> 0")
-        .groupBy("metro_key", "route")
+        .selectExpr(*TRAVELLER, f"stack(2, {closures}) AS (route_no, delay_sec)")
+        .where("route_no IS NOT NULL AND NOT delay_sec <=> 0")
+        .groupBy("route_no")
         .agg(
             F.count_distinct("facility_id").alias("pools_affected"),
             F.expr("count_if(delay_sec IS NULL) AS lost_pairs"),
@@ -119,23 +115,25 @@ def route_closure_impact(origins: DataFrame, network: Network) -> DataFrame:
             total("delay_sec"),
         )
     )
-    return impacts.selectExpr("metro_key", "route.*", "* EXCEPT (metro_key, route)")
+    return routes.join(impacts, "route_no").drop("route_no")
 
 
 def _arrivals_by_routes(origins: DataFrame, network: Network) -> DataFrame:
     """The earliest arrival per origin, stop and the routes of up to two rides; null where there is none."""
-    rules = network.rules
-    if rules.transfers != 1:
-        raise ValueError("route closures are worked out for journeys with one transfer")
-    route = F.expr("if(route_id IS NULL, NULL, struct(feed_id, route_id))")
     one_route, two_routes = [*TRAVELLER, "first_route"], [*TRAVELLER, "first_route", "second_route"]
-    walked = materialize(first_labels(walk_access(origins, network.stops, rules), rules), "first-stops")
-    rode = earliest(alightings(walked, network.calls, TRAVELLER).withColumn("first_route", route), one_route)
-    changed = materialize(change_stops(rode, network.changes, one_route), "after-first-ride")
+    walked = first_labels(first_walks(origins, network), network.rules)
+    rode = alightings(walked, network.calls, TRAVELLER).withColumnRenamed("route_no", "first_route")
+    changed = materialize(change_stops(earliest(rode, one_route), network.changes, one_route), "first-rides")
     # Whichever route is cut, one of the two earliest ways to a stop is left, so later ones never help.
     boarding = top_k(changed, _PAIR, ["arrival_sec", "first_route"], 2).drop("place")
-    rode_again = alightings(boarding, network.calls, one_route).withColumn("second_route", route)
-    return earliest(rode_again, two_routes).unionByName(changed, True).unionByName(walked, True)
+    rode_again = alightings(boarding, network.calls, one_route).withColumnRenamed("route_no", "second_route")
+    options = earliest(rode_again, two_routes).unionByName(changed, allowMissingColumns=True)
+    return options.unionByName(walked, allowMissingColumns=True)
+
+
+def _with_trip_facts(network: Network, facts: DataFrame) -> Network:
+    """Copy facts about trips onto their calls, where a search can test them."""
+    return replace(network, calls=lookup_table(network.calls.join(facts, "trip_no", "left"), "calls"))
 
 
 def _earliest_without(route: str) -> Column:
@@ -147,9 +145,9 @@ def _search(starts: DataFrame, network: Network, scenario: str, may_board: str =
     return earliest_arrivals(starts, network.calls, network.changes, traveller, network.rules.max_rides, may_board)
 
 
-def _summary(searches: DataFrame, reached: DataFrame, rules: TravelRules) -> DataFrame:
-    counts = reached.groupBy(*searches.columns).agg(
+def _summary(searches: DataFrame, reached: DataFrame, network: Network) -> DataFrame:
+    counts = reached.join(network.stops, "stop_no").groupBy(*searches.columns).agg(
         F.count("*").alias("stop_count"),
-        F.expr(f"avg(arrival_sec - deadline_sec + {rules.budget_sec}) AS mean_travel_sec"),
+        F.expr(f"avg(arrival_sec - deadline_sec + {network.rules.budget_sec}) AS mean_travel_sec"),
     )
     return searches.join(counts, searches.columns, "left").fillna(0, "stop_count")

@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimshed.functions.gtfs import calendar_date
-from swimshed.operators.routing import STOP, TRIP
-from swimshed.plans.trips import stretches, trip_summaries
+from swimshed.plans.trips import sound_stretches
 from swimshed.sources.gtfs import Feeds
-from swimshed.sources.schemas import FEED, WEEKDAYS
-
-SERVICE = [*FEED, "service_id"]
+from swimshed.sources.schemas import SERVICE, STOP, TRIP, WEEKDAYS
 
 # The GTFS exception types.
 _DAY_ADDED, _DAY_REMOVED = 1, 2
@@ -47,18 +44,21 @@ def located_stops(stops: DataFrame) -> DataFrame:
     return positioned.where("lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90").distinct()
 
 
-def timetable(feeds: Feeds, first: date, last: date | None = None) -> DataFrame:
-    """The usable calls of the trips that run on a day, or on any day up to `last`.
+def running_trips(feeds: Feeds, first: date, last: date) -> DataFrame:
+    """Each trip that runs between two days, once, with its `service_dates` among them."""
+    days = service_days(feeds.calendar, feeds.calendar_dates, first, last)
+    services = days.groupBy(*SERVICE).agg(F.collect_list("service_date").alias("service_dates"))
+    return feeds.trips.distinct().join(services, SERVICE).drop("service_id")
+
+
+def timetable(feeds: Feeds, day: date) -> DataFrame:
+    """The usable calls of the trips that run on a day, with their route, direction and `last_sequence`.
 
     Calls without a valid time or a located stop are dropped, and then trips whose times run backward.
-    Each call carries its trip's route, direction, `service_dates` and `last_sequence`.
     """
-    days = service_days(feeds.calendar, feeds.calendar_dates, first, last or first)
-    services = days.groupBy(*SERVICE).agg(F.collect_list("service_date").alias("service_dates"))
-    running = feeds.trips.distinct().join(services, SERVICE).drop("service_id")
-    packed = stretches(feeds.stop_times.join(located_stops(feeds.stops), list(STOP), "left_semi"))
-    sound = trip_summaries(packed).where("NOT backward").drop("backward").join(running, list(TRIP))
-    return packed.select(*TRIP, "timed").join(sound, list(TRIP)).selectExpr("* EXCEPT (timed)", "inline(timed)")
+    at_stops = feeds.stop_times.join(located_stops(feeds.stops), STOP, "left_semi")
+    packed = sound_stretches(at_stops).join(running_trips(feeds, day, day).hint("merge"), TRIP)
+    return packed.selectExpr("* EXCEPT (timed, service_dates)", "inline(timed)")
 
 
 def headways(calls: DataFrame, evening_start_sec: int, evening_end_sec: int) -> DataFrame:

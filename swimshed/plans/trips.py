@@ -7,18 +7,19 @@ What concerns a whole trip is then worked out from one short summary per stretch
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimshed.functions.gtfs import clock_seconds
-from swimshed.operators.routing import TRIP
-
-STRETCH = [*TRIP, "stretch"]
+from swimshed.sources.schemas import TRIP
 
+_STRETCH = [*TRIP, "stretch"]
 _STRETCH_BITS = 10
 
 
-def stretches(stop_times: DataFrame) -> DataFrame:
+def stretches(stop_times: DataFrame, trip: Sequence[str] = TRIP, stop: str = "stop_id") -> DataFrame:
     """One row per stretch, with its distinct `calls` in order and, in `timed`, those that have a time.
 
     A call with only one valid time uses it for both `arrival_sec` and `departure_sec`.
@@ -26,33 +27,47 @@ def stretches(stop_times: DataFrame) -> DataFrame:
     parsed = stop_times.withColumns({
         "stretch": F.shiftright("stop_sequence", _STRETCH_BITS),
         "arrives": clock_seconds("arrival_time"),
-        "departs": clock_seconds("departure_time"),
+        "departs": F.when(F.expr("NOT departure_time <=> arrival_time"), clock_seconds("departure_time")),
     })
-    calls = F.expr("""
+    calls = F.expr(f"""
         sort_array(collect_set(struct(
-            stop_sequence, stop_id,
+            stop_sequence, {stop},
             coalesce(arrives, departs) AS arrival_sec, coalesce(departs, arrives) AS departure_sec)))""")
-    packed = parsed.groupBy(*STRETCH).agg(calls.alias("calls"))
+    # The aggregate sorts, which is quickest with the most varied key first.
+    packed = parsed.groupBy(*reversed(trip), "stretch").agg(calls.alias("calls"))
     return packed.withColumn("timed", F.expr("filter(calls, call -> call.arrival_sec IS NOT NULL)"))
 
 
-def trip_summaries(stretches: DataFrame) -> DataFrame:
+def trip_summaries(packed: DataFrame, trip: Sequence[str] = TRIP) -> DataFrame:
     """Per trip: whether its times ever run `backward`, and the `last_sequence` that has a time."""
-    times = "flatten(transform(timed, call -> array(call.arrival_sec, call.departure_sec))) AS times"
-    spans = stretches.selectExpr(*STRETCH, times, "array_max(timed.stop_sequence) AS last_sequence").selectExpr(
-        "* EXCEPT (times)",
-        "times != sort_array(times) AS backward",
-        "array_min(times) AS first_sec",
-        "array_max(times) AS last_sec",
+    last_time = """aggregate(timed, 0, (so_far, call) ->
+        if(call.arrival_sec BETWEEN so_far AND call.departure_sec, call.departure_sec, NULL))"""
+    spans = packed.selectExpr(
+        *trip,
+        "stretch",
+        "get(timed, 0).arrival_sec AS first_sec",
+        f"{last_time} AS last_sec",
+        "try_element_at(timed, -1).stop_sequence AS last_sequence",
     )
-    before = Window.partitionBy(*TRIP).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*reversed(trip)).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        spans.withColumn("overlaps", F.max("last_sec").over(before) > F.col("first_sec"))
-        .groupBy(*TRIP)
-        .agg(F.expr("bool_or(backward OR overlaps IS TRUE) AS backward"), F.max("last_sequence").alias("last_sequence"))
+        spans.withColumn("earlier_sec", F.max("last_sec").over(before))
+        .groupBy(*trip)
+        .agg(
+            F.expr("bool_or(last_sec IS NULL OR (first_sec < earlier_sec) IS TRUE) AS backward"),
+            F.expr("max(last_sequence) AS last_sequence"),
+        )
     )
 
 
+def sound_stretches(stop_times: DataFrame, trip: Sequence[str] = TRIP, stop: str = "stop_id") -> DataFrame:
+    """The `timed` calls of the trips that never run backward, still packed, with their `last_sequence`."""
+    packed = stretches(stop_times, trip, stop)
+    sound = trip_summaries(packed, trip).where("NOT backward").drop("backward")
+    # Packed rows are far wider than the planner assumes; it must not pick them for a broadcast.
+    return packed.select(*trip, "timed").join(sound.hint("merge"), list(reversed(trip)))
+
+
 def interpolated_times(stop_times: DataFrame) -> DataFrame:
     """A `time_sec` for each untimed call, spaced evenly between the timed calls before and after it."""
     packed = stretches(stop_times).withColumn(
@@ -63,7 +78,7 @@ def interpolated_times(stop_times: DataFrame) -> DataFrame:
     )
     gaps = (
         packed.where("size(timed) < size(calls)")
-        .join(_anchors_around(packed), STRETCH)
+        .join(_anchors_around(packed), _STRETCH)
         .selectExpr("*", "posexplode(calls) AS (place, call)")
         .where("call.arrival_sec IS NULL")
         .selectExpr(
@@ -88,10 +103,10 @@ def _anchors_around(packed: DataFrame) -> DataFrame:
         for order in (F.asc("stretch"), F.desc("stretch"))
     )
     ends = packed.selectExpr(
-        *STRETCH, "size(calls) AS length", "array_max(anchors) AS earlier", "array_min(anchors) AS later"
+        *_STRETCH, "size(calls) AS length", "array_max(anchors) AS earlier", "array_min(anchors) AS later"
     ).withColumn("start", F.sum("length").over(in_order) - F.col("length"))
     nearest = _shifted(ends, 1).withColumns({"earlier": F.max("earlier").over(before), "later": F.min("later").over(after)})
-    return _shifted(nearest, -1).select(*STRETCH, "earlier", "later")
+    return _shifted(nearest, -1).select(*_STRETCH, "earlier", "later")
 
 
 def _shifted(ends: DataFrame, sign: int) -> DataFrame:

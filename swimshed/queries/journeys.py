@@ -38,7 +38,7 @@ def reach_unlimited_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def fastest_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs of a fastest journey from each pool to each stop it reaches."""
     data = Dataset(spark, data_dir)
-    return reach.reached_stops(data.origins, data.network, with_legs=True)
+    return reach.itineraries(data.origins, data.network)
 
 
 def pool_tract_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:

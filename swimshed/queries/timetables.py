@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from swimshed.dataset import Dataset
-from swimshed.operators.routing import TRIP
 from swimshed.plans import audits, network, timetable, trips
+from swimshed.sources.schemas import TRIP
 from swimshed.sources.tables import write_table
 from swimshed.workspace import scratch_path
 

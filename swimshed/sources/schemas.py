@@ -27,7 +27,11 @@ RACE_COUNTS = (
 GROUP_COUNTS = (*RACE_COUNTS, "population_hispanic_latino")
 POPULATION_COUNTS = ("population", *GROUP_COUNTS)
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
-FEED = ("metro_key", "feed_id")
+FEED = ["metro_key", "feed_id"]
+STOP = [*FEED, "stop_id"]
+TRIP = [*FEED, "trip_id"]
+ROUTE = [*FEED, "route_id"]
+SERVICE = [*FEED, "service_id"]
 SHAPE_TYPE = "array<array<array<array<double>>>>"
 
 METROS = {

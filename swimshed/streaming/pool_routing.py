@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swimshed.operators.routing import STOP
 from swimshed.plans.network import Network
 from swimshed.plans.pools import ORIGIN, located, pools_by_metro
 from swimshed.plans.reach import reached_stops
-from swimshed.sources.schemas import typed
+from swimshed.sources.schemas import STOP, typed
 from swimshed.streaming.job import StreamingJob
 from swimshed.workspace import materialize
 

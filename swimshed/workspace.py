@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -13,10 +13,10 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swimshed.filesystem import TemporaryFolder, escape_glob
+from swimshed.filesystem import Folder, TemporaryFolder, escape_glob
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -51,18 +51,30 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     a table is broadcast only while it is under `spark.sql.autoBroadcastJoinThreshold`.
     """
     spark = spark or rows.sparkSession
+    return _store(rows, scratch_path(spark, label), spark)
+
+
+def lookup_table(rows: DataFrame, label: str) -> DataFrame:
+    """Materialize rows that others are joined to, as the side to broadcast if their size allows it.
+
+    Beyond `spark.sql.autoBroadcastJoinThreshold` there is no hint, and the joins shuffle.
+    """
+    spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    stored = _store(rows, path, spark)
+    return stored.hint("broadcast") if Folder(spark, path).size_bytes() <= _broadcast_limit(spark) else stored
+
 
+def numbered(rows: DataFrame, column: str) -> DataFrame:
+    """A lookup table of the rows, each with a unique number. Being stored, the numbers cannot change."""
+    return lookup_table(rows.withColumn(column, F.monotonically_increasing_id()), column)
 
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run a few independent Spark actions at the same time, so that small ones do not idle the cluster."""
-    with ThreadPoolExecutor() as threads:
-        started = [
-            threads.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        ]
+    with ThreadPoolExecutor(len(actions)) as threads:
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        started = [threads.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in started]
 
 
@@ -78,6 +90,17 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
+
+
 def _application_folder(spark: SparkSession) -> str:
     key = spark.sparkContext.applicationId, _shared_folder(spark)
     if key not in _application_folders:
