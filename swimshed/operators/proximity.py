@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swimshed.functions.sphere import EARTH_RADIUS_M, great_circle_m
+from swimshed.functions.geometry import fields
+from swimshed.functions.sphere import great_circle_m
 from swimshed.operators.components import with_component
+from swimshed.operators.grid import CELL, REACH, in_own_cell, in_reached_cells
 from swimshed.operators.ordering import top_k
 from swimshed.workspace import materialize, spread
 
-_CELL = ("cell_lon", "cell_lat")
-_MIN_CELL_M = 0.01
+# Just under 1 / sqrt(2), so that a cell's diagonal is shorter than the radius.
 _CLIQUE_CELL_RADII = 0.7
 
 _SEARCH_LEVELS = 7
@@ -37,12 +37,11 @@ def within_distance(
     centre looks into the cells its circle reaches, so a pair comes once. Circles must not cross
     longitude 180 or a pole.
     """
-    pairs = _in_reached_cells(centres, radius_m, cell_m).join(_as_targets(points, cell_m), [*on, *_CELL])
-    return (
-        pairs.withColumn("distance_m", great_circle_m("lon", "lat", "point_lon", "point_lat"))
-        .where(f"abs(lat - point_lat) <= degrees({_angle(radius_m)}) AND distance_m <= {radius_m}")
-        .drop("lon", "lat", "point_lon", "point_lat", *_CELL)
-    )
+    pairs = in_reached_cells(centres, radius_m, cell_m).join(_as_targets(points, cell_m), [*on, *CELL])
+    in_box = pairs.where("abs(lat - point_lat) <= reach_lat AND abs(lon - point_lon) <= reach_lon")
+    distance = great_circle_m("lon", "lat", "point_lon", "point_lat").alias("distance_m")
+    measured = in_box.select("*", fields(F.struct(distance))).where(f"distance_m <= {radius_m}")
+    return measured.drop("lon", "lat", "point_lon", "point_lat", *CELL, *REACH)
 
 
 def chained_groups(points: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
@@ -52,16 +51,16 @@ def chained_groups(points: DataFrame, radius_m: float, on: Sequence[str] = ()) -
     asks only whether a point has a partner in a nearby cell, and no pairs of points are ever listed.
     """
     cell_m = radius_m * _CLIQUE_CELL_RADII
-    cell_name = F.to_json(F.struct(*on, *_CELL))
-    members = _in_own_cell(points, cell_m).withColumn("a", cell_name)
+    cell_name = F.to_json(F.struct(*on, *CELL))
+    members = in_own_cell(points, cell_m).withColumn("a", cell_name)
     probes = members.selectExpr(*on, "lon", "lat", "a", "struct(cell_lon, cell_lat) AS own_cell")
-    probes = _in_reached_cells(probes, radius_m, cell_m).where("struct(cell_lon, cell_lat) > own_cell")
-    keys = {name: f"point_{name}" for name in (*on, *_CELL)}
+    probes = in_reached_cells(probes, radius_m, cell_m).where("struct(cell_lon, cell_lat) > own_cell")
+    keys = {name: f"point_{name}" for name in (*on, *CELL)}
     spots = _as_targets(points.select(*on, "lon", "lat").distinct(), cell_m).withColumnsRenamed(keys)
     same_cell = F.expr(" AND ".join(f"{mine} = {theirs}" for mine, theirs in keys.items()))
     close = great_circle_m("lon", "lat", "point_lon", "point_lat") <= radius_m
     links = probes.join(spots, same_cell & close, "left_semi").select("a", cell_name.alias("b"))
-    return with_component(members, "a", links).drop("a", *_CELL)
+    return with_component(members, "a", links).drop("a", *CELL)
 
 
 def nearest(centres: DataFrame, points: DataFrame, centre_id: str, point_id: str, k: int) -> DataFrame:
@@ -91,30 +90,8 @@ def nearest(centres: DataFrame, points: DataFrame, centre_id: str, point_id: str
     return top_k(candidates, [centre_id], ["distance_m", point_id], k, "nearness")
 
 
-def _angle(radius_m: float | str) -> str:
-    """The radius in radians, with a millimetre to spare for rounding."""
-    return f"((({radius_m}) + 0.001D) / {EARTH_RADIUS_M})"
-
-
-def _cell(degrees: str, cell_m: float) -> str:
-    return f"floor(({degrees}) / {math.degrees(max(cell_m, _MIN_CELL_M) / EARTH_RADIUS_M)}D)"
-
-
-def _in_own_cell(points: DataFrame, cell_m: float) -> DataFrame:
-    return points.selectExpr("*", *(f"{_cell(axis, cell_m)} AS cell_{axis}" for axis in ("lon", "lat")))
-
-
 def _as_targets(points: DataFrame, cell_m: float) -> DataFrame:
-    return _in_own_cell(points, cell_m).withColumnsRenamed({"lon": "point_lon", "lat": "point_lat"})
-
-
-def _in_reached_cells(centres: DataFrame, radius_m: float | str, cell_m: float) -> DataFrame:
-    angle = _angle(radius_m)
-    half_width = f"asin(least(sin({angle}) / cos(radians(lat)), 1))"
-    for axis, reach in (("lon", half_width), ("lat", angle)):
-        first, last = (_cell(f"{axis} {sign} degrees({reach})", cell_m) for sign in "-+")
-        centres = centres.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-    return centres
+    return in_own_cell(points, cell_m).withColumnsRenamed({"lon": "point_lon", "lat": "point_lat"})
 
 
 def _cell_pyramid(points: DataFrame) -> DataFrame:

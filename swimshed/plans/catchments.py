@@ -20,6 +20,9 @@ from swimshed.workspace import materialize, spread
 
 CLUB = ["metro_key", "club_name"]
 
+# Tiles about as large as a catchment, which keeps the outlines it is tested against short.
+_REGION_ZOOM = 12
+
 
 def with_shape(features: DataFrame) -> DataFrame:
     return features.withColumn("shape", shape_from_geojson("geometry"))
@@ -110,7 +113,8 @@ def clusters(catchments: DataFrame) -> DataFrame:
     Each catchment is linked to the polygons of the metro's union that it touches, not to other
     catchments, so a pile of them on one spot makes as many links as it has members.
     """
-    polygons = union_by_tile(catchments, ["metro_key"]).selectExpr("*", "posexplode(shape) AS (part, rings)")
+    union = union_by_tile(catchments, ["metro_key"], _REGION_ZOOM)
+    polygons = union.selectExpr("*", "posexplode(shape) AS (part, rings)")
     name = "concat_ws('/', z, x, y, part, metro_key) AS region"
     regions = materialize(polygons.selectExpr("metro_key", name, "array(rings) AS shape"), "regions")
     members = ["catchment_id", *CLUB]

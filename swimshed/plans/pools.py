@@ -39,10 +39,16 @@ def distinct_pools(pools: DataFrame) -> DataFrame:
 
 def pending_pools(pools: DataFrame, catchments: DataFrame) -> DataFrame:
     """The distinct pools without any stored catchment, each with a `label` to show."""
-    pending = join_null_safe(distinct_pools(pools), catchments.select(*POOL).distinct(), POOL, "left_anti")
+    pending = join_null_safe(pools, catchments.select(*POOL).distinct(), POOL, "left_anti")
     return pending.withColumn("label", caption("club_name", "pool_name"))
 
 
+def routing_status(pools: DataFrame, catchments: DataFrame) -> DataFrame:
+    """Per metro, how many of the distinct pools have a stored catchment."""
+    done = join_null_safe(pools, catchments.selectExpr(*POOL, "true AS done").distinct(), POOL, "left")
+    return done.groupBy("metro_key").agg(F.count("done").alias("pools_done"), F.count("*").alias("pools_total"))
+
+
 def host_tracts(
     facilities: DataFrame, tract_shapes: DataFrame, demographics: DataFrame, county_metro: DataFrame
 ) -> DataFrame:

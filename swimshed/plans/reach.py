@@ -95,8 +95,13 @@ def last_walk_starts(origins: DataFrame, walks: DataFrame, network: Network) ->
 def catchment_shapes(origins: DataFrame, network: Network, sides: int = DISC_SIDES) -> DataFrame:
     """Each origin with its `stop_count` and the `shape` of all land it reaches within the budget."""
     centres = materialize(last_walk_starts(origins, first_walks(origins, network), network), "walk-starts")
+    return with_catchment(origins, centres, union_of_discs(centres, ORIGIN, sides))
+
+
+def with_catchment(origins: DataFrame, centres: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Give each origin its shape, and the `stop_count` among its `last_walk_starts`."""
     counts = centres.groupBy(*ORIGIN).agg(F.expr("count_if(NOT is_origin) AS stop_count"))
-    return origins.join(counts, ORIGIN).join(union_of_discs(centres, ORIGIN, sides).hint("merge"), ORIGIN)
+    return origins.join(counts, ORIGIN).join(shapes.hint("merge"), ORIGIN)
 
 
 def travel_times(origins: DataFrame, network: Network, tracts: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def headways(calls: DataFrame, evening_start_sec: int, evening_end_sec: int) ->
 
     Departures are counted per second first, which bounds the window and the median at the busiest stop.
     """
-    line = [*STOP, "route_id", "direction_id"]
+    line = [*reversed(STOP), "route_id", "direction_id"]
     seconds = calls.where("stop_sequence < last_sequence").groupBy(*line, "departure_sec").count()
     previous = F.lag("departure_sec").over(Window.partitionBy(*line).orderBy("departure_sec"))
     gaps = (
@@ -75,7 +75,7 @@ def headways(calls: DataFrame, evening_start_sec: int, evening_end_sec: int) ->
         .where("departures > 0")
     )
     in_evening = f"departure_sec BETWEEN {evening_start_sec} AND {evening_end_sec}"
-    return gaps.groupBy(*line).agg(
+    summary = gaps.groupBy(*line).agg(
         F.sum("departures").alias("departures"),
         F.min("departure_sec").alias("first_sec"),
         F.max("departure_sec").alias("last_sec"),
@@ -83,6 +83,7 @@ def headways(calls: DataFrame, evening_start_sec: int, evening_end_sec: int) ->
         F.expr("percentile(gap, 0.5, departures) AS median_gap_sec"),
         F.max("gap").alias("max_gap_sec"),
     )
+    return summary.select(*STOP, *summary.drop(*STOP).columns)
 
 
 def hourly_service(calls: DataFrame) -> DataFrame:

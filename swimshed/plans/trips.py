@@ -24,8 +24,10 @@ def stretches(stop_times: DataFrame, trip: Sequence[str] = TRIP, stop: str = "st
 
     A call with only one valid time uses it for both `arrival_sec` and `departure_sec`.
     """
-    parsed = stop_times.withColumns({
-        "stretch": F.shiftright("stop_sequence", _STRETCH_BITS),
+    # Later joins would infer these filters on one side only, and so keep Spark from sharing the shuffle.
+    keyed = stop_times.where(" AND ".join(f"{key} IS NOT NULL" for key in (*trip, "stop_sequence")))
+    parsed = keyed.withColumns({
+        "stretch": F.expr(f"coalesce(shiftright(stop_sequence, {_STRETCH_BITS}), 0)"),
         "arrives": clock_seconds("arrival_time"),
         "departs": F.when(F.expr("NOT departure_time <=> arrival_time"), clock_seconds("departure_time")),
     })

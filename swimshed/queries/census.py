@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swimshed.dataset import Dataset
 from swimshed.functions.geometry import area, bounds, fields, perimeter
-from swimshed.jobs.tracts import build_tracts, read_tracts
+from swimshed.jobs.tracts import CENSUS_TABLES, build_tracts, read_tracts
 from swimshed.plans import audits, census
 from swimshed.sources.tables import write_table
 from swimshed.workspace import scratch_path
@@ -15,8 +15,7 @@ from swimshed.workspace import scratch_path
 def build_metro_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed metros' tracts with their demographics, as stored in GeoJSON."""
     data, output = Dataset(spark, data_dir), scratch_path(spark, "tracts")
-    inputs = map(data.path, ("county_metro", "tract_shapes", "tract_demographics"))
-    build_tracts(spark, data.metros, *inputs, output)
+    build_tracts(spark, data.metros, *map(data.path, CENSUS_TABLES), output)
     return read_tracts(spark, output).withColumnRenamed("shape", "geometry")
 
 

@@ -16,10 +16,16 @@ def pools_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools that have no stored catchment yet."""
     data = Dataset(spark, data_dir)
-    pending = pools.pending_pools(data.pools, data.table("catchments"))
+    pending = pools.pending_pools(pools.distinct_pools(data.pools), data.table("catchments"))
     return pending.select(*pools.ORIGIN, "club_name", "pool_name", "label", "lon", "lat")
 
 
+def routing_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each metro's pools have a stored catchment, and how many it has in all."""
+    data = Dataset(spark, data_dir)
+    return pools.routing_status(pools.distinct_pools(data.pools), data.table("catchments"))
+
+
 def pool_host_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tract that each pool stands in, and whether it lies in the metro given for the pool."""
     tables = ("facilities", "tract_shapes", "tract_demographics", "county_metro")

@@ -7,6 +7,7 @@ a time may write to an output.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import SparkSession
 
 from swimshed.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_COMMITTED"
 
 
@@ -60,3 +63,4 @@ class Commits:
         name = f"commit={number:010d}-{'full' if full else 'delta'}-{uuid.uuid4().hex[:8]}"
         yield f"{self.folder.path}/{name}"
         self.folder.touch(f"{name}/{_MARKER}")
+        log.info("wrote %s/%s", self.folder.path, name)

@@ -88,6 +88,7 @@ GTFS = {
     },
     "calendar_dates": {**typed("string", *FEED, "service_id", "exception_date"), "exception_type": "int"},
 }
+STREETS = typed("double", "from_lon", "from_lat", "to_lon", "to_lat")
 INPUT_TABLES = {
     "metros": METROS,
     "county_metro": COUNTY_METRO,
