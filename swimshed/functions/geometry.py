@@ -95,7 +95,7 @@ def total_bounds() -> list[Column]:
 
 
 def centroid(shape: str) -> Column:
-    """`lon` and `lat` of the planar centre of area, holes excluded; null without area."""
+    """`lon` and `lat` of the planar centre of area, holes excluded; both null without area."""
     ring_moments = """
         aggregate(
             transform(ring, xy -> named_struct('x', xy[0] - base[0], 'y', xy[1] - base[1])),
@@ -108,7 +108,7 @@ def centroid(shape: str) -> Column:
             s -> transform(array(s.mass, s.mx, s.my), m -> m * sign(s.mass) * if(place = 0, 1, -1)))"""
     return F.expr(f"""
         transform(array(get(get(get({shape}, 0), 0), 0)), base -> aggregate(
-            flatten(transform({shape}, rings -> transform(rings, (ring, place) -> {ring_moments}))),
+            flatten(transform(coalesce({shape}, array()), rings -> transform(rings, (ring, place) -> {ring_moments}))),
             array(0D, 0D, 0D),
             (total, moments) -> zip_with(total, moments, (t, m) -> t + m),
             total -> named_struct('lon', base[0] + try_divide(total[1], 3 * total[0]),

@@ -67,14 +67,17 @@ def predict_access(coverage: Coverage, facilities: DataFrame, stops: DataFrame,
     centres = at_centroids(coverage.outlines, "geoid")
     nearby = within_distance(centres, stops.select("lon", "lat"), NEARBY_STOP_M, NEARBY_STOP_M)
     tracts = (
-        nearest_pools(coverage.outlines, facilities, 1)
+        nearest_pools(coverage.outlines, facilities)
+        .groupBy("geoid")
+        .agg(F.min("distance_m").alias("nearest_m"), F.max("distance_m").alias("third_nearest_m"))
         .join(coverage.tracts, "geoid")
         .join(nearby.groupBy("geoid").agg(F.count("*").alias("nearby_stops")), "geoid", "left")
         .join(coverage.cuts.selectExpr("geoid", "true AS touched").distinct(), "geoid", "left")
         .join(coverage.catchments.selectExpr("metro_key", "true AS routed").distinct(), "metro_key", "left")
     )
     features = {
-        "log_distance": "ln(1 + distance_m)",
+        "log_nearest": "ln(1 + nearest_m)",
+        "log_third_nearest": "ln(1 + third_nearest_m)",
         "log_stops": "ln(1 + coalesce(nearby_stops, 0))",
         "log_density": "ln(1 + coalesce(try_divide(1e6 * population, aland), 0))",
     }
@@ -82,7 +85,7 @@ def predict_access(coverage: Coverage, facilities: DataFrame, stops: DataFrame,
         tracts,
         features,
         f"if(routed, {_TRAIN_OR_TEST}, 'score') AS split",
-        "distance_m AS nearest_m",
+        "nearest_m",
         "if(routed, touched IS NOT NULL, NULL) AS reached",
     ).withColumn("label", F.expr("double(reached)"))
     training = rows.where("split = 'train'")

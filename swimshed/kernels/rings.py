@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+ARROW_SHAPE = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
 X_AXIS, Y_AXIS = "real", "imag"
 
 

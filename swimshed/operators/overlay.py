@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from swimshed.functions.geometry import SHAPE
 from swimshed.kernels.overlay import covered
-from swimshed.kernels.rings import Rings, ranges
+from swimshed.kernels.rings import ARROW_SHAPE, Rings, ranges
 from swimshed.workspace import spread
 
 _SHAPES_PER_OVERLAY = 8
@@ -84,7 +84,7 @@ def merge_sorted(batches: Iterable[pa.RecordBatch], max_depth: int) -> Iterator[
     """
     pending, room = [], _SLICE_BYTES // 2
     for batch in small_slices(batches):
-        pending.append(batch.set_column(batch.num_columns - 1, "shape", _plain_lists(batch["shape"])))
+        pending.append(batch.set_column(batch.num_columns - 1, "shape", batch["shape"].cast(ARROW_SHAPE)))
         room -= batch.nbytes
         if room < 0:
             merged = _merge_runs(pa.concat_batches(pending), max_depth)
@@ -96,10 +96,6 @@ def merge_sorted(batches: Iterable[pa.RecordBatch], max_depth: int) -> Iterator[
         yield _merge_runs(pa.concat_batches(pending), max_depth)
 
 
-def _plain_lists(shapes: pa.Array) -> pa.Array:
-    return shapes.cast(pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))
-
-
 def _merge_runs(batch: pa.RecordBatch, max_depth: int) -> pa.RecordBatch:
     keys = batch.drop_columns("shape")
     starts = key_run_starts(keys)

@@ -50,7 +50,7 @@ def read_shapefiles(
         f"rtrim({name}) AS {name}" if kind == "string" else f"try_cast({name} AS {kind}) AS {name}"
         for name, kind in attributes.items()
     )
-    return records.selectExpr(*values, "geometry")
+    return records.selectExpr(*values, "if(size(geometry) > 0, geometry, NULL) AS geometry")
 
 
 class _Shapefile:

@@ -12,6 +12,9 @@ from swimshed.operators.joins import join_null_safe
 from swimshed.sources.commits import Commits
 from swimshed.sources.schemas import Columns, ddl
 
+# Empty files with this prefix name a table's key columns, so that any reader can resolve its commits.
+_KEY_MARKER = "_KEY-"
+
 
 class Table:
     """A Parquet table that changes by whole commits.
@@ -69,6 +72,9 @@ class Table:
         if self.partition_by:
             # Gives each folder few files, and still splits a large one over several tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        for name in self.key:
+            if not self.commits.folder.glob(_KEY_MARKER + name):
+                self.commits.folder.touch(_KEY_MARKER + name)
         with self.commits.writing(full=full, number=number) as path:
             rows.write.partitionBy(*self.partition_by).parquet(path)
 
@@ -81,9 +87,10 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def read_table(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read plain Parquet, or a table without a key that this module wrote."""
+    """Read plain Parquet, or the current rows of a `Table`."""
     if _has_commits(spark, path):
-        return Table(spark, path, columns).read()
+        markers = Folder(spark, path).glob(f"{_KEY_MARKER}*")
+        return Table(spark, path, columns, [marker.rsplit(_KEY_MARKER, 1)[1] for marker in markers]).read()
     return spark.read.schema(ddl(columns)).parquet(escape_glob(path))
 
 
@@ -91,10 +98,12 @@ def check_table(spark: SparkSession, path: str, columns: Columns) -> None:
     """Fail unless the stored table has all declared columns, which would otherwise read as nulls."""
     files = Commits(spark, path).latest_path() if _has_commits(spark, path) else path
     stored = dict(spark.read.parquet(escape_glob(files)).dtypes)
+    # A value in a folder's name has no type of its own.
+    in_names = {folder.rsplit("/", 1)[1].split("=")[0] for folder in Folder(spark, files).glob("*=*")}
     faults = [
         f"{name} should be {kind} but is {stored.get(name, 'missing')}"
         for name, kind in columns.items()
-        if stored.get(name) != kind
+        if stored.get(name) != kind and name not in in_names
     ]
     if faults:
         raise ValueError(f"{path}: {'; '.join(faults)}")
