@@ -32,6 +32,13 @@ from swimshed.streaming.pool_routing import PoolRouting
 from swimshed.streaming.routing_progress import RoutingProgress
 from swimshed.streaming.tract_access import TractAccess
 
+# Used unless the session sets them: split crowded join keys, and keep stream state off the heap.
+PREFERRED_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (catchments, census, coverage, equity, journeys, pools, report, timetables)
@@ -62,8 +69,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("swimshed").setLevel(logging.INFO)
-    settings = {"spark.sql.adaptive.forceOptimizeSkewedJoin": True}
-    spark = SparkSession.builder.appName(f"swimshed {options.command}").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(f"swimshed {options.command}").getOrCreate()
+    for key, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     options.run(spark, options)
 
 
@@ -90,7 +98,8 @@ def _catchments(spark: SparkSession, options: Namespace) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """write the access report as GeoJSON, CSV and JSON"""
-    build_report(spark, Dataset(spark, options.data).metros, options.tracts, options.catchments, options.output)
+    metros = Dataset(spark, options.data).metros
+    build_report(spark, metros, options.tracts, options.catchments, options.output, in_parts=options.in_parts)
 
 
 def _tiles(spark: SparkSession, options: Namespace) -> None:
@@ -101,7 +110,7 @@ def _tiles(spark: SparkSession, options: Namespace) -> None:
 
 def _study(spark: SparkSession, options: Namespace) -> None:
     """run or restart all four stages"""
-    run_study(spark, options.data, options.output, _rules(options), options.version)
+    run_study(spark, options.data, options.output, _rules(options), options.version, in_parts=options.in_parts)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
@@ -143,13 +152,16 @@ def _parser() -> ArgumentParser:
     routing = _with_rules(command(_catchments, "data", "output"))
     routing.add_argument("--metro", action="append", help="route only this metro; can be repeated")
     routing.add_argument("--streets", metavar="PATH", help="a table of street segments for walks to follow")
-    command(_report, "data", "tracts", "catchments", "output")
+    reporting = command(_report, "data", "tracts", "catchments", "output")
     tiles = command(_tiles, "report", "output")
     tiles.add_argument("--version", default=VERSION)
     tiles.add_argument("--min-zoom", type=int, default=0)
     tiles.add_argument("--max-zoom", type=int, default=MAX_ZOOM)
     tiles.add_argument("--vector", action="store_true", help="encode binary vector tiles")
-    _with_rules(command(_study, "data", "output")).add_argument("--version", default=VERSION)
+    study = _with_rules(command(_study, "data", "output"))
+    study.add_argument("--version", default=VERSION)
+    for writer in (reporting, study):
+        writer.add_argument("--in-parts", action="store_true", help="write each union as one feature per map tile")
     command(_merge, "delivery", "output")
     command(_refresh, "data", "output")
     stream = _with_rules(command(_stream, "data", "inbox", "output"))

@@ -11,6 +11,7 @@ from swimshed.operators.joins import join_null_safe
 from swimshed.plans.catchments import newest_versions
 from swimshed.plans.coverage import Coverage
 from swimshed.plans.pools import POOL
+from swimshed.plans.report import with_shapes
 from swimshed.sources.schemas import CATCHMENTS, REPORT_ATTRIBUTES
 from swimshed.sources.tables import Table
 from swimshed.workspace import materialize
@@ -44,5 +45,5 @@ def refresh_report(table: Table, coverage: Coverage) -> DataFrame:
     changed = materialize(current.join(stored, ["metro_key", "fingerprint"], "left_anti"), "changed-metros")
     if not changed.isEmpty():
         affected = replace(coverage, catchments=coverage.catchments.join(changed, "metro_key", "left_semi"))
-        table.commit(affected.report.join(changed, "metro_key"))
+        table.commit(with_shapes(*affected.stored_report()).join(changed, "metro_key"))
     return changed.select("metro_key")

@@ -6,7 +6,7 @@ import numpy as np
 
 from swimshed.kernels.rings import Rings, ranges
 
-LINES = 128
+LINES = 64
 POINTS_PER_LINE = 64
 
 # Each line's points are shifted by the golden ratio, so that errors along a straight edge cancel.

@@ -28,10 +28,21 @@ def running_total(
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     stored = materialize(ranged, "ranges")
-    return running_total_by_block(stored, keys, "_range", order, value, name).drop("_range")
+    return _running_total_by_block(stored, keys, "_range", order, value, name).drop("_range")
 
 
-def running_total_by_block(
+def with_position(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Number all rows from 1 in the column `position`."""
+    return running_total(rows, [], order, "1", "position")
+
+
+def with_position_in_files(scan: DataFrame) -> DataFrame:
+    """Number the records of a scan that reads each file whole: by file name, then as they stand in it."""
+    placed = scan.withColumns({"_file": F.col("_metadata.file_name"), "_record": F.monotonically_increasing_id()})
+    return _running_total_by_block(placed, [], "_file", ["_record"], "1", "position").select("position", *scan.columns)
+
+
+def _running_total_by_block(
     rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str | Column], value: str, name: str
 ) -> DataFrame:
     """A running total over rows that are ordered by `block` first.
@@ -45,8 +56,3 @@ def running_total_by_block(
     so_far = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = join_null_safe(rows.withColumn(name, F.sum(amount).over(so_far)), offsets, [*keys, block])
     return summed.withColumn(name, F.expr(f"{name} + _offset")).drop("_offset")
-
-
-def with_position(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Number all rows from 1 in the column `position`."""
-    return running_total(rows, [], order, "1", "position")

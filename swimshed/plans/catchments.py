@@ -16,7 +16,7 @@ from swimshed.operators.ordering import top_k
 from swimshed.operators.simplify import simplified
 from swimshed.operators.spatial_join import intersection_join, intersections
 from swimshed.plans.pools import ORIGIN, POOL
-from swimshed.workspace import materialize, spread
+from swimshed.workspace import materialize, spread_if_few_files
 
 CLUB = ["metro_key", "club_name"]
 
@@ -30,7 +30,8 @@ def with_shape(features: DataFrame) -> DataFrame:
 
 def listed_catchments(catchments: DataFrame, metros: DataFrame) -> DataFrame:
     """The catchments of the listed metros, with their `shape`."""
-    return with_shape(catchments.join(metros.select("metro_key"), "metro_key", "left_semi"))
+    rows = spread_if_few_files(catchments, "catchment_id")
+    return with_shape(rows.join(metros.select("metro_key"), "metro_key", "left_semi"))
 
 
 def newest_versions(catchments: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def dissolved(catchments: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def thinned(catchments: DataFrame, tolerance_deg: float = 0.0005) -> DataFrame:
     """Each catchment that has a shape, with a lighter outline and its vertex counts before and after."""
-    shapes = with_shape(spread(catchments.select("catchment_id", "geometry"), "catchment_id"))
+    shapes = with_shape(spread_if_few_files(catchments.select("catchment_id", "geometry"), "catchment_id"))
     lighter = F.struct(simplified("shape", tolerance_deg).alias("shape"), vertex_count("shape").alias("vertices_before"))
     return (
         shapes.select("catchment_id", fields(lighter))

@@ -13,6 +13,7 @@ from swimshed.functions.projection import to_utm
 from swimshed.operators.dissolve import dissolve
 from swimshed.operators.reproject import utm_zones
 from swimshed.sources.schemas import POPULATION_COUNTS, RACE_COUNTS
+from swimshed.workspace import spread_if_few_files
 
 COUNTY = ["statefp", "countyfp"]
 # The groups that the report covers, and the census count behind each.
@@ -78,7 +79,7 @@ def projected_tracts(tracts: DataFrame) -> DataFrame:
     """Tract shapes in metres, in one UTM zone per metro."""
     shaped = tracts.where(geometry.has_shape("shape")).select("geoid", "metro_key", "shape")
     zones = utm_zones(shaped.select("metro_key", fields(geometry.bounds("shape"))), ["metro_key"])
-    return shaped.join(zones, "metro_key").withColumn("shape", to_utm("shape", "srid"))
+    return spread_if_few_files(shaped, "geoid").join(zones, "metro_key").withColumn("shape", to_utm("shape", "srid"))
 
 
 def metro_outlines(tracts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from swimshed.plans import census, pieces, report
-from swimshed.workspace import materialize
+from swimshed.workspace import materialize, side_by_side
 
 
 @dataclass
@@ -51,6 +51,11 @@ class Coverage:
         figures = report.report_figures(self.catchments, self.cuts, self.estimates, self.totals)
         return report.labelled(figures, self.metros)
 
-    @cached_property
-    def report(self) -> DataFrame:
-        return report.with_shapes(self.figures, self.catchments)
+    def stored_report(self, *, in_parts: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The report's figures and its shapes. They share no step, so they are computed at the same time."""
+        figures, shapes = side_by_side(
+            self.metros.sparkSession,
+            lambda: materialize(self.figures, "report-figures"),
+            lambda: materialize(report.report_shapes(self.catchments, in_parts=in_parts), "report-shapes"),
+        )
+        return figures, shapes

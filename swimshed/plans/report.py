@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimshed.functions.estimates import total, two_decimals
-from swimshed.functions.geometry import area
-from swimshed.operators.dissolve import dissolve
+from swimshed.functions.geometry import area, to_geojson
+from swimshed.operators.dissolve import dissolve, union_by_tile
 from swimshed.operators.joins import join_null_safe
 from swimshed.operators.ordering import top_k
 from swimshed.plans.catchments import with_shape
@@ -68,9 +68,17 @@ def report_figures(catchments: DataFrame, cuts: DataFrame, estimates: DataFrame,
     return summed_figures(credits.join(estimates, PIECE), in_layers(catchments).select(*ROW), totals)
 
 
-def report_shapes(catchments: DataFrame) -> DataFrame:
-    """`geometry` and `area_deg2` per row: the union of a metro or club, and the first shape of a pool."""
-    unions = dissolve(in_layers(catchments, ["cbsa", "club"]), ROW).select(*ROW, "geometry", "area_deg2")
+def report_shapes(catchments: DataFrame, *, in_parts: bool = False) -> DataFrame:
+    """`geometry` and `area_deg2` per row: the union of a metro or club, and the first shape of a pool.
+
+    With `in_parts`, a union comes as one row per map tile, so that no value grows with a metro's size.
+    """
+    members = in_layers(catchments, ["cbsa", "club"])
+    if in_parts:
+        measures = to_geojson("shape").alias("geometry"), area("shape").alias("area_deg2")
+        unions = union_by_tile(members, ROW).select(*ROW, *measures)
+    else:
+        unions = dissolve(members, ROW).select(*ROW, "geometry", "area_deg2")
     features = in_layers(catchments.where("geometry IS NOT NULL"), ["pool"])
     first = with_shape(top_k(features.select(*ROW, "catchment_id", "geometry"), ROW, ["catchment_id"], 1))
     return unions.unionByName(first.select(*ROW, "geometry", area("shape").alias("area_deg2")))
@@ -81,8 +89,8 @@ def labelled(figures: DataFrame, metros: DataFrame) -> DataFrame:
     return figures.join(metro_labels(metros).drop("cbsa_title"), "metro_key")
 
 
-def with_shapes(figures: DataFrame, catchments: DataFrame) -> DataFrame:
-    return join_null_safe(figures, report_shapes(catchments), ROW, "left").fillna(0, "area_deg2")
+def with_shapes(figures: DataFrame, shapes: DataFrame) -> DataFrame:
+    return join_null_safe(figures, shapes, ROW, "left").fillna(0, "area_deg2")
 
 
 def report_order() -> list[Column]:

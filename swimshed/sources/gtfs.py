@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swimshed.filesystem import escape_glob
-from swimshed.sources.csv_files import DIALECT
+from swimshed.sources.csv_files import DIALECT, LINE_HAS_OPEN_QUOTE
 from swimshed.sources.schemas import FEED, GTFS, without
 from swimshed.workspace import materialize
 
@@ -66,7 +66,7 @@ def _headers(spark: SparkSession, pattern: str) -> DataFrame:
         "_metadata.file_name",
         "_metadata.file_block_start = 0 AS in_first_block",
         "monotonically_increasing_id() AS line",
-        """contains(value, '"') AND regexp_count(value, '"') % 2 = 1 AS open_quote""",
+        f"{LINE_HAS_OPEN_QUOTE} AS open_quote",
         "value",
     )
     # Each of these files has a column ending in _id, which rules out nearly all other lines early.

@@ -90,6 +90,13 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def spread_if_few_files(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a table that has too few files to keep all cores busy; a larger one is not shuffled."""
+    if rows.isStreaming or len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return spread(rows, key)
+
+
 def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -60,5 +60,5 @@ def assert_same_table(actual, expected):
     for field in actual.schema:
         wanted = expected[field.name].to_pylist()
         if field.type == pa.float64():
-            wanted = pytest.approx(wanted, rel=1e-8, abs=1e-13)
+            wanted = [value if value is None else pytest.approx(value, rel=1e-8, abs=1e-13) for value in wanted]
         assert actual[field.name].to_pylist() == wanted, field.name

@@ -31,12 +31,14 @@ def latest_files(spark, output, pattern):
     return sorted(Path(Commits(spark, str(output)).latest_path().removeprefix("file:")).glob(pattern))
 
 
-def run(command, **paths):
-    cli.main([*command.split(), *(f"--{name}={path}" for name, path in paths.items())])
+@pytest.fixture
+def run(spark, configure):
+    for key, value in cli.PREFERRED_SETTINGS.items():
+        configure(key, value)
+    return lambda command, **paths: cli.main([*command.split(), *(f"--{name}={path}" for name, path in paths.items())])
 
 
-def test_the_command_line_writes_three_ordered_report_files(spark, configure, town_dir, tmp_path):
-    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+def test_the_command_line_writes_three_ordered_report_files(spark, run, town_dir, tmp_path):
     tracts, output = tmp_path / "tracts", tmp_path / "report"
     for _ in range(2):
         run("tracts", data=town_dir, output=tracts)

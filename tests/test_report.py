@@ -5,9 +5,9 @@ import pytest
 from swimshed.dataset import Dataset
 from swimshed.functions.geometry import area
 from swimshed.plans import attribution, pieces
-from swimshed.plans.report import FIGURES
+from swimshed.plans.report import FIGURES, ROW, report_shapes
 from swimshed.queries import catchments, equity, pools
-from tests.support import tuples
+from tests.support import assert_same_table, tuples
 from tests.town import QUOTED_CLUB, UNIT
 
 ALPHA = "metro_key = 'alpha bay'"
@@ -53,6 +53,13 @@ def test_report_figures(coverage):
     ]
 
 
+def test_shapes_in_parts_cover_what_the_whole_ones_do(spark, data_dir):
+    listed = Dataset(spark, data_dir).catchments
+    whole, parts = (report_shapes(listed, in_parts=choice).select(*ROW, "area_deg2") for choice in (False, True))
+    assert parts.count() > whole.count()
+    assert_same_table(parts.groupBy(*ROW).sum().toDF(*whole.columns).toArrow(), whole.toArrow())
+
+
 def test_exact_attribution_measures_each_on_its_own_shape(coverage):
     exact = attribution.exact_attribution(coverage)
     rows = tuples(exact, "metro_key", "layer_name", "club_name", "pool_name", "population_est")

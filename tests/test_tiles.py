@@ -4,11 +4,13 @@ from collections import defaultdict
 from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from swimshed.jobs.report import write_report
 from swimshed.jobs.tiles import publish_tiles, publish_vector_tiles
 from swimshed.plans import tiles
 from swimshed.plans.catchments import with_shape
+from swimshed.plans.report import ROW
 from swimshed.sources.schemas import REPORT_ATTRIBUTES, SHAPE_TYPE
 from swimshed.sources.tables import read_table
 from swimshed.sources.vector_tiles import encode_tiles
@@ -63,15 +65,17 @@ def test_club_pieces_fill_their_shape_at_every_zoom(spark):
 
 
 def test_publishing_again_replaces_only_that_version(spark, tmp_path):
-    columns = {"metro_key": "string", "metro_ord": "int", **REPORT_ATTRIBUTES, "geometry": "string"}
-    row = {"metro_key": "m", "layer_name": "cbsa", "population_pct": 1.5, "geometry": polygon_text(box(1, 1, 1.01, 1.01))}
+    columns = {"metro_key": "string", "metro_ord": "int", **REPORT_ATTRIBUTES}
+    figures = spark.createDataFrame(arrow_table(columns, [{"metro_key": "m", "population_pct": 1.5}]))
+    parts = [polygon_text(box(1, 1, 2, 2)), polygon_text(box(3, 3, 4, 4))]
     report, output = str(tmp_path / "report"), str(tmp_path / "tiles")
-    write_report(spark.createDataFrame(arrow_table(columns, [row])), report)
+    shapes_in_parts = figures.select(*ROW, F.explode(F.lit(parts)).alias("geometry"), F.lit(1.0).alias("area_deg2"))
+    write_report(figures, shapes_in_parts, report)
     for version, max_zoom in (("v1", 2), ("v2", 3), ("v1", 0)):
         published = publish_tiles(spark, report, output, version, max_zoom=max_zoom)
     assert tuples(published, "version", "tile_layer", "z", "metro_key", "population_pct") == [("v1", "cbsa_pools", 0, "m", 1.5)]
     assert read_table(spark, f"{output}/v2", {"x": "int"}).count() == 4
-    assert tuples(publish_vector_tiles(spark, report, output, "mvt", 0, 0), "z", "part", "feature_count") == [(0, 0, 1)]
+    assert tuples(publish_vector_tiles(spark, report, output, "mvt", 0, 0), "z", "part", "feature_count") == [(0, 0, 2)]
     with pytest.raises(ValueError, match="at most 10"):
         publish_tiles(spark, "never read", output, max_zoom=11)
 
