@@ -65,10 +65,12 @@ def is_utm(srid: str) -> Column:
     return F.expr(f"{srid} - {_NORTH_SRID} BETWEEN 1 AND 60 OR {srid} - {_SOUTH_SRID} BETWEEN 1 AND 60")
 
 
-def square_metres_per_square_degree(lat: str) -> Column:
-    """The ellipsoid's surface under one square degree at a latitude."""
-    flat = f"{math.radians(_EQUATOR_RADIUS_M) ** 2}D * (1 - pow({_ECCENTRICITY}, 2)) * cos(radians({lat}))"
-    return F.expr(f"{flat} / pow(1 - pow({_ECCENTRICITY} * sin(radians({lat})), 2), 2)")
+def utm_m2_per_deg2(lon: str, lat: str, srid: str) -> Column:
+    """Nearly the area that a square degree around a point has in a UTM zone."""
+    at_equator = f"{math.radians(_MERIDIAN_SCALE * _EQUATOR_RADIUS_M) ** 2}D * (1 - pow({_ECCENTRICITY}, 2))"
+    shrinking = f"cos(radians({lat})) / pow(1 - pow({_ECCENTRICITY} * sin(radians({lat})), 2), 2)"
+    off_meridian = f"cos(radians({lat})) * sin(radians({lon} - {_central_meridian(srid)}))"
+    return F.expr(f"{at_equator} * {shrinking} / (1 - pow({off_meridian}, 2))")
 
 
 def to_utm(shape: str, srid: str) -> Column:

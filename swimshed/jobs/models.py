@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swimshed.functions.estimates import percent, total
@@ -31,6 +31,7 @@ NEARBY_STOP_M = 1680
 _TRAIN_OR_TEST = "if(right(geoid, 1) IN ('0', '5'), 'test', 'train')"
 # Race shares add up to 1; a slight penalty keeps such collinear features from getting wild weights.
 _INCOME_PENALTY = 1e-6
+_MAX_LOG_INCOME = 30
 _SEED = 2025
 
 
@@ -54,9 +55,10 @@ def impute_income(tracts: DataFrame, metros: DataFrame, output: str) -> DataFram
         scored = rows.withColumn("prediction", F.col("log_metro_income"))
     else:
         model = LinearRegression(solver="normal", regParam=_INCOME_PENALTY).fit(training)
-        scored = _stored(model, f"{output}/model").transform(rows)
+        scored = _stored(rows.sparkSession, model, f"{output}/model").transform(rows)
     _report_error(scored, "sqrt(avg(pow(prediction - label, 2))) AS rmse_log_income", output)
-    return scored.selectExpr("geoid", "split", "income", "greatest(round(exp(least(prediction, 30)), 2), 1) AS predicted_income")
+    dollars = F.round(F.exp(F.expr(f"least(greatest(prediction, 0), {_MAX_LOG_INCOME})")), 2)
+    return scored.select("geoid", "split", "income", dollars.alias("predicted_income"))
 
 
 def predict_access(coverage: Coverage, facilities: DataFrame, stops: DataFrame, output: str) -> DataFrame:
@@ -94,7 +96,7 @@ def predict_access(coverage: Coverage, facilities: DataFrame, stops: DataFrame,
         log.warning("the training tracts do not have both outcomes; predicting one rate for all")
         scored = rows.withColumn("probability", F.lit(0.5 if reached_share is None else reached_share))
     else:
-        model = _stored(LogisticRegression(regParam=0.1 / count).fit(training), f"{output}/model")
+        model = _stored(rows.sparkSession, LogisticRegression(regParam=0.1 / count).fit(training), f"{output}/model")
         scored = model.transform(rows).withColumn("probability", F.round(vector_to_array("probability")[1], 8))
     _report_error(scored, "avg(pow(probability - label, 2)) AS mean_squared_error", output)
     return scored.select("geoid", "split", "nearest_m", "reached", "probability")
@@ -133,9 +135,9 @@ def _feature_table(tracts: DataFrame, features: Mapping[str, str], *columns: str
     return laid_out.withColumn("features", array_to_vector(F.array(*features)))
 
 
-def _stored(model: Model, output: str) -> Model:
+def _stored(spark: SparkSession, model: Model, output: str) -> Model:
     """Save the model and load it again, so that predictions come from exactly what was kept."""
-    with Commits(model.summary.predictions.sparkSession, output).writing() as path:
+    with Commits(spark, output).writing() as path:
         model.save(path)
     return type(model).load(path)
 

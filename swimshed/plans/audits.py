@@ -102,7 +102,8 @@ def feed_inventory(feeds: Feeds) -> DataFrame:
         key = ids.get(name, "service_id")
         filled = " + ".join(f"int({column} IS NOT NULL)" for column in without(GTFS[name], *FEED))
         records = table.groupBy(*GTFS[name]).agg(F.count("*").alias("copies"))
-        files.append(records.selectExpr(*FEED, f"'{name}.txt' AS file_name", "copies", f"{filled} AS filled", f"{key} AS id"))
+        facts = f"'{name}.txt' AS file_name", f"{filled} AS filled", f"{key} AS id"
+        files.append(records.selectExpr(*FEED, "copies", *facts))
     return reduce(DataFrame.unionByName, files).groupBy(*FEED, "file_name").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),

@@ -51,11 +51,12 @@ def dissolved(catchments: DataFrame, keys: Sequence[str]) -> DataFrame:
 def thinned(catchments: DataFrame, tolerance_deg: float = 0.0005) -> DataFrame:
     """Each catchment that has a shape, with a lighter outline and its vertex counts before and after."""
     shapes = with_shape(spread_if_few_files(catchments.select("catchment_id", "geometry"), "catchment_id"))
-    lighter = F.struct(simplified("shape", tolerance_deg).alias("shape"), vertex_count("shape").alias("vertices_before"))
+    before, after = (vertex_count("shape").alias(f"vertices_{when}") for when in ("before", "after"))
+    lighter = F.struct(simplified("shape", tolerance_deg).alias("shape"), before)
     return (
         shapes.select("catchment_id", fields(lighter))
         .where("vertices_before > 0")
-        .select("catchment_id", to_geojson("shape").alias("geometry"), "vertices_before", vertex_count("shape").alias("vertices_after"))
+        .select("catchment_id", to_geojson("shape").alias("geometry"), "vertices_before", after)
     )
 
 

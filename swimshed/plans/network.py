@@ -99,7 +99,9 @@ def footpaths(stops: DataFrame, rules: TravelRules) -> DataFrame:
 def stop_groups(stops: DataFrame, rules: TravelRules) -> DataFrame:
     """Each stop with the group that chains of footpaths make it part of, named by its first stop."""
     members = materialize(chained_groups(stops, rules.change_walk_m, ["metro_key"]), "stop-groups")
-    per_feed = members.groupBy("component", "feed_id").agg(F.min("stop_id").alias("stop_id"), F.count("*").alias("stops"))
+    per_feed = members.groupBy("component", "feed_id").agg(
+        F.min("stop_id").alias("stop_id"), F.count("*").alias("stops")
+    )
     groups = per_feed.groupBy("component").agg(
         F.min("feed_id").alias("group_feed_id"),
         F.min_by("stop_id", "feed_id").alias("group_stop_id"),

@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swimshed.functions.estimates import apportioned, percent, total
-from swimshed.functions.projection import square_metres_per_square_degree
+from swimshed.functions.geometry import BOX
+from swimshed.functions.projection import utm_m2_per_deg2
 from swimshed.kernels.overlay import intersect
 from swimshed.kernels.raster import sample
 from swimshed.kernels.rings import Rings, extent
 from swimshed.operators.overlay import small_slices, split_polygons
+from swimshed.operators.reproject import utm_zones
 from swimshed.operators.spatial_join import box_join
 from swimshed.plans.pieces import PIECE
-from swimshed.workspace import spread
+from swimshed.sources.schemas import ddl, typed
+from swimshed.workspace import materialize, spread
 
-_TRACT_FACTS = [*PIECE, "population", "aland"]
-_SAMPLES = """metro_key string, geoid string, population bigint, aland bigint, part int,
-    hits binary, deg2_per_point double, lat double"""
+_TRACT = {**typed("string", *PIECE), **typed("bigint", "population", "aland")}
+_LATTICE = {**_TRACT, "part": "int", **typed("double", *BOX, "deg2_per_point")}
 
 
 def approximate_coverage(catchments: DataFrame, tracts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -35,13 +37,18 @@ def approximate_coverage(catchments: DataFrame, tracts: DataFrame, totals: DataF
         split_polygons(catchments.select("metro_key", "catchment_id", "shape")),
         parts.withColumn("shape", F.array("shape")),
     )
-    pairs = spread(pairs, "catchment_id", "geoid").select(*_TRACT_FACTS, "part", "shape", "other_shape")
-    point_m2 = F.first(F.col("deg2_per_point") * square_metres_per_square_degree("lat"))
+    marked = (
+        spread(pairs, "catchment_id", "geoid")
+        .mapInArrow(_sample_batches, ddl({**_LATTICE, "hits": "binary"}))
+        .groupBy(*reversed(_LATTICE))
+        .agg(F.bitmap_count(F.bitmap_or_agg("hits")).alias("points"))
+    )
+    marked = materialize(marked, "marked-points")
+    scale = utm_m2_per_deg2("(xmin + xmax) / 2", "(ymin + ymax) / 2", "srid")
     covered = (
-        pairs.mapInArrow(_sample_batches, _SAMPLES)
-        .groupBy(*_TRACT_FACTS, "part")
-        .agg((F.bitmap_count(F.bitmap_or_agg("hits")) * point_m2).alias("area_m2"))
-        .groupBy(*_TRACT_FACTS)
+        marked.join(utm_zones(marked, ["metro_key"]), "metro_key")
+        .withColumn("area_m2", F.expr("points * deg2_per_point") * scale)
+        .groupBy(*_TRACT)
         .agg(apportioned("population", "sum(area_m2)", "aland").alias("people"))
         .groupBy("metro_key")
         .agg(total("double(people)", "population_approx"))
@@ -61,10 +68,11 @@ def _sample_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         landless = batch["aland"].to_numpy() == 0
         _, contact = intersect(catchment.take(landless[catchment.row]), tract, batch.num_rows)
         areas = np.bincount(tract.row, tract.areas(), batch.num_rows)
-        added = {
-            "hits": pa.array(hits.view(f"S{hits[0].nbytes}").ravel(), pa.binary(hits[0].nbytes)).cast(pa.binary()),
+        bitmaps = pa.array(hits.view(f"S{hits[0].nbytes}").ravel(), pa.binary(hits[0].nbytes))
+        columns = {
+            **{name: batch[name] for name in (*_TRACT, "part")},
+            **dict(zip(BOX, box)),
             "deg2_per_point": areas / np.bitwise_count(in_tract).sum(axis=1).clip(1),
-            "lat": (box[1] + box[3]) / 2,
+            "hits": bitmaps.cast(pa.binary()),
         }
-        kept = {name: batch[name] for name in (*_TRACT_FACTS, "part")}
-        yield pa.record_batch({**kept, **added}).filter(hits.any(axis=1) | np.isfinite(contact[0]))
+        yield pa.record_batch(columns).filter(hits.any(axis=1) | np.isfinite(contact[0]))

@@ -107,7 +107,8 @@ def _anchors_around(packed: DataFrame) -> DataFrame:
     ends = packed.selectExpr(
         *_STRETCH, "size(calls) AS length", "array_max(anchors) AS earlier", "array_min(anchors) AS later"
     ).withColumn("start", F.sum("length").over(in_order) - F.col("length"))
-    nearest = _shifted(ends, 1).withColumns({"earlier": F.max("earlier").over(before), "later": F.min("later").over(after)})
+    carried = {"earlier": F.max("earlier").over(before), "later": F.min("later").over(after)}
+    nearest = _shifted(ends, 1).withColumns(carried)
     return _shifted(nearest, -1).select(*_STRETCH, "earlier", "later")
 
 

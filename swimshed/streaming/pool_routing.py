@@ -12,7 +12,12 @@ from swimshed.sources.schemas import STOP, typed
 from swimshed.streaming.job import StreamingJob
 from swimshed.workspace import materialize
 
-_STOP_COUNTS = {"stop_count": "true", "walk_stops": "rides = 0", "direct_stops": "rides = 1", "transfer_stops": "rides > 1"}
+_STOP_COUNTS = {
+    "stop_count": "true",
+    "walk_stops": "rides = 0",
+    "direct_stops": "rides = 1",
+    "transfer_stops": "rides > 1",
+}
 
 REACHED = {**typed("string", *STOP), "facility_id": "bigint", **typed("int", "arrival_sec", "rides")}
 POOLS = {

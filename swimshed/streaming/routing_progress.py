@@ -41,9 +41,9 @@ class RoutingProgress(StreamingJob):
         hours = (
             self.pool_hours.read()
             .join(changed, "metro_key", "left_semi")
-            .withColumn("first_hour", F.min("hour_start").over(Window.partitionBy(*POOL)))
+            .withColumn("is_first_hour", F.col("hour_start") == F.min("hour_start").over(Window.partitionBy(*POOL)))
             .groupBy("metro_key", "hour_start")
-            .agg(F.sum("feature_count").alias("feature_count"), F.expr("count_if(hour_start = first_hour) AS new_pools"))
+            .agg(F.expr("sum(feature_count) AS feature_count"), F.expr("count_if(is_first_hour) AS new_pools"))
             .withColumn("pools_done", F.sum("new_pools").over(Window.partitionBy("metro_key").orderBy("hour_start")))
         )
         self.progress.commit(hours.join(self.listed, "metro_key", "left").fillna(0, "pools_listed"), number)

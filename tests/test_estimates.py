@@ -63,7 +63,9 @@ def off_segment(point, a, b):
 def edges_after_thinning(line):
     distances = [off_segment(point, line[0], line[-1]) for point in line]
     split = distances.index(max(distances))
-    return 1 if distances[split] <= 0.0005 else edges_after_thinning(line[: split + 1]) + edges_after_thinning(line[split:])
+    if distances[split] <= 0.0005:
+        return 1
+    return edges_after_thinning(line[: split + 1]) + edges_after_thinning(line[split:])
 
 
 def test_thinned_outlines_stay_near_the_originals(run, sql):
@@ -118,7 +120,8 @@ def test_neighbourhood_types_are_tight_and_repeatable(run, tracts):
     centres = features.groupby(first.cluster).mean().to_numpy()
     nearest = ((features.to_numpy()[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     by_income = (features.income.rank(method="first") - 1) * 6 // len(features)
-    spreads = [((features - features.groupby(key).transform("mean")) ** 2).sum().sum() for key in (first.cluster, by_income)]
+    means = [features.groupby(key).transform("mean") for key in (first.cluster, by_income)]
+    spreads = [((features - mean) ** 2).sum().sum() for mean in means]
     assert len(centres) == 6 and (nearest == first.cluster).mean() >= 0.98 and spreads[0] < spreads[1]
 
 

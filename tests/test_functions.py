@@ -93,7 +93,8 @@ def test_two_decimals_equal_numpy_near_ties(evaluate):
 
 
 def test_metro_short_names(evaluate):
-    rows = ("k", "Alpha-Beta, AA", None), ("éTÉ falls", "Été, BB", None), ("k", "Gamma, AA-BB", None), ("k", "A-B", "")
+    rows = [("k", "Alpha-Beta, AA", None), ("éTÉ falls", "Été, BB", None), ("k", "Gamma, AA-BB", None)]
+    rows.append(("k", "Overridden-Name", ""))
     names = evaluate(labels.metro_short_name("k", "t", "o"), "k string, t string, o string", *rows)
     assert names == ["Alpha", "Été falls", "Gamma, AA", ""]
 

@@ -48,7 +48,7 @@ def test_the_command_line_writes_three_ordered_report_files(spark, run, town_dir
 
     files = latest_files(spark, output, "geojson/*.geojson")
     features = [feature for file in files for feature in json.loads(file.read_bytes())["features"]]
-    summary = [record for file in latest_files(spark, output, "json/*.json") for record in json.loads(file.read_bytes())]
+    summary = [row for file in latest_files(spark, output, "json/*.json") for row in json.loads(file.read_bytes())]
     with latest_files(spark, output, "csv/*.csv")[0].open(newline="", encoding="utf-8") as stream:
         records = list(csv.DictReader(stream))
     clubs = [None, "Y", "Y", None, QUOTED_CLUB, "Y", "Z", QUOTED_CLUB, QUOTED_CLUB, "Y", "Y", "Z"]
@@ -106,7 +106,7 @@ def test_agreement_compares_a_routed_shape_with_the_union_of_stored_ones(spark,
 
 
 def test_a_stopped_study_goes_on_where_it_was(spark, town_dir, tmp_path, monkeypatch):
-    def stop(*_):
+    def stop(*_arguments, **_options):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -137,9 +137,10 @@ def test_a_study_checks_its_inputs_before_it_writes(spark, tmp_path):
 @pytest.mark.parametrize("order", list(permutations(range(2))))
 def test_merging_keeps_the_newest_version_in_any_order(spark, tmp_path, order):
     small, large = (0, 0, 1, 1), (0, 0, 2, 2)
+    unnamed, named = ("m", None, "p"), ("m", "c", "p")
     deliveries = [
-        [catchment(1, "m", None, "p", small, 1), catchment(5, "m", None, "p", large, 2), catchment(6, "m", "c", "p", None)],
-        [catchment(2, "m", None, "p", large, 2), catchment(3, "m", None, "p", None, 2), catchment(7, "m", "c", "p", None)],
+        [catchment(1, *unnamed, small, 1), catchment(5, *unnamed, large, 2), catchment(6, *named, None)],
+        [catchment(2, *unnamed, large, 2), catchment(3, *unnamed, None, 2), catchment(7, *named, None)],
     ]
     table = updates.newest_catchments_table(spark, str(tmp_path))
     for number in (*order, order[0]):

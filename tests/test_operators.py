@@ -57,7 +57,7 @@ def test_intersection_join_finds_each_pair_once_at_any_cell_size(spark, cell_deg
 
 def test_a_crowded_key_is_merged_across_batches_and_tasks(spark):
     strip = "array(array(array(array(x, 0D), array(x + 3, 0D), array(x + 3, 1D), array(x, 1D), array(x, 0D))))"
-    crowd = spark.range(0, 40_000, 1, 2).selectExpr("double(id % 20) AS x").selectExpr("'hot' AS k", f"{strip} AS shape")
+    crowd = spark.range(0, 40_000, 1, 2).selectExpr("double(id % 20) AS x", "'hot' AS k", f"{strip} AS shape").drop("x")
     others = spark.createDataFrame([(None, [[box(0, 0, 2, 2)]]), ("void", None)], f"k string, shape {SHAPE_TYPE}")
     unions = union_by(crowd.union(others), ["k"]).select("k", F.size("shape"), area("shape"))
     assert tuples(unions) == [(None, 1, 4), ("hot", 1, 22), ("void", 0, 0)]

@@ -78,7 +78,8 @@ def test_a_club_counts_once_however_many_of_its_pools_cover_a_place(coverage):
 
 def test_a_pool_on_a_corner_goes_to_the_least_tract(spark, town_dir):
     hosts = tuples(pools.pool_host_tracts(spark, town_dir), "facility_id", "geoid", "name_matches")
-    assert hosts == [(1, "t1", True), (2, None, False), (3, "t1", True), (4, None, False), (5, None, False), (6, "t1", False)]
+    assert [geoid for _, geoid, _ in hosts] == ["t1", None, "t1", None, None, "t1"]
+    assert [matches for _, _, matches in hosts] == [True, False, True, False, False, False]
 
 
 def test_clusters_keep_to_their_metro(spark, town_dir):

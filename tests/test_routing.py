@@ -146,7 +146,8 @@ def test_the_timetable_drops_bad_calls_and_then_backward_trips(spark):
 def test_interpolation_counts_calls_along_a_very_long_trip(spark):
     times = {1: "1:00:00", 2001: "1:50:01", 2500: "1:00:00"}
     calls = [(*FEED, "t", times.get(place), None, None, 3 * place) for place in range(2502)]
-    filled = tuples(trips.interpolated_times(input_frame(spark, "gtfs_stop_times", calls * 2)), "stop_sequence", "time_sec")
+    stop_times = input_frame(spark, "gtfs_stop_times", calls * 2)
+    filled = tuples(trips.interpolated_times(stop_times), "stop_sequence", "time_sec")
     expected = {place: 3600 + 3001 * (place - 1) // 2000 for place in range(2, 2001)}
     assert filled == [(3 * place, expected.get(place)) for place in range(2502) if place not in times]
 
@@ -156,7 +157,8 @@ def test_a_removed_day_stays_removed(spark):
         (*FEED, "weekdays", 1, 1, 1, None, 0, 0, 0, "20250331", "20250407"),
         (*FEED, "backward", 1, 1, 1, 1, 1, 1, 1, "20250402", "20250401"),
     ]
-    exceptions = [("weekdays", "20250401", 1), ("weekdays", "20250401", 2), ("extra", "20250405", 1), ("x", "20250405", 3)]
+    exceptions = [("weekdays", "20250401", 1), ("weekdays", "20250401", 2)]
+    exceptions += [("extra", "20250405", 1), ("unknown type", "20250405", 3)]
     days = timetable.service_days(
         input_frame(spark, "gtfs_calendar", calendar),
         input_frame(spark, "gtfs_calendar_dates", [(*FEED, *row) for row in exceptions]),

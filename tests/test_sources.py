@@ -19,7 +19,7 @@ from tests.shapes import box, point_text
 from tests.support import tuples
 
 NAMES = {"id": "bigint", "name": "string"}
-ODD_NAMES = ['a,"b"', " outer ", "two\nlines", "crlf\r\nend", "cr\r", "back\\slash\\", "泳 é 😀", "#1", "007", "", None]
+ODD_NAMES = ['a,"b"', " outer ", "two\nlines", "crlf\r\nend", "cr\r", "a\\b\\", "泳 é 😀", "#1", "007", "", None]
 
 
 @pytest.fixture
@@ -97,11 +97,13 @@ def test_pools_without_ids_are_numbered_in_file_order(spark, tmp_path):
     text = collection({"NAME": "Z, AA", "pool_name": "é"}, {"pool_name": "a", "NAME": None}, crs=crs)
     write(tmp_path / "pools.geojson", "\ufeff" + text)
     pools = ingest.ingest_facilities(spark, str(tmp_path / "pools.geojson"), str(tmp_path / "table"))
-    assert tuples(pools, "facility_id", "metro_name", "pool_name", "srid") == [(1, "Z, AA", "é", 4326), (2, None, "a", 4326)]
+    expected = [(1, "Z, AA", "é", 4326), (2, None, "a", 4326)]
+    assert tuples(pools, "facility_id", "metro_name", "pool_name", "srid") == expected
 
 
 def test_catchment_folders_yield_every_geojson_file_of_the_listed_metros(spark, tmp_path):
-    for number, name in enumerate(["ñ a/_lead.geojson", "ñ a/.dot: 50%.geojson", "b/x.geojson", "unlisted/y.geojson"]):
+    names = ["ñ a/_lead.geojson", "ñ a/.dot: 50%.geojson", "b/x.geojson", "unlisted/y.geojson"]
+    for number, name in enumerate(names):
         write(tmp_path / "raw" / name, collection({"pool_name": name}, {"lat": number, "pool_name": None}))
     write(tmp_path / "raw/b/notes.txt", "no features")
     write(tmp_path / "raw/b/deeper.geojson/z.geojson", collection({"pool_name": "nested"}))
@@ -143,7 +145,7 @@ def test_gtfs_columns_are_matched_by_each_file_header(spark, tmp_path, configure
         ("b", "_feed", "s", "two\nlines", None, 2.5),
         ("st é+", "07", "007", 'A, "1"', 1.5, None),
     ]
-    assert tuples(feeds.stop_times) == [("st é+", "07", "t_id", "  8:00:00", None, None, number) for number in range(60)]
+    assert tuples(feeds.stop_times) == [("st é+", "07", "t_id", "  8:00:00", None, None, n) for n in range(60)]
     assert tuples(feeds.calendar_dates) == [("b", "_feed", "x", "20250402", 1)]
     assert feeds.calendar.count() == 0
 
@@ -154,7 +156,8 @@ def write_shapefile(stem, records, row_count=None):
     for _, _, rings in records:
         numbers = [value for ring in rings for point in ring for value in point]
         starts = [0, *accumulate(map(len, rings))][:-1]
-        polygon = struct.pack(f"<i32x{len(rings) + 2}i{len(numbers)}d", 5, len(rings), len(numbers) // 2, *starts, *numbers)
+        layout = f"<i32x{len(rings) + 2}i{len(numbers)}d"
+        polygon = struct.pack(layout, 5, len(rings), len(numbers) // 2, *starts, *numbers)
         contents.append(polygon if rings else struct.pack("<i", 0))
     offsets = accumulate((len(content) + 8 for content in contents), initial=100)
     bodies = {
@@ -166,7 +169,8 @@ def write_shapefile(stem, records, row_count=None):
         stem.with_suffix(suffix).write_bytes(struct.pack(">i20xi72x", 9994, 50 + len(body) // 2) + body)
     rows = [b" " + name.encode().ljust(8) + number.encode().rjust(6) for name, number, _ in records][:row_count]
     fields = struct.pack("11sc4xB15x11sc4xB15x", b"GEOID", b"C", 8, b"ALAND", b"N", 6)
-    stem.with_suffix(".dbf").write_bytes(struct.pack("<B3xIHH20x", 3, len(rows), 97, 15) + fields + b"\r" + b"".join(rows))
+    header = struct.pack("<B3xIHH20x", 3, len(rows), 97, 15) + fields + b"\r"
+    stem.with_suffix(".dbf").write_bytes(header + b"".join(rows))
 
 
 LAND, LAKE, ISLAND, POND = box(0, 0, 9, 9)[::-1], box(1, 1, 8, 8), box(2, 2, 7, 7)[::-1], box(3, 3, 4, 4)

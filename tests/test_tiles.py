@@ -38,7 +38,8 @@ def overlaps(rings, tile):
 
 def tiles_of(rings):
     around_centre = {z: range(max(2**z // 2 - 10, 0), min(2**z // 2 + 10, 2**z)) for z in range(11)}
-    return [(z, x, y) for z, span in around_centre.items() for x in span for y in span if overlaps(rings, tile_box(z, x, y))]
+    candidates = [(z, x, y) for z, span in around_centre.items() for x in span for y in span]
+    return [tile for tile in candidates if overlaps(rings, tile_box(*tile))]
 
 
 def test_a_feature_is_in_exactly_the_tiles_it_overlaps(spark):
@@ -59,7 +60,8 @@ def test_club_pieces_fill_their_shape_at_every_zoom(spark):
     for z, x, y, _, _, geometry, area in pieces:
         shape, ((west, south), _, (east, north), *_) = shapes.parse(geometry), tile_box(z, x, y)
         shapes.assert_valid(shape)
-        assert all(west <= lon <= east and south - 1e-12 <= lat <= north + 1e-12 for rings in shape for lon, lat in rings[0])
+        corners = [corner for rings in shape for corner in rings[0]]
+        assert all(west <= lon <= east and south - 1e-12 <= lat <= north + 1e-12 for lon, lat in corners)
         areas[z] += area
     assert list(areas.values()) == pytest.approx([shapes.area([WEDGE])] * 11, rel=1e-12)
 
@@ -73,7 +75,8 @@ def test_publishing_again_replaces_only_that_version(spark, tmp_path):
     write_report(figures, shapes_in_parts, report)
     for version, max_zoom in (("v1", 2), ("v2", 3), ("v1", 0)):
         published = publish_tiles(spark, report, output, version, max_zoom=max_zoom)
-    assert tuples(published, "version", "tile_layer", "z", "metro_key", "population_pct") == [("v1", "cbsa_pools", 0, "m", 1.5)]
+    columns = "version", "tile_layer", "z", "metro_key", "population_pct"
+    assert tuples(published, *columns) == [("v1", "cbsa_pools", 0, "m", 1.5)]
     assert read_table(spark, f"{output}/v2", {"x": "int"}).count() == 4
     assert tuples(publish_vector_tiles(spark, report, output, "mvt", 0, 0), "z", "part", "feature_count") == [(0, 0, 2)]
     with pytest.raises(ValueError, match="at most 10"):
@@ -124,14 +127,15 @@ def decoded_features(tile):
 
 
 def test_vector_tiles_decode_to_their_features(spark):
-    rows = [(1, "泳", 300, 2.5, [[tile_box(4, 9, 5), tile_box(6, 37, 21)]]), (2, None, 300, None, [[box(30, 50, 30.0001, 50.0001)]])]
+    with_hole, speck = [[tile_box(4, 9, 5), tile_box(6, 37, 21)]], [[box(30, 50, 30.0001, 50.0001)]]
+    rows = [(1, "泳", 300, 2.5, with_hole), (2, None, 300, None, speck)]
     features = spark.createDataFrame(rows, f"id long, name string, people long, pct double, shape {SHAPE_TYPE}")
     ((*place, tile),) = tuples(encode_tiles(features, [2], "layer"))
     decoded = decoded_features(tile)
     assert place == [2, 2, 1, 0, 2]
     assert [decoded[number][0] for number in (1, 2)] == [{"name": "泳", "people": 300, "pct": 2.5}, {"people": 300}]
     assert sorted(decoded[1][1][0][1:]) == sorted(box(1024, 1024, 2048, 2048)[1:])
-    assert [[shapes.signed_area(ring) for ring in decoded[number][1]] for number in (1, 2)] == [[1024**2, -(256**2)], [1]]
+    assert [list(map(shapes.signed_area, decoded[number][1])) for number in (1, 2)] == [[1024**2, -(256**2)], [1]]
 
 
 def test_a_crowded_vector_tile_is_dealt_into_parts_without_loss(spark):

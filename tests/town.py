@@ -56,7 +56,7 @@ TABLES = {
         (f"US{name}", name, "06", county, "State", land, 0, corners and [[square(*corners)[::-1]]])
         for name, county, corners, land, _ in _TRACTS
     ],
-    "tract_demographics": [{"geoidfq": f"US{name}", **dict(zip(_FACTS, facts))} for name, *_, facts in _TRACTS if facts],
+    "tract_demographics": [dict(zip(_FACTS, facts), geoidfq=f"US{name}") for name, *_, facts in _TRACTS if facts],
     "catchments": [
         catchment(1, "alpha bay", QUOTED_CLUB, "p1", (500, 0, 1250, 1200), 5),
         catchment(2, "alpha bay", QUOTED_CLUB, "p2", (1100, 0, 1500, 1000), 1.5),
