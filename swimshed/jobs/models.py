@@ -21,7 +21,7 @@ from swimshed.plans.pools import nearest_pools
 from swimshed.sources.commits import Commits
 from swimshed.sources.schemas import GROUP_COUNTS
 from swimshed.sources.tables import write_table
-from swimshed.workspace import materialize, spread
+from swimshed.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ _TRAIN_OR_TEST = "if(right(geoid, 1) IN ('0', '5'), 'test', 'train')"
 _INCOME_PENALTY = 1e-6
 _MAX_LOG_INCOME = 30
 _SEED = 2025
+_MIN_TASKS, _ROWS_PER_TASK = 8, 500_000
 
 
 def impute_income(tracts: DataFrame, metros: DataFrame, output: str) -> DataFrame:
@@ -128,10 +129,11 @@ def _shares(*counts: str) -> dict[str, str]:
 
 
 def _feature_table(tracts: DataFrame, features: Mapping[str, str], *columns: str) -> DataFrame:
-    """Stored features, laid out by geoid so that a fit does not depend on the order of the input."""
+    """Stored features, laid out by geoid so that a fit depends neither on the input's order nor on the cluster."""
     named = (f"{value} AS {name}" for name, value in features.items())
     stored = materialize(tracts.selectExpr("geoid", *columns, *named), "features")
-    laid_out = spread(stored, "geoid").sortWithinPartitions("geoid")
+    tasks = max(_MIN_TASKS, stored.count() // _ROWS_PER_TASK)
+    laid_out = stored.repartition(tasks, "geoid").sortWithinPartitions("geoid")
     return laid_out.withColumn("features", array_to_vector(F.array(*features)))
 
 

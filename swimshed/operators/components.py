@@ -31,8 +31,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         seed = len(levels)
         ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
         schema = edges.selectExpr("a AS node", "b AS root").schema
-        contract = partial(_contract_chunks, edges_per_chunk=edges_per_chunk)
-        roots = materialize(ranked.mapInArrow(contract, schema), "local-roots")
+        collapse = partial(_contract_chunks, edges_per_chunk=edges_per_chunk)
+        roots = materialize(ranked.mapInArrow(collapse, schema), "local-roots")
         levels.append(roots.groupBy("node").agg(F.min("root").alias("component")))
         links = roots.join(levels[-1], "node").where("root != component")
         both_ways = "inline(array(struct(root AS a, component AS b), struct(component AS a, root AS b)))"

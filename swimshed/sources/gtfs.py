@@ -29,7 +29,7 @@ class Feeds(NamedTuple):
     def of_metros(self, listed: DataFrame) -> Feeds:
         """Only the feeds of the listed metros that occur in some rows.
 
-        The metro list is short, so the keys go into a filter that lets scans skip whole folders.
+        The metro list is short, so the keys go into a filter that lets scans skip whole files.
         """
         keys = [row.metro_key for row in listed.select("metro_key").distinct().collect()]
         wanted = F.col("metro_key").isin(keys)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swimshed.filesystem import Folder, escape_glob
@@ -69,14 +69,21 @@ class Table:
 
     def _write(self, rows: DataFrame, full: bool, number: int | None) -> None:
         rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.columns.items()))
-        if self.partition_by:
+        folders = dict(map(self._folder_column, self.partition_by))
+        if folders:
             # Gives each folder few files, and still splits a large one over several tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.withColumns(folders).hint("rebalance", *folders)
         for name in self.key:
             if not self.commits.folder.glob(_KEY_MARKER + name):
                 self.commits.folder.touch(_KEY_MARKER + name)
         with self.commits.writing(full=full, number=number) as path:
-            rows.write.partitionBy(*self.partition_by).parquet(path)
+            rows.write.partitionBy(*folders).parquet(path)
+
+    def _folder_column(self, name: str) -> tuple[str, Column]:
+        """Text stays in the files and names its folder in ASCII, which is all that some JVM locales allow."""
+        if self.columns[name] != "string":
+            return name, F.col(name)
+        return f"{name}_folder", F.expr(f"replace(url_encode({name}), '%', '~')")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -98,12 +105,10 @@ def check_table(spark: SparkSession, path: str, columns: Columns) -> None:
     """Fail unless the stored table has all declared columns, which would otherwise read as nulls."""
     files = Commits(spark, path).latest_path() if _has_commits(spark, path) else path
     stored = dict(spark.read.parquet(escape_glob(files)).dtypes)
-    # A value in a folder's name has no type of its own.
-    in_names = {folder.rsplit("/", 1)[1].split("=")[0] for folder in Folder(spark, files).glob("*=*")}
     faults = [
         f"{name} should be {kind} but is {stored.get(name, 'missing')}"
         for name, kind in columns.items()
-        if stored.get(name) != kind and name not in in_names
+        if stored.get(name) != kind
     ]
     if faults:
         raise ValueError(f"{path}: {'; '.join(faults)}")

@@ -78,25 +78,33 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         return [future.result() for future in started]
 
 
-def task_count(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash rows over all tasks ahead of work that costs far more than its bytes suggest.
 
     The task count is explicit because adaptive execution would merge such partitions by size.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(_task_count(rows.sparkSession), *keys)
 
 
 def spread_if_few_files(rows: DataFrame, key: str) -> DataFrame:
     """Spread a table that has too few files to keep all cores busy; a larger one is not shuffled."""
-    if rows.isStreaming or len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism:
+    if rows.isStreaming or len(rows._jdf.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism:
         return rows
     return spread(rows, key)
 
 
+def _task_count(spark: SparkSession) -> int:
+    """The configured shuffle partitions; on one machine, its cores in place of Spark's default of 200."""
+    key = "spark.sql.shuffle.partitions"
+    if _is_local(spark) and spark.conf.get(key, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(key))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
@@ -119,6 +127,6 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return tempfile.gettempdir()
