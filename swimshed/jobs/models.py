@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
@@ -17,11 +18,12 @@ from swimshed.functions.estimates import percent, total
 from swimshed.operators.proximity import within_distance
 from swimshed.plans.census import at_centroids
 from swimshed.plans.coverage import Coverage
+from swimshed.plans.pieces import cut_tracts
 from swimshed.plans.pools import nearest_pools
 from swimshed.sources.commits import Commits
 from swimshed.sources.schemas import GROUP_COUNTS
 from swimshed.sources.tables import write_table
-from swimshed.workspace import materialize
+from swimshed.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -67,17 +69,14 @@ def predict_access(coverage: Coverage, facilities: DataFrame, stops: DataFrame,
 
     Catchments give only the labels. Stores the `model` and its held-out error (`metrics`) under `output`.
     """
-    centres = at_centroids(coverage.outlines, "geoid")
-    nearby = within_distance(centres, stops.select("lon", "lat"), NEARBY_STOP_M, NEARBY_STOP_M)
-    tracts = (
-        nearest_pools(coverage.outlines, facilities)
-        .groupBy("geoid")
-        .agg(F.min("distance_m").alias("nearest_m"), F.max("distance_m").alias("third_nearest_m"))
-        .join(coverage.tracts, "geoid")
-        .join(nearby.groupBy("geoid").agg(F.count("*").alias("nearby_stops")), "geoid", "left")
-        .join(coverage.cuts.selectExpr("geoid", "true AS touched").distinct(), "geoid", "left")
-        .join(coverage.catchments.selectExpr("metro_key", "true AS routed").distinct(), "metro_key", "left")
+    touched = cut_tracts(coverage.catchments, coverage.outlines).selectExpr("geoid", "true AS touched").distinct()
+    routed = coverage.catchments.selectExpr("metro_key", "true AS routed").distinct()
+    surroundings, touched = side_by_side(
+        facilities.sparkSession,
+        lambda: materialize(_surroundings(coverage.outlines, facilities, stops), "surroundings"),
+        partial(materialize, touched, "touched-tracts"),
     )
+    labelled = coverage.tracts.join(touched, "geoid", "left").join(routed, "metro_key", "left")
     features = {
         "log_nearest": "ln(1 + nearest_m)",
         "log_third_nearest": "ln(1 + third_nearest_m)",
@@ -85,7 +84,7 @@ def predict_access(coverage: Coverage, facilities: DataFrame, stops: DataFrame,
         "log_density": "ln(1 + coalesce(try_divide(1e6 * population, aland), 0))",
     }
     rows = _feature_table(
-        tracts,
+        surroundings.join(labelled, "geoid"),
         features,
         f"if(routed, {_TRAIN_OR_TEST}, 'score') AS split",
         "nearest_m",
@@ -124,6 +123,15 @@ def cluster_neighbourhoods(coverage: Coverage, output: str, types: int = 6) -> D
     return typed.select("geoid", "cluster", "population", "population_est")
 
 
+def _surroundings(tracts: DataFrame, facilities: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each tract's distance to its nearest and third-nearest pool, and its number of stops within a walk."""
+    distances = nearest_pools(tracts, facilities).groupBy("geoid").agg(
+        F.min("distance_m").alias("nearest_m"), F.max("distance_m").alias("third_nearest_m")
+    )
+    nearby = within_distance(at_centroids(tracts, "geoid"), stops.select("lon", "lat"), NEARBY_STOP_M, NEARBY_STOP_M)
+    return distances.join(nearby.groupBy("geoid").agg(F.count("*").alias("nearby_stops")), "geoid", "left")
+
+
 def _shares(*counts: str) -> dict[str, str]:
     return {count.replace("population", "share"): f"coalesce({count}, 0) / population" for count in counts}
 

@@ -20,6 +20,8 @@ _CLIQUE_CELL_RADII = 0.7
 _SEARCH_LEVELS = 7
 _BITS_PER_LEVEL = 2
 _FINEST_CELL_DEG = 90 / 2 ** (_BITS_PER_LEVEL * (_SEARCH_LEVELS - 1))
+# From this level up the whole globe has under 34,000 cells, whatever the number of points.
+_COARSE_LEVEL = 3
 _UNIT_VECTOR = {
     "x": "cos(radians(lat)) * cos(radians(lon))",
     "y": "cos(radians(lat)) * sin(radians(lon))",
@@ -83,7 +85,8 @@ def nearest(centres: DataFrame, points: DataFrame, centre_id: str, point_id: str
     start = centres.selectExpr(centre_id, "lon", "lat", *vector, "0L AS cell_x", "0L AS cell_y")
     frontier = spread(materialize(start, "search-centres"), centre_id)
     for level in reversed(range(_SEARCH_LEVELS)):
-        frontier = _descend(frontier, pyramid.where(f"level = {level}"), centre_id, k)
+        children = pyramid.where(f"level = {level}")
+        frontier = _descend(frontier, F.broadcast(children) if level >= _COARSE_LEVEL else children, centre_id, k)
     candidates = frontier.join(contenders.drop(*_UNIT_VECTOR), ["cell_x", "cell_y"]).select(
         centre_id, point_id, great_circle_m("lon", "lat", "point_lon", "point_lat").alias("distance_m")
     )

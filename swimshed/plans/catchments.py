@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from swimshed.operators.ordering import top_k
 from swimshed.operators.simplify import simplified
 from swimshed.operators.spatial_join import intersection_join, intersections
 from swimshed.plans.pools import ORIGIN, POOL
-from swimshed.workspace import materialize, spread_if_few_files
+from swimshed.workspace import materialize, side_by_side, spread_if_few_files
 
 CLUB = ["metro_key", "club_name"]
 
@@ -95,9 +96,11 @@ def club_overlap(catchments: DataFrame) -> DataFrame:
 
 def agreement(routed: DataFrame, catchments: DataFrame) -> DataFrame:
     """For each routed pool that also has stored catchments: both areas, and how far they coincide."""
-    pools = routed.select(*POOL, "facility_id", F.col("shape").alias("other_shape"))
-    pools = materialize(pools.withColumn("routed_deg2", area("other_shape")), "routed")
-    stored = materialize(union_by_tile(catchments, POOL).withColumn("area", area("shape")), "stored")
+    pools = routed.select(*POOL, "facility_id", F.col("shape").alias("other_shape"), area("shape").alias("routed_deg2"))
+    stored = union_by_tile(catchments, POOL).withColumn("area", area("shape"))
+    pools, stored = side_by_side(
+        routed.sparkSession, partial(materialize, pools, "routed"), partial(materialize, stored, "stored")
+    )
     shared = intersections(join_null_safe(stored, pools, POOL).select(*ORIGIN, "shape", "other_shape"))
     every_row = catchments.select(*POOL).unionByName(stored.select(*POOL, "area"), allowMissingColumns=True)
     return (

@@ -62,7 +62,8 @@ def with_demographics(tracts: DataFrame, demographics: DataFrame) -> DataFrame:
 
 def at_centroids(tracts: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each tract that has a shape, with `lon` and `lat` of its centre of area."""
-    return tracts.select(*columns, fields(geometry.centroid("shape"))).where("lon IS NOT NULL")
+    centres = spread_if_few_files(tracts, "geoid").select(*columns, fields(geometry.centroid("shape")))
+    return centres.where("lon IS NOT NULL")
 
 
 def group_sums() -> list[Column]:

@@ -7,7 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from swimshed.plans import census, pieces, report
+from swimshed.plans.census import metro_totals
+from swimshed.plans.pieces import cut_tracts, piece_estimates, tract_pieces, with_own_coverage
+from swimshed.plans.report import labelled, report_figures, report_shapes
 from swimshed.workspace import materialize, side_by_side
 
 
@@ -26,36 +28,36 @@ class Coverage:
 
     @cached_property
     def cuts(self) -> DataFrame:
-        return materialize(pieces.cut_tracts(self.catchments, self.outlines), "cuts")
+        return materialize(cut_tracts(self.catchments, self.outlines), "cuts")
 
     @cached_property
     def pieces(self) -> DataFrame:
-        return pieces.tract_pieces(self.cuts)
+        return tract_pieces(self.cuts)
 
     @cached_property
     def estimates(self) -> DataFrame:
-        return pieces.piece_estimates(self.pieces, self.tracts, self.metros)
+        return piece_estimates(self.pieces, self.tracts, self.metros)
 
     @cached_property
     def covered_tracts(self) -> DataFrame:
         """Every tract, with what its own metro's catchments cover of it."""
-        return pieces.with_own_coverage(self.tracts, self.pieces)
+        return with_own_coverage(self.tracts, self.pieces)
 
     @cached_property
     def totals(self) -> DataFrame:
-        return census.metro_totals(self.tracts, self.metros)
+        return metro_totals(self.tracts, self.metros)
 
     @cached_property
     def figures(self) -> DataFrame:
         """The report without shapes."""
-        figures = report.report_figures(self.catchments, self.cuts, self.estimates, self.totals)
-        return report.labelled(figures, self.metros)
+        figures = report_figures(self.catchments, self.cuts, self.estimates, self.totals)
+        return labelled(figures, self.metros)
 
     def stored_report(self, *, in_parts: bool = False) -> tuple[DataFrame, DataFrame]:
         """The report's figures and its shapes. They share no step, so they are computed at the same time."""
         figures, shapes = side_by_side(
             self.metros.sparkSession,
             lambda: materialize(self.figures, "report-figures"),
-            lambda: materialize(report.report_shapes(self.catchments, in_parts=in_parts), "report-shapes"),
+            lambda: materialize(report_shapes(self.catchments, in_parts=in_parts), "report-shapes"),
         )
         return figures, shapes

@@ -18,24 +18,23 @@ from swimshed.operators.reproject import utm_zones, with_area_m2
 from swimshed.operators.spatial_join import intersection_join
 from swimshed.plans.census import REPORTED_GROUPS
 from swimshed.plans.pools import POOL
+from swimshed.workspace import spread_if_few_files
 
 PIECE = ["metro_key", "geoid"]
 ESTIMATES = [f"{group}_est" for group in REPORTED_GROUPS]
 
 
 def cut_tracts(catchments: DataFrame, tracts: DataFrame) -> DataFrame:
-    """The cuts of all catchments. `metro_key` is the catchment's; the tract may lie in another metro."""
-    return intersection_join(catchments.select(*POOL, "catchment_id", "shape"), tracts.select("geoid", "shape"))
+    """The cuts of all catchments. `metro_key` is the catchment's, and need not be the tract's `home_metro_key`."""
+    outlines = spread_if_few_files(tracts, "geoid").selectExpr("geoid", "metro_key AS home_metro_key", "shape")
+    return intersection_join(catchments.select(*POOL, "catchment_id", "shape"), outlines)
 
 
 def catchment_tract_pairs(catchments: DataFrame, tracts: DataFrame) -> DataFrame:
     """Each catchment with each tract it touches, or once with a null tract if there is none."""
-    touches = intersection_join(
-        catchments.select("catchment_id", "shape"), tracts.selectExpr("geoid", "metro_key AS home", "shape")
-    )
-    pairs = touches.select("catchment_id", "geoid", "home").distinct()
+    pairs = cut_tracts(catchments, tracts).select("catchment_id", "geoid", "home_metro_key").distinct()
     return catchments.join(pairs, "catchment_id", "left").selectExpr(
-        "catchment_id", "metro_key", "geoid", "metro_key = home AS own_metro"
+        "catchment_id", "metro_key", "geoid", "metro_key = home_metro_key AS own_metro"
     )
 
 

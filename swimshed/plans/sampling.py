@@ -20,7 +20,7 @@ from swimshed.operators.reproject import utm_zones
 from swimshed.operators.spatial_join import box_join
 from swimshed.plans.pieces import PIECE
 from swimshed.sources.schemas import ddl, typed
-from swimshed.workspace import materialize, spread
+from swimshed.workspace import materialize, spread_if_few_files
 
 _TRACT = {**typed("string", *PIECE), **typed("bigint", "population", "aland")}
 _LATTICE = {**_TRACT, "part": "int", **typed("double", *BOX, "deg2_per_point")}
@@ -32,13 +32,11 @@ def approximate_coverage(catchments: DataFrame, tracts: DataFrame, totals: DataF
     Every tract polygon gets a fixed lattice of points. A catchment marks those it covers in a bitmap, and
     overlaps count once because bitmaps are merged by OR, which each task does before the shuffle.
     """
+    tracts = spread_if_few_files(tracts, "geoid")
     parts = tracts.selectExpr("geoid", "population", "aland", "posexplode(shape) AS (part, shape)")
-    pairs = box_join(
-        split_polygons(catchments.select("metro_key", "catchment_id", "shape")),
-        parts.withColumn("shape", F.array("shape")),
-    )
+    polygons = split_polygons(catchments.select("metro_key", "shape"))
     marked = (
-        spread(pairs, "catchment_id", "geoid")
+        box_join(polygons, parts.withColumn("shape", F.array("shape")))
         .mapInArrow(_sample_batches, ddl({**_LATTICE, "hits": "binary"}))
         .groupBy(*reversed(_LATTICE))
         .agg(F.bitmap_count(F.bitmap_or_agg("hits")).alias("points"))

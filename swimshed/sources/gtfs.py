@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from swimshed.filesystem import escape_glob
+from swimshed.filesystem import Folder, escape_glob
 from swimshed.sources.csv_files import DIALECT, LINE_HAS_OPEN_QUOTE
 from swimshed.sources.schemas import FEED, GTFS, without
 from swimshed.workspace import materialize
@@ -42,8 +43,8 @@ def read_feeds(spark: SparkSession, root: str) -> Feeds:
     Spark matches CSV columns by position, but each feed has its own order. So all files are read as
     numbered cells, and each row picks its columns through a join with its file's header.
     """
-    pattern = f"{escape_glob(root)}/*/*/{{{','.join(GTFS)}}}.txt"
-    headers = materialize(_headers(spark, pattern), "gtfs-headers")
+    root = Folder(spark, root).path
+    headers = materialize(_headers(spark, root), "gtfs-headers")
     width, with_line_breaks = headers.agg(
         F.max(F.size("header")), F.collect_set(F.when(F.col("has_line_breaks"), F.col("file_name")))
     ).first()
@@ -52,16 +53,20 @@ def read_feeds(spark: SparkSession, root: str) -> Feeds:
     @cache
     def records(whole_files: bool) -> DataFrame:
         schema = ", ".join(f"{cell} string" for cell in cells)
-        rows = spark.read.csv(pattern, schema, multiLine=whole_files, **DIALECT)
+        rows = _scan(spark.read.format("csv").schema(schema).options(multiLine=whole_files, **DIALECT), root)
         return rows.select("_metadata.file_path", "_metadata.file_name", F.array(*cells).alias("cells"))
 
     # A file is split among tasks unless a quoted value of its table spans lines.
     return Feeds(**{name: _table(name, records(f"{name}.txt" in with_line_breaks), headers) for name in GTFS})
 
 
-def _headers(spark: SparkSession, pattern: str) -> DataFrame:
-    """Per file: its feed, its column names, and whether a quote stays open at the end of a line."""
-    lines = spark.read.text(pattern).selectExpr(
+def _scan(reader: DataFrameReader, root: str) -> DataFrame:
+    return reader.load(f"{escape_glob(root)}/*/*", pathGlobFilter=f"{{{','.join(GTFS)}}}.txt")
+
+
+def _headers(spark: SparkSession, root: str) -> DataFrame:
+    """Per file in a feed: the feed, its column names, and whether a quote stays open at the end of a line."""
+    lines = _scan(spark.read.format("text"), root).selectExpr(
         "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start = 0 AS in_first_block",
@@ -74,8 +79,9 @@ def _headers(spark: SparkSession, pattern: str) -> DataFrame:
         F.expr("min_by(value, line) FILTER (WHERE in_first_block) AS first_line"),
         F.expr("bool_or(open_quote) AS has_line_breaks"),
     )
-    folders = "split(url_decode(replace(file_path, '+', '%2B')), '/')"
-    return files.selectExpr(
+    folders = "split(url_decode(replace(file_path, '+', '%2B')), '/+')"
+    in_feeds = files.where(f"size({folders}) = {len(re.split('/+', root)) + 3}")
+    return in_feeds.selectExpr(
         "* EXCEPT (first_line)",
         f"element_at({folders}, -3) AS metro_key",
         f"element_at({folders}, -2) AS feed_id",

@@ -11,6 +11,7 @@ from tests.support import SqlTables, write_data_folder
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "UTC",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
