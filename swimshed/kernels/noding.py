@@ -22,7 +22,7 @@ _MIN_STRIP_DEG = 1e-6
 
 
 class Graph(NamedTuple):
-    """Vertices in (row, x, y) order, and the edges between them in ring order.
+    """Vertices row by row in (x, y) order, and the edges between them in ring order.
 
     `weight` is the net number of rings that run from `tail` to `head`. `source` has a bit for each
     of the two operands that the edge belongs to.
@@ -42,33 +42,49 @@ def planar_graph(rings: Rings, source: np.ndarray | int = 1) -> Graph:
     sources = rings.per_point(np.broadcast_to(source, rings.sizes.shape))
     edges = np.arange(count), rings.successors(), np.ones(count, np.int64), sources
     graph = Graph(rings.points, rings.per_point(rings.row), *edges)
-    unsettled, tolerance = rings.row, TOLERANCE_DEG
+    settled, tolerance = _of_rows(graph, rings.row[:0]), TOLERANCE_DEG
     while len(graph.tail):
         graph = _merge_edges(_merge_vertices(graph, _VERTEX_TOLERANCES * tolerance))
-        suspects = np.flatnonzero(np.isin(graph.row[graph.tail], unsettled))
-        edge, points = _split_points(graph, *_nearby_edges(graph, suspects, tolerance), tolerance)
-        if not len(edge):
-            break
+        edge, points = _split_points(graph, *_nearby_edges(graph, tolerance), tolerance)
         unsettled = graph.row[graph.tail[edge]]
-        graph = _split_edges(graph, edge, points)
+        settled = _appended(settled, _of_rows(graph, unsettled, invert=True))
+        graph = _of_rows(_split_edges(graph, edge, points), unsettled)
         # Bending an edge can make a new crossing; a growing tolerance swallows any such tangle.
         tolerance *= 1.25
-    return graph
+    return settled
+
+
+def _of_rows(graph: Graph, rows: np.ndarray, *, invert: bool = False) -> Graph:
+    vertex = np.isin(graph.row, rows, invert=invert)
+    number, edge = np.cumsum(vertex) - 1, vertex[graph.tail]
+    ends = number[graph.tail[edge]], number[graph.head[edge]]
+    return Graph(graph.points[vertex], graph.row[vertex], *ends, graph.weight[edge], graph.source[edge])
+
+
+def _appended(graph: Graph, more: Graph) -> Graph:
+    more = more._replace(tail=more.tail + len(graph.points), head=more.head + len(graph.points))
+    return Graph(*map(np.concatenate, zip(graph, more)))
 
 
 def _merge_vertices(graph: Graph, tolerance: float) -> Graph:
-    """Cluster by x within a row, then by y; the oldest point of a cluster lends its coordinate."""
-    cluster, snapped = graph.row, []
+    """Cluster by x within a row, then by y. Each cluster becomes its oldest point, so input corners stay put."""
+    cluster = graph.row
     for values in (graph.points.real, graph.points.imag):
         order = np.argsort(cluster + 1j * values, kind="stable")
-        fresh = np.ones(len(order), bool)
-        fresh[1:] = (np.diff(cluster[order]) != 0) | (np.diff(values[order]) > tolerance)
-        oldest = np.minimum.reduceat(order, np.flatnonzero(fresh))
+        fresh = _gaps(cluster[order], values[order], tolerance)
         cluster = np.empty_like(order)
         cluster[order] = np.cumsum(fresh) - 1
-        snapped.append(values[oldest][cluster])
-    points = snapped[0][oldest] + 1j * snapped[1][oldest]
-    return Graph(points, graph.row[oldest], cluster[graph.tail], cluster[graph.head], *graph[4:])
+    kept = np.minimum.reduceat(order, np.flatnonzero(fresh))
+    kept = kept[np.argsort(graph.row[kept] + 1j * graph.points.real[kept], kind="stable")]
+    vertex = np.empty_like(kept)
+    vertex[cluster[kept]] = np.arange(len(kept))
+    ends = vertex[cluster[graph.tail]], vertex[cluster[graph.head]]
+    return Graph(graph.points[kept], graph.row[kept], *ends, graph.weight, graph.source)
+
+
+def _gaps(group: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
+    """Where sorted values start a new group or leave a gap."""
+    return np.concatenate([[True], (np.diff(group) != 0) | (np.diff(values) > tolerance)])
 
 
 def _merge_edges(graph: Graph) -> Graph:
@@ -86,11 +102,11 @@ def _merge_edges(graph: Graph) -> Graph:
     return Graph(graph.points, graph.row, tail[keep], head[keep], weight[keep], source[keep])
 
 
-def _nearby_edges(graph: Graph, edges: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+def _nearby_edges(graph: Graph, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of edges whose boxes meet, found by a sweep from west to east in horizontal strips."""
-    tail, head = graph.tail[edges], graph.head[edges]
+    tail, head = graph.tail, graph.head
     x, y, row = graph.points.real, graph.points.imag, graph.row[tail]
-    column = np.cumsum((np.diff(x, prepend=x[0]) != 0) | (np.diff(graph.row, prepend=0) != 0))
+    column = np.cumsum(_gaps(graph.row, x, tolerance)) - 1
     south, north = np.minimum(y[tail], y[head]), np.maximum(y[tail], y[head]) + tolerance
     mean_height = np.bincount(row, north - south)[row] / np.bincount(row)[row]
     strip_height = np.maximum(_STRIP_EDGE_HEIGHTS * mean_height, _MIN_STRIP_DEG)
@@ -104,7 +120,7 @@ def _nearby_edges(graph: Graph, edges: np.ndarray, tolerance: float) -> tuple[np
     strip, one, other = strip[one], item[one], item[other]
     meet = (south[one] <= north[other]) & (south[other] <= north[one])
     meet &= np.maximum(low[one], low[other]) == strip
-    return edges[one[meet]], edges[other[meet]]
+    return one[meet], other[meet]
 
 
 def _split_points(

@@ -60,6 +60,17 @@ def test_layers_add_up_to_the_shapes_even_when_corners_nearly_coincide(drawn, ji
         assert [shapes.contains(layer, *probe) for layer in layers] == [k < depth for k in range(len(drawn))]
 
 
+@pytest.mark.parametrize("jitter", [1e-11, 6e-11, 1e-9])
+def test_tangles_of_the_size_of_the_tolerance_settle_in_every_row_of_a_batch(jitter):
+    random, rows, per_row = np.random.default_rng(5), 150, 22
+    count = rows * per_row
+    x, y = random.integers(0, 7, (2, 3 * count)) / 100 + random.normal(0, jitter, (2, 3 * count))
+    rings = Rings(100 + x + 1j * (79 + y), np.full(count, 3), np.ones(count, bool), np.arange(count) // per_row)
+    layers = Rings.concat(covered(rings.oriented(), range(1, per_row + 1)))
+    expected = np.bincount(rings.row, np.abs(rings.areas()))
+    assert np.bincount(layers.row, layers.areas()) == pytest.approx(expected, rel=1e-7)
+
+
 @thorough
 @given(st.lists(triangles, max_size=7))
 def test_unions_of_triangles_are_valid(drawn):
