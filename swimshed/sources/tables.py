@@ -53,12 +53,9 @@ class Table:
 
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Append or upsert. A `number`, such as a stream's batch id, makes repeating the call harmless."""
-        if number is None or not self.has_commit(number):
+        if number is None or number >= self.commits.next_number():
             self._write(rows, False, number)
 
-    def has_commit(self, number: int) -> bool:
-        return number < self.commits.next_number()
-
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, True, None)
 

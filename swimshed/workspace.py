@@ -19,6 +19,8 @@ from swimshed.filesystem import Folder, TemporaryFolder, escape_glob
 
 Result = TypeVar("Result")
 
+_MAX_BROADCAST_ROWS = 3_000_000
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -57,12 +59,15 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
 def lookup_table(rows: DataFrame, label: str) -> DataFrame:
     """Materialize rows that others are joined to, as the side to broadcast if their size allows it.
 
-    Beyond `spark.sql.autoBroadcastJoinThreshold` there is no hint, and the joins shuffle.
+    Beyond `spark.sql.autoBroadcastJoinThreshold` the joins shuffle. Rows are counted too, since very
+    repetitive ones take up almost no room in Parquet.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     stored = _store(rows, path, spark)
-    return stored.hint("broadcast") if Folder(spark, path).size_bytes() <= _broadcast_limit(spark) else stored
+    if Folder(spark, path).size_bytes() > _broadcast_limit(spark):
+        return stored
+    return stored.hint("broadcast" if stored.count() <= _MAX_BROADCAST_ROWS else "merge")
 
 
 def numbered(rows: DataFrame, column: str) -> DataFrame:
