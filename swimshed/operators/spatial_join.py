@@ -18,6 +18,7 @@ from swimshed.functions.geometry import BOX, SHAPE, bounds, covers_point, fields
 from swimshed.kernels.overlay import intersect
 from swimshed.kernels.rings import Rings
 from swimshed.operators.overlay import small_slices, split_polygons
+from swimshed.operators.tiling import short_polygons
 from swimshed.workspace import spread
 
 CELL_DEG = 0.1
@@ -48,12 +49,13 @@ def intersection_join(
     where: str = "true",
     cell_deg: float = CELL_DEG,
 ) -> DataFrame:
-    """One row per left and right polygon that share a point, with both sides' other columns.
+    """What each left and right shape that share a point have in common, with both sides' other columns.
 
     `shape` is the shared area, empty for mere contact, and the box columns bound all shared points.
-    Two shapes give several rows if several of their polygons meet; those rows never overlap.
+    Shapes are joined in parts, so a pair can give several rows, which never overlap. Put the side with
+    the larger shapes on the left.
     """
-    pairs = box_join(split_polygons(left), split_polygons(right), on, cell_deg).where(where)
+    pairs = box_join(short_polygons(left), split_polygons(right), on, cell_deg).where(where)
     return intersections(spread(pairs, *pairs.drop("shape", "other_shape").columns))
 
 

@@ -14,7 +14,11 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 from swimshed.functions.geometry import SHAPE
 from swimshed.kernels.rings import Rings
 from swimshed.kernels.tiles import dice
-from swimshed.operators.overlay import small_slices
+from swimshed.operators.overlay import small_slices, split_polygons
+
+_LONG_OUTLINE_VERTICES = 64
+# Tiles of about 10 km, a few tracts across.
+_SUBDIVISION_ZOOM = 12
 
 
 def cut_to_tiles(shapes: DataFrame, zooms: Iterable[int], margin: float = 0.0) -> DataFrame:
@@ -29,6 +33,23 @@ def cut_to_tiles(shapes: DataFrame, zooms: Iterable[int], margin: float = 0.0) -
     return rows.mapInArrow(partial(_cut_batches, margin=margin), schema)
 
 
+def short_polygons(shapes: DataFrame) -> DataFrame:
+    """One row per polygon of `shape`, with long outlines cut into tile-sized pieces.
+
+    A join copies a polygon for every partner. Cut up, it sends each partner only the stretch nearby.
+    """
+    schema = StructType([*shapes.drop("shape").schema, StructField("shape", SHAPE)])
+    return split_polygons(shapes).mapInArrow(_subdivide_batches, schema)
+
+
+def _subdivide_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_slices(batches):
+        rings = Rings.from_arrow(batch["shape"]).oriented()
+        is_long = np.bincount(rings.row, rings.sizes, batch.num_rows) > _LONG_OUTLINE_VERTICES
+        pieces, source, _, _ = dice(rings, np.where(is_long, _SUBDIVISION_ZOOM, 0), 0)
+        yield batch.drop_columns("shape").take(source).append_column("shape", pieces.to_arrow(len(source)))
+
+
 def _cut_batches(batches: Iterable[pa.RecordBatch], margin: float) -> Iterator[pa.RecordBatch]:
     for batch in small_slices(batches):
         rings = Rings.from_arrow(batch["shape"]).oriented()

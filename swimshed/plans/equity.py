@@ -13,6 +13,7 @@ from swimshed.operators.components import with_component
 from swimshed.operators.ordering import running_total, top_k
 from swimshed.operators.proximity import within_distance
 from swimshed.operators.spatial_join import point_join
+from swimshed.operators.tiling import short_polygons
 from swimshed.plans.catchments import of_pools
 from swimshed.plans.census import REPORTED_GROUPS, at_centroids
 from swimshed.plans.pools import POOL
@@ -28,7 +29,8 @@ def floating_catchment_scores(tracts: DataFrame, catchments: DataFrame) -> DataF
     This is the two-step floating catchment method (Luo and Wang, 2003). Each pool is shared among the
     people of all tracts whose centres it covers, and each tract adds up its shares.
     """
-    covered = point_join(at_centroids(tracts, "geoid", "population"), of_pools(catchments).select(*POOL, "shape"))
+    polygons = short_polygons(of_pools(catchments).select(*POOL, "shape"))
+    covered = point_join(at_centroids(tracts, "geoid", "population"), polygons)
     served = materialize(covered.select(*POOL, "geoid", "population").distinct(), "served")
     demands = served.groupBy(*POOL).agg(total("population", "demand"))
     scores = served.join(demands, POOL).groupBy("geoid").agg(

@@ -1,6 +1,6 @@
 """Cut tracts to catchments and estimate who lives in the pieces.
 
-A cut is what one catchment polygon shares with one tract polygon. A piece is the union of a metro's
+A cut is what one part of a catchment shares with a tract. A piece is the union of a metro's
 cuts of one tract, which equals the tract clipped to the union of all the metro's catchments. That wide
 union is thus never built, and the one table of cuts also tells which clubs and pools touch a piece.
 """

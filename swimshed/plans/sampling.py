@@ -15,9 +15,10 @@ from swimshed.functions.projection import utm_m2_per_deg2
 from swimshed.kernels.overlay import intersect
 from swimshed.kernels.raster import sample
 from swimshed.kernels.rings import Rings, extent
-from swimshed.operators.overlay import small_slices, split_polygons
+from swimshed.operators.overlay import small_slices
 from swimshed.operators.reproject import utm_zones
 from swimshed.operators.spatial_join import box_join
+from swimshed.operators.tiling import short_polygons
 from swimshed.plans.pieces import PIECE
 from swimshed.sources.schemas import ddl, typed
 from swimshed.workspace import materialize, spread_if_few_files
@@ -34,7 +35,7 @@ def approximate_coverage(catchments: DataFrame, tracts: DataFrame, totals: DataF
     """
     tracts = spread_if_few_files(tracts, "geoid")
     parts = tracts.selectExpr("geoid", "population", "aland", "posexplode(shape) AS (part, shape)")
-    polygons = split_polygons(catchments.select("metro_key", "shape"))
+    polygons = short_polygons(catchments.select("metro_key", "shape"))
     marked = (
         box_join(polygons, parts.withColumn("shape", F.array("shape")))
         .mapInArrow(_sample_batches, ddl({**_LATTICE, "hits": "binary"}))

@@ -20,6 +20,7 @@ from swimshed.filesystem import Folder, TemporaryFolder, escape_glob
 Result = TypeVar("Result")
 
 _MAX_BROADCAST_ROWS = 3_000_000
+_FILES_PER_CORE = 16
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -92,10 +93,9 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def spread_if_few_files(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a table that has too few files to keep all cores busy; a larger one is not shuffled."""
-    if rows.isStreaming or len(rows._jdf.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism:
-        return rows
-    return spread(rows, key)
+    """Spread a table that has too few files to even out the work over all cores; a larger one is not shuffled."""
+    enough = _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or len(rows._jdf.inputFiles()) >= enough else spread(rows, key)
 
 
 def _task_count(spark: SparkSession) -> int:

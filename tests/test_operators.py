@@ -1,5 +1,6 @@
 """The general operators against brute force, with crowded keys and without broadcasts."""
 
+import math
 import random
 from itertools import accumulate, pairwise, product
 
@@ -55,6 +56,17 @@ def test_intersection_join_finds_each_pair_once_at_any_cell_size(spark, cell_deg
     assert tuples(intersection_join(left, right, cell_deg=cell_deg).select("a", "b", area("shape"))) == expected
 
 
+def test_a_long_outline_is_joined_in_parts_that_merge_without_seams(spark):
+    circle = closed([(0.2 * math.cos(step / 50), 0.2 * math.sin(step / 50)) for step in range(314)])
+    inside = closed([(-0.1, -0.11), (0.13, -0.07), (0.01, 0.15)])
+    left = spark.createDataFrame([(1, [[circle]])], f"a int, shape {SHAPE_TYPE}")
+    right = spark.createDataFrame([(1, [[inside]]), (2, [[box(-1, -1, 1, 1)]])], f"b int, shape {SHAPE_TYPE}")
+    cuts = intersection_join(left, right)
+    assert cuts.count() > 20
+    for (_, [[ring]]), whole in zip(tuples(union_by(cuts, ["b"])), (inside, circle), strict=True):
+        assert sorted(ring[1:]) == sorted(whole[1:])
+
+
 def test_a_crowded_key_is_merged_across_batches_and_tasks(spark):
     strip = "array(array(array(array(x, 0D), array(x + 3, 0D), array(x + 3, 1D), array(x, 1D), array(x, 0D))))"
     crowd = spark.range(0, 40_000, 1, 2).selectExpr("double(id % 20) AS x", "'hot' AS k", f"{strip} AS shape").drop("x")
