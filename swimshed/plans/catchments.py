@@ -21,7 +21,7 @@ from swimshed.workspace import materialize, side_by_side, spread_if_few_files
 
 CLUB = ["metro_key", "club_name"]
 
-# Tiles about as large as a catchment, which keeps the outlines it is tested against short.
+# Tiles about as large as a catchment, which keeps the outlines in a join short.
 _REGION_ZOOM = 12
 
 
@@ -71,7 +71,8 @@ def of_pools(catchments: DataFrame) -> DataFrame:
 
 def club_overlap(catchments: DataFrame) -> DataFrame:
     """Each two clubs of a metro that draw on the same land, and how much of it they share."""
-    clubs = materialize(union_by_tile(of_clubs(catchments), CLUB).withColumn("area", area("shape")), "clubs")
+    unions = union_by_tile(of_clubs(catchments), CLUB, _REGION_ZOOM)
+    clubs = materialize(unions.withColumn("area", area("shape")), "clubs")
     areas = clubs.groupBy(*CLUB).agg(F.sum("area"))
     one, other = (clubs.selectExpr("metro_key", *TILE, f"club_name AS club_{side}", "shape") for side in "ab")
     return (

@@ -1,11 +1,13 @@
 """The queries against their brute-force statements in SQL."""
 
+from pathlib import Path
+
 import pytest
 
 from swimshed.cli import QUERIES
 from swimshed.queries.statements import stated_names
 from tests import shapes
-from tests.support import assert_same_table
+from tests.support import SqlTables, assert_same_table
 
 # The vertex order of these queries' shapes is free, so SQL states only their other columns.
 MEASURES = {
@@ -54,3 +56,11 @@ def test_shapes_are_valid_and_have_the_stated_measures(spark, data_dir, sql, nam
             assert column not in row or row[column] == value
         if row.get("layer_name") != "pool":
             shapes.assert_valid(shape)
+
+
+def test_a_whole_study_covers_the_people_that_its_unmerged_discs_do(spark, data_dir):
+    smallest = str(Path(data_dir).with_name("sf0.001"))
+    on_discs = "WITH catchments AS MATERIALIZED $walking_discs SELECT * EXCLUDE (coverage_rank) FROM $metro_coverage"
+    expected = SqlTables(smallest)(on_discs)
+    metros = QUERIES["access_study_end_to_end"](spark, smallest).where("layer_name = 'cbsa'")
+    assert_same_table(metros.select(expected.column_names).toArrow(), expected)
