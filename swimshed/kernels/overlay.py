@@ -45,8 +45,18 @@ def into_polygons(rings: Rings) -> Rings:
 
     A hole that lies in no shell becomes a shell itself.
     """
-    if rings.shell.all():
-        return rings
+    involved = np.flatnonzero(np.isin(rings.row, rings.row[~rings.shell]))
+    hole, around = (involved[ring] for ring in _shells_around_holes(rings.take(involved)))
+    by_size = np.lexsort((np.abs(rings.areas())[around], hole))
+    smallest = by_size[run_starts(hole[by_size])]
+    owner = np.arange(len(rings.sizes))
+    owner[hole[smallest]] = around[smallest]
+    shell = owner == np.arange(len(owner))
+    return rings._replace(shell=shell).take(np.lexsort((~shell, owner)))
+
+
+def _shells_around_holes(rings: Rings) -> tuple[np.ndarray, np.ndarray]:
+    """(hole, shell) for each shell that has an odd number of edges south of the hole's first edge."""
     ring, count = rings.ring_of_point(), len(rings.sizes)
     order = np.lexsort((rings.points.imag, rings.points.real, rings.row[ring]))
     fresh = np.ones(len(order), bool)
@@ -56,13 +66,7 @@ def into_polygons(rings: Rings) -> Rings:
     head, holes = tail[rings.successors()], np.flatnonzero(~rings.shell)
     probe, edge = _edges_below(rings.points[order][fresh], tail, head, rings.starts()[holes])
     pairs, crossings = np.unique(holes[probe] * count + ring[edge], return_counts=True)
-    hole, around = np.divmod(pairs[(crossings % 2 == 1) & rings.shell[pairs % count]], count)
-    by_size = np.lexsort((np.abs(rings.areas())[around], hole))
-    smallest = by_size[run_starts(hole[by_size])]
-    owner = np.arange(count)
-    owner[hole[smallest]] = around[smallest]
-    shell = owner == np.arange(count)
-    return rings._replace(shell=shell).take(np.lexsort((~shell, owner)))
+    return np.divmod(pairs[(crossings % 2 == 1) & rings.shell[pairs % count]], count)
 
 
 def _trimmed_to(rings: Rings, other: Rings, row_count: int) -> Rings:

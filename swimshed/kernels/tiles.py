@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from swimshed.kernels.overlay import covered
@@ -26,6 +28,19 @@ def _latitude(y: np.ndarray) -> np.ndarray:
     return np.degrees(np.arctan(np.sinh(np.pi * (1 - 2 * y))))
 
 
+class _Parts(NamedTuple):
+    """Parts of shapes: their rings, the shape each comes from, and its first and last tile (x and y)."""
+
+    rings: Rings
+    source: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+# For tile x and y: the coordinate it follows, its border in degrees, and whether both rise together.
+_AXES = ((X_AXIS, _longitude, 1), (Y_AXIS, _latitude, -1))
+
+
 def dice(rings: Rings, zoom: np.ndarray, margin: float) -> tuple[Rings, np.ndarray, np.ndarray, np.ndarray]:
     """The pieces of each shape, and for each piece its shape's row and its tile's x and y.
 
@@ -33,25 +48,30 @@ def dice(rings: Rings, zoom: np.ndarray, margin: float) -> tuple[Rings, np.ndarr
     so a long outline is walked once per halving and not once per tile.
     """
     size = 2.0**zoom
-    xmin, ymin, xmax, ymax = np.nan_to_num(
-        extent(rings.points, rings.per_point(rings.row), len(zoom)), posinf=0, neginf=0
-    )
+    box = extent(rings.points, rings.per_point(rings.row), len(zoom))
+    xmin, ymin, xmax, ymax = np.nan_to_num(box, posinf=0, neginf=0)
     first = np.floor(np.stack([world_x(xmin), world_y(ymax)]) * size - margin).clip(0, size - 1)
     last = np.floor(np.stack([world_x(xmax), world_y(ymin)]) * size + margin).clip(0, size - 1)
-    source, is_cut = np.arange(len(zoom)), (first < last).any(axis=0)
-    for index, (axis, to_degrees, side) in enumerate(((X_AXIS, _longitude, 1), (Y_AXIS, _latitude, -1))):
-        while (wide := (first[index] < last[index])[rings.row]).any():
-            rows, slot = np.unique(rings.row[wide], return_inverse=True)
-            halved, scale = rings.take(wide)._replace(row=slot), size[source[rows]]
-            middle = np.ceil((first[index, rows] + last[index, rows]) / 2)
-            low = halved.clipped(axis, to_degrees((middle + margin) / scale), -side)
-            high = halved.clipped(axis, to_degrees((middle - margin) / scale), side)
-            halves = [low._replace(row=rows[low.row]), high._replace(row=len(source) + high.row)]
-            rings = Rings.concat([rings.take(~wide), *halves])
-            first, last = np.hstack([first, first[:, rows]]), np.hstack([last, last[:, rows]])
-            last[index, rows], first[index, len(source) :] = middle - 1, middle
-            source = np.concatenate([source, source[rows]])
-    cut = is_cut[source][rings.row]
-    rings = Rings.concat([rings.take(~cut), *covered(rings.take(cut))])
-    rows, piece = np.unique(rings.row, return_inverse=True)
-    return rings._replace(row=piece), source[rows], *first[:, rows].astype(np.int32)
+    parts = _Parts(rings, np.arange(len(zoom)), first, last)
+    for axis in range(len(_AXES)):
+        while (wide := (parts.first < parts.last)[axis, parts.rings.row]).any():
+            parts = _halved(parts, wide, axis, size, margin)
+    was_cut = (first < last).any(axis=0)[parts.source[parts.rings.row]]
+    pieces = Rings.concat([parts.rings.take(~was_cut), *covered(parts.rings.take(was_cut))])
+    filled, piece = np.unique(pieces.row, return_inverse=True)
+    return pieces._replace(row=piece), parts.source[filled], *parts.first[:, filled].astype(np.int32)
+
+
+def _halved(parts: _Parts, wide: np.ndarray, axis: int, size: np.ndarray, margin: float) -> _Parts:
+    """Cut the `wide` rings at the middle of their range. The upper halves become new parts."""
+    coordinate, to_degrees, side = _AXES[axis]
+    rows, slot = np.unique(parts.rings.row[wide], return_inverse=True)
+    whole, scale = parts.rings.take(wide)._replace(row=slot), size[parts.source[rows]]
+    middle = np.ceil((parts.first[axis, rows] + parts.last[axis, rows]) / 2)
+    lower = whole.clipped(coordinate, to_degrees((middle + margin) / scale), -side)
+    upper = whole.clipped(coordinate, to_degrees((middle - margin) / scale), side)
+    added = len(parts.source) + np.arange(len(rows))
+    source, first, last = (np.concatenate([values, values[..., rows]], axis=-1) for values in parts[1:])
+    last[axis, rows], first[axis, added] = middle - 1, middle
+    halves = [lower._replace(row=rows[lower.row]), upper._replace(row=added[upper.row])]
+    return _Parts(Rings.concat([parts.rings.take(~wide), *halves]), source, first, last)

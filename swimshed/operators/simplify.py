@@ -35,6 +35,7 @@ def _thin(rings: Rings, tolerance: float) -> Rings:
         end = np.where(kept[stretch] < ring_end[undecided], kept[stretch], ring_start[undecided])
         distance = _distance_to_segment(points[undecided], points[kept[stretch - 1]], points[end])
         farthest = _largest_per_run(distance, stretch)
+        # A ring that is not yet a triangle takes its farthest vertex, however near that is.
         farthest_in_ring = _largest_per_run(distance, ring[undecided])
         too_few = np.bincount(ring[keep])[ring[undecided]] < 3
         chosen = np.union1d(farthest[distance[farthest] > tolerance], farthest_in_ring[too_few[farthest_in_ring]])

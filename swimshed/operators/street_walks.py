@@ -63,29 +63,38 @@ def walk_streets(starts: DataFrame, steps: DataFrame, walker: Sequence[str], max
 
 
 def _walk(starts: pa.Table, steps: pa.Table) -> pa.Table:
-    """Relax the steps out of every improved junction, for all walkers together, until none improves."""
+    """Number one group's walkers and junctions, search, and name them again."""
     keys = starts.drop_columns(["lon", "lat", "left_m"]).column_names
     (starts,) = starts.sort_by([(key, "ascending") for key in keys]).combine_chunks().to_batches()
     first_rows = key_run_starts(starts.select(keys))
+    walker = np.searchsorted(first_rows, np.arange(starts.num_rows), "right") - 1
     places = [_points(starts), _points(steps), _points(steps, "to_")]
     junctions, number = np.unique(np.concatenate(places), return_inverse=True)
     start, tail, head = np.split(number, np.cumsum([starts.num_rows, steps.num_rows]))
-    order, degree = np.argsort(tail), np.bincount(tail, minlength=len(junctions))
-    head, length, first_step = head[order], steps["length_m"].to_numpy()[order], np.cumsum(degree) - degree
-    best = np.full(len(first_rows) * len(junctions), -1.0)
-    state = (np.searchsorted(first_rows, np.arange(starts.num_rows), "right") - 1) * len(junctions) + start
-    left = starts["left_m"].to_numpy()
-    while len(state):
-        better = (left >= 0) & (left > best[state])
-        np.maximum.at(best, state[better], left[better])
-        improved = np.unique(state[better])
-        at = improved % len(junctions)
-        source, step = ranges(first_step[at], degree[at])
-        state, left = (improved - at)[source] + head[step], best[improved][source] - length[step]
-    walker, junction = np.divmod(np.flatnonzero(best >= 0), len(junctions))
-    found = {"lon": junctions.real[junction], "lat": junctions.imag[junction], "left_m": best[best >= 0]}
+
+    left = np.full((len(first_rows), len(junctions)), -np.inf)
+    np.maximum.at(left, (walker, start), starts["left_m"].to_numpy())
+    _relax(left, tail, head, steps["length_m"].to_numpy())
+
+    walker, junction = np.nonzero(left >= 0)
+    found = {"lon": junctions.real[junction], "lat": junctions.imag[junction], "left_m": left[walker, junction]}
     return pa.table({**{key: starts[key].take(first_rows[walker]) for key in keys}, **found})
 
 
+def _relax(left: np.ndarray, tail: np.ndarray, head: np.ndarray, length: np.ndarray) -> None:
+    """Raise the metres left, per walker and junction, along the steps out of each junction that improved."""
+    by_tail, degree = np.argsort(tail), np.bincount(tail, minlength=left.shape[1])
+    first_step = np.cumsum(degree) - degree
+    walker, at = np.nonzero(left >= 0)
+    while len(at):
+        source, place = ranges(first_step[at], degree[at])
+        step = by_tail[place]
+        offer = left[walker, at][source] - length[step]
+        target = np.ravel_multi_index((walker[source], head[step]), left.shape)
+        better = (offer >= 0) & (offer > left.ravel()[target])
+        np.maximum.at(left.ravel(), target[better], offer[better])
+        walker, at = np.unravel_index(np.unique(target[better]), left.shape)
+
+
 def _points(rows: pa.Table | pa.RecordBatch, prefix: str = "") -> np.ndarray:
     return rows[f"{prefix}lon"].to_numpy() + 1j * rows[f"{prefix}lat"].to_numpy()

@@ -21,8 +21,13 @@ EXTENT = 4096
 BUFFER = 64
 PART_BYTES = 4 << 20
 
-# Commands and the geometry type, as the vector tile specification numbers them.
-_MOVE_TO, _LINE_TO, _CLOSE_PATH, _POLYGON = 1, 2, 7, 3
+# Commands, the geometry type and message fields, as the vector tile specification numbers them.
+_MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
+_POLYGON = 3
+_TILE = {"layers": 3}
+_LAYER = {"name": 1, "features": 2, "keys": 3, "values": 4, "extent": 5, "version": 15}
+_FEATURE = {"id": 1, "tags": 2, "type": 3, "geometry": 4}
+_VALUE = {str: 1, float: 3, int: 4, bool: 7}
 
 
 def encode_tiles(features: DataFrame, zooms: Sequence[int], layer: str, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -49,22 +54,32 @@ def _draw(shapes: pa.Array, z: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
     """Each shape's drawing commands in the grid of its tile."""
     rings = Rings.from_arrow(shapes).oriented().reversed()
     zoom, column, row = (values.to_numpy()[rings.per_point(rings.row)] for values in (z, x, y))
-    within = world_x(rings.points.real) * 2.0**zoom - column + 1j * (world_y(rings.points.imag) * 2.0**zoom - row)
-    rings = _visible(rings._replace(points=np.round(within * EXTENT)))
+    across = world_x(rings.points.real) * 2.0**zoom - column
+    down = world_y(rings.points.imag) * 2.0**zoom - row
+    rings = _visible(rings._replace(points=np.round((across + 1j * down) * EXTENT)))
+    return _packed_varints(*_commands(rings), len(shapes))
+
+
+def _commands(rings: Rings) -> tuple[np.ndarray, np.ndarray]:
+    """The integers that draw the rings, and the row of each. A cursor starts at 0 in every row."""
     steps = np.diff(rings.points, prepend=0)
     first = run_starts(rings.per_point(rings.row))
     steps[first] = rings.points[first]
-    numbers = steps.view(np.float64).astype(np.int64)
+    moves = steps.view(np.float64).astype(np.int64)
+    zigzag = (moves << 1) ^ (moves >> 63)
     places = 2 * np.column_stack([rings.starts(), rings.starts() + 1, np.cumsum(rings.sizes)])
     repeats = np.column_stack([np.ones_like(rings.sizes), rings.sizes - 1, np.ones_like(rings.sizes)])
-    commands = repeats << 3 | np.array([_MOVE_TO, _LINE_TO, _CLOSE_PATH])
-    words = np.insert(numbers << 1 ^ numbers >> 63, places.ravel(), commands.ravel())
-    septets = words[:, None] >> np.arange(0, 35, 7)
+    commands = (repeats << 3) | np.array([_MOVE_TO, _LINE_TO, _CLOSE_PATH])
+    return np.insert(zigzag, places.ravel(), commands.ravel()), np.repeat(rings.row, 2 * rings.sizes + 3)
+
+
+def _packed_varints(numbers: np.ndarray, row: np.ndarray, row_count: int) -> pa.Array:
+    """Each row's numbers as bytes of seven bits each, with the top bit set where more follow."""
+    septets = numbers[:, None] >> np.arange(0, 35, 7)
     used = (septets > 0) | (np.arange(5) == 0)
-    content = (septets & 0x7F | (septets > 0x7F) << 7)[used].astype(np.uint8)
-    lengths = np.bincount(np.repeat(rings.row, 2 * rings.sizes + 3), used.sum(axis=1), len(shapes))
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(shapes), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+    content = ((septets & 0x7F) | ((septets > 0x7F) << 7))[used].astype(np.uint8)
+    offsets = np.cumsum([0, *np.bincount(row, used.sum(axis=1), row_count)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), row_count, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
 
 def _visible(rings: Rings) -> Rings:
@@ -87,21 +102,25 @@ def _assemble(tiles: pa.Array, layers: pa.Array) -> pa.Array:
 
 
 def _tile(features: list[dict], layer: str) -> bytes:
-    """The protocol buffer of a tile: a layer with its name, features, keys, values, extent and version."""
-    values: dict[tuple, bytes] = {}
-    content = [_field(1, layer)]
+    """The protocol buffer of a tile. Features name their attributes by place in the layer's keys and values."""
+    tags: dict[tuple, bytes] = {}
+    encoded = []
     for feature in features:
-        tags = []
-        for tag in enumerate(feature["attributes"].values()):
-            if tag[1] is not None:
-                if tag not in values:
-                    values[tag] = _varint(tag[0]) + _varint(len(values))
-                tags.append(values[tag])
-        body = _field(1, feature["id"]) + _field(2, b"".join(tags)) + _field(3, _POLYGON)
-        content.append(_field(2, body + _field(4, feature["commands"])))
-    content += [_field(3, key) for key in features[0]["attributes"]]
-    content += [_field(4, _field({str: 1, float: 3, int: 4, bool: 7}[type(value)], value)) for _, value in values]
-    return _field(3, b"".join([*content, _field(5, EXTENT), _field(15, 2)]))
+        pairs = [pair for pair in enumerate(feature["attributes"].values()) if pair[1] is not None]
+        for pair in pairs:
+            if pair not in tags:
+                tags[pair] = _varint(pair[0]) + _varint(len(tags))
+        own_tags = b"".join(tags[pair] for pair in pairs)
+        encoded.append(_message(_FEATURE, id=feature["id"], tags=own_tags, type=_POLYGON, geometry=feature["commands"]))
+    keys, values = list(features[0]["attributes"]), [_field(_VALUE[type(value)], value) for _, value in tags]
+    content = _message(_LAYER, name=layer, features=encoded, keys=keys, values=values, extent=EXTENT, version=2)
+    return _message(_TILE, layers=content)
+
+
+def _message(numbers: dict[str, int], **fields: object) -> bytes:
+    """Encode named fields; a list is a repeated field."""
+    repeated = {name: value if isinstance(value, list) else [value] for name, value in fields.items()}
+    return b"".join(_field(numbers[name], value) for name, values in repeated.items() for value in values)
 
 
 def _field(number: int, value: int | float | str | bytes) -> bytes:
