@@ -46,6 +46,11 @@ def within_distance(
     return measured.drop("lon", "lat", "point_lon", "point_lat", *CELL, *REACH)
 
 
+def near_any(centres: DataFrame, points: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
+    """The distinct centres that have a point within the radius. No pairs are formed, however crowded a spot is."""
+    return _cells_with_partner(centres, points, radius_m, 2 * radius_m, on).select(*centres.columns).distinct()
+
+
 def chained_groups(points: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
     """Add a `component` shared by all points that a chain of steps of at most `radius_m` connects.
 
@@ -56,12 +61,8 @@ def chained_groups(points: DataFrame, radius_m: float, on: Sequence[str] = ()) -
     cell_name = F.to_json(F.struct(*on, *CELL))
     members = in_own_cell(points, cell_m).withColumn("a", cell_name)
     probes = members.selectExpr(*on, "lon", "lat", "a", "struct(cell_lon, cell_lat) AS own_cell")
-    probes = in_reached_cells(probes, radius_m, cell_m).where("struct(cell_lon, cell_lat) > own_cell")
-    keys = {name: f"point_{name}" for name in (*on, *CELL)}
-    spots = _as_targets(points.select(*on, "lon", "lat").distinct(), cell_m).withColumnsRenamed(keys)
-    same_cell = F.expr(" AND ".join(f"{mine} = {theirs}" for mine, theirs in keys.items()))
-    close = great_circle_m("lon", "lat", "point_lon", "point_lat") <= radius_m
-    links = probes.join(spots, same_cell & close, "left_semi").select("a", cell_name.alias("b"))
+    forward = _cells_with_partner(probes, points, radius_m, cell_m, on).where("struct(cell_lon, cell_lat) > own_cell")
+    links = forward.select("a", cell_name.alias("b"))
     return with_component(members, "a", links).drop("a", *CELL)
 
 
@@ -97,6 +98,17 @@ def _as_targets(points: DataFrame, cell_m: float) -> DataFrame:
     return in_own_cell(points, cell_m).withColumnsRenamed({"lon": "point_lon", "lat": "point_lat"})
 
 
+def _cells_with_partner(
+    centres: DataFrame, points: DataFrame, radius_m: float, cell_m: float, on: Sequence[str]
+) -> DataFrame:
+    """Each centre once for every cell that holds a point within the radius."""
+    keys = {name: f"point_{name}" for name in (*on, *CELL)}
+    spots = _as_targets(points.select(*on, "lon", "lat").distinct(), cell_m).withColumnsRenamed(keys)
+    same_cell = F.expr(" AND ".join(f"{mine} = {theirs}" for mine, theirs in keys.items()))
+    close = great_circle_m("lon", "lat", "point_lon", "point_lat") <= radius_m
+    return in_reached_cells(centres, radius_m, cell_m).join(spots, same_cell & close, "left_semi")
+
+
 def _cell_pyramid(points: DataFrame) -> DataFrame:
     """Per level and occupied child cell: its parent cell, its point count and their box in space."""
     levels = points.selectExpr("*", f"explode(sequence(0, {_SEARCH_LEVELS - 1})) AS level")

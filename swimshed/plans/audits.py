@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from swimshed.functions.geometry import has_shape
 from swimshed.functions.gtfs import calendar_date, clock_seconds, is_blank
 from swimshed.operators.joins import join_null_safe
-from swimshed.operators.proximity import within_distance
+from swimshed.operators.proximity import near_any
 from swimshed.plans.catchments import with_shape
 from swimshed.plans.census import REPORTED_GROUPS
 from swimshed.plans.pools import POOL, located
@@ -52,10 +52,9 @@ def catchment_issues(catchments: DataFrame, pools: DataFrame, metros: DataFrame)
     first_copies = rows.groupBy(*POOL, "digest").agg(F.min("catchment_id").alias("first_id"))
     latest = catchments.groupBy(*POOL).agg(F.max("written_at").alias("latest"))
     entries = pools.groupBy(*POOL).agg(F.count("lon").alias("listed_points"))
+    pool_facts = join_null_safe(latest, entries, POOL, "left")
     facts = (
-        join_null_safe(
-            join_null_safe(rows, first_copies, [*POOL, "digest"]), join_null_safe(latest, entries, POOL, "left"), POOL
-        )
+        join_null_safe(join_null_safe(rows, first_copies, [*POOL, "digest"]), pool_facts, POOL)
         .join(_at_listed_point(catchments, pools), "catchment_id", "left")
         .join(metros.selectExpr("metro_key", "true AS listed"), "metro_key", "left")
     )
@@ -125,9 +124,8 @@ def _at_listed_point(catchments: DataFrame, pools: DataFrame) -> DataFrame:
     """The catchments routed from near a point that the pool list gives for their pool."""
     pool = F.struct(*POOL).alias("pool")
     routed_from = located(catchments).select("catchment_id", pool, "lon", "lat")
-    listed = located(pools).select(pool, "lon", "lat").distinct()
-    near = within_distance(routed_from, listed, MOVED_M, 10 * MOVED_M, ["pool"])
-    return near.selectExpr("catchment_id", "true AS in_place").distinct()
+    near = near_any(routed_from, located(pools).select(pool, "lon", "lat"), MOVED_M, ["pool"])
+    return near.selectExpr("catchment_id", "true AS in_place")
 
 
 def _with_known(rows: DataFrame, targets: DataFrame, key: str, flag: str) -> DataFrame:

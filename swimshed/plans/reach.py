@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from swimshed.functions.estimates import percent, total
 from swimshed.functions.sphere import walk_seconds
 from swimshed.operators.discs import union_of_discs
-from swimshed.operators.proximity import within_distance
+from swimshed.operators.proximity import near_any, within_distance
 from swimshed.operators.routing import earliest_arrivals, leg
 from swimshed.plans.census import at_centroids, group_sums, metro_totals
 from swimshed.plans.network import Network, TravelRules
@@ -155,9 +155,7 @@ def population_near_service(tracts: DataFrame, metros: DataFrame, network: Netwo
     radius_m = rules.first_walk_sec * rules.walk_m_per_sec
     centres = at_centroids(tracts, "metro_key", "geoid", "population")
     near = (
-        within_distance(centres, served.select("metro_key", "lon", "lat"), radius_m, radius_m, ["metro_key"])
-        .drop("distance_m")
-        .distinct()
+        near_any(centres, served, radius_m, ["metro_key"])
         .groupBy("metro_key")
         .agg(F.count("*").alias("tracts_near"), total("population", "population_near"))
     )

@@ -13,7 +13,7 @@ from swimshed.operators.dissolve import dissolve
 from swimshed.operators.joins import join_on_prefix
 from swimshed.operators.ordering import running_total
 from swimshed.operators.overlay import layers_by, union_by
-from swimshed.operators.proximity import chained_groups, nearest, within_distance
+from swimshed.operators.proximity import chained_groups, near_any, nearest, within_distance
 from swimshed.operators.spatial_join import intersection_join
 from swimshed.sources.schemas import SHAPE_TYPE
 from swimshed.workspace import lookup_table
@@ -102,6 +102,13 @@ def test_distance_join_equals_brute_force_at_any_latitude(spark):
     assert tuples(pairs) == [(*pair, pytest.approx(far)) for pair, far in distances.items() if far <= 500]
 
 
+def test_near_any_gives_each_centre_once(spark):
+    centres, points = scatter(7, 80, 5, 60, 0.02), scatter(8, 6, 5, 60, 0.02) * 50
+    near = near_any(point_frame(spark, "c", centres), point_frame(spark, "p", points), 600)
+    expected = [(c,) for c, centre in enumerate(centres) if any(metres(centre, point) <= 600 for point in points)]
+    assert 0 < len(expected) < len(centres) and tuples(near, "c") == expected
+
+
 @pytest.mark.parametrize(
     "points",
     [scatter(3, 150, 10, 50, 0.3) + [(10.0, 50.0)] * 80 + [(179.9, 0.0), (-30.0, -79.0)], [(5.0, 5.0), (6.0, 6.0)], []],
