@@ -37,7 +37,7 @@ def find_contamination(
     """
     shingled = benchmark.select("item_id", _shingles(ngram).alias("shingles")).distinct()
     shingled = stored(shingled.withColumn("item", F.xxhash64("item_id", "shingles")), "item-shingles")
-    occurrences = shingled.select("item", "item_id", F.size("shingles").alias("size"), F.explode("shingles").alias("hash"))
+    occurrences = shingled.selectExpr("item", "item_id", "size(shingles) AS size", "explode(shingles) AS hash")
     n_items, smallest, largest = occurrences.agg(F.count_distinct("item"), F.min("size"), F.max("size")).first()
     vocabulary = lookup_table(_vocabulary(occurrences, n_items), "item-vocabulary")
     items = occurrences.join(vocabulary, "hash").groupBy("item", "item_id", "size")

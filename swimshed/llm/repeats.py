@@ -35,7 +35,9 @@ _PLACE = ["doc_id", "text_hash", "start"]
 _PLACE_SCHEMA = "doc_id long, text_hash long, start int"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = True, bucket_rows: int = 1000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 200, keep_first: bool = True, bucket_rows: int = 1000
+) -> DataFrame:
     """Add the runs of bytes that are `repeated`, those of them in `later` copies, and the bytes that are `kept`.
 
     Texts are UTF-8 bytes. A byte is repeated if it lies in a string of `min_bytes` that also starts elsewhere, in
@@ -43,8 +45,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
     Later copies are removed or, without `keep_first`, all. A null text is empty, and a text of any length is read
     whole. Buckets of more than `bucket_rows` segments are split among tasks, which does not change the result.
     """
-    if bucket_rows < 2:
-        raise ValueError("a bucket must hold at least two segments")
+    if min(min_bytes, bucket_rows) < 2:
+        raise ValueError("a passage must have at least two bytes, and a bucket room for two segments")
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(document_key(), data.alias("data")).where(F.length("data") >= min_bytes)
     block = f"struct(at AS start, substring(data, at + 1, {_BLOCK_BYTES + min_bytes - 1}) AS data)"
@@ -99,7 +101,8 @@ def _mark_runs(blocks: DataFrame, min_bytes: int, anchor_bytes: int, seed: int,
     tally = tally.where(f"size = 1 AND NOT twice OR size > {bucket_rows}")
     tally = stored(tally.withColumn("anchor", F.expr("IF(size > 1, anchor, NULL)")), "anchor-tally")
     alone = tally.where("size = 1").groupBy(*_PLACE).agg(F.collect_list("at").alias("alone"))
-    crowded = lookup_table(tally.where("size > 1").selectExpr("anchor", f"ceil(size / {bucket_rows}) AS parts"), "crowds")
+    parts = f"ceil(size / {bucket_rows}) AS parts"
+    crowded = lookup_table(tally.where("size > 1").selectExpr("anchor", parts), "crowded-anchors")
 
     shared = partial(_shared_segments, cut, min_bytes)
     segments = blocks.join(alone, _PLACE, "left").mapInArrow(shared, f"{_PLACE_SCHEMA}, anchor long, data binary")

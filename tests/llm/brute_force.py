@@ -52,7 +52,8 @@ def license_report(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
-    found = [(at, label) for label, part in phrases.items() for at in range(len(words)) if words[at : at + len(part)] == part]
+    starts = range(len(words))
+    found = [(at, label) for label, part in phrases.items() for at in starts if words[at : at + len(part)] == part]
     places, labels = [at for at, _ in found], sorted({label for _, label in found})
     return len(words), len(found), min(places, default=None), max(places, default=None), ",".join(labels)
 
