@@ -1,14 +1,15 @@
 """Outputs that change all at once or not at all.
 
-Each write goes to a new numbered subfolder and counts only once its marker file exists. A stopped job
-thus leaves the earlier output readable, and a rerun replaces it without deleting anything. One job at
-a time may write to an output.
+Each write goes to a new numbered subfolder and counts only once the log names it. A stopped job thus leaves the
+earlier output readable, and a rerun replaces it without deleting anything. Log entries are numbered without gaps,
+so the newest is found by bisection and the history is never listed. One job at a time may write to an output.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from swimshed.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
-_MARKER = "_COMMITTED"
+_LOG = "_log"
 
 
 class Commit(NamedTuple):
@@ -34,27 +35,23 @@ class Commits:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
-    def finished(self) -> list[Commit]:
-        commits = []
-        for marker in self.folder.glob(f"commit=*/{_MARKER}"):
-            path = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = path.rsplit("commit=", 1)[1].split("-")
-            commits.append(Commit(int(number), kind == "full", path))
-        return commits
-
     def current(self, before: int | None = None) -> list[Commit]:
         """The commits that make up the output, now or as it was before the given number."""
-        commits = [commit for commit in self.finished() if before is None or commit.number < before]
-        return commits[max((place for place, commit in enumerate(commits) if commit.full), default=0) :]
+        commits = []
+        for commit in self._newest_first():
+            if before is None or commit.number < before:
+                commits.append(commit)
+                if commit.full:
+                    break
+        return commits[::-1]
 
     def latest_path(self) -> str:
-        commits = self.finished()
-        if not commits:
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        return commits[-1].path
+        for commit in self._newest_first():
+            return commit.path
+        raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
 
     def next_number(self) -> int:
-        return max((commit.number + 1 for commit in self.finished()), default=0)
+        return next((commit.number + 1 for commit in self._newest_first()), 0)
 
     @contextmanager
     def writing(self, *, full: bool = True, number: int | None = None) -> Iterator[str]:
@@ -62,5 +59,21 @@ class Commits:
         number = self.next_number() if number is None else number
         name = f"commit={number:010d}-{'full' if full else 'delta'}-{uuid.uuid4().hex[:8]}"
         yield f"{self.folder.path}/{name}"
-        self.folder.touch(f"{name}/{_MARKER}")
+        self.folder.touch(f"{_LOG}/{self._log_length()}/{name}")
         log.info("wrote %s/%s", self.folder.path, name)
+
+    def _newest_first(self) -> Iterator[Commit]:
+        return map(self._entry, reversed(range(self._log_length())))
+
+    def _log_length(self) -> int:
+        limit = 1
+        while self._entry(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2, limit - 1, key=lambda place: not self._entry(place))
+
+    def _entry(self, place: int) -> Commit | None:
+        for marker in self.folder.glob(f"{_LOG}/{place}/commit=*"):
+            name = marker.rpartition("/")[2]
+            number, kind, _ = name.removeprefix("commit=").split("-")
+            return Commit(int(number), kind == "full", f"{self.folder.path}/{name}")
+        return None

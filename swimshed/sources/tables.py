@@ -37,15 +37,25 @@ class Table:
         self.key = tuple(key)
         self.partition_by = tuple(partition_by)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were before the given commit."""
+    def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The table's rows, now or as they were before the given commit.
+
+        With `like`, only the folders that those rows would be written to are read. A key must keep to one folder.
+        """
         commits = self.commits.current(before)
         if not commits:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl({**self.columns, "commit": "string"}))
+        folders = dict(map(self._folder_column, self.partition_by))
+        kinds = {name: self.columns.get(name, "string") for name in ("commit", *folders)}
+        reader = self.spark.read.schema(ddl({**self.columns, **kinds}))
         paths = (escape_glob(commit.path) for commit in commits)
         rows = reader.option("basePath", self.commits.folder.path).parquet(*paths)
+        if like is not None:
+            # One value per folder.
+            wanted = like.agg(*map(F.collect_set, folders.values())).first()
+            for name, values in zip(folders, wanted):
+                rows = rows.where(F.col(name).isin(values) | F.isnull(name))
         if self.key and len(commits) > 1:
             newest = rows.groupBy(*self.key).agg(F.max("commit").alias("commit"))
             rows = join_null_safe(rows, newest, [*self.key, "commit"], "left_semi")

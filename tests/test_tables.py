@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from swimshed.filesystem import Folder
+from swimshed.sources.commits import Commits
 from swimshed.sources.tables import Table, check_table, read_table, write_table
 from swimshed.workspace import materialize, scratch_path, scratch_scope
 from tests.support import tuples
@@ -49,6 +51,16 @@ def test_a_failed_or_unmarked_write_leaves_the_table_as_it_was(spark, rows, tmp_
     assert tuples(write_table(rows(("d", 4)), str(tmp_path))) == [("d", 4)]
 
 
+def test_finding_the_current_commits_does_not_list_the_history(spark, tmp_path, monkeypatch):
+    commits, glob, found = Commits(spark, str(tmp_path)), Folder.glob, []
+    for number in range(100):
+        with commits.writing(full=number % 4 == 0):
+            pass
+    monkeypatch.setattr(Folder, "glob", lambda *arguments: found.extend(glob(*arguments)) or glob(*arguments))
+    assert [commit.number for commit in commits.current()] == [96, 97, 98, 99] and len(found) < 20
+    assert [commit.number for commit in commits.current(before=95)] == [92, 93, 94]
+
+
 def test_missing_and_mistyped_columns_are_reported(spark, rows, tmp_path):
     write_table(rows(("1", 1)), str(tmp_path), ["k"])
     check_table(spark, str(tmp_path), COLUMNS)
