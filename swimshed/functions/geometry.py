@@ -115,16 +115,22 @@ def centroid(shape: str) -> Column:
                                   'lat', base[1] + try_divide(total[2], 3 * total[0]))))[0]""")
 
 
-def covers_point(shape: str, x: str, y: str) -> Column:
-    """Whether the point lies inside the shape or on its border."""
-    side = f"((b[0] - a[0]) * ({y} - a[1]) - (b[1] - a[1]) * ({x} - a[0]))"
+def edges(shape: str) -> Column:
+    """The ends `a` and `b` of every edge of every ring."""
+    pairs = "zip_with(ring, slice(ring, 2, size(ring)), (a, b) -> named_struct('a', a, 'b', b))"
+    return F.expr(f"filter(flatten(transform(flatten({shape}), ring -> {pairs})), edge -> edge.b IS NOT NULL)")
+
+
+def covers_point(edges: str, x: str, y: str) -> Column:
+    """Whether the point lies inside a shape or on its border. Only its `edges` at or due east of the point matter."""
+    side = f"((e.b[0] - e.a[0]) * ({y} - e.a[1]) - (e.b[1] - e.a[1]) * ({x} - e.a[0]))"
     # Counts the edges east of the point; one that runs through it turns the count into NaN.
     crossing = f"""
-        CASE WHEN (a[1] - {y}) * (b[1] - {y}) > 0 THEN 0D
-             WHEN {side} = 0 THEN if((a[0] - {x}) * (b[0] - {x}) <= 0, double('NaN'), 0D)
-             WHEN (a[1] > {y}) != (b[1] > {y}) AND ({side} > 0) = (b[1] > a[1]) THEN 1D
+        CASE WHEN (e.a[1] - {y}) * (e.b[1] - {y}) > 0 THEN 0D
+             WHEN {side} = 0 THEN if((e.a[0] - {x}) * (e.b[0] - {x}) <= 0, double('NaN'), 0D)
+             WHEN (e.a[1] > {y}) != (e.b[1] > {y}) AND ({side} > 0) = (e.b[1] > e.a[1]) THEN 1D
              ELSE 0D END"""
-    return F.expr(f"nanvl({_sum_over_rings(shape, _sum_over_edges(crossing))}, 1D) % 2 = 1")
+    return F.expr(f"nanvl(aggregate({edges}, 0D, (count, e) -> count + {crossing}), 1D) % 2 <=> 1")
 
 
 def _multipolygon(coordinates: str) -> Column:

@@ -18,7 +18,7 @@ from swimshed.functions.estimates import percent, total
 from swimshed.operators.proximity import within_distance
 from swimshed.plans.census import at_centroids
 from swimshed.plans.coverage import Coverage
-from swimshed.plans.pieces import cut_tracts
+from swimshed.plans.pieces import touched_tracts
 from swimshed.plans.pools import nearest_pools
 from swimshed.sources.commits import Commits
 from swimshed.sources.schemas import GROUP_COUNTS
@@ -69,7 +69,7 @@ def predict_access(coverage: Coverage, facilities: DataFrame, stops: DataFrame,
 
     Catchments give only the labels. Stores the `model` and its held-out error (`metrics`) under `output`.
     """
-    touched = cut_tracts(coverage.catchments, coverage.outlines).selectExpr("geoid", "true AS touched").distinct()
+    touched = touched_tracts(coverage.catchments, coverage.outlines).selectExpr("geoid", "true AS touched").distinct()
     routed = coverage.catchments.selectExpr("metro_key", "true AS routed").distinct()
     surroundings, touched = side_by_side(
         facilities.sparkSession,

@@ -40,6 +40,13 @@ def intersect(first: Rings, second: Rings, row_count: int) -> tuple[Rings, list[
     return shared, extent(points, rows, row_count)
 
 
+def touch(first: Rings, second: Rings, row_count: int) -> np.ndarray:
+    """Whether two shapes share a point. Most pairs show it by a corner of one inside the other, with no overlay."""
+    sure = _holds_a_corner(first, second, row_count) | _holds_a_corner(second, first, row_count)
+    _, contact = intersect(first.take(~sure[first.row]), second, row_count)
+    return sure | np.isfinite(contact[0])
+
+
 def into_polygons(rings: Rings) -> Rings:
     """Order loose rings so that each hole follows the smallest shell around it.
 
@@ -69,6 +76,17 @@ def _shells_around_holes(rings: Rings) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(pairs[(crossings % 2 == 1) & rings.shell[pairs % count]], count)
 
 
+def _holds_a_corner(rings: Rings, other: Rings, row_count: int) -> np.ndarray:
+    """Whether an odd number of a row's edges pass east of one corner of the other shape."""
+    corner = np.full(row_count, complex(np.nan, np.nan))
+    corner[other.row] = other.points[other.starts()]
+    row = rings.per_point(rings.row)
+    tail = rings.points - corner[row]
+    head = tail[rings.successors()]
+    passes_east = ((tail.imag > 0) != (head.imag > 0)) & ((cross(tail, head) > 0) == (head.imag > 0))
+    return np.bincount(row[passes_east], minlength=row_count) % 2 == 1
+
+
 def _trimmed_to(rings: Rings, other: Rings, row_count: int) -> Rings:
     """Cut away what lies clear of the other shape's box, so long outlines cost little."""
     xmin, ymin, xmax, ymax = extent(other.points, other.per_point(other.row), row_count)

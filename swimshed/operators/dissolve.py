@@ -1,48 +1,64 @@
 """Merge all shapes of a group, however many there are and however far they spread.
 
-Shapes are cut into map tiles and merged tile by tile. A polygon that keeps clear of its tile's border
-is then final. Only outlines that reach a border are joined to their neighbours, in ever larger tiles,
-so no task sees a group's input and the most it must hold is outlines of the result.
+Shapes are cut into map tiles and merged tile by tile. A polygon that meets no other at its tile's border is then
+final. The others are stitched to just those they are connected with, so no task sees a group's input, and the most
+that one must hold is a single polygon of the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimshed.functions import geometry
 from swimshed.functions.geometry import fields
 from swimshed.functions.tiles import TILE, tile_box
+from swimshed.operators.components import connected_components
 from swimshed.operators.overlay import split_polygons, union_by
 from swimshed.operators.tiling import cut_to_tiles
+from swimshed.workspace import materialize
 
-MERGE_ZOOMS = (10, 6, 0)
+MERGE_ZOOM = 10
 
 _BORDER_SLACK_DEG = 1e-9
 
 
-def union_by_tile(shapes: DataFrame, keys: Sequence[str], zoom: int = MERGE_ZOOMS[0]) -> DataFrame:
+def union_by_tile(shapes: DataFrame, keys: Sequence[str], zoom: int = MERGE_ZOOM) -> DataFrame:
     """Each group's union as one `shape` per tile: all that is needed to measure or intersect it."""
     pieces = cut_to_tiles(split_polygons(shapes.select(*keys, "shape")), [zoom])
     return union_by(pieces, [*keys, *TILE])
 
 
-def dissolve_parts(shapes: DataFrame, keys: Sequence[str], zooms: Sequence[int] = MERGE_ZOOMS) -> DataFrame:
-    """Each group's union as whole polygons, spread over several rows. `zooms` must fall to 0."""
-    parts = union_by_tile(shapes, keys, zooms[0])
-    for zoom, coarser in zip(zooms, zooms[1:]):
-        parts = union_by(_pass_up_open_polygons(parts, keys, zoom, coarser), [*keys, *TILE], combine=False)
-    return parts.drop(*TILE)
+def stitching_groups(shapes: DataFrame, keys: Sequence[str], zoom: int = MERGE_ZOOM) -> DataFrame:
+    """The polygons of `union_by_tile`. Those that meet across tile borders share a `component`; the rest have none."""
+    polygons = split_polygons(union_by_tile(shapes, keys, zoom))
+    numbered = polygons.select("*", fields(tile_box())).select(
+        *keys, "shape", F.monotonically_increasing_id().alias("node"), _seams().alias("seams")
+    )
+    stored = materialize(numbered, "tile-polygons")
+    # Along one border, each seam is linked to the one before it that reaches furthest.
+    before = Window.partitionBy(*keys, "border").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    seams = stored.select(*keys, "node", F.inline("seams"))
+    links = seams.withColumn("other", F.max(F.struct("high", "node")).over(before)).where("other.high >= low")
+    components = connected_components(links.selectExpr("node AS a", "other.node AS b"))
+    return stored.join(components, "node", "left").drop("node", "seams")
+
 
+def dissolve_parts(shapes: DataFrame, keys: Sequence[str], zoom: int = MERGE_ZOOM) -> DataFrame:
+    """Each group's union as whole polygons, spread over several rows."""
+    polygons = stitching_groups(shapes, keys, zoom)
+    stitched = union_by(polygons.where("component IS NOT NULL"), [*keys, "component"], combine=False)
+    return polygons.where("component IS NULL").unionByName(stitched).drop("component")
 
-def dissolve(shapes: DataFrame, keys: Sequence[str], zooms: Sequence[int] = MERGE_ZOOMS) -> DataFrame:
+
+def dissolve(shapes: DataFrame, keys: Sequence[str], zoom: int = MERGE_ZOOM) -> DataFrame:
     """One row per group that has any area: its union as GeoJSON `geometry`, with its measures.
 
     The text is the only value that grows with a group, and Spark skips it unless it is selected.
     """
-    parts = dissolve_parts(shapes, keys, zooms).select("*", fields(geometry.bounds("shape")))
+    parts = dissolve_parts(shapes, keys, zoom).select("*", fields(geometry.bounds("shape")))
     return parts.groupBy(*keys).agg(
         geometry.collect_geojson("shape").alias("geometry"),
         F.sum(F.size("shape")).cast("int").alias("polygon_count"),
@@ -53,13 +69,15 @@ def dissolve(shapes: DataFrame, keys: Sequence[str], zooms: Sequence[int] = MERG
     )
 
 
-def _pass_up_open_polygons(parts: DataFrame, keys: Sequence[str], zoom: int, coarser: int) -> DataFrame:
-    """Move polygons that reach their tile's border to the coarser tile; the others keep their own."""
-    is_open = f"""(z = {zoom} AND exists(rings[0], p -> {_BORDER_SLACK_DEG}D
-        > least(p[0] - west, east - p[0], p[1] - south, north - p[1])))"""
-    shift = zoom - coarser
-    split = f"""inline(array(
-        named_struct('z', z, 'x', x, 'y', y, 'shape', filter(shape, rings -> NOT {is_open})),
-        named_struct('z', {coarser}, 'x', shiftright(x, {shift}), 'y', shiftright(y, {shift}),
-                     'shape', filter(shape, rings -> {is_open}))))"""
-    return parts.select("*", fields(tile_box())).selectExpr(*keys, split).where("size(shape) > 0")
+def _seams() -> Column:
+    """The edges of a polygon's shell that lie on a `border` of its tile, from `low` to `high` along it."""
+    # Each side's fixed coordinate, and the tile that has this border to its west or north.
+    sides = {"west": (0, "x, y"), "east": (0, "x + 1, y"), "north": (1, "x, y"), "south": (1, "x, y + 1")}
+    cases = (
+        f"""WHEN abs(a[{axis}] - {side}) + abs(b[{axis}] - {side}) < {_BORDER_SLACK_DEG}D THEN named_struct(
+            'border', array({axis}, {tile}),
+            'low', least(a[{1 - axis}], b[{1 - axis}]), 'high', greatest(a[{1 - axis}], b[{1 - axis}]))"""
+        for side, (axis, tile) in sides.items()
+    )
+    ends = "shape[0][0], slice(shape[0][0], 2, size(shape[0][0]))"
+    return F.expr(f"array_compact(zip_with({ends}, (a, b) -> CASE {' '.join(cases)} END))")

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swimshed.workspace import spread
+
+_EMPTY_PREFIX_KEYS = 1024
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null equal to null; the left side's keys are kept."""
@@ -18,8 +22,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def join_on_prefix(left: DataFrame, right: DataFrame, text: str, prefix: str) -> DataFrame:
     """Pair each left row with every right row whose `prefix` starts its `text`.
 
-    The first character serves as an equality key, which keeps this from becoming a nested loop.
+    The first character serves as an equality key, which keeps this from becoming a nested loop. An empty prefix
+    fits every text, so it is copied to many keys and each text looks for it under one of them.
     """
-    texts = left.withColumn("_initial", F.expr(f"explode(array_distinct(array('', left({text}, 1))))"))
-    prefixes = right.withColumn("_initial", F.expr(f"left({prefix}, 1)"))
+    any_key = f"'any ' || pmod(xxhash64(*), {_EMPTY_PREFIX_KEYS})"
+    all_keys = f"transform(sequence(0, {_EMPTY_PREFIX_KEYS - 1}), number -> 'any ' || number)"
+    texts = left.selectExpr("*", f"explode(array({any_key}, left({text}, 1))) AS _initial")
+    prefixes = right.selectExpr("*", f"explode(if({prefix} = '', {all_keys}, array(left({prefix}, 1)))) AS _initial")
     return texts.join(prefixes, "_initial").where(f"startswith({text}, {prefix})").drop("_initial")
+
+
+def join_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_share: int = 64) -> DataFrame:
+    """An inner join in which one key can have very many rows on both sides.
+
+    Adaptive execution judges a key by its input and so misses a small one with a huge output. Here the right rows of
+    a crowded key are dealt into shares, and each share meets the left rows in a task of its own.
+    """
+    shares = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_share).alias("_shares")).where("_shares > 1")
+    count = F.coalesce("_shares", F.lit(1))
+    copied = left.join(shares, list(keys), "left").withColumn("_share", F.explode(F.sequence(F.lit(0), count - 1)))
+    dealt = right.join(shares, list(keys), "left").withColumn("_share", F.pmod(F.xxhash64(*right.columns), count))
+    return spread(copied, *keys, "_share").join(dealt, [*keys, "_share"]).drop("_share", "_shares")

@@ -14,15 +14,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from swimshed.functions.geometry import BOX, SHAPE, bounds, covers_point, fields
-from swimshed.kernels.overlay import intersect
+from swimshed.functions.geometry import BOX, SHAPE, bounds, covers_point, edges, fields
+from swimshed.kernels.overlay import intersect, touch
 from swimshed.kernels.rings import Rings
 from swimshed.operators.overlay import small_slices, split_polygons
 from swimshed.operators.tiling import short_polygons
-from swimshed.workspace import spread
+from swimshed.sources.tables import write_table
+from swimshed.workspace import scratch_path, spread
 
 CELL_DEG = 0.1
 
+# A region is 32 cells across, so the globe has under 7,000 of them.
+_REGION = "int(1000 * shiftright(cell_x, 5) + shiftright(cell_y, 5))"
+
+
+class ShapeIndex:
+    """Shapes that are joined to again and again, stored once with their cells and in a folder per region."""
+
+    def __init__(self, shapes: DataFrame):
+        cells = _in_cells(split_polygons(shapes), CELL_DEG).withColumn("region", F.expr(_REGION))
+        self._cells = write_table(cells, scratch_path(shapes.sparkSession, "shape-index"), ["region"])
+
+    def candidates(self, left: DataFrame) -> DataFrame:
+        """Like `candidate_pairs`, but reads only the regions that the left shapes reach."""
+        reached = _in_cells(split_polygons(left.select("shape")), CELL_DEG).selectExpr(_REGION).distinct()
+        nearby = self._cells.where(F.col("region").isin([region for (region,) in reached.collect()])).drop("region")
+        return _spread_pairs(_join_cells(_in_cells(short_polygons(left), CELL_DEG), nearby, (), CELL_DEG))
+
 
 def box_join(
     left: DataFrame, right: DataFrame, on: Sequence[str] = (), cell_deg: float = CELL_DEG
@@ -31,15 +49,18 @@ def box_join(
 
     Both sides have a `shape`; the right one comes back as `other_shape`.
     """
-    theirs = {name: f"other_{name}" for name in ("shape", *BOX)}
-    right_cells = _in_cells(right, cell_deg).withColumnsRenamed(theirs)
-    pairs = _in_cells(left, cell_deg).join(right_cells, [*on, "cell_x", "cell_y"])
-    # A pair meets in several cells; it counts in the one with the south-west corner of the overlap.
-    return pairs.where(f"""
-        xmin <= other_xmax AND other_xmin <= xmax AND ymin <= other_ymax AND other_ymin <= ymax
-        AND cell_x = {_cell("greatest(xmin, other_xmin)", cell_deg)}
-        AND cell_y = {_cell("greatest(ymin, other_ymin)", cell_deg)}
-    """).drop("cell_x", "cell_y", *BOX, *(theirs[name] for name in BOX))
+    return _join_cells(_in_cells(left, cell_deg), _in_cells(right, cell_deg), on, cell_deg)
+
+
+def candidate_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str] = (),
+    where: str = "true",
+    cell_deg: float = CELL_DEG,
+) -> DataFrame:
+    """Parts of left shapes with the polygons of right ones that they may touch, spread evenly over the tasks."""
+    return _spread_pairs(box_join(short_polygons(left), split_polygons(right), on, cell_deg).where(where))
 
 
 def intersection_join(
@@ -55,8 +76,7 @@ def intersection_join(
     Shapes are joined in parts, so a pair can give several rows, which never overlap. Put the side with
     the larger shapes on the left.
     """
-    pairs = box_join(short_polygons(left), split_polygons(right), on, cell_deg).where(where)
-    return intersections(spread(pairs, *pairs.drop("shape", "other_shape").columns))
+    return intersections(candidate_pairs(left, right, on, where, cell_deg))
 
 
 def intersections(pairs: DataFrame) -> DataFrame:
@@ -66,13 +86,42 @@ def intersections(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(_intersect_batches, schema)
 
 
+def touching(pairs: DataFrame) -> DataFrame:
+    """The other columns of the rows whose `shape` and `other_shape` share a point. Builds no shapes."""
+    return pairs.mapInArrow(_touch_batches, pairs.drop("shape", "other_shape").schema)
+
+
 def point_join(points: DataFrame, shapes: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
-    """One row per point (`lon`, `lat`) and polygon of a `shape` that covers it, borders included."""
+    """One row per point (`lon`, `lat`) and polygon of a `shape` that covers it, borders included.
+
+    Each cell gets only the edges that can pass east of a point in it. They are not cut, so the test stays exact.
+    """
+    east, south, north = (
+        _cell(f"{pick}(e.a[{axis}], e.b[{axis}])", cell_deg)
+        for pick, axis in (("greatest", 0), ("least", 1), ("greatest", 1))
+    )
+    ahead = F.expr(f"filter(edges, e -> {east} >= cell_x AND {south} <= cell_y AND {north} >= cell_y) AS ahead")
+    outlines = _in_cells(split_polygons(shapes).withColumn("edges", edges("shape")), cell_deg)
     cell = {"cell_x": F.expr(_cell("lon", cell_deg)), "cell_y": F.expr(_cell("lat", cell_deg))}
-    pairs = _in_cells(split_polygons(shapes), cell_deg).join(points.withColumns(cell), list(cell))
+    pairs = outlines.select("*", fields(F.struct(ahead))).join(points.withColumns(cell), list(cell))
     in_box = pairs.where("lon BETWEEN xmin AND xmax AND lat BETWEEN ymin AND ymax")
-    tested = in_box.select("*", fields(F.struct(covers_point("shape", "lon", "lat").alias("covered"))))
-    return tested.where("covered").drop("covered", "shape", *cell, *BOX)
+    tested = in_box.select("*", fields(F.struct(covers_point("ahead", "lon", "lat").alias("covered"))))
+    return tested.where("covered").drop("covered", "shape", "edges", "ahead", *cell, *BOX)
+
+
+def _join_cells(left: DataFrame, right: DataFrame, on: Sequence[str], cell_deg: float) -> DataFrame:
+    theirs = {name: f"other_{name}" for name in ("shape", *BOX)}
+    pairs = left.join(right.withColumnsRenamed(theirs), [*on, "cell_x", "cell_y"])
+    # A pair meets in several cells; it counts in the one with the south-west corner of the overlap.
+    return pairs.where(f"""
+        xmin <= other_xmax AND other_xmin <= xmax AND ymin <= other_ymax AND other_ymin <= ymax
+        AND cell_x = {_cell("greatest(xmin, other_xmin)", cell_deg)}
+        AND cell_y = {_cell("greatest(ymin, other_ymin)", cell_deg)}
+    """).drop("cell_x", "cell_y", *BOX, *(theirs[name] for name in BOX))
+
+
+def _spread_pairs(pairs: DataFrame) -> DataFrame:
+    return spread(pairs, *pairs.drop("shape", "other_shape").columns)
 
 
 def _cell(coordinate: str, cell_deg: float) -> str:
@@ -95,3 +144,9 @@ def _intersect_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         for name, values in (("shape", shared.to_arrow(batch.num_rows)), *zip(BOX, map(pa.array, box))):
             result = result.append_column(name, values)
         yield result.filter(np.isfinite(box[0]))
+
+
+def _touch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_slices(batches):
+        first, second = (Rings.from_arrow(batch[name]).oriented() for name in ("shape", "other_shape"))
+        yield batch.drop_columns(["shape", "other_shape"]).filter(touch(first, second, batch.num_rows))

@@ -15,7 +15,7 @@ from swimshed.operators.dissolve import dissolve, union_by_tile
 from swimshed.operators.joins import join_null_safe
 from swimshed.operators.ordering import top_k
 from swimshed.operators.simplify import simplified
-from swimshed.operators.spatial_join import intersection_join, intersections
+from swimshed.operators.spatial_join import candidate_pairs, intersection_join, intersections, touching
 from swimshed.plans.pools import ORIGIN, POOL
 from swimshed.workspace import materialize, side_by_side, spread_if_few_files
 
@@ -124,7 +124,7 @@ def clusters(catchments: DataFrame) -> DataFrame:
     name = "concat_ws('/', z, x, y, part, metro_key) AS region"
     regions = materialize(polygons.selectExpr("metro_key", name, "array(rings) AS shape"), "regions")
     members = ["catchment_id", *CLUB]
-    touches = intersection_join(catchments.select(*members, "shape"), regions, ["metro_key"])
+    touches = touching(candidate_pairs(catchments.select(*members, "shape"), regions, ["metro_key"]))
     links = materialize(touches.selectExpr(*members, "string(catchment_id) AS node", "region"), "links")
     components = connected_components(links.selectExpr("node AS a", "region AS b"))
     labelled = materialize(links.drop("region").distinct().join(components, "node"), "clustered")

@@ -13,7 +13,6 @@ from swimshed.operators.components import with_component
 from swimshed.operators.ordering import running_total, top_k
 from swimshed.operators.proximity import within_distance
 from swimshed.operators.spatial_join import point_join
-from swimshed.operators.tiling import short_polygons
 from swimshed.plans.catchments import of_pools
 from swimshed.plans.census import REPORTED_GROUPS, at_centroids
 from swimshed.plans.pools import POOL
@@ -29,8 +28,7 @@ def floating_catchment_scores(tracts: DataFrame, catchments: DataFrame) -> DataF
     This is the two-step floating catchment method (Luo and Wang, 2003). Each pool is shared among the
     people of all tracts whose centres it covers, and each tract adds up its shares.
     """
-    polygons = short_polygons(of_pools(catchments).select(*POOL, "shape"))
-    covered = point_join(at_centroids(tracts, "geoid", "population"), polygons)
+    covered = point_join(at_centroids(tracts, "geoid", "population"), of_pools(catchments).select(*POOL, "shape"))
     served = materialize(covered.select(*POOL, "geoid", "population").distinct(), "served")
     demands = served.groupBy(*POOL).agg(total("population", "demand"))
     scores = served.join(demands, POOL).groupBy("geoid").agg(
@@ -59,9 +57,9 @@ def inequality(scored_tracts: DataFrame) -> DataFrame:
     return ranked.groupBy("metro_key").agg(*means, F.expr(f"if({gini} < 0, 0, {gini}) AS gini"))
 
 
-def deserts(tracts: DataFrame, cuts: DataFrame) -> DataFrame:
+def deserts(tracts: DataFrame, touched: DataFrame) -> DataFrame:
     """Stretches of a metro's tracts that no catchment touches, joined where they share a border segment."""
-    unreached = tracts.where(has_shape("shape")).join(cuts.select("geoid").distinct(), "geoid", "left_anti")
+    unreached = tracts.where(has_shape("shape")).join(touched.select("geoid").distinct(), "geoid", "left_anti")
     unreached = materialize(unreached.select("geoid", "metro_key", "population", "aland", "shape"), "unreached")
     rings = unreached.selectExpr("metro_key", "geoid AS a", "explode(flatten(shape)) AS ring")
     ends = "inline(zip_with(ring, slice(ring, 2, size(ring)), (p, q) -> named_struct('p', p, 'q', q)))"

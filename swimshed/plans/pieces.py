@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from swimshed.functions.estimates import above, apportioned
 from swimshed.operators.overlay import union_by
 from swimshed.operators.reproject import utm_zones, with_area_m2
-from swimshed.operators.spatial_join import intersection_join
+from swimshed.operators.spatial_join import candidate_pairs, intersections, touching
 from swimshed.plans.census import REPORTED_GROUPS
 from swimshed.plans.pools import POOL
 from swimshed.workspace import spread_if_few_files
@@ -26,13 +26,17 @@ ESTIMATES = [f"{group}_est" for group in REPORTED_GROUPS]
 
 def cut_tracts(catchments: DataFrame, tracts: DataFrame) -> DataFrame:
     """The cuts of all catchments. `metro_key` is the catchment's, and need not be the tract's `home_metro_key`."""
-    outlines = spread_if_few_files(tracts, "geoid").selectExpr("geoid", "metro_key AS home_metro_key", "shape")
-    return intersection_join(catchments.select(*POOL, "catchment_id", "shape"), outlines)
+    return intersections(_candidates(catchments, tracts))
+
+
+def touched_tracts(catchments: DataFrame, tracts: DataFrame) -> DataFrame:
+    """The rows of `cut_tracts` without their shapes, which is much less work."""
+    return touching(_candidates(catchments, tracts))
 
 
 def catchment_tract_pairs(catchments: DataFrame, tracts: DataFrame) -> DataFrame:
     """Each catchment with each tract it touches, or once with a null tract if there is none."""
-    pairs = cut_tracts(catchments, tracts).select("catchment_id", "geoid", "home_metro_key").distinct()
+    pairs = touched_tracts(catchments, tracts).select("catchment_id", "geoid", "home_metro_key").distinct()
     return catchments.join(pairs, "catchment_id", "left").selectExpr(
         "catchment_id", "metro_key", "geoid", "metro_key = home_metro_key AS own_metro"
     )
@@ -74,3 +78,8 @@ def with_own_coverage(tracts: DataFrame, pieces: DataFrame) -> DataFrame:
     estimate = F.coalesce(F.when(reached, apportioned("population", "area_m2", "aland")), F.lit(0))
     covered = tracts.join(pieces.select(*PIECE, "area_m2"), PIECE, "left")
     return covered.withColumns({"reached": reached, "population_est": estimate}).drop("area_m2")
+
+
+def _candidates(catchments: DataFrame, tracts: DataFrame) -> DataFrame:
+    outlines = spread_if_few_files(tracts, "geoid").selectExpr("geoid", "metro_key AS home_metro_key", "shape")
+    return candidate_pairs(catchments.select(*POOL, "catchment_id", "shape"), outlines)

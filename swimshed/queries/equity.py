@@ -26,7 +26,7 @@ def access_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_deserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous stretches of tracts that no catchment reaches, and their people."""
     data = Dataset(spark, data_dir)
-    return equity.deserts(data.tracts, pieces.cut_tracts(data.catchments, data.outlines))
+    return equity.deserts(data.tracts, pieces.touched_tracts(data.catchments, data.outlines))
 
 
 def site_new_pools(spark: SparkSession, data_dir: str) -> DataFrame:

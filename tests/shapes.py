@@ -2,7 +2,7 @@
 
 import json
 import math
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 
 def box(xmin, ymin, xmax, ymax):
@@ -65,8 +65,10 @@ def assert_valid(shape):
             assert ring[0] == ring[-1] and len(set(map(tuple, ring))) == len(ring) - 1 >= 3
             assert (signed_area(ring) > 0) == (place == 0)
             assert not place or contains([rings[:1]], *((a + b) / 2 for a, b in zip(*ring[:2])))
-    edges = [sorted(edge) for rings in shape for ring in rings for edge in pairwise(ring)]
-    for (a, b), (c, d) in combinations(edges, 2):
-        if a[0] <= d[0] and c[0] <= b[0]:
+    earlier = []
+    for c, d in sorted(sorted(edge) for rings in shape for ring in rings for edge in pairwise(ring)):
+        earlier = [(a, b) for a, b in earlier if c[0] <= b[0]]
+        for a, b in earlier:
             assert (a, b) != (c, d)
             assert turn(a, b, c) * turn(a, b, d) >= 0 or turn(c, d, a) * turn(c, d, b) >= 0
+        earlier.append((c, d))

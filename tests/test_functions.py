@@ -41,12 +41,13 @@ def test_geojson_is_read_whatever_its_layout(evaluate):
     assert evaluate(geometry.shape_from_geojson("t"), "t string", *texts) == [[[box(0, 0, 1, 1)]], [], [], []]
 
 
-def test_borders_cover_a_point_and_holes_do_not(evaluate):
+def test_borders_cover_a_point_and_holes_do_not(spark):
     shape = [*FRAME, [closed([(30, 0), (34, 0), (32, 2)])]]
     inside = [(5, 5), (0, 0), (10, 4), (5, 10), (1, 2), (3, 3), (21, 1), (0.5, 1), (31, 1), (32, 2)]
     outside = [(2, 2), (-1, 0), (15, 0), (15, 2), (11, 10), (31, 2), (10, 11)]
     rows = [(shape, float(x), float(y)) for x, y in inside + outside]
-    covered = evaluate(geometry.covers_point("s", "x", "y"), f"s {SHAPE_TYPE}, x double, y double", *rows)
+    points = spark.createDataFrame(rows, f"s {SHAPE_TYPE}, x double, y double").withColumn("s", geometry.edges("s"))
+    covered = [row[0] for row in points.select(geometry.covers_point("s", "x", "y")).collect()]
     assert covered == [True] * len(inside) + [False] * len(outside)
 
 

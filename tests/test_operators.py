@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from swimshed.functions.geometry import area
 from swimshed.operators.components import connected_components
-from swimshed.operators.dissolve import dissolve
+from swimshed.operators.dissolve import dissolve, stitching_groups
 from swimshed.operators.joins import join_on_prefix
 from swimshed.operators.ordering import running_total
 from swimshed.operators.overlay import layers_by, union_by
 from swimshed.operators.proximity import chained_groups, near_any, nearest, within_distance
-from swimshed.operators.spatial_join import intersection_join
+from swimshed.operators.spatial_join import candidate_pairs, intersection_join, point_join, touching
 from swimshed.sources.schemas import SHAPE_TYPE
 from swimshed.workspace import lookup_table
 from tests import shapes
@@ -81,13 +81,13 @@ def test_layers_count_depth_across_partitions(spark):
     assert tuples(layers.select("depth", area("shape"))) == [(1, 32), (2, 30), (3, 28)]
 
 
-@pytest.mark.parametrize("zooms", [(10, 6, 0), (8, 7, 3, 0), (0,)])
-def test_dissolve_leaves_no_seams_between_tiles(spark, zooms):
+@pytest.mark.parametrize("zoom", [10, 8, 0])
+def test_dissolve_leaves_no_seams_between_tiles(spark, zoom):
     frame = [box(-2, -2, 2, -1), box(-2, 1, 2, 2), box(-2, -2, -1, 2), box(1, -2, 2, 2)[::-1]]
     island, at_corner = closed([(-0.6, 0.1), (0.7, -0.4), (0.1, 0.6)]), box(2, 2, 2.01, 2.01)
     on_tile_border = [box(-0.1, 5, 0, 5.2), box(0, 5.1, 0.1, 5.3)]
     rows = [("m", [[ring]]) for ring in (*frame, island, at_corner, *on_tile_border)] + [("none", None)]
-    (union,) = dissolve(spark.createDataFrame(rows, f"k string, shape {SHAPE_TYPE}"), ["k"], zooms).collect()
+    (union,) = dissolve(spark.createDataFrame(rows, f"k string, shape {SHAPE_TYPE}"), ["k"], zoom).collect()
     shape = shapes.parse(union.geometry)
     shapes.assert_valid(shape)
     assert sorted([len(ring) - 1 for ring in rings] for rings in shape) == [[3], [4], [4, 4], [8]]
@@ -95,6 +95,42 @@ def test_dissolve_leaves_no_seams_between_tiles(spark, zooms):
     assert union.area_deg2 == pytest.approx(12.0401 + shapes.area([[island]]), rel=1e-12)
 
 
+def test_only_connected_polygons_are_stitched_together(spark):
+    across_one_border = [box(-0.1, 0.01 * row, 0.1, 0.01 * row + 0.005) for row in range(1, 21)]
+    rows = [("m", [[ring]]) for ring in (*across_one_border, box(0.2, 0.1, 0.3, 0.2), box(0, 0.3, 0.1, 0.31))]
+    groups = stitching_groups(spark.createDataFrame(rows, f"k string, shape {SHAPE_TYPE}"), ["k"])
+    sizes = tuples(groups.groupBy("component").count(), "component IS NULL", "count")
+    assert sizes == [(False, 2)] * 20 + [(True, 2)]
+
+
+def test_the_yes_or_no_test_finds_the_pairs_that_the_overlay_does(spark):
+    draw = random.Random(9)
+
+    def triangles(name):
+        places = [(draw.randrange(9), draw.randrange(9), draw.choice([-3, 1, 2, 6])) for _ in range(40)]
+        rings = [closed([(x, y), (x + size, y), (x, y + size)]) for x, y, size in places]
+        rows = [*enumerate([[ring]] for ring in rings), (40, [[box(-9, -9, 20, 20), box(-1, -1, 7, 7)]])]
+        return spark.createDataFrame(rows, f"{name} int, shape {SHAPE_TYPE}")
+
+    left, right = triangles("a"), triangles("b")
+    expected = tuples(intersection_join(left, right, cell_deg=5).select("a", "b"))
+    assert tuples(touching(candidate_pairs(left, right, cell_deg=5))) == expected and 200 < len(expected) < 800
+
+
+def test_point_join_equals_brute_force_across_many_cells(spark):
+    star = closed([((2 + k % 2) * math.cos(k / 8), (2 + k % 2) * math.sin(k / 8)) for k in range(50)])
+    shape, points = [[star, box(-1, -1, 1, 0.5)]], scatter(9, 500, 0, 0, 3)
+    covered = point_join(point_frame(spark, "a", points), spark.createDataFrame([(shape,)], f"shape {SHAPE_TYPE}"), 0.4)
+    assert tuples(covered, "a") == [(number,) for number, at in enumerate(points) if shapes.contains(shape, *at)]
+
+
+def test_the_pairs_of_a_crowded_spot_are_shared_among_tasks(spark):
+    one, other = (point_frame(spark, name, [(5.0, 5.0)] * 2000) for name in "ab")
+    pairs = within_distance(one, other, 400, 1200, crowded=True)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000**2 and max(per_task) < 0.6 * 2000**2
+
+
 def test_distance_join_equals_brute_force_at_any_latitude(spark):
     points = scatter(1, 60, 0, 0, 0.01) + scatter(2, 60, -170, 79.5, 0.02) + [(0.0, 0.0)] * 3
     pairs = within_distance(point_frame(spark, "a", points), point_frame(spark, "b", [*points, (None, 1.0)]), 500, 300)
