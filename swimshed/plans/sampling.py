@@ -10,43 +10,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swimshed.functions.estimates import apportioned, percent, total
-from swimshed.functions.geometry import BOX
+from swimshed.functions.geometry import BOX, area
 from swimshed.functions.projection import utm_m2_per_deg2
+from swimshed.functions.sphere import METRES_PER_DEGREE
 from swimshed.kernels.overlay import intersect
-from swimshed.kernels.raster import sample
+from swimshed.kernels.raster import LINES, sample
 from swimshed.kernels.rings import Rings, extent
-from swimshed.operators.overlay import small_slices
+from swimshed.operators.overlay import small_slices, union_by
 from swimshed.operators.reproject import utm_zones
 from swimshed.operators.spatial_join import box_join
 from swimshed.operators.tiling import short_polygons
 from swimshed.plans.pieces import PIECE
-from swimshed.sources.schemas import ddl, typed
+from swimshed.sources.schemas import SHAPE_TYPE, ddl, typed
 from swimshed.workspace import materialize, spread_if_few_files
 
 _TRACT = {**typed("string", *PIECE), **typed("bigint", "population", "aland")}
 _LATTICE = {**_TRACT, "part": "int", **typed("double", *BOX, "deg2_per_point")}
 
+# A lattice is too coarse if one of its lines stands for more than this share of the metro's people,
+# or if its box is more than so many times the tract's land.
+_MAX_SHARE_PER_LINE = 0.0025
+_MAX_BOX_PER_LAND = 4
+
 
 def approximate_coverage(catchments: DataFrame, tracts: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each metro's covered people without any union of polygons.
+    """Each metro's covered people, with next to no unions of polygons.
 
     Every tract polygon gets a fixed lattice of points. A catchment marks those it covers in a bitmap, and
-    overlaps count once because bitmaps are merged by OR, which each task does before the shuffle.
+    overlaps count once because bitmaps are merged by OR, which each task does before the shuffle. Where a point
+    would stand for too many people, as in a tract that is mostly water or long and thin, the piece is cut exactly.
     """
     tracts = spread_if_few_files(tracts, "geoid")
     parts = tracts.selectExpr("geoid", "population", "aland", "posexplode(shape) AS (part, shape)")
-    polygons = short_polygons(catchments.select("metro_key", "shape"))
-    marked = (
-        box_join(polygons, parts.withColumn("shape", F.array("shape")))
-        .mapInArrow(_sample_batches, ddl({**_LATTICE, "hits": "binary"}))
-        .groupBy(*reversed(_LATTICE))
-        .agg(F.bitmap_count(F.bitmap_or_agg("hits")).alias("points"))
-    )
-    marked = materialize(marked, "marked-points")
+    sized = catchments.join(totals.selectExpr("metro_key", "population AS metro_population"), "metro_key")
+    polygons = short_polygons(sized.select("metro_key", "metro_population", "shape"))
+    pairs = box_join(polygons, parts.withColumn("shape", F.array("shape")))
+    marks = pairs.mapInArrow(_sample_batches, ddl({**_LATTICE, "hits": "binary", "shape": SHAPE_TYPE}))
+    marks = materialize(marks, "marked-points")
+    points = F.bitmap_count(F.bitmap_or_agg("hits"))
+    lattices = marks.where("hits IS NOT NULL").groupBy(*reversed(_LATTICE))
+    sampled = lattices.agg((points * F.col("deg2_per_point")).alias("deg2"))
+    cut = union_by(marks.where("hits IS NULL"), list(_LATTICE)).select(*_LATTICE, area("shape").alias("deg2"))
     scale = utm_m2_per_deg2("(xmin + xmax) / 2", "(ymin + ymax) / 2", "srid")
     covered = (
-        marked.join(utm_zones(marked, ["metro_key"]), "metro_key")
-        .withColumn("area_m2", F.expr("points * deg2_per_point") * scale)
+        sampled.unionByName(cut)
+        .join(utm_zones(marks, ["metro_key"]), "metro_key")
+        .withColumn("area_m2", F.col("deg2") * scale)
         .groupBy(*_TRACT)
         .agg(apportioned("population", "sum(area_m2)", "aland").alias("people"))
         .groupBy("metro_key")
@@ -62,16 +71,26 @@ def _sample_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         catchment, tract = (Rings.from_arrow(batch[name]).oriented() for name in ("shape", "other_shape"))
         box = extent(tract.points, tract.per_point(tract.row), batch.num_rows)
         in_tract = sample(tract, box)
-        hits = sample(catchment, box) & in_tract
-        # A tract without land counts in full at the slightest touch, which no lattice can see.
-        landless = batch["aland"].to_numpy() == 0
-        _, contact = intersect(catchment.take(landless[catchment.row]), tract, batch.num_rows)
+        coarse = _is_too_coarse(batch, box)
+        hits = sample(catchment.take(~coarse[catchment.row]), box) & in_tract
+        cuts, contact = intersect(catchment.take(coarse[catchment.row]), tract, batch.num_rows)
         areas = np.bincount(tract.row, tract.areas(), batch.num_rows)
-        bitmaps = pa.array(hits.view(f"S{hits[0].nbytes}").ravel(), pa.binary(hits[0].nbytes))
+        bitmaps = pa.array(hits.view(f"S{hits[0].nbytes}").ravel(), pa.binary(hits[0].nbytes), mask=coarse)
         columns = {
             **{name: batch[name] for name in (*_TRACT, "part")},
             **dict(zip(BOX, box)),
             "deg2_per_point": areas / np.bitwise_count(in_tract).sum(axis=1).clip(1),
             "hits": bitmaps.cast(pa.binary()),
+            "shape": cuts.to_arrow(batch.num_rows),
         }
         yield pa.record_batch(columns).filter(hits.any(axis=1) | np.isfinite(contact[0]))
+
+
+def _is_too_coarse(pairs: pa.RecordBatch, box: list[np.ndarray]) -> np.ndarray:
+    people, land_m2, everyone = (
+        pairs[name].fill_null(0).to_numpy().astype(float) for name in ("population", "aland", "metro_population")
+    )
+    xmin, ymin, xmax, ymax = box
+    box_m2 = (xmax - xmin) * (ymax - ymin) * np.cos(np.radians(ymin)) * METRES_PER_DEGREE**2
+    has_heavy_lines = people * box_m2 / LINES > _MAX_SHARE_PER_LINE * everyone * land_m2
+    return has_heavy_lines | (box_m2 > _MAX_BOX_PER_LAND * land_m2)
