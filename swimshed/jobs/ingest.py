@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from swimshed.operators.ordering import with_position
 from swimshed.operators.reproject import assign_srid, to_wgs84
 from swimshed.plans import census
 from swimshed.sources import schemas
+from swimshed.sources.conversion import UNREADABLE
 from swimshed.sources.csv_files import UNPARSED, read_csv, read_csv_by_position
 from swimshed.sources.geojson import read_feature_folders, read_features
 from swimshed.sources.gtfs import Feeds, read_feeds
@@ -19,6 +22,8 @@ from swimshed.sources.shapefile import read_shapefiles
 from swimshed.sources.tables import write_table
 from swimshed.workspace import materialize, side_by_side
 
+log = logging.getLogger(__name__)
+
 
 def ingest_metros(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load the hand-kept CSV list of the metros under study."""
@@ -48,7 +53,7 @@ def ingest_demographics(spark: SparkSession, source: str, output: str) -> DataFr
 
 def ingest_tract_shapes(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load a census tract shapefile, or a folder of them."""
-    return write_table(read_shapefiles(spark, source, schemas.without(schemas.TRACT_SHAPES, "geometry")), output)
+    return _write_converted(read_shapefiles(spark, source, schemas.without(schemas.TRACT_SHAPES, "geometry")), output)
 
 
 def ingest_projected_shapes(shapes: DataFrame, output: str) -> DataFrame:
@@ -75,15 +80,26 @@ def ingest_catchments(spark: SparkSession, source: str, output: str, metros: Dat
 def ingest_feeds(spark: SparkSession, source: str, data_dir: str) -> Feeds:
     """Load all GTFS feeds under source/metro_key/feed_id into the six timetable tables of a data folder."""
     writes = [
-        partial(write_table, table, f"{data_dir}/gtfs_{name}.parquet", ["metro_key"])
+        partial(_write_converted, table, f"{data_dir}/gtfs_{name}.parquet", ["metro_key"])
         for name, table in read_feeds(spark, source)._asdict().items()
     ]
     return Feeds(*side_by_side(spark, *writes))
 
 
+def _write_converted(rows: DataFrame, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store rows with the text that could not be read, and say how many have some."""
+    stored = write_table(rows, output, partition_by)
+    if count := stored.where(F.isnotnull(UNREADABLE)).count():
+        log.warning("%s: %d rows have values of the wrong type; see their column %s", output, count, UNREADABLE)
+    return stored.drop(UNREADABLE)
+
+
 def _with_ids(features: DataFrame, id_column: str, reading_order: list[str]) -> DataFrame:
-    """Keep the files' own ids if every feature has one; otherwise number all in reading order."""
+    """Keep the files' own ids. Features without one are numbered on from the largest, in reading order."""
     stored = materialize(features, "features")
-    if stored.where(F.isnull(id_column)).isEmpty():
+    largest, missing = stored.agg(F.max(id_column), F.count_if(F.isnull(id_column))).first()
+    if not missing:
         return stored
-    return with_position(stored, reading_order).withColumn(id_column, F.col("position"))
+    placed = with_position(stored.where(F.isnull(id_column)), reading_order)
+    numbered = placed.withColumn(id_column, F.col("position") + (largest or 0)).drop("position")
+    return stored.where(F.isnotnull(id_column)).unionByName(numbered)

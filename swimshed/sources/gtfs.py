@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import re
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from swimshed.filesystem import Folder, escape_glob
-from swimshed.sources.csv_files import DIALECT, LINE_HAS_OPEN_QUOTE
+from swimshed.sources.conversion import converted
+from swimshed.sources.csv_files import files_with_line_breaks, scan_csv
 from swimshed.sources.schemas import FEED, GTFS, without
-from swimshed.workspace import materialize
+from swimshed.workspace import materialize, side_by_side
 
 _NAMES_IN_FILES = {"exception_date": "date"}
 
@@ -41,44 +41,38 @@ def read_feeds(spark: SparkSession, root: str) -> Feeds:
     """Read every feed of every metro. Files and optional columns may be missing.
 
     Spark matches CSV columns by position, but each feed has its own order. So all files are read as
-    numbered cells, and each row picks its columns through a join with its file's header.
+    numbered cells, and each row picks its columns through a join with its file's header. Cells that are not
+    of their column's type are kept in `UNREADABLE`, and a quote that is never closed fails the job.
     """
     root = Folder(spark, root).path
-    headers = materialize(_headers(spark, root), "gtfs-headers")
-    width, with_line_breaks = headers.agg(
-        F.max(F.size("header")), F.collect_set(F.when(F.col("has_line_breaks"), F.col("file_name")))
-    ).first()
+    lines = _scan(spark.read.format("text"), root)
+    headers, whole_files = side_by_side(
+        spark, lambda: materialize(_headers(lines, root), "gtfs-headers"), lambda: files_with_line_breaks(lines)
+    )
+    (width,) = headers.agg(F.max(F.size("header"))).first()
     cells = [f"cell_{place}" for place in range(width or 1)]
-
-    @cache
-    def records(whole_files: bool) -> DataFrame:
-        schema = ", ".join(f"{cell} string" for cell in cells)
-        rows = _scan(spark.read.format("csv").schema(schema).options(multiLine=whole_files, **DIALECT), root)
-        return rows.select("_metadata.file_path", "_metadata.file_name", F.array(*cells).alias("cells"))
-
-    # A file is split among tasks unless a quoted value of its table spans lines.
-    return Feeds(**{name: _table(name, records(f"{name}.txt" in with_line_breaks), headers) for name in GTFS})
+    schema, file = ", ".join(f"{cell} string" for cell in cells), ("_metadata.file_path", "_metadata.file_name")
+    rows = scan_csv(spark, lambda reader: _scan(reader.format("csv").schema(schema), root), whole_files, *file)
+    records = rows.select("file_path", "file_name", F.array(*cells).alias("cells"))
+    return Feeds(**{name: _table(name, records, headers) for name in GTFS})
 
 
 def _scan(reader: DataFrameReader, root: str) -> DataFrame:
     return reader.load(f"{escape_glob(root)}/*/*", pathGlobFilter=f"{{{','.join(GTFS)}}}.txt")
 
 
-def _headers(spark: SparkSession, root: str) -> DataFrame:
-    """Per file in a feed: the feed, its column names, and whether a quote stays open at the end of a line."""
-    lines = _scan(spark.read.format("text"), root).selectExpr(
+def _headers(lines: DataFrame, root: str) -> DataFrame:
+    """Per file in a feed: the feed and its column names."""
+    lines = lines.selectExpr(
         "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start = 0 AS in_first_block",
         "monotonically_increasing_id() AS line",
-        f"{LINE_HAS_OPEN_QUOTE} AS open_quote",
         "value",
     )
     # Each of these files has a column ending in _id, which rules out nearly all other lines early.
-    files = lines.where("contains(value, '_id') OR open_quote").groupBy("file_path", "file_name").agg(
-        F.expr("min_by(value, line) FILTER (WHERE in_first_block) AS first_line"),
-        F.expr("bool_or(open_quote) AS has_line_breaks"),
-    )
+    candidates = lines.where("in_first_block AND contains(value, '_id')")
+    files = candidates.groupBy("file_path", "file_name").agg(F.min_by("value", "line").alias("first_line"))
     folders = "split(url_decode(replace(file_path, '+', '%2B')), '/+')"
     in_feeds = files.where(f"size({folders}) = {len(re.split('/+', root)) + 3}")
     return in_feeds.selectExpr(
@@ -93,5 +87,5 @@ def _table(name: str, records: DataFrame, headers: DataFrame) -> DataFrame:
     columns, of_table = without(GTFS[name], *FEED), f"file_name = '{name}.txt'"
     places = (f"int(array_position(header, '{_NAMES_IN_FILES.get(c, c)}')) - 1 AS {c}_at" for c in columns)
     layouts = headers.where(of_table).selectExpr("file_path", *FEED, *places)
-    values = (f"try_cast(get(cells, {column}_at) AS {kind}) AS {column}" for column, kind in columns.items())
+    values = converted({column: f"get(cells, {column}_at)" for column in columns}, columns)
     return records.where(of_table).join(layouts, "file_path").selectExpr(*FEED, *values)

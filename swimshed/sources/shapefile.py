@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swimshed.filesystem import escape_glob, open_in_task
 from swimshed.kernels.overlay import into_polygons
 from swimshed.kernels.rings import Rings
+from swimshed.sources.conversion import converted
 from swimshed.sources.schemas import SHAPE_TYPE, Columns, ddl, typed
 from swimshed.workspace import spread
 
@@ -32,7 +33,7 @@ _DBF_BLOCK_BYTES = 32
 def read_shapefiles(
     spark: SparkSession, path: str, attributes: Columns, records_per_range: int = RECORDS_PER_RANGE
 ) -> DataFrame:
-    """One row per record of a .shp file, or of all in a folder: the attributes and `geometry`.
+    """One row per record of a .shp file, or of all in a folder: the attributes, `UNREADABLE` and `geometry`.
 
     Attribute names match in any case. A truncated file, unequal record counts, or a .prj file that names
     a projected system fails the job.
@@ -46,10 +47,7 @@ def read_shapefiles(
         partial(_read_ranges, names=list(attributes)),
         ddl({**typed("string", *attributes), "geometry": SHAPE_TYPE}),
     )
-    values = (
-        f"rtrim({name}) AS {name}" if kind == "string" else f"try_cast({name} AS {kind}) AS {name}"
-        for name, kind in attributes.items()
-    )
+    values = converted({name: f"rtrim({name})" for name in attributes}, attributes)
     return records.selectExpr(*values, "if(size(geometry) > 0, geometry, NULL) AS geometry")
 
 

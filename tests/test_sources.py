@@ -2,17 +2,21 @@
 
 import csv
 import json
+import logging
 import struct
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from swimshed.jobs import ingest
+from swimshed.plans.audits import feed_inventory
 from swimshed.sources import geojson
+from swimshed.sources.conversion import UNREADABLE
 from swimshed.sources.csv_files import read_csv, read_csv_in_order, write_csv
-from swimshed.sources.gtfs import read_feeds
+from swimshed.sources.gtfs import Feeds, read_feeds
 from swimshed.sources.json_arrays import read_json_records, write_json_records
-from swimshed.sources.schemas import ddl
+from swimshed.sources.schemas import SHAPE_TYPE, TRACT_DEMOGRAPHICS, ddl
 from swimshed.sources.shapefile import read_shapefiles
 from swimshed.sources.tables import read_table
 from tests.shapes import box, point_text
@@ -101,6 +105,33 @@ def test_pools_without_ids_are_numbered_in_file_order(spark, tmp_path):
     assert tuples(pools, "facility_id", "metro_name", "pool_name", "srid") == expected
 
 
+def test_given_ids_stay_beside_a_missing_one(spark, tmp_path):
+    write(tmp_path / "pools.geojson", collection(*({"facility_id": n, "pool_name": str(n)} for n in (700, None, 900))))
+    pools = ingest.ingest_facilities(spark, str(tmp_path / "pools.geojson"), str(tmp_path / "table"))
+    assert tuples(pools, "facility_id", "pool_name") == [(700, "700"), (900, "900"), (901, "None")]
+
+
+def test_reading_by_lines_refuses_another_layout(spark, tmp_path):
+    write(tmp_path / "pools.geojson", collection({"id": 1}))
+    with pytest.raises(Exception, match="one feature per line"):
+        geojson.read_feature_lines(spark, str(tmp_path), NAMES).collect()
+
+
+def test_census_codes_for_missing_values_become_nulls(spark, tmp_path):
+    records = ["01,,7,1,1,1,1,1,1,1,0,-666666666", "02,,8,1,1,1,1,1,1,1,0,0", "03,,7,,1,1,1,1,1,1,-1,250001"]
+    write(tmp_path / "raw.csv", "\n".join([",".join(TRACT_DEMOGRAPHICS), *records]))
+    stored = ingest.ingest_demographics(spark, str(tmp_path / "raw.csv"), str(tmp_path / "table"))
+    columns = "geoidfq", "population_hispanic_latino", "median_household_income", "races_add_up"
+    assert tuples(stored, *columns) == [("01", 0, None, True), ("02", 0, 0, False), ("03", None, 250_001, None)]
+
+
+def test_projected_shapes_are_stored_in_degrees(spark, tmp_path):
+    rows = [(32631, [[box(500_000, 0, 500_001, 1)]]), (32719, [[box(500_000, 10**7, 500_001, 10**7 + 1)]])]
+    stored = ingest.ingest_projected_shapes(spark.createDataFrame(rows, f"srid int, shape {SHAPE_TYPE}"), str(tmp_path))
+    corner = (f"round(shape[0][0][0][{axis}], 9)" for axis in (0, 1))
+    assert tuples(stored, "source_srid", "srid", *corner) == [(32631, 4326, 3, 0), (32719, 4326, -69, 0)]
+
+
 def test_catchment_folders_yield_every_geojson_file_of_the_listed_metros(spark, tmp_path):
     names = ["ñ a/_lead.geojson", "ñ a/.dot: 50%.geojson", "b/x.geojson", "unlisted/y.geojson"]
     for number, name in enumerate(names):
@@ -139,7 +170,7 @@ def test_gtfs_columns_are_matched_by_each_file_header(spark, tmp_path, configure
     write(tmp_path / "b/_feed/stops.txt", 'stop_lon,stop_id,stop_name\n2.5,s,"two\nlines"\n,,\n')
     write(tmp_path / "b/_feed/calendar_dates.txt", "date,exception_type,service_id\n20250402,1,x")
     write(tmp_path / "b/stops.txt", "stop_id\nnot in a feed\n")
-    feeds = read_feeds(spark, str(tmp_path))
+    feeds = Feeds(*(table.drop(UNREADABLE) for table in read_feeds(spark, str(tmp_path))))
     assert tuples(feeds.stops) == [
         ("b", "_feed", None, None, None, None),
         ("b", "_feed", "s", "two\nlines", None, 2.5),
@@ -150,6 +181,38 @@ def test_gtfs_columns_are_matched_by_each_file_header(spark, tmp_path, configure
     assert feeds.calendar.count() == 0
 
 
+def stop_file(**names):
+    return "stop_id,stop_name,stop_lat\n" + "".join(f"s{n},{names.get(f's{n}', 'Stop')},1.5\n" for n in range(100))
+
+
+@pytest.mark.parametrize("names", [{"s1": '"Main St'}, {"s1": '"Main St', "s50": '"Oak St'}], ids=["one", "two"])
+def test_a_stray_quote_fails_the_load(spark, tmp_path, names):
+    # Made up for the test: quotes that are opened by mistake.
+    write(tmp_path / "m/f/stops.txt", stop_file(**names))
+    columns = dict.fromkeys(("stop_id", "stop_name", "stop_lat"), "string")
+    for read in (lambda: read_feeds(spark, str(tmp_path)).stops, lambda: read_csv(spark, f"{tmp_path}/m/f", columns)):
+        with pytest.raises(Exception, match="never closed|Unescaped quote"):
+            read().collect()
+
+
+def test_only_a_file_with_a_line_break_in_a_value_is_read_whole(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    write(tmp_path / "m/broken é/stops.txt", stop_file(s1='"two ""whole""\nlines"'))
+    write(tmp_path / "m/plain/stops.txt", stop_file(s1='5" Pipe', s2='"A, B"'))
+    stops = read_feeds(spark, str(tmp_path)).stops.withColumn("task", F.spark_partition_id())
+    per_feed = stops.groupBy("feed_id").agg(F.count("stop_lat"), F.count_distinct("task") > 1)
+    assert tuples(per_feed) == [("broken é", 100, False), ("plain", 100, True)]
+
+
+def test_loaded_feeds_keep_unreadable_values_and_are_accounted_for(spark, tmp_path, caplog):
+    write(tmp_path / "raw/m/f/stops.txt", "stop_id,stop_lat,stop_lon\n9,north, \n10,1.5,2\n10,1.5,2\n")
+    with caplog.at_level(logging.WARNING, "swimshed"):
+        feeds = ingest.ingest_feeds(spark, str(tmp_path / "raw"), str(tmp_path))
+    assert tuples(feed_inventory(feeds)) == [("m", "f", "stops.txt", 3, 2, 7, "10", "9")]
+    stored = read_table(spark, str(tmp_path / "gtfs_stops.parquet"), {UNREADABLE: "string"})
+    assert tuples(stored.dropna()) == [("stop_lat=north",)] and "1 rows have values of the wrong type" in caplog.text
+
+
 def write_shapefile(stem, records, row_count=None):
     """Records are (name, number, rings); the table can be given fewer rows than there are shapes."""
     contents = []
@@ -167,9 +230,11 @@ def write_shapefile(stem, records, row_count=None):
     for suffix, parts in bodies.items():
         body = b"".join(parts)
         stem.with_suffix(suffix).write_bytes(struct.pack(">i20xi72x", 9994, 50 + len(body) // 2) + body)
-    rows = [b" " + name.encode().ljust(8) + number.encode().rjust(6) for name, number, _ in records][:row_count]
-    fields = struct.pack("11sc4xB15x11sc4xB15x", b"GEOID", b"C", 8, b"ALAND", b"N", 6)
-    header = struct.pack("<B3xIHH20x", 3, len(rows), 97, 15) + fields + b"\r"
+    widths = {b"GEOID": 8, b"ALAND": 6, b"GEOIDFQ": 1, b"STATEFP": 1, b"COUNTYFP": 1, b"STATE_NAME": 1, b"AWATER": 1}
+    rows = [b" " + name.encode().ljust(8) + number.encode().rjust(6) + b"    *" for name, number, _ in records]
+    rows = rows[:row_count]
+    fields = b"".join(struct.pack("11sc4xB15x", name, b"C", width) for name, width in widths.items())
+    header = struct.pack("<B3xIHH20x", 3, len(rows), 33 + len(fields), 1 + sum(widths.values())) + fields + b"\r"
     stem.with_suffix(".dbf").write_bytes(header + b"".join(rows))
 
 
@@ -181,13 +246,20 @@ ATTRIBUTES = {"geoid": "string", "aland": "bigint"}
 @pytest.mark.parametrize("records_per_range", [1, 1000])
 def test_shapefile_holes_return_to_their_shells(spark, tmp_path, records_per_range):
     write_shapefile(tmp_path / "my tracts", RECORDS)
-    assert tuples(read_shapefiles(spark, str(tmp_path), ATTRIBUTES, records_per_range)) == [
+    assert tuples(read_shapefiles(spark, str(tmp_path), ATTRIBUTES, records_per_range).drop(UNREADABLE)) == [
         ("06é", 12, [[LAND, LAKE], [ISLAND, POND]]),
         ("07", None, None),
         ("08", 0, [[LAND]]),
     ]
 
 
+def test_tract_shapes_are_stored_with_what_could_not_be_read(spark, tmp_path):
+    write_shapefile(tmp_path / "tracts", RECORDS)
+    stored = ingest.ingest_tract_shapes(spark, str(tmp_path / "tracts.shp"), str(tmp_path / "table"))
+    assert tuples(stored, "geoid", "aland", "awater") == [("06é", 12, None), ("07", None, None), ("08", 0, None)]
+    assert tuples(read_table(spark, str(tmp_path / "table"), {UNREADABLE: "string"})) == [("awater=*",)] * 3
+
+
 @pytest.mark.parametrize("suffix", [".shp", ".shx", ".dbf"])
 def test_a_truncated_shapefile_is_refused(spark, tmp_path, suffix):
     write_shapefile(tmp_path / "tracts", RECORDS)
