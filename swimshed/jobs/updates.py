@@ -28,22 +28,30 @@ def merge_delivery(table: Table, delivery: DataFrame) -> None:
 
 
 def report_table(spark: SparkSession, path: str) -> Table:
+    """A report with one row per tile-sized part of each shape. A metro that has left it has one row without a layer."""
     shape = {"geometry": "string", "area_deg2": "double"}
     columns = {"metro_key": "string", "metro_ord": "int", **REPORT_ATTRIBUTES, **shape, "fingerprint": "bigint"}
     return Table(spark, path, columns, key=["metro_key"])
 
 
+def stored_figures(table: Table) -> DataFrame:
+    """The report in a `report_table`, with each of its rows once and without shapes."""
+    return table.read().where("layer_name IS NOT NULL").drop("geometry", "area_deg2").distinct()
+
+
 def refresh_report(table: Table, coverage: Coverage) -> DataFrame:
     """Recompute the metros whose catchments differ from those behind their stored rows, and return their keys.
 
     Changes are found by a fingerprint of each metro's catchments and not by time, since files can arrive
-    days after they were written. On an empty table this builds the whole report.
+    days after they were written, be corrected or be withdrawn. On an empty table this builds the whole report.
     """
-    fingerprint = F.bit_xor(F.xxhash64("catchment_id", "written_at", *POOL)).alias("fingerprint")
+    fingerprint = F.bit_xor(F.xxhash64("catchment_id", "written_at", "geometry", *POOL)).alias("fingerprint")
     current = coverage.catchments.groupBy("metro_key").agg(fingerprint)
-    stored = table.read().where("layer_name = 'cbsa'")
-    changed = materialize(current.join(stored, ["metro_key", "fingerprint"], "left_anti"), "changed-metros")
+    stored = table.read().where("layer_name = 'cbsa'").selectExpr("metro_key", "fingerprint AS stored").distinct()
+    differing = current.join(stored, "metro_key", "full").where("NOT fingerprint <=> stored")
+    changed = materialize(differing, "changed-metros")
     if not changed.isEmpty():
         affected = replace(coverage, catchments=coverage.catchments.join(changed, "metro_key", "left_semi"))
-        table.commit(with_shapes(*affected.stored_report()).join(changed, "metro_key"))
+        renewed = with_shapes(*affected.stored_report(in_parts=True)).join(changed, "metro_key")
+        table.commit(renewed.unionByName(changed.where("fingerprint IS NULL"), allowMissingColumns=True))
     return changed.select("metro_key")

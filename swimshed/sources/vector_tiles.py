@@ -1,18 +1,22 @@
-"""Binary vector tiles (MVT 2) with one polygon layer."""
+"""Binary vector tiles (MVT 2) of polygons.
+
+Low zooms gather nearly all features, so a tile is stored as numbered parts of bounded size. Part n holds one layer,
+`<layer>_n`. The parts of a tile, end to end, are one valid tile with all its features.
+"""
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from swimshed.functions.tiles import TILE
-from swimshed.kernels.rings import Rings, run_starts
+from swimshed.kernels.rings import Rings, nest, run_starts
 from swimshed.kernels.tiles import world_x, world_y
 from swimshed.operators.tiling import cut_to_tiles
 from swimshed.workspace import materialize, spread
@@ -24,29 +28,35 @@ PART_BYTES = 4 << 20
 # Commands, the geometry type and message fields, as the vector tile specification numbers them.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 _POLYGON = 3
-_TILE = {"layers": 3}
-_LAYER = {"name": 1, "features": 2, "keys": 3, "values": 4, "extent": 5, "version": 15}
-_FEATURE = {"id": 1, "tags": 2, "type": 3, "geometry": 4}
-_VALUE = {str: 1, float: 3, int: 4, bool: 7}
+_TILE_LAYERS = 3
+_LAYER_NAME, _LAYER_FEATURES, _LAYER_KEYS, _LAYER_VALUES, _LAYER_EXTENT, _LAYER_VERSION = 1, 2, 3, 4, 5, 15
+_FEATURE_ID, _FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 1, 2, 3, 4
+_STRING_VALUE, _DOUBLE_VALUE, _INTEGER_VALUE, _BOOLEAN_VALUE = 1, 3, 4, 7
 
 
 def encode_tiles(features: DataFrame, zooms: Sequence[int], layer: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Encode rows of `id`, `shape` and attributes as `z`, `x`, `y`, `part`, `feature_count` and `tile`.
 
-    Low zooms gather nearly all features. A tile of more than about `part_bytes` is therefore dealt into
-    several parts, each a complete tile with a share of the features; none is left out.
+    A part has about `part_bytes` at most. No feature is left out.
     """
     attributes = features.drop("id", "shape").columns
-    drawn = cut_to_tiles(spread(features, "id"), zooms, BUFFER / EXTENT).select(
+    drawn = cut_to_tiles(spread(features, "id", "shape"), zooms, BUFFER / EXTENT).select(
         *TILE, "id", _draw("shape", *TILE).alias("commands"), F.struct(*attributes).alias("attributes")
     )
     drawn = materialize(drawn, "tile-features")
     size = "length(commands) + length(to_json(attributes))"
     parts = drawn.groupBy(*TILE).agg(F.expr(f"ceil(sum({size}) / {part_bytes}) AS parts"))
-    dealt = drawn.join(parts, list(TILE)).withColumn("part", F.expr("int(pmod(xxhash64(id), parts))"))
+    dealt = drawn.join(parts, list(TILE)).withColumn("part", F.expr("int(pmod(xxhash64(id, commands), parts))"))
     members = F.expr("sort_array(collect_list(struct(id, commands, attributes)))")
     tiles = spread(dealt, *TILE, "part").groupBy(*TILE, "part")
-    return tiles.agg(F.count("*").alias("feature_count"), _assemble(members, F.lit(layer)).alias("tile"))
+    name = F.concat_ws("_", F.lit(layer), "part")
+    return tiles.agg(F.count("*").alias("feature_count"), _assemble(members, name).alias("tile"))
+
+
+def read_tile(parts: DataFrame, z: int, x: int, y: int) -> bytes:
+    """What to send to a map that asks for one tile. Without features that is no bytes, which is a valid tile too."""
+    wanted = parts.where(f"z = {z:d} AND x = {x:d} AND y = {y:d}").orderBy("part")
+    return b"".join(row.tile for row in wanted.select("tile").collect())
 
 
 @F.arrow_udf(BinaryType())
@@ -75,9 +85,11 @@ def _commands(rings: Rings) -> tuple[np.ndarray, np.ndarray]:
 
 def _packed_varints(numbers: np.ndarray, row: np.ndarray, row_count: int) -> pa.Array:
     """Each row's numbers as bytes of seven bits each, with the top bit set where more follow."""
-    septets = numbers[:, None] >> np.arange(0, 35, 7)
-    used = (septets > 0) | (np.arange(5) == 0)
-    content = ((septets & 0x7F) | ((septets > 0x7F) << 7))[used].astype(np.uint8)
+    unsigned = numbers.astype(np.uint64)
+    shifts = np.arange(0, int(unsigned.max(initial=1)).bit_length(), 7, dtype=np.uint64)
+    septets = unsigned[:, None] >> shifts
+    used = (septets > 0) | (shifts == 0)
+    content = np.where(septets > 0x7F, septets | 0x80, septets)[used].astype(np.uint8)
     offsets = np.cumsum([0, *np.bincount(row, used.sum(axis=1), row_count)]).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), row_count, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
@@ -97,40 +109,59 @@ def _visible(rings: Rings) -> Rings:
 
 
 @F.arrow_udf(BinaryType())
-def _assemble(tiles: pa.Array, layers: pa.Array) -> pa.Array:
-    return pa.array([_tile(features.as_py(), layer.as_py()) for features, layer in zip(tiles, layers)], pa.binary())
-
-
-def _tile(features: list[dict], layer: str) -> bytes:
-    """The protocol buffer of a tile. Features name their attributes by place in the layer's keys and values."""
-    tags: dict[tuple, bytes] = {}
-    encoded = []
-    for feature in features:
-        pairs = [pair for pair in enumerate(feature["attributes"].values()) if pair[1] is not None]
-        for pair in pairs:
-            if pair not in tags:
-                tags[pair] = _varint(pair[0]) + _varint(len(tags))
-        own_tags = b"".join(tags[pair] for pair in pairs)
-        encoded.append(_message(_FEATURE, id=feature["id"], tags=own_tags, type=_POLYGON, geometry=feature["commands"]))
-    keys, values = list(features[0]["attributes"]), [_field(_VALUE[type(value)], value) for _, value in tags]
-    content = _message(_LAYER, name=layer, features=encoded, keys=keys, values=values, extent=EXTENT, version=2)
-    return _message(_TILE, layers=content)
-
-
-def _message(numbers: dict[str, int], **fields: object) -> bytes:
-    """Encode named fields; a list is a repeated field."""
-    repeated = {name: value if isinstance(value, list) else [value] for name, value in fields.items()}
-    return b"".join(_field(numbers[name], value) for name, values in repeated.items() for value in values)
-
-
-def _field(number: int, value: int | float | str | bytes) -> bytes:
-    if isinstance(value, int):
-        return _varint(number << 3) + _varint(value % 2**64)
-    if isinstance(value, float):
-        return _varint(number << 3 | 1) + struct.pack("<d", value)
-    content = value.encode() if isinstance(value, str) else value
-    return _varint(number << 3 | 2) + _varint(len(content)) + content
-
-
-def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + _varint(number >> 7)
+def _assemble(tiles: pa.Array, names: pa.Array) -> pa.Array:
+    """The protocol buffers of a batch of tiles, built a column at a time."""
+    features, counts = tiles.flatten(), tiles.value_lengths().to_numpy()
+    attributes = features.field("attributes")
+    tags, values = _tags_and_values(attributes, np.repeat(np.arange(len(tiles)), counts), len(tiles))
+    encoded = _joined(
+        _number(_FEATURE_ID, features.field("id").to_numpy()),
+        _delimited(_FEATURE_TAGS, tags),
+        _number(_FEATURE_TYPE, np.full(len(features), _POLYGON)),
+        _delimited(_FEATURE_GEOMETRY, features.field("commands")),
+    )
+    layers = _joined(
+        _delimited(_LAYER_NAME, names),
+        pc.binary_join(nest(_delimited(_LAYER_FEATURES, encoded), counts), b""),
+        b"".join(_delimited(_LAYER_KEYS, pa.array(attributes.type.names)).to_pylist()),
+        values,
+        _number(_LAYER_EXTENT, np.full(len(tiles), EXTENT)),
+        _number(_LAYER_VERSION, np.full(len(tiles), 2)),
+    )
+    return _delimited(_TILE_LAYERS, layers)
+
+
+def _tags_and_values(attributes: pa.StructArray, tile: np.ndarray, tile_count: int) -> tuple[pa.Array, pa.Array]:
+    """Each feature's attributes by their places in its tile's keys and values, and each tile's distinct values."""
+    cells = pa.concat_arrays([_value(column) for column in attributes.flatten()]).dictionary_encode()
+    codes = cells.indices.fill_null(-1).to_numpy().reshape(-1, len(attributes)).T
+    feature, key = np.nonzero(codes >= 0)
+    distinct, place = np.unique(tile[feature] * len(cells) + codes[feature, key], return_inverse=True)
+    owner, code = np.divmod(distinct, len(cells))
+    pairs = np.column_stack([key, place - np.searchsorted(owner, tile[feature])])
+    values = nest(_delimited(_LAYER_VALUES, cells.dictionary.take(code)), np.bincount(owner, minlength=tile_count))
+    return _packed_varints(pairs.ravel(), np.repeat(feature, 2), len(attributes)), pc.binary_join(values, b"")
+
+
+def _value(column: pa.Array) -> pa.Array:
+    if pa.types.is_floating(column.type):
+        doubles = column.cast(pa.float64()).view(pa.binary(8)).cast(pa.binary())
+        encoded = _joined(bytes([_DOUBLE_VALUE << 3 | 1]), doubles)
+    elif pa.types.is_integer(column.type) or pa.types.is_boolean(column.type):
+        field = _BOOLEAN_VALUE if pa.types.is_boolean(column.type) else _INTEGER_VALUE
+        encoded = _number(field, column.cast(pa.int64()).fill_null(0).to_numpy())
+    else:
+        encoded = _delimited(_STRING_VALUE, column.cast(pa.string()).fill_null(""))
+    return pc.if_else(column.is_valid(), encoded, None)
+
+
+def _number(field: int, numbers: np.ndarray, wire_type: int = 0) -> pa.Array:
+    return _joined(bytes([field << 3 | wire_type]), _packed_varints(numbers, np.arange(len(numbers)), len(numbers)))
+
+
+def _delimited(field: int, contents: pa.Array) -> pa.Array:
+    return _joined(_number(field, pc.binary_length(contents).to_numpy(), wire_type=2), contents.cast(pa.binary()))
+
+
+def _joined(*columns: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*columns, b"")

@@ -6,14 +6,16 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from swimshed.dataset import Dataset
 from swimshed.jobs.report import write_report
 from swimshed.jobs.tiles import publish_tiles, publish_vector_tiles
 from swimshed.plans import tiles
 from swimshed.plans.catchments import with_shape
-from swimshed.plans.report import ROW
+from swimshed.plans.report import ROW, report_shapes
+from swimshed.queries.report import publish_report_tiles
 from swimshed.sources.schemas import REPORT_ATTRIBUTES, SHAPE_TYPE
 from swimshed.sources.tables import read_table
-from swimshed.sources.vector_tiles import encode_tiles
+from swimshed.sources.vector_tiles import encode_tiles, read_tile
 from tests import shapes
 from tests.shapes import box, closed, polygon_text
 from tests.support import arrow_table, tuples
@@ -104,9 +106,15 @@ def message(content):
 
 
 def decoded_features(tile):
-    """Each feature's attributes and rings, by its id."""
-    (layer,) = map(message, message(tile)[3])
-    assert (layer[1], layer[5], layer[15]) == ([b"layer"], [4096], [2])
+    """Each feature's attributes and rings, by its id. Layers must be numbered from 0."""
+    features = {}
+    for number, layer in enumerate(map(message, message(tile)[3])):
+        assert (layer[1], layer[5], layer[15]) == ([b"layer_%d" % number], [4096], [2])
+        features |= layer_features(layer)
+    return features
+
+
+def layer_features(layer):
     readers = {1: bytes.decode, 3: lambda raw: struct.unpack("<d", raw)[0], 4: int}
     values = [readers[kind](raw) for value in layer[4] for kind, (raw,) in message(value).items()]
     features = {}
@@ -138,9 +146,17 @@ def test_vector_tiles_decode_to_their_features(spark):
     assert [list(map(shapes.signed_area, decoded[number][1])) for number in (1, 2)] == [[1024**2, -(256**2)], [1]]
 
 
-def test_a_crowded_vector_tile_is_dealt_into_parts_without_loss(spark):
-    rows = [(number, number, [[box(1, 1, 9, 9)]]) for number in range(200)]
-    features = spark.createDataFrame(rows, f"id long, people long, shape {SHAPE_TYPE}")
-    parts = encode_tiles(features, [0], "layer", part_bytes=1000).collect()
-    assert len(parts) > 3
-    assert sorted(number for part in parts for number in decoded_features(part.tile)) == list(range(200))
+def test_a_crowded_vector_tile_is_served_whole_and_like_a_small_one(spark):
+    rows = [(number, number % 7 or None, 2**40 + number % 3, [[box(1, 1, 9, 9)]]) for number in range(200)]
+    features = spark.createDataFrame(rows, f"id long, people long, large long, shape {SHAPE_TYPE}")
+    small, crowded = (encode_tiles(features, [0, 1], "layer", part_bytes) for part_bytes in (10**6, 2000))
+    assert small.where("z = 0").count() == 1 and crowded.where("z = 0").count() > 3
+    decoded = decoded_features(read_tile(crowded, 0, 0, 0))
+    assert decoded == decoded_features(read_tile(small, 0, 0, 0)) and sorted(decoded) == list(range(200))
+    assert [decoded[number][0] for number in (7, 8)] == [{"large": 2**40 + 1}, {"people": 1, "large": 2**40 + 2}]
+    assert read_tile(crowded, 2, 0, 0) == b""
+
+
+def test_tiles_of_a_report_in_parts_are_those_of_its_whole_shapes(spark, data_dir):
+    whole = tiles.feature_tiles(report_shapes(Dataset(spark, data_dir).catchments).drop("area_deg2"))
+    assert tuples(publish_report_tiles(spark, data_dir), *whole.columns) == tuples(whole)
