@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from swimshed.dataset import Dataset
 from swimshed.jobs import ingest, updates
 from swimshed.jobs.report import build_report
-from swimshed.jobs.routing import CatchmentStore, route_pools
+from swimshed.jobs.routing import CatchmentStore, deliver_catchment_files, route_pools
 from swimshed.jobs.study import run_study
 from swimshed.jobs.tiles import VERSION, publish_tiles, publish_vector_tiles
 from swimshed.jobs.tracts import CENSUS_TABLES, build_tracts
@@ -84,7 +84,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 def _tracts(spark: SparkSession, options: Namespace) -> None:
     """store the listed metros' tracts with their demographics"""
     data = Dataset(spark, options.data)
-    build_tracts(spark, data.metros, *map(data.path, CENSUS_TABLES), options.output)
+    build_tracts(spark, data.metros, *map(data.path, CENSUS_TABLES), options.output, as_table=options.parquet)
 
 
 def _catchments(spark: SparkSession, options: Namespace) -> None:
@@ -92,8 +92,11 @@ def _catchments(spark: SparkSession, options: Namespace) -> None:
     data = Dataset(spark, options.data)
     metros = data.metros.where(F.col("metro_key").isin(options.metro)) if options.metro else data.metros
     streets = Streets(read_table(spark, options.streets, STREETS)) if options.streets else None
-    store = CatchmentStore(spark, options.output, _rules(options), streets)
-    route_pools(metros, data.table("facilities"), data.feeds, store)
+    inputs, rules = (metros, data.table("facilities"), data.feeds), _rules(options)
+    if options.geojson:
+        deliver_catchment_files(*inputs, options.output, rules, streets)
+    else:
+        route_pools(*inputs, CatchmentStore(spark, options.output, rules, streets))
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -148,10 +151,11 @@ def _parser() -> ArgumentParser:
         return added
 
     command(_ingest, "source", "data").add_argument("table", choices=LOADERS)
-    command(_tracts, "data", "output")
+    command(_tracts, "data", "output").add_argument("--parquet", action="store_true", help="store a table, not GeoJSON")
     routing = _with_rules(command(_catchments, "data", "output"))
     routing.add_argument("--metro", action="append", help="route only this metro; can be repeated")
     routing.add_argument("--streets", metavar="PATH", help="a table of street segments for walks to follow")
+    routing.add_argument("--geojson", action="store_true", help="write a file per pool, not a table")
     reporting = command(_report, "data", "tracts", "catchments", "output")
     tiles = command(_tiles, "report", "output")
     tiles.add_argument("--version", default=VERSION)

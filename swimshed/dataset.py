@@ -11,6 +11,7 @@ from swimshed.plans import census, pools
 from swimshed.plans.catchments import listed_catchments
 from swimshed.plans.coverage import Coverage
 from swimshed.plans.network import Network, TravelRules, build_network
+from swimshed.plans.streets import Streets
 from swimshed.plans.timetable import located_stops
 from swimshed.sources.gtfs import Feeds
 from swimshed.sources.schemas import INPUT_TABLES
@@ -79,3 +80,7 @@ class Dataset:
     @cached_property
     def network(self) -> Network:
         return build_network(self.feeds, self.rules)
+
+    @cached_property
+    def streets(self) -> Streets:
+        return Streets(self.table("street_segments"))

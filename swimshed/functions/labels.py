@@ -17,3 +17,16 @@ def metro_short_name(key: str, title: str, override: str) -> Column:
 def caption(*names: str) -> Column:
     """Names joined by underscores. Different names can give the same caption, so it is no key."""
     return F.concat_ws("_", *(F.expr(f"coalesce({name}, 'None')") for name in names))
+
+
+def file_stem(*names: str) -> Column:
+    """The caption as a file name that no other names share, even on a file system that ignores case.
+
+    Short names of plain, capitalised words stay as they are. Others are tidied up and get a digest.
+    """
+    plain = " AND ".join(
+        rf"length({name}) <= 100 AND {name} RLIKE r'\A[A-Z0-9][a-z0-9]*+( [A-Z0-9][a-z0-9]*+)*+\z'" for name in names
+    )
+    tidied = F.regexp_replace(caption(*names), r"^[^A-Za-z0-9]|[^\w ]", "-").substr(1, 150)
+    digest = F.sha2(F.to_json(F.array(*names)), 256).substr(1, 24)
+    return F.when(F.expr(plain), caption(*names)).otherwise(F.concat_ws("~", tidied, digest))

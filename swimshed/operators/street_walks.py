@@ -22,6 +22,7 @@ from swimshed.workspace import materialize, spread
 
 _BLOCK_M = 20_000
 _WALKERS_PER_GROUP = 256
+_MAX_LABELS = 4_000_000
 
 
 def street_steps(streets: DataFrame, max_step_m: float) -> DataFrame:
@@ -72,13 +73,17 @@ def _walk(starts: pa.Table, steps: pa.Table) -> pa.Table:
     junctions, number = np.unique(np.concatenate(places), return_inverse=True)
     start, tail, head = np.split(number, np.cumsum([starts.num_rows, steps.num_rows]))
 
-    left = np.full((len(first_rows), len(junctions)), -np.inf)
-    np.maximum.at(left, (walker, start), starts["left_m"].to_numpy())
-    _relax(left, tail, head, steps["length_m"].to_numpy())
-
-    walker, junction = np.nonzero(left >= 0)
-    found = {"lon": junctions.real[junction], "lat": junctions.imag[junction], "left_m": left[walker, junction]}
-    return pa.table({**{key: starts[key].take(first_rows[walker]) for key in keys}, **found})
+    # Walkers take turns, so that their table of labels stays small however many junctions a block has.
+    per_turn, found = max(_MAX_LABELS // len(junctions), 1), []
+    for first in range(0, len(first_rows), per_turn):
+        own = (walker >= first) & (walker < first + per_turn)
+        left = np.full((min(per_turn, len(first_rows) - first), len(junctions)), -np.inf)
+        np.maximum.at(left, (walker[own] - first, start[own]), starts["left_m"].to_numpy()[own])
+        _relax(left, tail, head, steps["length_m"].to_numpy())
+        who, at = np.nonzero(left >= 0)
+        labels = {"lon": junctions.real[at], "lat": junctions.imag[at], "left_m": left[who, at]}
+        found.append(pa.table({**{key: starts[key].take(first_rows[first + who]) for key in keys}, **labels}))
+    return pa.concat_tables(found)
 
 
 def _relax(left: np.ndarray, tail: np.ndarray, head: np.ndarray, length: np.ndarray) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,20 @@ class Network:
     stops: DataFrame
     trips: DataFrame
     calls: DataFrame
-    changes: DataFrame
+    given_changes: DataFrame | None = None
+
+    @property
+    def served_stops(self) -> DataFrame:
+        """The stops that have a call, and so the only ones at which a ride can end."""
+        return self.stops.join(self.calls.select("stop_no").distinct(), "stop_no", "left_semi")
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        """The walks that can follow a ride. Unless given, they are worked out when a search first needs them."""
+        if self.given_changes is not None:
+            return self.given_changes
+        walks = _short_walks(self.served_stops, self.stops, self.rules)
+        return lookup_table(walks.select("stop_no", "to_stop_no", "walk_sec"), "changes")
 
 
 def build_network(
@@ -85,14 +99,12 @@ def build_network(
     )
     packed = sound_stretches(feeds.stop_times.join(trips, TRIP).join(stops, STOP), ["trip_no"], "stop_no")
     calls = packed.selectExpr("trip_no", "inline(timed)").where(f"departure_sec >= {start} AND arrival_sec <= {end}")
-    changes = _short_walks(stops, rules).select("stop_no", "to_stop_no", "walk_sec")
-    stored = side_by_side(spark, lambda: lookup_table(calls, "calls"), lambda: lookup_table(changes, "changes"))
-    return Network(rules, stops, trips, *stored)
+    return Network(rules, stops, trips, lookup_table(calls, "calls"))
 
 
 def footpaths(stops: DataFrame, rules: TravelRules) -> DataFrame:
     """The short walks between different stops of a metro, in both directions."""
-    walks = _short_walks(stops, rules).where("feed_id != to_feed_id OR stop_id != to_stop_id")
+    walks = _short_walks(stops, stops, rules).where("feed_id != to_feed_id OR stop_id != to_stop_id")
     return walks.withColumnsRenamed({"feed_id": "from_feed_id", "stop_id": "from_stop_id"})
 
 
@@ -111,8 +123,8 @@ def stop_groups(stops: DataFrame, rules: TravelRules) -> DataFrame:
     return members.select(*STOP, "component").join(groups, "component").drop("component")
 
 
-def _short_walks(stops: DataFrame, rules: TravelRules) -> DataFrame:
-    """From each stop to each stop of its metro within a change's walk, itself included."""
+def _short_walks(starts: DataFrame, stops: DataFrame, rules: TravelRules) -> DataFrame:
+    """From each starting stop to each stop of its metro within a change's walk, itself included."""
     targets = stops.withColumnsRenamed({name: f"to_{name}" for name in ("feed_id", "stop_id", "stop_no")})
-    pairs = within_distance(stops, targets, rules.change_walk_m, 3 * rules.change_walk_m, ["metro_key"])
+    pairs = within_distance(starts, targets, rules.change_walk_m, 3 * rules.change_walk_m, ["metro_key"], crowded=True)
     return pairs.withColumn("walk_sec", walk_seconds("distance_m", rules.walk_m_per_sec))

@@ -19,7 +19,7 @@ from swimshed.plans.census import at_centroids, group_sums, metro_totals
 from swimshed.plans.network import Network, TravelRules
 from swimshed.plans.pools import ORIGIN
 from swimshed.sources.schemas import STOP
-from swimshed.workspace import lookup_table, materialize
+from swimshed.workspace import lookup_table, materialize, side_by_side
 
 # A facility listed under two metros is one traveller, since the two networks share no stop.
 TRAVELLER = ["facility_id"]
@@ -47,6 +47,11 @@ def first_walks(origins: DataFrame, network: Network) -> DataFrame:
     return materialize(walks.select(*TRAVELLER, "stop_no", "walk_sec"), "first-walks")
 
 
+def first_walks_of_search(origins: DataFrame, network: Network) -> DataFrame:
+    """The `first_walks`, worked out at the same time as the network's changes, which a search needs next."""
+    return side_by_side(origins.sparkSession, lambda: first_walks(origins, network), lambda: network.changes)[0]
+
+
 def first_labels(walks: DataFrame, rules: TravelRules, depart: int | str | None = None) -> DataFrame:
     """Routing labels at the end of the first walks, which start at `depart` or as the rules say."""
     depart = rules.depart_sec if depart is None else depart
@@ -63,7 +68,7 @@ def search(walks: DataFrame, network: Network) -> DataFrame:
 
 def reached_stops(origins: DataFrame, network: Network) -> DataFrame:
     """The earliest `arrival_sec` at each stop in reach of each origin, and the fewest `rides` for it."""
-    return search(first_walks(origins, network), network).select(*ORIGIN_STOP, "arrival_sec", "rides")
+    return search(first_walks_of_search(origins, network), network).select(*ORIGIN_STOP, "arrival_sec", "rides")
 
 
 def itineraries(origins: DataFrame, network: Network) -> DataFrame:
@@ -94,7 +99,7 @@ def last_walk_starts(origins: DataFrame, walks: DataFrame, network: Network) ->
 
 def catchment_shapes(origins: DataFrame, network: Network, sides: int = DISC_SIDES) -> DataFrame:
     """Each origin with its `stop_count` and the `shape` of all land it reaches within the budget."""
-    centres = materialize(last_walk_starts(origins, first_walks(origins, network), network), "walk-starts")
+    centres = materialize(last_walk_starts(origins, first_walks_of_search(origins, network), network), "walk-starts")
     return with_catchment(origins, centres, union_of_discs(centres, ORIGIN, sides))
 
 
@@ -107,7 +112,7 @@ def with_catchment(origins: DataFrame, centres: DataFrame, shapes: DataFrame) ->
 def travel_times(origins: DataFrame, network: Network, tracts: DataFrame) -> DataFrame:
     """Door-to-door `travel_sec` from each origin to each tract centre in reach, in any metro."""
     rules = network.rules
-    centres = last_walk_starts(origins, first_walks(origins, network), network)
+    centres = last_walk_starts(origins, first_walks_of_search(origins, network), network)
     cell_m = rules.budget_sec * rules.walk_m_per_sec * 2 / 3
     targets = lookup_table(at_centroids(tracts, "geoid"), "tract-centres")
     walks = within_distance(centres, targets, "radius_m + 1", cell_m).withColumn(

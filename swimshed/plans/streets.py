@@ -1,25 +1,33 @@
-"""Catchments whose walks follow streets. Straight walks cross rivers and rail yards, and so overstate reach."""
+"""Catchments whose walks follow streets. Straight walks cross rivers and rail yards, and so overstate reach.
+
+A street is a segment with two different ends, and those ends are its junctions. A pool or stop is linked to the
+nearest junction within `off_street_m`. Without one, nobody can walk there, though a ride can still end at it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swimshed.functions.sphere import walk_seconds
+from swimshed.operators.components import connected_components
 from swimshed.operators.discs import union_of_discs
+from swimshed.operators.ordering import top_k
 from swimshed.operators.proximity import within_distance
 from swimshed.operators.street_walks import street_steps, walk_streets
 from swimshed.plans.network import Network
 from swimshed.plans.pools import ORIGIN
-from swimshed.plans.reach import TRAVELLER, last_walk_starts, with_catchment
+from swimshed.plans.reach import DISC_SIDES, TRAVELLER, last_walk_starts, with_catchment
+from swimshed.sources.schemas import STOP
 from swimshed.workspace import lookup_table, materialize, side_by_side
 
 OFF_STREET_M = 100
 
-_DISC_SIDES = 8
+_SPOT = ["lon", "lat"]
 
 
 class Streets:
@@ -27,39 +35,91 @@ class Streets:
 
     def __init__(self, segments: DataFrame, off_street_m: float = OFF_STREET_M):
         self.off_street_m = off_street_m
-        self.steps = materialize(street_steps(segments, 1.5 * off_street_m), "street-steps")
-        self.junctions = lookup_table(self.steps.select("lon", "lat").distinct(), "junctions")
-
-    def surroundings(self, centres: DataFrame, walker: Sequence[str], max_m: float) -> DataFrame:
-        """Where walks of `left_m` metres from the centres can end: within `radius_m` of these places."""
-        label = [*walker, "lon", "lat", "left_m"]
-        off_street = f"least(left_m, {self.off_street_m})"
-        junctions = self.junctions.selectExpr("*", "struct(lon, lat) AS junction")
-        entries = within_distance(centres.select(*label), junctions, off_street, 2 * self.off_street_m)
-        starts = entries.selectExpr(*walker, "junction.*", "left_m - distance_m AS left_m")
-        places = walk_streets(starts, self.steps, walker, max_m).unionByName(centres.select(*label))
-        return places.withColumn("radius_m", F.expr(off_street))
-
-    def walks_to_stops(self, points: DataFrame, key: str, max_m: float, network: Network) -> DataFrame:
-        """The `walk_sec` from each point to every stop (`to_stop_no`) of its metro within `max_m` on foot."""
-        places = self.surroundings(points.withColumn("left_m", F.lit(float(max_m))), ["metro_key", key], max_m)
-        stops = network.stops.selectExpr("metro_key", "stop_no AS to_stop_no", "lon", "lat")
-        ends = within_distance(places, stops, "radius_m", 2 * self.off_street_m, ["metro_key"])
-        seconds = walk_seconds(f"({max_m}D - left_m + distance_m)", network.rules.walk_m_per_sec)
-        return ends.groupBy(key, "to_stop_no").agg(F.min(seconds).alias("walk_sec"))
+        located = segments.dropna(subset=["from_lon", "from_lat", "to_lon", "to_lat"])
+        self.segments = located.where("from_lon != to_lon OR from_lat != to_lat")
+
+    @cached_property
+    def steps(self) -> DataFrame:
+        """The streets in steps so short that the land within `off_street_m` of their ends has no gaps."""
+        return materialize(street_steps(self.segments, 1.5 * self.off_street_m), "street-steps")
+
+    @property
+    def junctions(self) -> DataFrame:
+        """Each junction with the lowest `segment_id` that ends there."""
+        ends = self.segments.selectExpr("segment_id", "stack(2, from_lon, from_lat, to_lon, to_lat) AS (lon, lat)")
+        return ends.groupBy(*_SPOT).agg(F.min("segment_id").alias("segment_id"))
+
+    def links(self, places: DataFrame) -> DataFrame:
+        """The nearest `junction` and its `link_m` for each distinct spot that has one. Ties go west, then south."""
+        junctions = self.junctions.selectExpr(*_SPOT, "struct(lon, lat) AS junction")
+        spots = places.select(*_SPOT).distinct().selectExpr("*", "lon AS spot_lon", "lat AS spot_lat")
+        near = within_distance(spots, junctions, self.off_street_m, 4 * self.off_street_m)
+        nearest = top_k(near, ["spot_lon", "spot_lat"], ["distance_m", "junction"], 1)
+        links = nearest.selectExpr("spot_lon AS lon", "spot_lat AS lat", "junction", "distance_m AS link_m")
+        return lookup_table(links, "street-links")
+
+    def networks(self) -> DataFrame:
+        """Each `junction` with the lowest segment id and the number of junctions of all that it is connected with."""
+        ends = (f"{_junction_name(prefix)} AS {end}" for prefix, end in (("from_", "a"), ("to_", "b")))
+        # Sorted by place, most of a task's streets are connected within that task.
+        edges = self.segments.repartitionByRange("from_lon", "from_lat").selectExpr(*ends)
+        named = self.junctions.selectExpr("struct(lon, lat) AS junction", "segment_id", f"{_junction_name('')} AS node")
+        members = materialize(named.join(connected_components(edges), "node").drop("node"), "junction-networks")
+        sizes = members.groupBy("component").agg(
+            F.min("segment_id").alias("network_id"), F.count("*").alias("network_junctions")
+        )
+        return members.drop("segment_id").join(lookup_table(sizes, "networks"), "component").drop("component")
+
+    def walk(self, starts: DataFrame, links: DataFrame, walker: Sequence[str], max_m: float) -> DataFrame:
+        """The points on the streets that walks of `left_m` metres from the starts get to, with the metres left."""
+        entries = starts.join(links, _SPOT).where("link_m <= left_m")
+        at_junctions = entries.selectExpr(*walker, "junction.*", "left_m - link_m AS left_m")
+        return walk_streets(at_junctions, self.steps, walker, max_m)
+
+
+def street_walks(origins: DataFrame, network: Network, streets: Streets) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The links of all origins and stops, the first walks from the origins, and the walks that can follow a ride."""
+    spark, rules = origins.sparkSession, network.rules
+    places = origins.select(*_SPOT).union(network.stops.select(*_SPOT))
+    links, _ = side_by_side(spark, partial(streets.links, places), lambda: streets.steps)
+    exits = network.stops.join(links, _SPOT).selectExpr("metro_key", "stop_no AS to_stop_no", "junction.*", "link_m")
+
+    def to_stops(points: DataFrame, key: str, max_m: float) -> DataFrame:
+        reached = streets.walk(points.withColumn("left_m", F.lit(float(max_m))), links, ["metro_key", key], max_m)
+        seconds = walk_seconds(f"({max_m}D - left_m + link_m)", rules.walk_m_per_sec).alias("walk_sec")
+        return reached.join(exits, ["metro_key", *_SPOT]).where("link_m <= left_m").select(key, "to_stop_no", seconds)
+
+    def first_walks() -> DataFrame:
+        walks = to_stops(origins, *TRAVELLER, min(rules.first_walk_sec, rules.budget_sec) * rules.walk_m_per_sec)
+        return materialize(walks.withColumnRenamed("to_stop_no", "stop_no"), "first-walks")
+
+    def changes() -> DataFrame:
+        walks = to_stops(network.served_stops, "stop_no", rules.change_walk_m).where("stop_no != to_stop_no")
+        return lookup_table(walks.union(network.served_stops.selectExpr("stop_no", "stop_no", "0")), "changes")
+
+    return links, *side_by_side(spark, first_walks, changes)
 
 
 def street_catchments(origins: DataFrame, network: Network, streets: Streets) -> DataFrame:
     """Like `reach.catchment_shapes`, but the first walk, each change and the last walk keep to the streets."""
-    rules = network.rules
-    first_m = min(rules.first_walk_sec, rules.budget_sec) * rules.walk_m_per_sec
-    first_walks, changes = side_by_side(
-        origins.sparkSession,
-        lambda: materialize(streets.walks_to_stops(origins, *TRAVELLER, first_m, network), "first-walks"),
-        lambda: lookup_table(streets.walks_to_stops(network.stops, "stop_no", rules.change_walk_m, network), "changes"),
-    )
-    first_walks = first_walks.withColumnRenamed("to_stop_no", "stop_no")
-    centres = materialize(last_walk_starts(origins, first_walks, replace(network, changes=changes)), "walk-starts")
-    last_walks = centres.withColumnRenamed("radius_m", "left_m")
-    places = streets.surroundings(last_walks, ORIGIN, rules.budget_sec * rules.walk_m_per_sec)
-    return with_catchment(origins, centres, union_of_discs(places, ORIGIN, _DISC_SIDES))
+    links, first_walks, changes = street_walks(origins, network, streets)
+    rules, on_streets = network.rules, replace(network, given_changes=changes)
+    centres = materialize(last_walk_starts(origins, first_walks, on_streets), "walk-starts")
+    starts = centres.selectExpr(*ORIGIN, *_SPOT, "radius_m AS left_m")
+    places = streets.walk(starts, links, ORIGIN, rules.budget_sec * rules.walk_m_per_sec).unionByName(starts)
+    discs = places.withColumn("radius_m", F.least("left_m", F.lit(streets.off_street_m)))
+    return with_catchment(origins, centres, union_of_discs(discs, ORIGIN, DISC_SIDES))
+
+
+def network_audit(origins: DataFrame, stops: DataFrame, streets: Streets) -> DataFrame:
+    """Each pool and stop with its `link_m` and the street network it is linked to; nulls if there is none."""
+    pools = origins.selectExpr("'pool' AS kind", *ORIGIN, *_SPOT)
+    places = pools.unionByName(stops.selectExpr("'stop' AS kind", *STOP, *_SPOT), allowMissingColumns=True)
+    links, networks = side_by_side(origins.sparkSession, partial(streets.links, places), streets.networks)
+    linked = places.join(links.join(networks, "junction"), _SPOT, "left")
+    return linked.select("kind", *ORIGIN, "feed_id", "stop_id", "link_m", "network_id", "network_junctions")
+
+
+def _junction_name(prefix: str) -> str:
+    """SQL for a text that only equal points share. Adding zero removes the sign of a negative zero."""
+    return f"concat_ws(' ', {prefix}lon + 0D, {prefix}lat + 0D)"

@@ -11,6 +11,7 @@ from swimshed.functions.gtfs import calendar_date
 from swimshed.plans.trips import sound_stretches
 from swimshed.sources.gtfs import Feeds
 from swimshed.sources.schemas import SERVICE, STOP, TRIP, WEEKDAYS
+from swimshed.workspace import numbered
 
 # The GTFS exception types.
 _DAY_ADDED, _DAY_REMOVED = 1, 2
@@ -56,9 +57,10 @@ def timetable(feeds: Feeds, day: date) -> DataFrame:
 
     Calls without a valid time or a located stop are dropped, and then trips whose times run backward.
     """
-    at_stops = feeds.stop_times.join(located_stops(feeds.stops), STOP, "left_semi")
-    packed = sound_stretches(at_stops).join(running_trips(feeds, day, day).hint("merge"), TRIP)
-    return packed.selectExpr("* EXCEPT (timed, service_dates)", "inline(timed)")
+    trips = numbered(running_trips(feeds, day, day).drop("service_dates"), "trip_no")
+    calls = feeds.stop_times.join(trips, TRIP).join(located_stops(feeds.stops), STOP, "left_semi")
+    packed = sound_stretches(calls, ["trip_no"]).join(trips, "trip_no")
+    return packed.selectExpr("* EXCEPT (trip_no, timed)", "inline(timed)")
 
 
 def headways(calls: DataFrame, evening_start_sec: int, evening_end_sec: int) -> DataFrame:

@@ -88,7 +88,7 @@ GTFS = {
     },
     "calendar_dates": {**typed("string", *FEED, "service_id", "exception_date"), "exception_type": "int"},
 }
-STREETS = typed("double", "from_lon", "from_lat", "to_lon", "to_lat")
+STREETS = {"segment_id": "bigint", **typed("double", "from_lon", "from_lat", "to_lon", "to_lat")}
 INPUT_TABLES = {
     "metros": METROS,
     "county_metro": COUNTY_METRO,
@@ -97,6 +97,7 @@ INPUT_TABLES = {
     "facilities": FACILITIES,
     "catchments": CATCHMENTS,
     **{f"gtfs_{name}": columns for name, columns in GTFS.items()},
+    "street_segments": STREETS,
 }
 
 TRACT_PROPERTIES = {

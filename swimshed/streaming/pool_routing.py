@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ class PoolRouting(StreamingJob):
 
     def __init__(self, metros: DataFrame, network: Network, output: str):
         super().__init__(metros.sparkSession, output)
-        self.metros, self.network = metros, network
+        # Left to the first batch, the changes would be stored in its scratch space and end with it.
+        self.metros, self.network = metros, replace(network, given_changes=network.changes)
         self.reached = self.table("reached", REACHED, partition_by=["metro_key"])
         self.pools = self.table("pools", POOLS)
 

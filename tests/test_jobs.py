@@ -11,11 +11,12 @@ import pytest
 
 from swimshed import cli
 from swimshed.dataset import Dataset
-from swimshed.jobs import study, updates
-from swimshed.jobs.report import read_report
-from swimshed.jobs.routing import CatchmentStore, route_pools
+from swimshed.jobs import ingest, study, updates
+from swimshed.jobs.report import build_report, read_report
+from swimshed.jobs.routing import CatchmentStore, deliver_catchment_files, route_pools
 from swimshed.plans.catchments import listed_catchments
 from swimshed.plans.network import TravelRules
+from swimshed.plans.pieces import catchment_tract_pairs
 from swimshed.plans.report import FIGURES, ROW
 from swimshed.queries.catchments import catchment_agreement, resume_catchments
 from swimshed.queries.report import export_report_geojson
@@ -23,6 +24,7 @@ from swimshed.sources.commits import Commits
 from swimshed.sources.schemas import CATCHMENTS, REPORT_ATTRIBUTES
 from swimshed.sources.tables import read_table
 from tests import town
+from tests.shapes import point_text
 from tests.support import input_frame, tuples, write_data_folder
 from tests.town import QUOTED_CLUB, UNIT, catchment
 
@@ -75,11 +77,61 @@ def test_routing_skips_what_is_stored_under_the_same_rules(spark, town_dir, tmp_
     with caplog.at_level(logging.INFO, "swimshed"):
         for _ in range(2):
             route_pools(data.metros, data.table("facilities"), data.feeds, store)
-    assert tuples(store.read(), "catchment_id", "stop_count") == [(2, 2), (4, 0), (90, None)]
-    assert len(store.table.commits.finished()) == 3
+    assert tuples(store.read(), "facility_id", "stop_count") == [(None, None), (2, 2), (4, 0)]
+    assert store.read().where("catchment_id > 91").count() == 2
+    assert len(store.table.commits.current()) == 3
     assert "alpha bay: 2 of 2 pools done" in caplog.messages
 
 
+def test_routed_catchments_get_ids_of_their_own(spark, tmp_path):
+    metros = [*town.TABLES["metros"], ("twin", "Twin, TT", 1, 4, None, "Alpha")]
+    tables = {**town.TABLES, "metros": metros, "facilities": town.TABLES["facilities"][:1]}
+    data = Dataset(spark, write_data_folder(tmp_path / "data", **tables))
+    store = CatchmentStore(spark, str(tmp_path / "store"), TravelRules(budget_sec=60))
+    store.add(input_frame(spark, "catchments", [catchment(1, "ñeta", "old", "old", (3100, 100, 3200, 200))]))
+    route_pools(data.metros, data.table("facilities"), data.feeds, store)
+    pairs = catchment_tract_pairs(listed_catchments(store.read(), data.metros), data.outlines)
+    assert tuples(pairs, "metro_key", "geoid") == [("alpha bay", "t1"), ("twin", "t1"), ("ñeta", "t4")]
+    assert pairs.select("catchment_id").distinct().count() == 3
+
+
+def test_every_pool_gets_one_complete_file_whatever_its_names(spark, tmp_path):
+    names = [("Otters", "Main Pool"), ("OTTERS", "Main Pool"), ("a_b", "c"), ("a", "b_c"), (None, ""), ("None", "")]
+    names += [("../泳", '"\n'), ("x" * 300, "1"), ("x" * 300, "2")]
+    facilities = [(number, "Alpha", *pool, point_text(1, 1)) for number, pool in enumerate(names)]
+    data = Dataset(spark, write_data_folder(tmp_path / "data", **{**town.TABLES, "facilities": facilities}))
+    arguments = data.metros, data.table("facilities"), data.feeds, str(tmp_path / "files"), data.rules
+    first = tuples(deliver_catchment_files(*arguments), "club_name", "pool_name", "geometry")
+    files = {file: file.stat().st_mtime_ns for file in (tmp_path / "files/alpha bay").iterdir()}
+    assert {row[:2] for row in first} == set(names) and len({file.name.lower() for file in files}) == len(names)
+
+    # Made up for the test: a file that breaks off.
+    broken = tmp_path / "files/alpha bay/Otters_Main Pool.geojson"
+    broken.write_bytes(broken.read_bytes()[:-2])
+    assert tuples(deliver_catchment_files(*arguments), "club_name", "pool_name", "geometry") == first
+    assert [file for file, written in files.items() if file.stat().st_mtime_ns != written] == [broken]
+    assert ingest.ingest_catchments(spark, arguments[3], str(tmp_path / "table"), data.metros).count() == len(names)
+
+
+def test_a_report_from_outside_tract_files_equals_the_usual_one(spark, town_dir, tmp_path):
+    data = Dataset(spark, town_dir)
+
+    def feature(tract):
+        spelt = {"GEOID": tract.pop("geoid"), "ALAND": float(tract.pop("aland")), "CBSA_title": tract.pop("cbsa_title")}
+        shape = tract.pop("shape")
+        return {"geometry": shape and {"coordinates": shape[0], "type": "Polygon"}, "properties": tract | spelt}
+
+    def report(system):
+        features = [feature(row.asDict()) for row in data.tracts.collect()]
+        file, crs = tmp_path / f"{system}.geojson", {"properties": {"name": f"urn:ogc:def:crs:EPSG::{system}"}}
+        file.write_text(json.dumps({"features": features, "crs": crs, "type": "FeatureCollection"}, indent=1))
+        return build_report(spark, data.metros, str(file), data.path("catchments"), str(tmp_path / "report"))
+
+    assert tuples(report(4269), *ROW, *FIGURES) == tuples(data.coverage.figures, *ROW, *FIGURES)
+    with pytest.raises(Exception, match="unsupported coordinate system"):
+        report(26911)
+
+
 @pytest.fixture
 def half_routed(tmp_path, spark):
     stored = [
@@ -154,4 +206,17 @@ def test_a_refresh_recomputes_only_metros_with_new_catchments(spark, town_dir, t
     updates.refresh_report(table, replace(coverage, catchments=coverage.catchments.where("catchment_id != 2")))
     assert tuples(updates.refresh_report(table, coverage)) == [("alpha bay",)]
     assert tuples(updates.refresh_report(table, coverage)) == []
-    assert tuples(table.read(), *ROW, *FIGURES) == tuples(coverage.figures, *ROW, *FIGURES)
+    assert tuples(updates.stored_figures(table), *ROW, *FIGURES) == tuples(coverage.figures, *ROW, *FIGURES)
+
+
+def test_a_refresh_sees_a_corrected_shape_and_a_withdrawn_metro(spark, town_dir, tmp_path):
+    data, table = Dataset(spark, town_dir), updates.report_table(spark, str(tmp_path))
+
+    def refreshed(*rows):
+        listed = listed_catchments(input_frame(spark, "catchments", rows), data.metros)
+        return tuples(updates.refresh_report(table, replace(data.coverage, catchments=listed)))
+
+    refreshed(catchment(1, "alpha bay", None, None, (0, 0, 9, 9)), catchment(2, "ñeta", None, None, (0, 0, 9, 9)))
+    corrected = catchment(1, "alpha bay", None, None, (100, 1100, 200, 1200))
+    assert refreshed(corrected) == [("alpha bay",), ("ñeta",)] and refreshed(corrected) == []
+    assert tuples(updates.stored_figures(table), "metro_key", "population_est") == [("alpha bay", 10)]

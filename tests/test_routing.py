@@ -8,10 +8,11 @@ from itertools import pairwise, product
 
 import pytest
 
+from swimshed.cli import QUERIES
 from swimshed.operators.street_walks import street_steps, walk_streets
 from swimshed.plans import reach, timetable, trips
 from swimshed.plans.network import TravelRules, build_network
-from swimshed.plans.streets import Streets, street_catchments
+from swimshed.plans.streets import Streets, network_audit, street_catchments, street_walks
 from swimshed.queries.journeys import fastest_itineraries
 from swimshed.sources.gtfs import Feeds
 from swimshed.sources.schemas import STREETS, ddl
@@ -92,6 +93,17 @@ def test_walks_between_stops_follow_only_a_first_ride_and_end_in_time(spark, ori
     assert reached == [("A", 1, 0), ("B", 19, 0), ("C", 60, 2), ("by B", 35, 1), ("last", 60, 1)]
 
 
+def test_stops_that_nothing_serves_start_no_changes(spark, network):
+    crowd = {f"unserved {number}": (0, 90_000) for number in range(3000)}
+    assert network_of(spark, STOPS | crowd, TRIPS).changes.count() == network.changes.count()
+
+
+@pytest.mark.parametrize("name", ["direct_ride_arrivals", "population_near_stops"])
+def test_queries_without_a_change_build_no_footpaths(spark, town_dir, monkeypatch, name):
+    monkeypatch.delattr("swimshed.plans.network._short_walks")
+    assert QUERIES[name](spark, town_dir).count() > 0
+
+
 def test_a_catchment_is_the_union_of_the_walks_left(origin, network):
     (catchment,) = reach.catchment_shapes(origin, network, sides=4).collect()
     discs_m2 = 2 * (3600**2 + 2100**2 + 900**2)
@@ -168,10 +180,12 @@ def test_a_removed_day_stays_removed(spark):
 
 
 def street_frame(spark, segments):
-    return spark.createDataFrame([[value * METRE for value in (*a, *b)] for a, b in segments], ddl(STREETS))
+    rows = [[number, *(value * METRE for value in (*a, *b))] for number, (a, b) in enumerate(segments)]
+    return spark.createDataFrame(rows, ddl(STREETS))
 
 
-def test_street_walks_equal_repeated_relaxation(spark):
+def test_street_walks_equal_repeated_relaxation(spark, monkeypatch):
+    monkeypatch.setattr("swimshed.operators.street_walks._MAX_LABELS", 5000)
     draw, corners = random.Random(2), list(product(range(-500, 501, 100), repeat=2))
     segments = [((x, y), end) for x, y in corners for end in ((x + 100, y), (x, y + 100)) if draw.random() < 0.7]
     starts = [(walker, draw.choice(corners), draw.choice([150, 450])) for walker in [*range(1200), 0, 1, 2]]
@@ -191,7 +205,7 @@ def test_street_walks_equal_repeated_relaxation(spark):
 def test_a_street_catchment_does_not_cross_where_no_street_does(spark, origin, network):
     detour = [(0, 0), (0, 200), (600, 200), (600, 0)]
     direct = [(0, 0), (600, 0)]
-    downtown = [((10_000, 0), (10_000, 3000))]
+    downtown = list(pairwise([(10_000, 0), (10_000, 120), (10_000, 3000)]))
     slow, quick = (
         street_catchments(origin, network, Streets(street_frame(spark, [*pairwise(way), *downtown]))).first()
         for way in (detour, direct)
@@ -199,3 +213,28 @@ def test_a_street_catchment_does_not_cross_where_no_street_does(spark, origin, n
     assert (slow.stop_count, quick.stop_count) == (1, 4)
     places = {(300, 0): True, (300, 300): False, (10_000, 2000): True, (10_000, 2200): False, (10_500, 0): False}
     assert {place: shapes.contains(quick.shape, place[0] * METRE, place[1] * METRE) for place in places} == places
+
+
+def test_a_missing_street_lengthens_a_first_walk_and_a_change(spark, origin, network):
+    ways = [[(0, 0), (0, 200), (600, 200), (600, 0)], [(10_000, 0), (10_110, 0), (10_110, 120), (10_000, 120)]]
+    detours, shortcuts = [step for way in ways for step in pairwise(way)], [(way[0], way[-1]) for way in ways]
+
+    def seconds(segments):
+        _, first_walks, changes = street_walks(origin, network, Streets(street_frame(spark, segments)))
+        return tuples(first_walks, "walk_sec"), tuples(changes.where("stop_no != to_stop_no"), "walk_sec")
+
+    assert seconds(detours + shortcuts) == ([(600,)], [(120,)] * 2)
+    assert seconds(detours) == ([(1000,)], [(340,)] * 2)
+
+
+def test_the_street_audit_joins_only_equal_ends_and_links_to_the_nearest(spark, origin, network):
+    loop, crossing, near_miss = ((0, 0), (0, 0)), ((300, -50), (300, 50)), ((650.5, 0), (9950, 0))
+    main = [((0, 99), (300, 0)), ((650, 0), (300, 0)), ((300, 0), (0, 99))]
+    streets = Streets(street_frame(spark, [loop, crossing, *main, near_miss]))
+    audit = network_audit(origin, network.stops.where("stop_id <= 'C'"), streets)
+    assert tuples(audit, "stop_id", "kind", "round(link_m)", "network_id", "network_junctions") == [
+        (None, "pool", 99, 2, 3),
+        ("A", "stop", 50, 2, 3),
+        ("B", "stop", 50, 5, 2),
+        ("C", "stop", None, None, None),
+    ]

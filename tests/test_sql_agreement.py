@@ -64,3 +64,21 @@ def test_a_whole_study_covers_the_people_that_its_unmerged_discs_do(spark, data_
     expected = SqlTables(smallest)(on_discs)
     metros = QUERIES["access_study_end_to_end"](spark, smallest).where("layer_name = 'cbsa'")
     assert_same_table(metros.select(expected.column_names).toArrow(), expected)
+
+
+def test_street_catchments_are_valid_and_never_beat_straight_walks(spark, data_dir):
+    smallest = str(Path(data_dir).with_name("sf0.001"))
+    straight = SqlTables(smallest).rows("FROM $routed_catchment_measures ORDER BY metro_key, facility_id")
+    on_streets = QUERIES["street_network_catchments"](spark, smallest).orderBy("metro_key", "facility_id").collect()
+    for street, crow in zip(on_streets, straight, strict=True):
+        assert street.facility_id == crow["facility_id"] and street.stop_count <= crow["stop_count"]
+        assert 0 < street.area_deg2 < crow["area_deg2"]
+        assert shapes.contains(shapes.parse(street.geometry), street.lon, street.lat)
+        shapes.assert_valid(shapes.parse(street.geometry))
+    assert 0.5 < sum(row.stop_count for row in on_streets) / sum(row["stop_count"] for row in straight) < 1
+
+
+def test_catchment_files_hold_the_stated_catchments(spark, data_dir):
+    smallest = str(Path(data_dir).with_name("sf0.001"))
+    expected = SqlTables(smallest)("SELECT * EXCLUDE (facility_id, stop_count) FROM $routed_catchment_measures")
+    assert_same_table(QUERIES["export_catchment_geojson"](spark, smallest).toArrow(), expected)
