@@ -9,15 +9,20 @@ from swimshed.functions.geometry import BOX, total_bounds
 from swimshed.functions.projection import utm_srid_of_box
 from swimshed.operators.overlay import union_by
 from swimshed.operators.reproject import with_area_m2
+from swimshed.operators.spatial_join import ShapeIndex, intersections
 from swimshed.plans.catchments import listed_catchments
-from swimshed.plans.census import metro_totals
-from swimshed.plans.pieces import PIECE, cut_tracts, piece_estimates
+from swimshed.plans.census import REPORTED_GROUPS, metro_totals
+from swimshed.plans.pieces import PIECE, piece_estimates
 from swimshed.plans.report import FIGURES, summed_figures
 from swimshed.sources.schemas import REPORT_ATTRIBUTES, SHAPE_TYPE, typed
 from swimshed.streaming.job import StreamingJob
 from swimshed.workspace import materialize
 
-PIECES = {**typed("string", *PIECE), "srid": "int", "area_m2": "double", "shape": SHAPE_TYPE}
+_TRACT_FACTS = {
+    "home_metro_key": "string",
+    **typed("bigint", "aland", "median_household_income", *REPORTED_GROUPS.values()),
+}
+PIECES = {**typed("string", *PIECE), **_TRACT_FACTS, "srid": "int", "area_m2": "double", "shape": SHAPE_TYPE}
 METROS = {
     "metro_key": "string",
     "feature_count": "bigint",
@@ -29,32 +34,34 @@ METROS = {
 class MetroCoverage(StreamingJob):
     """Upserts the `figures` of the metros that a batch adds catchments to.
 
-    The state is the table of `pieces`, one outline per metro and tract. A batch is merged only into the
-    pieces it touches; earlier catchments are never read again.
+    The state is the table of `pieces`: one outline per metro and tract, with the tract's census figures. A batch
+    reads only its own metros' state and the tracts around its catchments, and is merged into the pieces it touches.
     """
 
     def __init__(self, metros: DataFrame, tracts: DataFrame, output: str):
         super().__init__(metros.sparkSession, output)
-        self.metros, self.tracts = metros, materialize(tracts, "tracts")
-        self.totals = materialize(metro_totals(self.tracts, metros), "totals")
-        self.pieces = self.table("pieces", PIECES, key=PIECE)
-        self.figures = self.table("figures", METROS, key=["metro_key"])
+        homes = tracts.withColumnRenamed("metro_key", "home_metro_key")
+        self.metros, self.tracts = metros, ShapeIndex(homes.select("geoid", *_TRACT_FACTS, "shape"))
+        self.totals = materialize(metro_totals(tracts, metros), "totals")
+        self.pieces = self.table("pieces", PIECES, key=PIECE, partition_by=["metro_key"])
+        self.figures = self.table("figures", METROS, key=["metro_key"], partition_by=["metro_key"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return listed_catchments(stream, self.metros).drop("geometry")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        cuts = materialize(cut_tracts(batch, self.tracts), "cuts")
+        cuts = materialize(intersections(self.tracts.candidates(batch.select("metro_key", "shape"))), "cuts")
         changed = materialize(self._grown_metros(batch, cuts, number), "changed-metros")
         self.pieces.commit(self._merged_pieces(cuts, changed.select("metro_key", "srid"), number), number)
-        pieces = self.pieces.read().join(changed, "metro_key", "left_semi")
-        estimates = piece_estimates(pieces, self.tracts, self.metros)
+        pieces = self.pieces.read(like=changed)
+        tracts = pieces.select("geoid", *_TRACT_FACTS).distinct().withColumnRenamed("home_metro_key", "metro_key")
+        estimates = piece_estimates(pieces.select(*PIECE, "area_m2"), tracts, self.metros)
         figures = summed_figures(estimates, changed.select("metro_key"), self.totals)
         self.figures.commit(figures.join(changed, "metro_key"), number)
 
     def _grown_metros(self, batch: DataFrame, cuts: DataFrame, number: int) -> DataFrame:
         """The feature count, box and UTM zone that the batch's metros have once it is added."""
-        earlier = self.figures.read(before=number).join(batch.select("metro_key").distinct(), "metro_key")
+        earlier = self.figures.read(before=number, like=batch)
         return (
             earlier.unionByName(batch.selectExpr("metro_key", "1L AS feature_count"), allowMissingColumns=True)
             .unionByName(cuts.select("metro_key", *BOX), allowMissingColumns=True)
@@ -65,8 +72,8 @@ class MetroCoverage(StreamingJob):
 
     def _merged_pieces(self, cuts: DataFrame, zones: DataFrame, number: int) -> DataFrame:
         """The pieces that the cuts touch, and those that must be measured again in a new zone."""
-        stored = self.pieces.read(before=number)
+        stored = self.pieces.read(before=number, like=zones)
         rezoned = stored.join(zones.toDF("metro_key", "new_srid"), "metro_key").where("srid != new_srid")
         affected = cuts.select(*PIECE).union(rezoned.select(*PIECE)).distinct()
         shapes = stored.join(affected, PIECE, "left_semi").unionByName(cuts, allowMissingColumns=True)
-        return with_area_m2(union_by(shapes, PIECE).join(zones, "metro_key"))
+        return with_area_m2(union_by(shapes, [*PIECE, *_TRACT_FACTS]).join(zones, "metro_key"))

@@ -21,14 +21,15 @@ PROGRESS = {
 class RoutingProgress(StreamingJob):
     """Keeps `progress`: per metro and UTC hour, the features written and pools finished, against its list.
 
-    A late file can move a pool to an earlier hour, so all hours of a changed metro are restated.
+    A late file can move a pool to an earlier hour, so all hours of a changed metro are restated. The state has
+    a folder per metro, and a batch reads only those of its own metros.
     """
 
     def __init__(self, pools: DataFrame, output: str):
         super().__init__(pools.sparkSession, output)
         listed = pools.select(*POOL).distinct().groupBy("metro_key").agg(F.count("*").alias("pools_listed"))
         self.listed = materialize(listed, "pools-listed")
-        self.pool_hours = self.table("pool_hours", POOL_HOURS, key=[*POOL, "hour_start"])
+        self.pool_hours = self.table("pool_hours", POOL_HOURS, key=[*POOL, "hour_start"], partition_by=["metro_key"])
         self.progress = self.table("progress", PROGRESS, key=["metro_key"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ class RoutingProgress(StreamingJob):
         self.pool_hours.commit(batch, number)
         changed = batch.select("metro_key").distinct()
         hours = (
-            self.pool_hours.read()
+            self.pool_hours.read(like=batch)
             .join(changed, "metro_key", "left_semi")
             .withColumn("is_first_hour", F.col("hour_start") == F.min("hour_start").over(Window.partitionBy(*POOL)))
             .groupBy("metro_key", "hour_start")

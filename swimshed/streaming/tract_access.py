@@ -5,37 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swimshed.operators.spatial_join import intersection_join
+from swimshed.operators.spatial_join import ShapeIndex, touching
 from swimshed.plans.catchments import listed_catchments
 from swimshed.plans.pools import POOL
 from swimshed.plans.report import ROW, in_layers
+from swimshed.sources.schemas import typed
 from swimshed.streaming.job import StreamingJob
+from swimshed.workspace import materialize
 
+_VISIT = ["geoid", "home_metro_key", *ROW]
+VISITS = {**typed("string", *_VISIT), "written_at": "timestamp"}
 ACCESS = {"geoid": "string", "club_count": "bigint", "pool_count": "bigint", "first_reached_at": "timestamp"}
 
 
 class TractAccess(StreamingJob):
-    """Upserts into `access` the tracts whose counts or first time a batch of catchments changes."""
+    """Upserts into `access` the tracts that a batch of catchments touches.
+
+    The state is the table of `visits`, one row per tract and metro, club or pool that reaches it. A batch reads only
+    the tracts around its catchments, and the state of the metros that those it touches belong to.
+    """
 
     def __init__(self, metros: DataFrame, tracts: DataFrame, output: str):
         super().__init__(metros.sparkSession, output)
-        self.metros, self.tracts = metros, tracts.select("geoid", "shape")
+        self.metros = metros
+        self.tracts = ShapeIndex(tracts.selectExpr("geoid", "metro_key AS home_metro_key", "shape"))
+        self.visits = self.table("visits", VISITS, key=["geoid"], partition_by=["home_metro_key"])
         self.access = self.table("access", ACCESS, key=["geoid"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        """Each club, pool and time of a tract is a state row of its own, so no state value can grow."""
-        catchments = listed_catchments(stream, self.metros).select(*POOL, "written_at", "shape")
-        return (
-            in_layers(intersection_join(catchments, self.tracts))
-            .selectExpr("geoid", *ROW, "if(layer_name = 'cbsa', written_at, NULL) AS written_at")
-            .dropDuplicates()
-            .groupBy("geoid")
-            .agg(
-                F.expr("count_if(layer_name = 'club') AS club_count"),
-                F.expr("count_if(layer_name = 'pool') AS pool_count"),
-                F.min("written_at").alias("first_reached_at"),
-            )
-        )
+        return listed_catchments(stream, self.metros).select(*POOL, "written_at", "shape")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.access.commit(batch, number)
+        touched = materialize(touching(self.tracts.candidates(batch)), "touched")
+        earlier = self.visits.read(before=number, like=touched)
+        of_touched = earlier.join(touched.select("geoid").distinct(), "geoid", "left_semi")
+        merged = of_touched.unionByName(in_layers(touched)).groupBy(*_VISIT)
+        visits = materialize(merged.agg(F.min("written_at").alias("written_at")), "visits")
+        counts = visits.groupBy("geoid").agg(
+            F.expr("count_if(layer_name = 'club') AS club_count"),
+            F.expr("count_if(layer_name = 'pool') AS pool_count"),
+            F.min("written_at").alias("first_reached_at"),
+        )
+        self.visits.commit(visits, number)
+        self.access.commit(counts, number)

@@ -1,13 +1,16 @@
 """Each stream is fed out of order, fails once in the middle of a batch, and is started again."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from swimshed.dataset import Dataset
+from swimshed.operators.spatial_join import ShapeIndex, touching
 from swimshed.plans.report import FIGURES
 from swimshed.queries.coverage import metro_coverage
-from swimshed.sources.schemas import INPUT_TABLES
+from swimshed.sources.schemas import INPUT_TABLES, SHAPE_TYPE
 from swimshed.sources.tables import Table
 from swimshed.streaming.catchment_ingest import CatchmentIngest
 from swimshed.streaming.job import read_deliveries
@@ -15,8 +18,10 @@ from swimshed.streaming.metro_coverage import MetroCoverage
 from swimshed.streaming.pool_routing import PoolRouting
 from swimshed.streaming.routing_progress import RoutingProgress
 from swimshed.streaming.tract_access import TractAccess
+from swimshed.workspace import scratch_path, scratch_scope
 from tests import town
-from tests.support import arrow_table, tuples, write_data_folder
+from tests.shapes import box
+from tests.support import arrow_table, input_frame, tuples, write_data_folder
 
 CATCHMENTS = town.TABLES["catchments"]
 SCRAMBLED = [CATCHMENTS[0::2], CATCHMENTS[1::2]]
@@ -104,3 +109,30 @@ def test_pools_are_routed_once_each(data, feed, tmp_path):
     assert tuples(job.reached.read(), "facility_id", "stop_id") == [(2, "east"), (2, "west"), (3, "east")]
     summary = tuples(job.pools.read(), "facility_id", "stop_count", "walk_stops", "direct_stops", "transfer_stops")
     assert summary == [(1, 0, 0, 0, 0), (2, 2, 1, 1, 0), (3, 1, 1, 0, 0), (4, 0, 0, 0, 0)]
+
+
+def spoil(files):
+    """Made up for the test: files that no job can read without failing."""
+    assert [file.write_bytes(b"spoilt on purpose") for file in files]
+
+
+@pytest.mark.parametrize("kind", [MetroCoverage, TractAccess, RoutingProgress])
+def test_a_batch_reads_the_state_of_its_own_metro_only(spark, data, tmp_path, kind):
+    inputs = (data.pools,) if kind is RoutingProgress else (data.metros, data.tracts)
+    job = kind(*inputs, str(tmp_path))
+    job.apply(job.changes(data.table("catchments")), 0)
+    spoil(tmp_path.rglob("*=alpha+bay/*.parquet"))
+    late = town.catchment(11, "ñeta", "W", "late", (3600, 100, 3700, 200))
+    job.apply(job.changes(input_frame(spark, "catchments", [late])), 1)
+    assert len(list(tmp_path.glob("*/commit=0000000001-*"))) == 2
+
+
+def test_a_shape_index_reads_only_the_regions_asked_for(spark):
+    def squares(name, *wests):
+        rows = [(west, [[box(west, 1, west + 0.2, 1.2)]]) for west in wests]
+        return spark.createDataFrame(rows, f"{name} int, shape {SHAPE_TYPE}")
+
+    with scratch_scope(spark):
+        index = ShapeIndex(squares("tract", 1, -50))
+        spoil(Path(scratch_path(spark, "here").removeprefix("file:")).parent.rglob("region=-*/*.parquet"))
+        assert tuples(touching(index.candidates(squares("catchment", 1, 90)))) == [(1, 1)]
