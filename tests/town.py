@@ -27,6 +27,15 @@ def catchment(number, metro, club, pool, corners, hours=0):
     return number, metro, club, pool, None, None, corners and polygon_text(square(*corners)), at_hour(hours)
 
 
+def tract_tables(tracts):
+    """Census tables that give the first metro other tracts: (ring, land, people) each."""
+    numbered = [(f"t{number}", *tract) for number, tract in enumerate(tracts)]
+    return {
+        "tract_shapes": [(name, name, "06", "001", "State", land, 0, [[ring]]) for name, ring, land, _ in numbered],
+        "tract_demographics": [{"geoidfq": name, "population": people} for name, *_, people in numbered],
+    }
+
+
 # Tract, county, corners, land, then people, white, Black, Latino and income.
 _TRACTS = [
     ("t1", "001", (0, 0, 1000, 1000), 1_000_000, (1000, 500, 300, 100, 90_000)),
