@@ -124,10 +124,20 @@ def _broadcast_limit(spark: SparkSession) -> int:
 def _application_folder(spark: SparkSession) -> str:
     key = spark.sparkContext.applicationId, _shared_folder(spark)
     if key not in _application_folders:
-        _application_folders[key] = TemporaryFolder(spark, key[1]).path
+        path = TemporaryFolder(spark, key[1]).path
+        if path.startswith("file:") and not _is_local(spark):
+            _check_shared(spark, path)
+        _application_folders[key] = path
     return _application_folders[key]
 
 
+def _check_shared(spark: SparkSession, path: str) -> None:
+    """Fail unless what tasks write under a local path can be read back, as it can on a network mount."""
+    tasks = spark.sparkContext.defaultParallelism
+    if _store(spark.range(0, tasks, 1, tasks), f"{path}/probe", spark).count() != tasks:
+        raise RuntimeError(f"spark.checkpoint.dir must be a folder that all executors share, but {path} is not")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
