@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swimshed.operators.joins import salted_join
 from swimshed.workspace import materialize
 
 EDGES_PER_CHUNK = 1_000_000
@@ -42,7 +43,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         edges = links.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
     labels = levels.pop()
     for level in reversed(levels):
-        merged = level.join(labels.toDF("component", "merged_into"), "component", "left")
+        moves = level.groupBy("component").count().join(labels.toDF("component", "merged_into"), "component")
+        merged = salted_join(level, materialize(moves, "merged-roots"), "component", "count", "left")
         labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
     return labels
 

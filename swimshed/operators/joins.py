@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swimshed.workspace import spread
+from swimshed.workspace import materialize, reads_little, spread
 
 _EMPTY_PREFIX_KEYS = 1024
+_ROWS_PER_SHARE = 64
+_MAX_HOT_KEYS = 1000
+_ROWS_PER_SALT = 500
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,14 +35,40 @@ def join_on_prefix(left: DataFrame, right: DataFrame, text: str, prefix: str) ->
     return texts.join(prefixes, "_initial").where(f"startswith({text}, {prefix})").drop("_initial")
 
 
-def join_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_share: int = 64) -> DataFrame:
+def join_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str], *, dense: bool = False) -> DataFrame:
     """An inner join in which one key can have very many rows on both sides.
 
-    Adaptive execution judges a key by its input and so misses a small one with a huge output. Here the right rows of
-    a crowded key are dealt into shares, and each share meets the left rows in a task of its own.
+    Adaptive execution splits a key by its input and so misses a small one with a huge output. The right rows of a
+    crowded key are therefore dealt into small shares, each with a copy of the left rows, which makes input follow
+    output. A small right side is joined as it is, unless the join is `dense`: then its shares are spread out too.
     """
-    shares = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_share).alias("_shares")).where("_shares > 1")
+    if not dense and reads_little(right):
+        return left.join(right, list(keys))
+    shares = right.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SHARE).alias("_shares")).where("_shares > 1")
     count = F.coalesce("_shares", F.lit(1))
     copied = left.join(shares, list(keys), "left").withColumn("_share", F.explode(F.sequence(F.lit(0), count - 1)))
     dealt = right.join(shares, list(keys), "left").withColumn("_share", F.pmod(F.xxhash64(*right.columns), count))
-    return spread(copied, *keys, "_share").join(dealt, [*keys, "_share"]).drop("_share", "_shares")
+    copied = spread(copied, *keys, "_share") if dense else copied
+    return copied.join(dealt, [*keys, "_share"]).drop("_share", "_shares")
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:
+    """Join rows to a stored lookup table whose column `size` counts the rows of each key.
+
+    The thousand largest keys are dealt over several tasks, so no other holds more than a thousandth of the rows.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = lookup.where(F.col(size) > _ROWS_PER_SALT).select(key, size).distinct()
+    largest = large.orderBy(F.desc(size), key).limit(_MAX_HOT_KEYS)
+    hot = F.broadcast(largest.selectExpr(key, f"least(ceil({size} / {_ROWS_PER_SALT}), {tasks}) AS salts"))
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = lookup.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "salt"], how).drop("salt", "salts")
+
+
+def with_group_summary(rows: DataFrame, key: str, size: str, *aggregates: Column) -> DataFrame:
+    """Add to each row its group's `size` and aggregates. Unlike a window, this lets one group hold most rows."""
+    members = materialize(rows, "members")
+    summary = materialize(members.groupBy(key).agg(F.count("*").alias(size), *aggregates), "groups")
+    return salted_join(members, summary, key, size)

@@ -37,17 +37,17 @@ def within_distance(
     cell_m: float,
     on: Sequence[str] = (),
     *,
-    crowded: bool = False,
+    dense: bool = False,
 ) -> DataFrame:
     """Pairs of a centre and a point with equal `on` columns, at most `radius_m` apart.
 
     Both sides have `lon` and `lat`; the result has `distance_m` in their place. The radius is a number
     or an expression over the centre. Each point lies in one grid cell of height `cell_m` and each
     centre looks into the cells its circle reaches, so a pair comes once. Circles must not cross
-    longitude 180 or a pole. Where both sides can be `crowded` on one spot, such a cell is shared among tasks.
+    longitude 180 or a pole. Crowded cells are shared among tasks; see `join_crowded` for `dense`.
     """
-    looking, targets, keys = in_reached_cells(centres, radius_m, cell_m), _as_targets(points, cell_m), [*on, *CELL]
-    pairs = join_crowded(looking, targets, keys) if crowded else looking.join(targets, keys)
+    looking = in_reached_cells(centres, radius_m, cell_m)
+    pairs = join_crowded(looking, _as_targets(points, cell_m), [*on, *CELL], dense=dense)
     in_box = pairs.where("abs(lat - point_lat) <= reach_lat AND abs(lon - point_lon) <= reach_lon")
     distance = great_circle_m("lon", "lat", "point_lon", "point_lat").alias("distance_m")
     measured = in_box.select("*", fields(F.struct(distance))).where(f"distance_m <= {radius_m}")

@@ -20,6 +20,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swimshed.operators.joins import join_crowded
 from swimshed.workspace import materialize, spread
 
 
@@ -67,7 +68,7 @@ def alightings(
     """
     recorded = "legs" in labels.columns
     waiting = spread(labels.drop("rides"), *traveller).withColumnRenamed("arrival_sec", "ready_sec")
-    catchable = waiting.join(calls, "stop_no").where(
+    catchable = join_crowded(waiting, calls, ["stop_no"]).where(
         f"departure_sec BETWEEN ready_sec AND deadline_sec AND ({may_board})"
     )
     first_call = [F.expr("min(stop_sequence) AS boarded_sequence")]
@@ -85,7 +86,7 @@ def alightings(
 
 def change_stops(labels: DataFrame, changes: DataFrame, traveller: Sequence[str]) -> DataFrame:
     """The earliest labels after one change. Staying put is a change too: each stop must link to itself."""
-    walked = labels.join(changes, "stop_no").withColumn("arrival_sec", F.expr("arrival_sec + walk_sec"))
+    walked = join_crowded(labels, changes, ["stop_no"]).withColumn("arrival_sec", F.expr("arrival_sec + walk_sec"))
     if "legs" in labels.columns:
         walk = leg("walk", "NULL", "arrival_sec - walk_sec", "arrival_sec")
         walked = walked.withColumn("legs", F.expr(f"if(stop_no = to_stop_no, legs, concat(legs, array({walk})))"))

@@ -1,7 +1,7 @@
 """Joins between shapes, and between shapes and points.
 
 Both sides are keyed by the grid cells that their boxes reach, so candidates come from an equi-join
-that adaptive execution can split where a cell is crowded. The exact test follows.
+that is split where a cell is crowded. The exact test follows.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from swimshed.functions.geometry import BOX, SHAPE, bounds, covers_point, edges, fields
 from swimshed.kernels.overlay import intersect, touch
 from swimshed.kernels.rings import Rings
+from swimshed.operators.joins import join_crowded
 from swimshed.operators.overlay import small_slices, split_polygons
 from swimshed.operators.tiling import short_polygons
 from swimshed.sources.tables import write_table
@@ -103,7 +104,7 @@ def point_join(points: DataFrame, shapes: DataFrame, cell_deg: float = CELL_DEG)
     ahead = F.expr(f"filter(edges, e -> {east} >= cell_x AND {south} <= cell_y AND {north} >= cell_y) AS ahead")
     outlines = _in_cells(split_polygons(shapes).withColumn("edges", edges("shape")), cell_deg)
     cell = {"cell_x": F.expr(_cell("lon", cell_deg)), "cell_y": F.expr(_cell("lat", cell_deg))}
-    pairs = outlines.select("*", fields(F.struct(ahead))).join(points.withColumns(cell), list(cell))
+    pairs = join_crowded(outlines.select("*", fields(F.struct(ahead))), points.withColumns(cell), list(cell))
     in_box = pairs.where("lon BETWEEN xmin AND xmax AND lat BETWEEN ymin AND ymax")
     tested = in_box.select("*", fields(F.struct(covers_point("ahead", "lon", "lat").alias("covered"))))
     return tested.where("covered").drop("covered", "shape", "edges", "ahead", *cell, *BOX)
@@ -111,7 +112,7 @@ def point_join(points: DataFrame, shapes: DataFrame, cell_deg: float = CELL_DEG)
 
 def _join_cells(left: DataFrame, right: DataFrame, on: Sequence[str], cell_deg: float) -> DataFrame:
     theirs = {name: f"other_{name}" for name in ("shape", *BOX)}
-    pairs = left.join(right.withColumnsRenamed(theirs), [*on, "cell_x", "cell_y"])
+    pairs = join_crowded(left, right.withColumnsRenamed(theirs), [*on, "cell_x", "cell_y"])
     # A pair meets in several cells; it counts in the one with the south-west corner of the overlap.
     return pairs.where(f"""
         xmin <= other_xmax AND other_xmin <= xmax AND ymin <= other_ymax AND other_ymin <= ymax

@@ -12,7 +12,7 @@ from swimshed.functions.geometry import area, fields, shape_from_geojson, to_geo
 from swimshed.functions.tiles import TILE
 from swimshed.operators.components import connected_components
 from swimshed.operators.dissolve import dissolve, union_by_tile
-from swimshed.operators.joins import join_null_safe
+from swimshed.operators.joins import join_null_safe, with_group_summary
 from swimshed.operators.ordering import top_k
 from swimshed.operators.simplify import simplified
 from swimshed.operators.spatial_join import candidate_pairs, intersection_join, intersections, touching
@@ -127,10 +127,6 @@ def clusters(catchments: DataFrame) -> DataFrame:
     touches = touching(candidate_pairs(catchments.select(*members, "shape"), regions, ["metro_key"]))
     links = materialize(touches.selectExpr(*members, "string(catchment_id) AS node", "region"), "links")
     components = connected_components(links.selectExpr("node AS a", "region AS b"))
-    labelled = materialize(links.drop("region").distinct().join(components, "node"), "clustered")
-    summary = labelled.groupBy("component").agg(
-        F.min("catchment_id").alias("cluster_id"),
-        F.count("*").alias("cluster_size"),
-        F.count_distinct("club_name").alias("club_count"),
-    )
-    return labelled.join(summary, "component").drop("component", "node", "club_name")
+    labelled = links.drop("region").distinct().join(components, "node")
+    summary = F.min("catchment_id").alias("cluster_id"), F.count_distinct("club_name").alias("club_count")
+    return with_group_summary(labelled, "component", "cluster_size", *summary).drop("component", "node", "club_name")

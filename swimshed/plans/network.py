@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from swimshed.functions.gtfs import may_lie_between
 from swimshed.functions.sphere import walk_seconds
+from swimshed.operators.joins import salted_join
 from swimshed.operators.proximity import chained_groups, within_distance
 from swimshed.plans.timetable import located_stops, running_trips
 from swimshed.plans.trips import sound_stretches
@@ -120,11 +121,12 @@ def stop_groups(stops: DataFrame, rules: TravelRules) -> DataFrame:
         F.sum("stops").alias("group_size"),
         F.count("*").alias("feed_count"),
     )
-    return members.select(*STOP, "component").join(groups, "component").drop("component")
+    named = salted_join(members.select(*STOP, "component"), materialize(groups, "groups"), "component", "group_size")
+    return named.drop("component")
 
 
 def _short_walks(starts: DataFrame, stops: DataFrame, rules: TravelRules) -> DataFrame:
     """From each starting stop to each stop of its metro within a change's walk, itself included."""
     targets = stops.withColumnsRenamed({name: f"to_{name}" for name in ("feed_id", "stop_id", "stop_no")})
-    pairs = within_distance(starts, targets, rules.change_walk_m, 3 * rules.change_walk_m, ["metro_key"], crowded=True)
+    pairs = within_distance(starts, targets, rules.change_walk_m, 3 * rules.change_walk_m, ["metro_key"], dense=True)
     return pairs.withColumn("walk_sec", walk_seconds("distance_m", rules.walk_m_per_sec))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from swimshed.functions.sphere import walk_seconds
 from swimshed.operators.components import connected_components
 from swimshed.operators.discs import union_of_discs
+from swimshed.operators.joins import with_group_summary
 from swimshed.operators.ordering import top_k
 from swimshed.operators.proximity import within_distance
 from swimshed.operators.street_walks import street_steps, walk_streets
@@ -64,11 +65,9 @@ class Streets:
         # Sorted by place, most of a task's streets are connected within that task.
         edges = self.segments.repartitionByRange("from_lon", "from_lat").selectExpr(*ends)
         named = self.junctions.selectExpr("struct(lon, lat) AS junction", "segment_id", f"{_junction_name('')} AS node")
-        members = materialize(named.join(connected_components(edges), "node").drop("node"), "junction-networks")
-        sizes = members.groupBy("component").agg(
-            F.min("segment_id").alias("network_id"), F.count("*").alias("network_junctions")
-        )
-        return members.drop("segment_id").join(lookup_table(sizes, "networks"), "component").drop("component")
+        members = named.join(connected_components(edges), "node").drop("node")
+        sized = with_group_summary(members, "component", "network_junctions", F.min("segment_id").alias("network_id"))
+        return sized.drop("component", "segment_id")
 
     def walk(self, starts: DataFrame, links: DataFrame, walker: Sequence[str], max_m: float) -> DataFrame:
         """The points on the streets that walks of `left_m` metres from the starts get to, with the metres left."""

@@ -71,6 +71,13 @@ def lookup_table(rows: DataFrame, label: str) -> DataFrame:
     return stored.hint("broadcast" if stored.count() <= _MAX_BROADCAST_ROWS else "merge")
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all that the rows are made from is under `spark.sql.autoBroadcastJoinThreshold`."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+    return sum(sizes) <= _broadcast_limit(rows.sparkSession)
+
+
 def numbered(rows: DataFrame, column: str) -> DataFrame:
     """A lookup table of the rows, each with a unique number. Being stored, the numbers cannot change."""
     return lookup_table(rows.withColumn(column, F.monotonically_increasing_id()), column)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swimshed.functions.geometry import area
 from swimshed.operators.components import connected_components
 from swimshed.operators.dissolve import dissolve, stitching_groups
-from swimshed.operators.joins import join_on_prefix
+from swimshed.operators.joins import join_on_prefix, salted_join
 from swimshed.operators.ordering import running_total
 from swimshed.operators.overlay import layers_by, union_by
 from swimshed.operators.proximity import chained_groups, near_any, nearest, within_distance
@@ -126,7 +126,7 @@ def test_point_join_equals_brute_force_across_many_cells(spark):
 
 def test_the_pairs_of_a_crowded_spot_are_shared_among_tasks(spark):
     one, other = (point_frame(spark, name, [(5.0, 5.0)] * 2000) for name in "ab")
-    pairs = within_distance(one, other, 400, 1200, crowded=True)
+    pairs = within_distance(one, other, 400, 1200, dense=True)
     per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2000**2 and max(per_task) < 0.6 * 2000**2
 
@@ -196,3 +196,12 @@ def test_a_lookup_table_is_broadcast_only_below_the_threshold(spark, configure,
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     spark.range(10**9).join(lookup_table(spark.range(1000), "numbers"), "id").explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
+def test_a_salted_join_shares_out_a_hot_key_and_keeps_every_pair(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(9000).selectExpr("id", "IF(id < 8000, -1, id) AS k")
+    lookup = rows.groupBy("k").count().withColumn("copy", F.explode(F.lit([1, 2])))
+    joined = salted_join(rows, lookup, "k", "count")
+    assert tuples(joined, "id", "copy") == [(number, copy) for number in range(9000) for copy in (1, 2)]
+    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 9000
