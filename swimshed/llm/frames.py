@@ -13,8 +13,6 @@ from swimshed.workspace import lookup_table, materialize
 LAST_ID = 2**63 - 1
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_MAX_HOT_KEYS = 1000
-_ROWS_PER_SALT = 500
 
 
 def document_key() -> Column:
@@ -58,21 +56,6 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         conf.set(_FREE_SHUFFLES, before)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:
-    """Join rows to a stored lookup table whose column `size` counts the rows of each key.
-
-    The thousand largest keys are dealt over several tasks, so no other holds more than a thousandth of the rows.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    large = lookup.where(F.col(size) > _ROWS_PER_SALT).select(key, size).distinct()
-    largest = large.orderBy(F.desc(size), key).limit(_MAX_HOT_KEYS)
-    hot = F.broadcast(largest.selectExpr(key, f"least(ceil({size} / {_ROWS_PER_SALT}), {tasks}) AS salts"))
-    salts = F.coalesce("salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = lookup.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "salt"], how).drop("salt", "salts")
-
-
 def bounded_sample(rows: DataFrame, max_rows: int) -> list:
     """At most `max_rows` rows to fit a model on, the same ones however the table is partitioned."""
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows).collect()

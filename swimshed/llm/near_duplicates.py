@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swimshed.llm.batches import extend_hash, per_text
-from swimshed.llm.frames import LAST_ID, document_key, salted_join, stored, unused_name, with_fields
+from swimshed.llm.frames import LAST_ID, document_key, stored, unused_name, with_fields
 from swimshed.operators.components import with_component
+from swimshed.operators.joins import salted_join
 from swimshed.workspace import spread
 
 _SHINGLES_PER_STEP = 2048

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from swimshed.llm.contamination import find_contamination
 from swimshed.llm.credentials import find_secrets
-from swimshed.llm.frames import salted_join
 from swimshed.llm.language import fit_language_model, identify_language
 from swimshed.llm.licenses import find_licenses
 from swimshed.llm.near_duplicates import link_near_duplicates
@@ -19,7 +18,6 @@ from swimshed.llm.tokens import encode_documents
 from swimshed.llm.urls import judge_urls
 from swimshed.workspace import side_by_side
 from tests.llm.support import frame, prose
-from tests.support import tuples
 
 # The address and the token are made up for the tests.
 TEXT = f"{prose(1, 60)} a@b.c token=madeup12 MIT License"
@@ -72,13 +70,3 @@ def test_native_operators_run_no_python(spark, operators, url_model, monkeypatch
     plans += [judge_urls(docs.toDF("page_id", "url"), url_model), *(operators[name][0](docs) for name in NATIVE)]
     for plan in (rows._jdf.queryExecution().sparkPlan().toString() for rows in plans):
         assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
-
-
-def test_a_salted_join_shares_out_a_hot_key_and_keeps_every_pair(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.enabled", "false")
-    rows = spark.range(9000).selectExpr("id", "IF(id < 8000, -1, id) AS k")
-    lookup = rows.groupBy("k").count().withColumn("copy", F.explode(F.lit([1, 2])))
-    joined = salted_join(rows, lookup, "k", "count")
-    assert tuples(joined, "id", "copy") == [(number, copy) for number in range(9000) for copy in (1, 2)]
-    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 9000
