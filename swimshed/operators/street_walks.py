@@ -25,24 +25,14 @@ _WALKERS_PER_GROUP = 256
 _MAX_LABELS = 4_000_000
 
 
-def street_steps(streets: DataFrame, max_step_m: float) -> DataFrame:
-    """Cut two-way street segments into directed steps: `lon`, `lat`, `to_lon`, `to_lat`, `length_m`.
+def street_steps(streets: DataFrame) -> DataFrame:
+    """Two-way street segments as distinct directed steps: `lon`, `lat`, `to_lon`, `to_lat`, `length_m`.
 
     Segments run from `from_lon`, `from_lat` to `to_lon`, `to_lat` and meet where their ends are equal.
     """
-    parts = (
-        streets.withColumn("length_m", great_circle_m("from_lon", "from_lat", "to_lon", "to_lat"))
-        .where("length_m > 0")
-        .selectExpr("*", f"ceil(length_m / {max_step_m}) AS parts")
-        .selectExpr("*", "explode(sequence(1, parts)) AS part")
-        .selectExpr("*", "stack(2, part - 1, part, part, part - 1) AS (start, end)")
-    )
-    ends = [
-        f"from_{axis} * (1 - {end} / parts) + to_{axis} * ({end} / parts) AS {prefix}{axis}"
-        for end, prefix in (("start", ""), ("end", "to_"))
-        for axis in ("lon", "lat")
-    ]
-    return parts.selectExpr(*ends, "length_m / parts AS length_m")
+    start, end = "from_lon, from_lat", "to_lon, to_lat"
+    steps = streets.selectExpr(f"stack(2, {start}, {end}, {end}, {start}) AS (lon, lat, {end})").distinct()
+    return steps.withColumn("length_m", great_circle_m("lon", "lat", "to_lon", "to_lat")).where("length_m > 0")
 
 
 def walk_streets(starts: DataFrame, steps: DataFrame, walker: Sequence[str], max_m: float) -> DataFrame:

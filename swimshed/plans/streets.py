@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from swimshed.functions.sphere import walk_seconds
 from swimshed.operators.components import connected_components
-from swimshed.operators.discs import union_of_discs
+from swimshed.operators.corridors import land_beside_streets
 from swimshed.operators.joins import with_group_summary
 from swimshed.operators.ordering import top_k
 from swimshed.operators.proximity import within_distance
@@ -41,8 +41,7 @@ class Streets:
 
     @cached_property
     def steps(self) -> DataFrame:
-        """The streets in steps so short that the land within `off_street_m` of their ends has no gaps."""
-        return materialize(street_steps(self.segments, 1.5 * self.off_street_m), "street-steps")
+        return materialize(street_steps(self.segments), "street-steps")
 
     @property
     def junctions(self) -> DataFrame:
@@ -70,7 +69,7 @@ class Streets:
         return sized.drop("component", "segment_id")
 
     def walk(self, starts: DataFrame, links: DataFrame, walker: Sequence[str], max_m: float) -> DataFrame:
-        """The points on the streets that walks of `left_m` metres from the starts get to, with the metres left."""
+        """The junctions that walks of `left_m` metres from the starts get to, with the metres left."""
         entries = starts.join(links, _SPOT).where("link_m <= left_m")
         at_junctions = entries.selectExpr(*walker, "junction.*", "left_m - link_m AS left_m")
         return walk_streets(at_junctions, self.steps, walker, max_m)
@@ -105,9 +104,9 @@ def street_catchments(origins: DataFrame, network: Network, streets: Streets) ->
     rules, on_streets = network.rules, replace(network, given_changes=changes)
     centres = materialize(last_walk_starts(origins, first_walks, on_streets), "walk-starts")
     starts = centres.selectExpr(*ORIGIN, *_SPOT, "radius_m AS left_m")
-    places = streets.walk(starts, links, ORIGIN, rules.budget_sec * rules.walk_m_per_sec).unionByName(starts)
-    discs = places.withColumn("radius_m", F.least("left_m", F.lit(streets.off_street_m)))
-    return with_catchment(origins, centres, union_of_discs(discs, ORIGIN, DISC_SIDES))
+    reached = materialize(streets.walk(starts, links, ORIGIN, rules.budget_sec * rules.walk_m_per_sec), "junctions")
+    land = land_beside_streets(reached, starts, streets.steps, ORIGIN, streets.off_street_m, DISC_SIDES)
+    return with_catchment(origins, centres, land)
 
 
 def network_audit(origins: DataFrame, stops: DataFrame, streets: Streets) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import pairwise, product
 import pytest
 
 from swimshed.cli import QUERIES
+from swimshed.operators.corridors import land_beside_streets
 from swimshed.operators.street_walks import street_steps, walk_streets
 from swimshed.plans import reach, timetable, trips
 from swimshed.plans.network import TravelRules, build_network
@@ -197,11 +198,34 @@ def test_street_walks_equal_repeated_relaxation(spark, monkeypatch):
             pending += [(walker, b if a == at else a, left - 100) for a, b in segments if at in (a, b)]
     rows = [(walker, x * METRE, y * METRE, float(left)) for walker, (x, y), left in starts]
     frame = spark.createDataFrame(rows, "walker int, lon double, lat double, left_m double")
-    reached = walk_streets(frame, street_steps(street_frame(spark, segments), 150), ["walker"], 450)
+    reached = walk_streets(frame, street_steps(street_frame(spark, segments)), ["walker"], 450)
     found = tuples(reached, "walker", f"round(lon / {METRE})", f"round(lat / {METRE})", "round(left_m)")
     assert found == sorted((*key, left) for key, left in expected.items())
 
 
+def test_the_land_beside_streets_is_what_the_metres_left_suffice_for(spark):
+    draw, grid = random.Random(3), list(product(range(-3, 4), repeat=2))
+    corner = {cell: tuple(230 * index + draw.uniform(-80, 80) for index in cell) for cell in grid}
+    sides = [((x, y), end) for x, y in grid for end in ((x + 1, y), (x, y + 1)) if end in corner]
+    steps = street_steps(street_frame(spark, [(corner[a], corner[b]) for a, b in sides if draw.random() < 0.65]))
+    start = [(1, *(value * METRE for value in corner[0, 0]), 900.0)]
+    start = spark.createDataFrame(start, "walker int, lon double, lat double, left_m double")
+    reached = walk_streets(start, steps, ["walker"], 900)
+    (land,) = land_beside_streets(reached, start, steps, ["walker"], 100, 32).collect()
+    shapes.assert_valid(land.shape)
+
+    discs = []
+    for step in reached.join(steps, ["lon", "lat"]).collect():
+        a, b = complex(step.lon, step.lat) / METRE, complex(step.to_lon, step.to_lat) / METRE
+        walked = range(0, int(min(step.length_m, step.left_m)) + 1, 4)
+        discs += [(a + (b - a) * metres / step.length_m, min(step.left_m - metres, 100)) for metres in walked]
+    probes = [complex(draw.uniform(-900, 900), draw.uniform(-900, 900)) for _ in range(1500)]
+    margins = {at: max(radius - abs(at - centre) for centre, radius in discs) for at in probes}
+    inside = {at: margin > 0 for at, margin in margins.items() if abs(margin) > 2}
+    assert {at: shapes.contains(land.shape, at.real * METRE, at.imag * METRE) for at in inside} == inside
+    assert 300 < sum(inside.values()) < 1200
+
+
 def test_a_street_catchment_does_not_cross_where_no_street_does(spark, origin, network):
     detour = [(0, 0), (0, 200), (600, 200), (600, 0)]
     direct = [(0, 0), (600, 0)]
