@@ -65,7 +65,7 @@ def ingest_facilities(spark: SparkSession, source: str, output: str) -> DataFram
     """Load the pool list from GeoJSON. The census field NAME stands in for a missing `metro_name`."""
     properties = {**schemas.without(schemas.FACILITIES, "geometry"), "NAME": "string"}
     features = read_features(spark, source, properties).withColumn("metro_name", F.coalesce("metro_name", "NAME"))
-    facilities = _with_ids(features, "facility_id", ["file", "feature_index"]).select(*schemas.FACILITIES)
+    facilities = _with_ids(features, "facility_id", ["file", "place"]).select(*schemas.FACILITIES)
     return write_table(assign_srid(facilities, WGS84, "geometry"), output)
 
 
@@ -73,7 +73,7 @@ def ingest_catchments(spark: SparkSession, source: str, output: str, metros: Dat
     """Load the per-pool GeoJSON files in the listed metros' folders; `written_at` is the file's time."""
     properties = schemas.without(schemas.CATCHMENTS, "metro_key", "geometry", "written_at")
     features = read_feature_folders(metros.select("metro_key"), source, properties)
-    features = _with_ids(features, "catchment_id", ["metro_key", "file", "feature_index"])
+    features = _with_ids(features, "catchment_id", ["metro_key", "file", "place"])
     return write_table(features.select(*schemas.CATCHMENTS), output, ["metro_key"])
 
 

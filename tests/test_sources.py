@@ -87,8 +87,10 @@ def test_geojson_round_trip_by_lines_and_by_whole_files(spark, odd_rows, tmp_pat
         (point_text(1, 2), "not a FeatureCollection"),
         # Made up for the test: a file cut short.
         (collection({"id": 1})[:40], "Malformed|MALFORMED"),
+        (collection({"id": 1})[:-1], "Malformed|MALFORMED"),
+        (collection({"id": 1}).replace("[", "[null,", 1), "not objects"),
     ],
-    ids=["projected", "no collection", "truncated"],
+    ids=["projected", "no collection", "truncated", "unclosed", "null feature"],
 )
 def test_unusable_geojson_is_refused(spark, tmp_path, text, message):
     write(tmp_path / "pools.geojson", text)
@@ -96,6 +98,17 @@ def test_unusable_geojson_is_refused(spark, tmp_path, text, message):
         geojson.read_features(spark, str(tmp_path), NAMES).collect()
 
 
+@pytest.mark.parametrize("layout", [{"indent": 1}, {"separators": (",", ":"), "ensure_ascii": False}])
+def test_one_large_collection_is_split_among_tasks(spark, tmp_path, configure, layout):
+    configure("spark.sql.files.maxPartitionBytes", "331")
+    names = [*ODD_NAMES, "}", '"},{"', "\\", "]}}", '\\"}', "{[{"] * 2
+    others = {"links": [{"properties": {"id": -1}}] * 2, "about": {"tags": [{"a": "}"}], "more": {"b": [1]}}}
+    features = json.loads(collection(*({"id": number, "name": name} for number, name in enumerate(names))))
+    write(tmp_path / "all.geojson", json.dumps({"first": [{}], **features, **others}, **layout) + "\n")
+    rows = geojson.read_features(spark, str(tmp_path), NAMES).orderBy("place").collect()
+    assert [(row.id, row.name) for row in rows] == list(enumerate(names))
+
+
 def test_pools_without_ids_are_numbered_in_file_order(spark, tmp_path):
     crs = {"type": "name", "properties": {"name": "urn:ogc:def:crs:OGC:1.3:CRS84"}}
     text = collection({"NAME": "Z, AA", "pool_name": "é"}, {"pool_name": "a", "NAME": None}, crs=crs)
