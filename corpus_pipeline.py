@@ -1,7 +1,8 @@
 """From raw documents to token ids: known languages only, no near copies, no benchmark items and no secrets.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns they were given, whatever those are called. An empty table stays empty.
+return the columns they were given, whatever those are called. Texts of any length are read whole, a null in a
+column other than `text` drops no row, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,29 +20,41 @@ from swimshed.llm.tokens import encode_documents, load_tokenizer
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents that have a `lang`, and drop texts in none of them or without letters."""
+    """Learn the languages from the documents that have a `lang`, and drop the texts that are in none of them.
+
+    Null and empty texts and those without letters go too. Repeated rows are judged alike.
+    """
     return _unpacked(identify_language(_packed(docs), fit_language_model(docs)).where("NOT rejected"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id; a null id comes last.
+
+    A repeated row stays once. Null and empty texts are copies of nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's `benchmark`."""
+    """Drop the documents that contain an item of the folder's `benchmark`. Null and empty texts stay."""
     return _unpacked(find_contamination(_packed(docs), table(spark, sf_dir, "benchmark")).where("NOT contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and recount `n_chars` where the text has changed."""
+    """Replace credentials by a placeholder, and recount `n_chars` where the text has changed.
+
+    Every row stays, and a null or empty text stays as it is.
+    """
     n_chars = F.when(F.size("spans") > 0, F.length("redacted")).otherwise(F.col("others.n_chars"))
     changes = {"text": F.col("redacted"), "others": F.col("others").withField("n_chars", n_chars)}
     return _unpacked(find_secrets(_packed(docs)).withColumns(changes))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its piece `ids`, with their number and whether they decode to it."""
+    """Replace each text by its piece `ids`, with their number and whether they decode to it.
+
+    Every row stays, and a null or empty text has no ids.
+    """
     return encode_documents(docs, load_tokenizer()).drop("text")
 
 
