@@ -6,7 +6,7 @@ longest match with an earlier one is with the nearest earlier position before or
 The suffix array is built in buckets. A suffix's bucket is its *anchor*, the smallest hash of any short string within
 its first `min_bytes` bytes, so suffixes that match that far share a bucket. Neighbouring suffixes mostly share
 their anchor too and travel together as one *segment* of text. A segment alone in its bucket is not sent at all.
-Hashes only choose the bucket: every match is decided on the bytes.
+Anchors only choose the bucket: every match in it is decided on the bytes. Of identical texts, only the first is sorted.
 """
 
 from __future__ import annotations
@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from swimshed.llm.batches import chunks, extend_hash, flat_bytes, ranges
 from swimshed.llm.frames import document_key, stored, with_fields, with_findings
 from swimshed.llm.spans import between_runs, merged
+from swimshed.operators.joins import salted_join
 from swimshed.workspace import lookup_table, spread
 
 _BLOCK_BYTES = 1 << 16
 _SEGMENT_SUFFIXES = 256
 _SORT_SUFFIXES = 4096
 _MAX_SORT_SUFFIXES = 1 << 17
+# Anchors start at a third of a passage. What they lack of it shrinks by this factor in each pass.
+_SLACK_DIVISOR = 12
 
 _PLACE = ["doc_id", "text_hash", "start"]
 _PLACE_SCHEMA = "doc_id long, text_hash long, start int"
@@ -53,15 +56,18 @@ def remove_repeats(
     starts = f"sequence(0, length(data) - {min_bytes}, {_BLOCK_BYTES})"
     blocks = texts.selectExpr("key.*", f"inline(transform({starts}, at -> {block}))")
 
+    copies = _identical_blocks(blocks)
+    settled = copies.where("state = 'later'")
+
     # Each part of a split bucket leaves its first copies open. They meet in the next pass, under longer anchors.
     passes = []
     while not passes or not blocks.isEmpty():
-        anchor_bytes = min_bytes - (2 * min_bytes // 3) // 12 ** len(passes)
-        passes.append(_mark_runs(blocks, min_bytes, anchor_bytes, len(passes), bucket_rows))
-        blocks = passes[-1].where("state = 'open'").select(*_PLACE, "data")
-        blocks = stored(blocks.distinct(), "open-runs")
+        anchor_bytes = min_bytes - (2 * min_bytes // 3) // _SLACK_DIVISOR ** len(passes)
+        cut = partial(_segments, min_bytes, anchor_bytes, len(passes))
+        passes.append(_mark_runs(blocks, settled, cut, min_bytes, bucket_rows))
+        blocks = stored(passes[-1].where("state = 'open'").select(*_PLACE, "data").distinct(), "open-runs")
 
-    runs = reduce(DataFrame.union, passes).where("state != 'open'")
+    runs = reduce(DataFrame.union, passes).where("state != 'open'").drop("data").union(copies)
     runs = runs.selectExpr("struct(doc_id, text_hash) AS key", "start", "`end`", "state = 'later' AS is_later")
     found = F.col("repeated")
     spans = F.struct(merged(found).alias("repeated"), merged(F.filter(found, lambda run: run.is_later)).alias("later"))
@@ -91,9 +97,18 @@ def _previous_smaller(positions: np.ndarray, common: np.ndarray) -> tuple[np.nda
     return shared, nearest
 
 
-def _mark_runs(blocks: DataFrame, min_bytes: int, anchor_bytes: int, seed: int, bucket_rows: int) -> DataFrame:
-    """The runs of suffixes that are `later` copies, the `source` of one, or still `open`."""
-    cut = partial(_segments, min_bytes, anchor_bytes, seed)
+def _identical_blocks(blocks: DataFrame) -> DataFrame:
+    """Each block that has a twin, as one run: a `later` copy, or the `source` of those."""
+    described = blocks.selectExpr(*_PLACE, "start + length(data) AS `end`", "unhex(sha2(data, 256)) AS digest")
+    digests, place = stored(described.distinct(), "block-digests"), F.struct(*_PLACE)
+    groups = digests.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
+    twins = salted_join(digests, stored(groups.where("copies > 1"), "block-groups"), "digest", "copies")
+    state = F.when(place == F.col("first"), "source").otherwise("later").alias("state")
+    return stored(twins.select(*_PLACE, "end", state), "identical-blocks")
+
+
+def _mark_runs(blocks: DataFrame, settled: DataFrame, cut: Callable, min_bytes: int, bucket_rows: int) -> DataFrame:
+    """The runs of suffixes that are `later` copies, the `source` of one, or still `open`, outside `settled` blocks."""
     anchors = blocks.mapInArrow(partial(_list_anchors, cut), f"{_PLACE_SCHEMA}, at int, anchor long, twice boolean")
     tally = anchors.groupBy("anchor").agg(
         F.count("*").alias("size"), *(F.max(name).alias(name) for name in (*_PLACE, "at", "twice"))
@@ -105,7 +120,8 @@ def _mark_runs(blocks: DataFrame, min_bytes: int, anchor_bytes: int, seed: int,
     crowded = lookup_table(tally.where("size > 1").selectExpr("anchor", parts), "crowded-anchors")
 
     shared = partial(_shared_segments, cut, min_bytes)
-    segments = blocks.join(alone, _PLACE, "left").mapInArrow(shared, f"{_PLACE_SCHEMA}, anchor long, data binary")
+    unsettled = blocks.join(settled, _PLACE, "left_anti").join(alone, _PLACE, "left")
+    segments = unsettled.mapInArrow(shared, f"{_PLACE_SCHEMA}, anchor long, data binary")
     part = F.coalesce(1 + F.pmod(F.xxhash64(*_PLACE), "parts"), F.lit(0))
     dealt = spread(segments.join(crowded, "anchor", "left").withColumn("part", part).drop("parts"), "anchor", "part")
     schema = f"{_PLACE_SCHEMA}, `end` int, state string, data binary"
