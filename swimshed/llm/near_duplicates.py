@@ -96,9 +96,9 @@ def _linked_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _tile_visits(sets: DataFrame, block_shingles: int) -> DataFrame:
     """Which sets to compare where: `node`, its `block`, and the tiles (`low_block`, `high_block`) it is sent to.
 
-    Every set lives in one block and visits the blocks of all sets that share a band with it. A pair thus meets in
-    exactly one tile, however many bands it shares. Sets with the same smallest neighbour live together, so a small
-    group of near copies is a single tile, and a large one is split.
+    Sets with the same smallest neighbour share a home, which is split into blocks if it is large. Each set visits
+    the blocks of every home that has a set with one of its bands. A pair thus meets in exactly one tile, however many
+    bands it shares, and a small group of near copies is a single tile.
     """
     members = sets.select("node", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("home"))
@@ -107,13 +107,15 @@ def _tile_visits(sets: DataFrame, block_shingles: int) -> DataFrame:
     homes = members.groupBy("node").agg(F.min("home").alias("home")).join(sets.select("node", "n_shingles"), "node")
     parts = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT))) / block_shingles)
     sizes = stored(homes.groupBy("home").agg(F.count("*").alias("size"), parts.alias("parts")), "home-sizes")
-    block = "xxhash64(home, pmod(xxhash64(node), parts)) AS block"
-    placed = stored(members.join(salted_join(homes, sizes, "home", "size").selectExpr("node", block), "node"), "placed")
+    residents = salted_join(homes, sizes, "home", "size").select("node", "home", "parts")
+    placed = stored(members.drop("home").join(residents, "node"), "placed")
 
-    hosts = stored(placed.selectExpr("bucket", "size", "block AS host").distinct(), "bucket-blocks")
-    visits = salted_join(placed.select("bucket", "node", "block"), hosts, "bucket", "size")
+    hosts = stored(placed.drop("node").distinct(), "bucket-homes")
+    guests = placed.selectExpr("bucket", "node", "xxhash64(home, pmod(xxhash64(node), parts)) AS block")
+    visits = salted_join(guests, hosts, "bucket", "size").select("node", "block", "home", "parts").distinct()
+    host = F.expr("explode(transform(sequence(0, parts - 1), part -> xxhash64(home, part)))")
     tile = "least(block, host) AS low_block", "greatest(block, host) AS high_block"
-    return visits.selectExpr("node", "block", *tile).distinct()
+    return visits.withColumn("host", host).selectExpr("node", "block", *tile)
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
