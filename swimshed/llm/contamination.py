@@ -41,18 +41,28 @@ def find_contamination(
     n_items, smallest, largest = occurrences.agg(F.count_distinct("item"), F.min("size"), F.max("size")).first()
     vocabulary = lookup_table(_vocabulary(occurrences, n_items), "item-vocabulary")
     items = occurrences.join(vocabulary, "hash").groupBy("item", "item_id", "size")
-    items = lookup_table(_fingerprinted(items.agg(F.collect_list("feature").alias("features"))), "items")
+    items = items.agg(F.collect_list("feature").alias("features"))
+    features = F.col("features")
+    described = {"fingerprint": _simhashes(features, F.col("size"))[0], "item_bag": _bag(features)}
+    items = lookup_table(items.withColumns(described).drop("features"), "items")
 
     # A matching window has at least `threshold` of its shingles in the item, since all others weigh the most.
     # Windows that are further than that from the benchmark as a whole need no fingerprint.
     stride = max(_MIN_STRETCH, 4 * (largest or 0))
     stretches = _stretches(docs, _bloom_filter(vocabulary), ngram, threshold, stride, smallest or 1, largest or 1)
-    windows = _fingerprinted(_windows(stretches, vocabulary, threshold, stride))
+    stretches = stored(_weighed(stretches, vocabulary), "stretches")
+    windows = _windows(stretches, threshold, stride)
 
     candidates = within_radius(windows, items.select("item", "size", "fingerprint"), radius, blocks)
-    pairs = candidates.join(items.selectExpr("item", "item_id", "features AS item_features"), "item")
-    shared, either = (_weight(both("features", "item_features")) for both in (F.array_intersect, F.array_union))
-    verified = pairs.withColumn("similarity", shared / either).where(F.col("similarity") >= threshold)
+    pairs = spread(candidates, "key", "start").join(stretches.drop("sizes"), ["key", "start"])
+    pairs = pairs.join(items.select("item", "item_id", "item_bag"), "item")
+
+    def compared(bag: Column) -> Column:
+        shared, either = (_weight(both(bag, "item_bag")) for both in (F.array_intersect, F.array_union))
+        return F.struct((shared / either).alias("similarity"), F.expr("start + offset AS first_word"))
+
+    window = F.slice(features, F.col("offset") + 1, F.col("size"))
+    verified = with_fields(pairs, let(_bag(window), compared)).where(F.col("similarity") >= threshold)
     best = verified.groupBy("key", "item", "item_id", "size").agg(
         F.expr("max_by(first_word, struct(similarity, -first_word)) AS first_word"),
         F.max("similarity").alias("similarity"),
@@ -148,30 +158,62 @@ def _stretches(
     return docs.select(document_key(), F.inline(let(_shingles(ngram), suspicious)))
 
 
-def _windows(stretches: DataFrame, vocabulary: DataFrame, threshold: float, stride: int) -> DataFrame:
-    """The `features` of each window in which enough shingles belong to items of its `size`."""
+def _weighed(stretches: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each stretch's `features`, and for each of them the `sizes` of the items that have it."""
     shingles = stretches.select("key", "start", F.posexplode("shingles").alias("at", "hash"))
     feature = F.coalesce("feature", _feature(F.lit(_MAX_WEIGHT))).alias("feature")
-    weighed = spread(shingles.join(vocabulary, "hash", "left"), "key", "start").groupBy("key", "start")
-    weighed = weighed.agg(F.sort_array(F.collect_set(F.struct("at", feature, "sizes"))).alias("shingles"))
-    sized = weighed.selectExpr("*", "explode(array_distinct(flatten(array_compact(shingles.sizes)))) AS size")
-    sized = sized.where("start = 0 OR size <= size(shingles)")
-    length = F.least("size", F.size("shingles"))
+    in_order = F.sort_array(F.collect_set(F.struct("at", feature, "sizes"))).alias("shingles")
+    weighed = shingles.join(vocabulary, "hash", "left").groupBy("key", "start").agg(in_order)
+    return weighed.selectExpr("key", "start", "shingles.feature AS features", "shingles.sizes")
+
+
+def _windows(stretches: DataFrame, threshold: float, stride: int) -> DataFrame:
+    """The `offset` and `fingerprint` of the windows from the first to the last with enough shingles of a `size`."""
+    size = F.explode(F.array_distinct(F.flatten(F.array_compact("sizes"))))
+    sized = spread(stretches, "key", "start").withColumn("size", size)
+    length = F.least("size", F.size("features"))
 
     def dense_offsets(known: Column) -> Column:
-        offsets = F.sequence(F.lit(0), F.least(F.size("shingles") - length, F.lit(stride - 1)))
+        offsets = F.sequence(F.lit(0), F.least(F.size("features") - length, F.lit(stride - 1)))
         return F.filter(offsets, lambda at: (known[at + length] - known[at]) / length >= threshold)
 
-    def window(at: Column) -> Column:
-        features = F.slice("shingles", at + 1, length)["feature"]
-        return F.struct((F.col("start") + at).alias("first_word"), features.alias("features"))
+    def fingerprinted(offsets: Column) -> Column:
+        first, last = F.array_min(offsets), F.array_max(offsets)
+        spanned = _simhashes(F.slice("features", first + 1, last - first + length), length)
+        return F.when(F.size(offsets) > 0, F.arrays_zip(F.sequence(first, last), spanned))
+
+    known = running(F.expr("array(0) || transform(sizes, own -> IF(array_contains(own, size), 1, 0))"))
+    windows = F.inline(let(let(known, dense_offsets), fingerprinted)).alias("offset", "fingerprint")
+    return sized.where("start = 0 OR size <= size(features)").select("key", "start", "size", windows)
+
+
+def _simhashes(features: Column, length: Column) -> Column:
+    """The fingerprint of every window of `length` features. Each bit's vote is carried on from the window before."""
+
+    def vote(feature: Column) -> Column:
+        return F.struct(F.xxhash64(feature).alias("bits"), feature.bitwiseAND(_MAX_WEIGHT).alias("weight"))
+
+    def appended(fingerprint: Column, margin: Column) -> Column:
+        return F.shiftleft(fingerprint, 1) + (margin > 0).cast("long")
 
-    known = running(F.expr("array(0) || transform(shingles, s -> IF(array_contains(s.sizes, size), 1, 0))"))
-    return sized.select("key", "size", F.inline(F.transform(let(known, dense_offsets), window)))
+    def counted(votes: Column) -> Column:
+        steps = F.size(votes) - length
 
+        def with_bit(fingerprints: Column, bit: Column) -> Column:
+            def margins(ballots: Column) -> Column:
+                changes = F.transform(F.slice(ballots, length + 1, steps), lambda entering, i: entering - ballots[i])
+                return running(F.concat(F.array(total(F.slice(ballots, 1, length))), changes))
 
-def _fingerprinted(rows: DataFrame) -> DataFrame:
-    """Tell the repeats of a feature apart by their number, and add the SimHash `fingerprint` of the `features`."""
+            ballots = F.transform(votes, lambda vote: vote.weight * (2 * F.getbit(vote.bits, bit) - 1))
+            return F.zip_with(fingerprints, let(ballots, margins), appended)
+
+        return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.array_repeat(F.lit(0).cast("long"), steps + 1), with_bit)
+
+    return let(F.transform(features, vote), counted)
+
+
+def _bag(features: Column) -> Column:
+    """The features as a set, in which the repeats of one are told apart by their number."""
 
     def numbered(ordered: Column) -> Column:
         def number(feature: Column, i: Column) -> Column:
@@ -180,17 +222,4 @@ def _fingerprinted(rows: DataFrame) -> DataFrame:
 
         return F.transform(ordered, number)
 
-    def simhash(votes: Column) -> Column:
-        def with_bit(fingerprint: Column, bit: Column) -> Column:
-            margin = F.aggregate(votes, F.lit(0), lambda s, vote: s + vote.weight * (2 * F.getbit(vote.bits, bit) - 1))
-            return F.shiftleft(fingerprint, 1) + (margin > 0).cast("long")
-
-        return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), with_bit)
-
-    def vote(feature: Column) -> Column:
-        return F.struct(F.xxhash64(feature).alias("bits"), feature.bitwiseAND(_MAX_WEIGHT).cast("int").alias("weight"))
-
-    def both(features: Column) -> Column:
-        return F.struct(features.alias("features"), let(F.transform(features, vote), simhash).alias("fingerprint"))
-
-    return with_fields(rows, let(let(F.sort_array("features"), numbered), both))
+    return let(F.sort_array(features), numbered)

@@ -48,6 +48,13 @@ def test_an_item_is_found_at_the_end_of_a_very_long_text_in_any_case(spark):
     assert list(map(tuple, row.matches)) == [(None, 100_000, 30, 1), (4, 100_000, 30, 1)]
 
 
+def test_a_very_long_item_is_found_in_spite_of_edits(spark):
+    item = words(3, 3000)
+    text = " ".join(words(4, 900, "bb") + ["other" if at % 200 == 99 else word for at, word in enumerate(item)])
+    (row,) = find_contamination(documents(spark, [text]), benchmark(spark, [(1, " ".join(item))])).collect()
+    assert list(map(tuple, row.matches)) == [(1, 900, 3000, pytest.approx((2996 - 75) / (2996 + 75)))]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert not find_contamination(documents(spark, [prose(1, 30)]), benchmark(spark, [])).first().contaminated
 
