@@ -14,7 +14,7 @@ from swimshed.llm.frames import with_fields
 from swimshed.llm.transducer import Transducer
 
 # Larger chunks repeat more of their words, and each distinct word of a chunk is searched once.
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 3 << 20
 
 
 def load_tokenizer(name: str = "piece_bpe_32k.model", folder: str | None = None) -> Transducer:

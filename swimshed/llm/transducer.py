@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -116,23 +117,23 @@ class Transducer:
         self.transitions = pd.Index(list(transitions), np.int64)
         self.outputs = np.array([outputs.get(state, -1) for state in range(len(transitions) + 1)])
 
-    def _compose(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The lattice of the inputs, as arcs (start, end, piece). All positions walk down the trie together."""
-        characters = np.flatnonzero(np.append(data, 0) & 0xC0 != 0x80)
-        character_end = np.zeros(len(data), np.int64)
+    def _compose(self, data: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The inputs' lattice: the start, end and piece of each arc. All positions walk down the trie together."""
+        characters = np.flatnonzero(np.append(data, 0) & 0xC0 != 0x80).astype(np.int32)
+        character_end = np.zeros(len(data), np.int32)
         character_end[characters[:-1]] = characters[1:]
         arcs, starts = [], characters[:-1]
         ends, states = starts, np.zeros(len(starts), np.int64)
         while len(starts):
             states, ends = self.transitions.get_indexer(256 * states + data[ends]) + 1, ends + 1
             found = np.flatnonzero(self.outputs[states] >= 0)
-            arcs.append((starts[found], ends[found], self.outputs[states[found]]))
+            arcs.append(np.array([starts[found], ends[found], self.outputs[states[found]]], np.int32))
             character_end[starts[found][character_end[starts[found]] == ends[found]]] = 0
             alive = np.flatnonzero((states > 0) & (ends < limits[starts]))
             starts, ends, states = starts[alive], ends[alive], states[alive]
         unknown = np.flatnonzero(character_end)
-        arcs.append((unknown, character_end[unknown], np.full(len(unknown), self.fallback)))
-        return tuple(np.concatenate(column) for column in zip(*arcs))
+        arcs.append(np.array([unknown, character_end[unknown], np.full(len(unknown), self.fallback)], np.int32))
+        return np.concatenate(arcs, axis=1)
 
     def _shortest_paths(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """The ids on each input's lightest path. All lattices are relaxed together, a column at a time.
@@ -140,11 +141,11 @@ class Transducer:
         One piece per position is enough state: a prefix has only one BPE segmentation.
         """
         lengths = np.diff(offsets)
-        depth = ranges(np.zeros_like(lengths), lengths)
+        depth = ranges(np.zeros_like(lengths), lengths).astype(np.int32)
         starts, ends, pieces = self._compose(data, np.repeat(offsets[1:], lengths))
         column = depth[ends - 1].astype(np.min_scalar_type(lengths.max(initial=0)))
         distance, last = np.full(len(data) + 1, np.inf), np.full(len(data) + 1, self.fallback)
-        origin = np.zeros(len(data) + 1, np.int64)
+        origin = np.zeros(len(data) + 1, np.int32)
         for arcs in np.split(np.argsort(column, kind="stable"), np.cumsum(np.bincount(column))[:-1]):
             start, end, piece = starts[arcs], ends[arcs], pieces[arcs]
             inner = depth[start] > 0
@@ -172,20 +173,23 @@ class Transducer:
         known, pairs = self._pair_weights, pairs.tolist()
         if len(known) > _MAX_KNOWN_PAIRS:
             known.clear()
-        for pair in [pair for pair in pairs if pair not in known]:
-            texts = [self.texts[piece] for piece in divmod(pair, len(self.texts)) if piece != self.fallback]
-            known[pair] = 0.0 if self._merged("".join(texts)) == texts else np.inf
-        return np.array([known[pair] for pair in pairs])[index]
-
-    def _merged(self, text: str) -> list[str]:
-        order_of, symbols = self.merge_order.get, list(text)
-        while len(symbols) > 1:
-            orders = [order_of(left + right, np.inf) for left, right in zip(symbols, symbols[1:])]
-            at = orders.index(min(orders))
-            if orders[at] == np.inf:
-                break
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
+        weights = np.fromiter(map(known.get, pairs, repeat(np.nan)), float)
+        for new in np.flatnonzero(np.isnan(weights)).tolist():
+            texts = (self.texts[piece] for piece in divmod(pairs[new], len(self.texts)))
+            weights[new] = known[pairs[new]] = 0.0 if self._stay_side_by_side(*texts) else np.inf
+        return weights[index]
+
+    def _stay_side_by_side(self, left: str, right: str) -> bool:
+        """Whether merging the characters of two pieces, best pair first, gives these two. Either may be empty."""
+        order_of, symbols = self.merge_order.get, list(left + right)
+        orders = list(map(order_of, map(str.__add__, symbols, symbols[1:]), repeat(np.inf)))
+        while (best := min(orders, default=np.inf)) < np.inf:
+            at = orders.index(best)
+            symbols[at] += symbols.pop(at + 1)
+            del orders[at]
+            for beside in range(max(at - 1, 0), min(at + 1, len(orders))):
+                orders[beside] = order_of(symbols[beside] + symbols[beside + 1], np.inf)
+        return symbols == [text for text in (left, right) if text]
 
 
 def _spelling(text: str, kind: int) -> bytes:
