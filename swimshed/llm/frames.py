@@ -57,8 +57,13 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> list:
-    """At most `max_rows` rows to fit a model on, the same ones however the table is partitioned."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows).collect()
+    """At most `max_rows` rows to fit a model on: those with the smallest hashes, however the table is partitioned.
+
+    Tasks send on only the rows that stand a chance, so what is collected does not grow with their number.
+    """
+    rank = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+    share = (1.1 * max_rows + 200) / max(rows.count(), 1)
+    return rows.where(rank <= share * 2**63).orderBy(rank).limit(max_rows).collect()
 
 
 def literal_rows(records: Iterable[Mapping], schema: str) -> Column:
