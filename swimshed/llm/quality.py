@@ -5,11 +5,10 @@ After Liu, Ting and Zhou, "Isolation Forest" (2008): random splits single out an
 
 from __future__ import annotations
 
-import operator
-from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,17 +156,19 @@ def _count(text: str) -> tuple[int, ...]:
     blanks = len(data) - len(data.translate(None, b" \t\n\v\f\r"))
     classes = (len(data) - len(data.translate(None, members)) for members in _CHARACTER_CLASSES.values())
     lines = [line for line in data.split(b"\n") if line.strip()]
-    repeats = len(lines) - len(set(lines)), _repeated_words(words), sum(map(operator.eq, words, words[1:]))
+    numbers, _ = pd.factorize(np.array(words, object))
+    repeats = len(lines) - len(set(lines)), _repeated_words(numbers), np.count_nonzero(numbers[1:] == numbers[:-1])
     return len(words), len(text) - blanks, *classes, len(lines), *repeats
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[shift:] for shift in range(REPEAT_WINDOW))))
-    counts = Counter(windows)
-    covered = reach = 0
-    if len(counts) < len(windows):
-        for start, window in enumerate(windows):
-            if counts[window] > 1:
-                covered += start + REPEAT_WINDOW - max(start, reach)
-                reach = start + REPEAT_WINDOW
-    return covered
+def _repeated_words(words: np.ndarray) -> int:
+    """Windows are numbered like the words, from two shorter ones each, for as long as any two are equal."""
+    windows, width = words, 1
+    while width < REPEAT_WINDOW:
+        step = min(width, REPEAT_WINDOW - width)
+        windows, distinct = pd.factorize(windows[:-step] * len(words) + windows[step:])
+        if len(distinct) == len(windows):
+            return 0
+        width += step
+    starts = np.flatnonzero(np.bincount(windows)[windows] > 1)
+    return int(np.diff(starts).clip(max=REPEAT_WINDOW).sum()) + REPEAT_WINDOW
