@@ -25,12 +25,17 @@ def covered(rings: Rings, depths: Iterable[int] = (1,)) -> list[Rings]:
 
 
 def intersect(first: Rings, second: Rings, row_count: int) -> tuple[Rings, list[np.ndarray]]:
-    """The area that two shapes share, and the box of all shared points, mere contact included."""
-    trimmed = _trimmed_to(first, second, row_count)
+    """The area that two shapes share, and the box of all shared points, mere contact included.
+
+    Where the first shape fills the box around the second, that one is the result, with no overlay.
+    """
+    trimmed, filled = _trimmed_to(first, second, row_count)
+    contained = _corners_only(second.take(filled[second.row]))
+    trimmed = trimmed.take(~filled[trimmed.row])
     second = second.take(np.isin(second.row, trimmed.row))
     source = np.repeat([1, 2], [len(trimmed.sizes), len(second.sizes)])
     graph = planar_graph(Rings.concat([trimmed, second]), source)
-    shared = _outline(graph, _depth_on_right(graph), 2)
+    shared = Rings.concat([contained, _outline(graph, _depth_on_right(graph), 2)])
     sources = np.zeros(len(graph.points), np.int64)
     for ends in (graph.tail, graph.head):
         np.bitwise_or.at(sources, ends, graph.source)
@@ -87,13 +92,33 @@ def _holds_a_corner(rings: Rings, other: Rings, row_count: int) -> np.ndarray:
     return np.bincount(row[passes_east], minlength=row_count) % 2 == 1
 
 
-def _trimmed_to(rings: Rings, other: Rings, row_count: int) -> Rings:
-    """Cut away what lies clear of the other shape's box, so long outlines cost little."""
+def _trimmed_to(rings: Rings, other: Rings, row_count: int) -> tuple[Rings, np.ndarray]:
+    """Cut away what lies clear of the other shape's box, so long outlines cost little; and whether it is filled."""
     xmin, ymin, xmax, ymax = extent(other.points, other.per_point(other.row), row_count)
-    for axis, low, high in ((X_AXIS, xmin, xmax), (Y_AXIS, ymin, ymax)):
-        rings = rings.clipped(axis, low - _TRIM_MARGIN_DEG, 1)
-        rings = rings.clipped(axis, high + _TRIM_MARGIN_DEG, -1)
-    return rings
+    sides = (X_AXIS, xmin, 1), (X_AXIS, xmax, -1), (Y_AXIS, ymin, 1), (Y_AXIS, ymax, -1)
+    sides = [(axis, limit - side * _TRIM_MARGIN_DEG, side) for axis, limit, side in sides]
+    for side in sides:
+        rings = rings.clipped(*side)
+    row, following = rings.per_point(rings.row), rings.successors()
+    on_side = np.array([getattr(rings.points, axis) == limit[row] for axis, limit, _ in sides])
+    crossed = np.bincount(row, ~(on_side & on_side[:, following]).any(axis=0), row_count) > 0
+    return rings, ~crossed & _holds_a_corner(rings, other, row_count)
+
+
+def _corners_only(rings: Rings) -> Rings:
+    """Drop repeated points and those on a straight stretch, as an overlay does."""
+    moves = rings.points != rings.points[rings.successors()]
+    rings = rings.with_points(rings.points[moves], rings.ring_of_point()[moves])
+    following = rings.successors()
+    is_corner = _turns(rings.points[following] - rings.points, following)
+    return rings.with_points(rings.points[is_corner], rings.ring_of_point()[is_corner])
+
+
+def _turns(direction: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Whether each edge starts in another direction than the one before it."""
+    turn = np.empty_like(direction)
+    turn[following] = direction[following] / direction
+    return np.abs(turn.imag) > _STRAIGHT_RADIANS * turn.real
 
 
 def _edges_below(
@@ -142,9 +167,7 @@ def _outline(graph: Graph, right: np.ndarray, depth: int) -> Rings:
         scope = loop * len(graph.points)
         following = _link(scope + tail, scope + head, direction.conj())
         loop, steps_left = _loops(following)
-    turn = np.empty_like(direction)
-    turn[following] = direction[following] / direction
-    corner = np.flatnonzero(junction | (np.abs(turn.imag) > _STRAIGHT_RADIANS * turn.real))
+    corner = np.flatnonzero(junction | _turns(direction, following))
     corner = corner[np.argsort(loop[corner] * len(loop) - steps_left[corner])]
     starts = run_starts(loop[corner])
     sizes = np.diff(starts, append=len(corner))

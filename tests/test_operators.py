@@ -117,6 +117,15 @@ def test_the_yes_or_no_test_finds_the_pairs_that_the_overlay_does(spark):
     assert tuples(touching(candidate_pairs(left, right, cell_deg=5))) == expected and 200 < len(expected) < 800
 
 
+def test_a_contained_shape_keeps_only_its_corners_and_one_in_a_notch_is_missed(spark):
+    notched = closed([(0, 0), (9, 0), (9, 9), (8, 9), (8, 4), (4, 4), (4, 9), (0, 9)])
+    padded = closed([(1, 1), (2, 1), (3, 1), (3, 3), (3, 3), (1, 3)])
+    left = spark.createDataFrame([([[notched]],)], f"shape {SHAPE_TYPE}")
+    right = spark.createDataFrame([(1, [[padded]]), (2, [[box(5, 5, 7, 7)]])], f"b int, shape {SHAPE_TYPE}")
+    columns = "b", "size(shape[0][0])", "xmin", "ymax"
+    assert tuples(intersection_join(left, right, cell_deg=20), *columns) == [(1, 5, 1, 3)]
+
+
 def test_point_join_equals_brute_force_across_many_cells(spark):
     star = closed([((2 + k % 2) * math.cos(k / 8), (2 + k % 2) * math.sin(k / 8)) for k in range(50)])
     shape, points = [[star, box(-1, -1, 1, 0.5)]], scatter(9, 500, 0, 0, 3)
