@@ -7,6 +7,8 @@ column other than `text` drops no row, and an empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and encode it as token ids.")
+    parser.add_argument("--data", required=True, help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the result")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.data).write.parquet(options.output)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Id and text, with the other columns put aside so that no result of an operator replaces one."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("others"))
@@ -82,3 +92,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("others").withField("text", F.col("text")).alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    main()
