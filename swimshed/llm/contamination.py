@@ -40,11 +40,7 @@ def find_contamination(
     occurrences = shingled.selectExpr("item", "item_id", "size(shingles) AS size", "explode(shingles) AS hash")
     n_items, smallest, largest = occurrences.agg(F.count_distinct("item"), F.min("size"), F.max("size")).first()
     vocabulary = lookup_table(_vocabulary(occurrences, n_items), "item-vocabulary")
-    items = occurrences.join(vocabulary, "hash").groupBy("item", "item_id", "size")
-    items = items.agg(F.collect_list("feature").alias("features"))
-    features = F.col("features")
-    described = {"fingerprint": _simhashes(features, F.col("size"))[0], "item_bag": _bag(features)}
-    items = lookup_table(items.withColumns(described).drop("features"), "items")
+    items = lookup_table(_items(occurrences, vocabulary), "items")
 
     # A matching window has at least `threshold` of its shingles in the item, since all others weigh the most.
     # Windows that are further than that from the benchmark as a whole need no fingerprint.
@@ -54,19 +50,7 @@ def find_contamination(
     windows = _windows(stretches, threshold, stride)
 
     candidates = within_radius(windows, items.select("item", "size", "fingerprint"), radius, blocks)
-    pairs = spread(candidates, "key", "start").join(stretches.drop("sizes"), ["key", "start"])
-    pairs = pairs.join(items.select("item", "item_id", "item_bag"), "item")
-
-    def compared(bag: Column) -> Column:
-        shared, either = (_weight(both(bag, "item_bag")) for both in (F.array_intersect, F.array_union))
-        return F.struct((shared / either).alias("similarity"), F.expr("start + offset AS first_word"))
-
-    window = F.slice(features, F.col("offset") + 1, F.col("size"))
-    verified = with_fields(pairs, let(_bag(window), compared)).where(F.col("similarity") >= threshold)
-    best = verified.groupBy("key", "item", "item_id", "size").agg(
-        F.expr("max_by(first_word, struct(similarity, -first_word)) AS first_word"),
-        F.max("similarity").alias("similarity"),
-    )
+    best = _verified(candidates, stretches, items, threshold)
     matches = best.selectExpr("key", "item_id", "first_word", f"size + {ngram - 1} AS n_words", "similarity")
     return with_findings(docs, matches, "matches").withColumn("contaminated", F.size("matches") > 0)
 
@@ -121,6 +105,13 @@ def _vocabulary(occurrences: DataFrame, n_items: int) -> DataFrame:
     return occurrences.groupBy("hash").agg(feature, F.collect_set("size").alias("sizes"))
 
 
+def _items(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each item's `size` in shingles, its `fingerprint`, and its features as an `item_bag`."""
+    grouped, features = occurrences.join(vocabulary, "hash").groupBy("item", "item_id", "size"), F.col("features")
+    described = {"fingerprint": _simhashes(features, F.col("size"))[0], "item_bag": _bag(features)}
+    return grouped.agg(F.collect_list("feature").alias("features")).withColumns(described).drop("features")
+
+
 def _bloom_filter(vocabulary: DataFrame) -> Callable[[Column], Column]:
     """A test that all benchmark shingles pass, and few others."""
     size = min(max(vocabulary.count(), 1), _MAX_FILTER_WORDS)
@@ -187,6 +178,22 @@ def _windows(stretches: DataFrame, threshold: float, stride: int) -> DataFrame:
     return sized.where("start = 0 OR size <= size(features)").select("key", "start", "size", windows)
 
 
+def _verified(candidates: DataFrame, stretches: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Per document and item, the `similarity` and `first_word` of the best window that reaches the threshold."""
+
+    def compared(bag: Column) -> Column:
+        shared, either = (_weight(both(bag, "item_bag")) for both in (F.array_intersect, F.array_union))
+        return F.struct((shared / either).alias("similarity"), F.expr("start + offset AS first_word"))
+
+    windows = spread(candidates, "key", "start").join(stretches.drop("sizes"), ["key", "start"])
+    pairs = windows.join(items.select("item", "item_id", "item_bag"), "item")
+    scored = with_fields(pairs, let(_bag(F.slice("features", F.col("offset") + 1, F.col("size"))), compared))
+    return scored.where(F.col("similarity") >= threshold).groupBy("key", "item", "item_id", "size").agg(
+        F.expr("max_by(first_word, struct(similarity, -first_word)) AS first_word"),
+        F.max("similarity").alias("similarity"),
+    )
+
+
 def _simhashes(features: Column, length: Column) -> Column:
     """The fingerprint of every window of `length` features. Each bit's vote is carried on from the window before."""
 
