@@ -16,9 +16,12 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def document_key() -> Column:
-    """The column `key`, which names and orders documents even if their ids are null or repeated."""
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+    """The column `key`, which names and orders documents even if their ids are null or repeated.
+
+    It has the type that it reads back from Parquet with. Otherwise a join would cast it, and so shuffle once more.
+    """
+    key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), F.xxhash64("text"))
+    return key.cast("struct<doc_id: long, text_hash: long>").alias("key")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
