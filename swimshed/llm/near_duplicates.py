@@ -1,13 +1,12 @@
 """Joining documents whose sets of word n-grams are similar, by MinHash banding.
 
 After Broder, "On the Resemblance and Containment of Documents" (1997). Pairs never become rows: documents with equal
-sets are folded into one, and the others are compared in tiles of bounded size that report only counts and a
-spanning forest.
+sets are folded into one, `crowds` decides in bulk what bounds can decide, and the others are compared in tiles of
+bounded size that report only counts and a spanning forest.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -17,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swimshed.llm.batches import extend_hash, per_text
+from swimshed.llm.crowds import find_families, find_loners
 from swimshed.llm.frames import LAST_ID, document_key, stored, unused_name, with_fields
+from swimshed.llm.shingle_sets import SHINGLES_PER_STEP, Similarity, first_connected
 from swimshed.operators.components import with_component
 from swimshed.operators.joins import salted_join
 from swimshed.workspace import spread
 
-_SHINGLES_PER_STEP = 2048
 # A set weighs at least this many shingles, which bounds the number of sets in a block.
 _MIN_WEIGHT = 500
 
@@ -36,30 +36,14 @@ def choose_banding(threshold: float, recall: float, max_hashes: int) -> tuple[in
     raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at a similarity of {threshold}")
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked: their sets of word n-grams have a Jaccard similarity of `threshold` or more.
-
-    Words are lower-cased and split at ASCII white space; a text of any length is read whole. One with fewer than
-    `ngram` words is a single shingle, and one that is null or has no words is linked to nothing. A pair right at the
-    threshold is found with probability `recall`, and more similar ones far more surely. A task compares two blocks
-    of about `block_shingles` shingles at a time.
-    """
-
-    threshold: float = 0.8
-    ngram: int = 5
-    recall: float = 0.9999
-    max_hashes: int = 288
-    block_shingles: int = 250_000
-
-
 def link_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add `n_links`, the number of other documents linked to this one, and `class_id`.
 
     A class is what chains of links connect, and is named by its smallest `doc_id`.
     """
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
-    linked = _linked_documents(docs, similarity).select("key", F.struct("first", "n_links")).toDF(key, found)
+    linked = _linked_documents(docs, similarity, count_links=True)
+    linked = linked.select("key", F.struct("first", "n_links")).toDF(key, found)
     columns = {
         "class_id": F.nullif(F.coalesce(f"{found}.first", key).doc_id, F.lit(LAST_ID)),
         "n_links": F.coalesce(f"{found}.n_links", F.lit(0)),
@@ -70,52 +54,92 @@ def link_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class: the one with the smallest `doc_id`, and only once if it is repeated."""
     key = unused_name(docs, "key")
-    later = _linked_documents(docs, similarity).where("key != first").select(F.col("key").alias(key))
+    later = _linked_documents(docs, similarity, count_links=False).where("key != first").select(F.col("key").alias(key))
     return docs.withColumn(key, document_key()).dropDuplicates([key]).join(later, key, "left_anti").drop(key)
 
 
-def _linked_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `key` of each document that has links, their number, and the `first` key of its class."""
+def _linked_documents(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """The `key` of each document that has links, the `first` key of its class and, if asked for, `n_links`."""
     bands, rows = choose_banding(similarity.threshold, similarity.recall, similarity.max_hashes)
     odd_multipliers = np.random.default_rng(0).integers(2**32, size=(bands * rows, 1), dtype=np.uint32) | 1
-    sketch = partial(_sketch, similarity.ngram, bands, odd_multipliers)
+    sketch = partial(_sketch, similarity, bands, odd_multipliers)
     texts = docs.select(document_key(), "text")
     sketched = with_fields(texts, per_text(sketch, "digest binary, n_shingles int, buckets array<long>"))
     sketches = stored(sketched.drop("text").where("n_shingles > 0").distinct(), "sketches")
     shared = (F.first(name).alias(name) for name in ("n_shingles", "buckets"))
     folded = sketches.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("copies"), *shared)
     sets = stored(folded.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    classes = _classes(sets, stored(_links(sets, texts, similarity, count_links), "links"))
+    linked = salted_join(sketches.select("digest", "key"), classes, "digest", "copies")
+    return linked if count_links else linked.drop("n_links")
 
-    visits = _tile_visits(sets, similarity.block_shingles).join(sets.select("node", "key", "copies"), "node")
-    visitors = texts.dropDuplicates(["key"]).join(visits, "key").withColumn("text", F.make_valid_utf8("text"))
-    tiles = spread(visitors.drop("key"), "low_block", "high_block").groupBy("low_block", "high_block")
-    links = tiles.applyInArrow(lambda tile: _compare(tile, similarity), "node long, root long, links long")
-    return salted_join(sketches.select("digest", "key"), _classes(sets, stored(links, "links")), "digest", "copies")
 
+def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Rows of a `node`, a `root` that it is connected with, and `links`, which add up to the node's links."""
+    members = _shared_buckets(sets.select("node", F.explode("buckets").alias("bucket")))
+    wanted = sets.select("node", "key", "copies", "n_shingles").join(members, "node", "left_semi")
+    found = texts.dropDuplicates(["key"]).join(wanted, "key").withColumn("text", F.make_valid_utf8("text"))
+    candidates = stored(found.drop("key"), "candidates")
 
-def _tile_visits(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Which sets to compare where: `node`, its `block`, and the tiles (`low_block`, `high_block`) it is sent to.
+    members = _without_loners(members, candidates, similarity)
+    homes = members.groupBy("node").agg(F.min("home").alias("home"))
+    residents = _in_blocks(homes.join(candidates, "node"), similarity)
+    crowded = residents.where("parts > 1").drop("n_shingles")
+    if crowded.isEmpty():
+        return _compared(_tile_visits(members, residents), candidates, similarity)
 
-    Sets with the same smallest neighbour share a home, which is split into blocks if it is large. Each set visits
-    the blocks of every home that has a set with one of its bands. A pair thus meets in exactly one tile, however many
-    bands it shares, and a small group of near copies is a single tile.
-    """
-    members = sets.select("node", F.explode("buckets").alias("bucket"))
+    families = find_families(stored(crowded.join(candidates, "node"), "crowds"), similarity, all_linked=count_links)
+    moved = residents.join(families, "node", "left").withColumn("home", F.expr("IF(root IS NULL, home, -1 - home)"))
+    return _compared(_tile_visits(members, _in_blocks(moved, similarity)), candidates, similarity).unionByName(families)
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows (`node`, `bucket`) of buckets with several sets, with their `size` and smallest node, the `home`."""
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("home"))
-    members = stored(salted_join(members, stored(buckets.where("size > 1"), "buckets"), "bucket", "size"), "members")
+    return stored(salted_join(members, stored(buckets.where("size > 1"), "buckets"), "bucket", "size"), "members")
+
 
-    homes = members.groupBy("node").agg(F.min("home").alias("home")).join(sets.select("node", "n_shingles"), "node")
-    parts = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT))) / block_shingles)
+def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take the sets out of buckets larger than a block that can have no link there. They stay in the small ones."""
+    is_large = F.col("size") > similarity.block_shingles // _MIN_WEIGHT
+    large = members.where(is_large)
+    if large.isEmpty():
+        return members
+    crowd = stored(candidates.join(large.select("node").distinct(), "node"), "crowd")
+    staying = large.join(stored(find_loners(crowd, similarity), "loners"), "node", "left_anti")
+    return _shared_buckets(members.where(~is_large).unionByName(staying).select("node", "bucket"))
+
+
+def _in_blocks(homes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's `block`, one of the `parts` that its `home` is split into."""
+    homes = homes.select("node", "home", "n_shingles")
+    parts = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT))) / similarity.block_shingles)
     sizes = stored(homes.groupBy("home").agg(F.count("*").alias("size"), parts.alias("parts")), "home-sizes")
-    residents = salted_join(homes, sizes, "home", "size").select("node", "home", "parts")
-    placed = stored(members.drop("home").join(residents, "node"), "placed")
+    block = F.expr("xxhash64(home, pmod(xxhash64(node), parts))")
+    return stored(salted_join(homes, sizes, "home", "size").drop("size").withColumn("block", block), "residents")
+
+
+def _tile_visits(members: DataFrame, residents: DataFrame) -> DataFrame:
+    """Which sets to compare where: `node`, its `block`, and the tiles (`low_block`, `high_block`) it is sent to.
 
-    hosts = stored(placed.drop("node").distinct(), "bucket-homes")
-    guests = placed.selectExpr("bucket", "node", "xxhash64(home, pmod(xxhash64(node), parts)) AS block")
-    visits = salted_join(guests, hosts, "bucket", "size").select("node", "block", "home", "parts").distinct()
+    Sets with the same smallest neighbour share a home. Each set visits the blocks of every home that has a set with
+    one of its bands. A pair thus meets in exactly one tile, however many bands it shares, and a small group of near
+    copies is a single tile. A family has a home of its own, with a negative number, and does not visit that.
+    """
+    placed = stored(members.drop("home").join(residents.drop("n_shingles"), "node"), "placed")
+    hosts = stored(placed.drop("node", "block").distinct(), "bucket-homes")
+    guests = placed.selectExpr("bucket", "node", "block", "home AS own_home")
+    visits = salted_join(guests, hosts, "bucket", "size").where("home >= 0 OR home != own_home")
     host = F.expr("explode(transform(sequence(0, parts - 1), part -> xxhash64(home, part)))")
     tile = "least(block, host) AS low_block", "greatest(block, host) AS high_block"
-    return visits.withColumn("host", host).selectExpr("node", "block", *tile)
+    distinct = visits.select("node", "block", "home", "parts").distinct()
+    return distinct.withColumn("host", host).selectExpr("node", "block", *tile)
+
+
+def _compared(visits: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    visitors = visits.join(candidates.drop("n_shingles"), "node")
+    tiles = spread(visitors, "low_block", "high_block").groupBy("low_block", "high_block")
+    return tiles.applyInArrow(lambda tile: _compare(tile, similarity), "node long, root long, links long")
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -128,61 +152,21 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     return stored(classes.select("digest", "copies", "first", "n_links"), "classes")
 
 
-def _shingles(ngram: int, text: str) -> np.ndarray:
-    """The sorted, distinct 64-bit hashes of a text's word n-grams."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().encode().split()), np.uint64)
-    size = min(ngram, len(words))
-    columns = (words[shift : len(words) - size + 1 + shift] for shift in range(size))
-    hashes = np.sort(reduce(extend_hash, columns)) if size else words
-    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
-
-
-def _sketch(ngram: int, bands: int, multipliers: np.ndarray, text: str) -> tuple[bytes, int, np.ndarray]:
-    shingles = _shingles(ngram, text)
+def _sketch(similarity: Similarity, bands: int, multipliers: np.ndarray, text: str) -> tuple[bytes, int, np.ndarray]:
+    shingles = similarity.shingles(text)
     short = (shingles >> np.uint64(32)).astype(np.uint32) | 1
     minima = np.full(len(multipliers), 2**32 - 1, np.uint32)
-    for start in range(0, len(short), _SHINGLES_PER_STEP):
-        minima = np.minimum(minima, (multipliers * short[start : start + _SHINGLES_PER_STEP]).min(axis=1))
+    for start in range(0, len(short), SHINGLES_PER_STEP):
+        minima = np.minimum(minima, (multipliers * short[start : start + SHINGLES_PER_STEP]).min(axis=1))
     buckets = reduce(extend_hash, minima.reshape(-1, bands), np.arange(bands, dtype=np.uint64))
     return xxhash.xxh3_128_digest(shingles.tobytes()), len(shingles), buckets.view(np.int64)
 
 
 def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """For each linked set: how many documents it links to in this tile, and a `root` that it is connected with."""
-    shingles = [_shingles(similarity.ngram, text) for text in tile["text"].to_pylist()]
-    sizes, shared = np.array([len(found) for found in shingles]), _intersection_sizes(shingles)
-    linked = shared / (sizes[:, None] + sizes - shared) >= similarity.threshold
-    np.fill_diagonal(linked, False)
+    linked = similarity.links([similarity.shingles(text) for text in tile["text"].to_pylist()])
     if tile["low_block"][0] != tile["high_block"][0]:
         block = tile["block"].to_numpy()
         linked &= block[:, None] != block
     nodes, links = tile["node"].to_numpy(), linked @ tile["copies"].to_numpy()
-    return pa.table({"node": nodes, "root": nodes[_roots(linked)], "links": links}).filter(links > 0)
-
-
-def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
-    """How many members each two different sets share, as products of their incidence matrix, a slab at a time."""
-    members = np.concatenate(sets)
-    order = np.argsort(members)
-    members, owners = members[order], np.repeat(np.arange(len(sets)), [len(found) for found in sets])[order]
-    repeats = np.append(False, members[1:] == members[:-1])
-    is_shared = repeats | np.roll(repeats, -1)
-    owners, columns = owners[is_shared], np.cumsum(~repeats[is_shared]) - 1
-    shared = np.zeros((len(sets), len(sets)))
-    for start in range(0, columns.max(initial=-1) + 1, _SHINGLES_PER_STEP):
-        inside = slice(*np.searchsorted(columns, [start, start + _SHINGLES_PER_STEP]))
-        slab = np.zeros((len(sets), _SHINGLES_PER_STEP), np.float32)
-        slab[owners[inside], columns[inside] - start] = 1
-        shared += slab @ slab.T
-    return shared
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row that it is connected with."""
-    roots = np.full(len(linked), -1)
-    for root in range(len(linked)):
-        frontier = [root] if roots[root] < 0 else []
-        while len(frontier):
-            roots[frontier] = root
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots
+    return pa.table({"node": nodes, "root": nodes[first_connected(linked)], "links": links}).filter(links > 0)
