@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_RENAMES_AT_ONCE = 32
+
 
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally, whatever brackets or stars it holds."""
@@ -45,10 +48,15 @@ class Folder:
         self._files.create(self._new_path(self._root, name), False).close()
 
     def change_suffix(self, old: str, new: str) -> None:
-        for path in self.glob(f"part-*{old}"):
+        """Rename the part files, several at a time, since an object store copies each one."""
+
+        def rename(path: str) -> None:
             if not self._files.rename(self._new_path(path), self._new_path(path.removesuffix(old) + new)):
                 raise OSError(f"could not give {path} the ending {new}")
 
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as threads:
+            list(threads.map(rename, self.glob(f"part-*{old}")))
+
 
 class TemporaryFolder(Folder):
     """A new folder with a random name, removed when the application ends at the latest."""
