@@ -1,15 +1,17 @@
 """Earliest arrivals on a timetable, for all travellers at once.
 
-The search adds one ride at a time, as in RAPTOR (Delling, Pajor and Werneck, 2012), with each step
-written as equi-joins and minimum aggregates on whole numbers. Nothing is grouped by metro or feed, and no
-table of all stop pairs of a trip is built.
+The search adds one ride at a time, as in RAPTOR (Delling, Pajor and Werneck, 2012). Travellers are grouped by the
+district they start in. Equi-joins first follow one scout per district, who starts wherever and whenever any of them
+does, and so finds all that they can reach. Each group then gets just those calls and changes and is searched in one
+pass, so no traveller's labels are shuffled. Nothing is grouped by metro or feed.
 
     labels   the traveller's key columns, deadline_sec, stop_no, arrival_sec
     calls    trip_no, stop_sequence, stop_no, arrival_sec, departure_sec
     changes  stop_no, to_stop_no, walk_sec
 
-If the starting labels have a `legs` column, journeys are recorded in it. Calls and changes must then also
-have the `feed_id` and `stop_id` they lead to, and calls their `trip_id`.
+If the starting labels have a `scenario`, counted from 0, they board only calls that list it in `scenarios`.
+If they have the `start_sec` of their first walk, journeys are recorded in `legs`. Starts, calls and changes must
+then also have the `feed_id` and `stop_id` they lead to, and calls their `trip_id`.
 """
 
 from __future__ import annotations
@@ -17,94 +19,88 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swimshed.kernels.rides import Labels, Legs, Links, journeys, travel
+from swimshed.kernels.rings import nest
+from swimshed.operators.grid import CELL, in_own_cell
 from swimshed.operators.joins import join_crowded
-from swimshed.workspace import materialize, spread
+from swimshed.operators.overlay import key_run_starts
+from swimshed.workspace import materialize, reads_little, spread
 
+_DISTRICT_M = 40_000
+_DISTRICT_SHIFT = 32
+_TRAVELLERS_PER_GROUP = 1024
+_MAX_LABELS = 2_000_000
+_LEG_NAMES = ["feed_id", "stop_id", "trip_id"]
+_LEGS = "array<struct<kind:string,feed_id:string,stop_id:string,trip_id:string,start_sec:int,end_sec:int>>"
 
-def leg(kind: str, trip_id: str, start_sec: int | str, end_sec: str) -> str:
-    """SQL for one leg of a journey that ends at the row's stop."""
-    return f"""named_struct('kind', '{kind}', 'feed_id', feed_id, 'stop_id', stop_id,
-        'trip_id', string({trip_id}), 'start_sec', {start_sec}, 'end_sec', {end_sec})"""
+
+def with_stop_numbers(stops: DataFrame) -> DataFrame:
+    """Add a unique `stop_no` whose high bits name the district that the stop's `lon` and `lat` lie in."""
+    district = F.shiftleft(F.expr("shiftleft(cell_lat, 16) + cell_lon"), _DISTRICT_SHIFT)
+    place = F.row_number().over(Window.partitionBy(*CELL).orderBy(*stops.columns))
+    return in_own_cell(stops, _DISTRICT_M).withColumn("stop_no", district + place).drop(*CELL)
 
 
 def earliest_arrivals(
-    starts: DataFrame,
-    calls: DataFrame,
-    changes: DataFrame,
-    traveller: Sequence[str],
-    max_rides: int | None,
-    may_board: str = "true",
+    starts: DataFrame, calls: DataFrame, changes: DataFrame, traveller: Sequence[str], max_rides: int | None
 ) -> DataFrame:
     """Each traveller's earliest `arrival_sec` at every stop in reach, and the fewest `rides` for it.
 
     One of the `changes` may follow each ride but the last allowed one. With `max_rides` None, the search
-    goes on until another ride improves nothing. `may_board` is a condition over the traveller's and the
-    call's columns, so one search can cover several scenarios. `starts` is read once per ride.
+    goes on until another ride improves nothing. Stops should be numbered by `with_stop_numbers`.
     """
-    found = frontier = starts.withColumn("rides", F.lit(0))
-    for rides in count(1):
-        arrivals = earliest(alightings(frontier, calls, traveller, may_board), traveller)
-        if rides == max_rides:
-            found = found.unionByName(arrivals.withColumn("rides", F.lit(rides)))
-            break
-        improved = _improvements(change_stops(arrivals, changes, traveller), found, traveller)
-        frontier = materialize(improved.withColumn("rides", F.lit(rides)), "improved-stops")
-        if max_rides is None and frontier.isEmpty():
-            break
-        found = found.unionByName(frontier)
-    return earliest(found, traveller)
-
-
-def alightings(
-    labels: DataFrame, calls: DataFrame, traveller: Sequence[str], may_board: str = "true"
-) -> DataFrame:
+    keys, group = [*traveller, "deadline_sec"], ["district", "salt"]
+    district = F.shiftright(F.min("stop_no").over(Window.partitionBy(*keys)), _DISTRICT_SHIFT)
+    placed = materialize(starts.withColumn("district", district), "starts")
+    salts = F.greatest(F.ceil(F.approx_count_distinct(F.xxhash64(*keys)) / _TRAVELLERS_PER_GROUP), F.lit(1))
+    districts = placed.groupBy("district").agg(salts.alias("salts"), F.max("deadline_sec").alias("deadline_sec"))
+    districts = materialize(districts, "districts")
+    scouts = placed.groupBy("district", "stop_no").agg(F.min("arrival_sec").alias("arrival_sec"))
+    in_reach = _stops_in_reach(scouts.join(districts, "district"), calls, changes, ["district", "salts"], max_rides)
+    nearby = calls.unionByName(changes, allowMissingColumns=True).join(in_reach, "stop_no")
+    copies = nearby.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
+    dealt = placed.join(districts.drop("deadline_sec"), "district")
+    dealt = dealt.withColumn("salt", F.pmod(F.xxhash64(*keys), "salts")).drop("salts")
+    legs = [F.lit(None).cast(_LEGS).alias("legs")] if "start_sec" in starts.columns else []
+    schema = placed.select("stop_no", *keys, F.col("arrival_sec").cast("int"), F.lit(0).alias("rides"), *legs).schema
+    # Both sides stem from the starts, so their columns are named anew for Spark to tell them apart.
+    travellers, timetables = (spread(side.toDF(*side.columns), *group).groupBy(*group) for side in (dealt, copies))
+    return travellers.cogroup(timetables).applyInArrow(lambda own, local: _search(own, local, keys, max_rides), schema)
+
+
+def alightings(labels: DataFrame, calls: DataFrame, traveller: Sequence[str]) -> DataFrame:
     """Every call at which a traveller can get off by the deadline after one more ride.
 
     A trip is boarded once, at the first call the traveller can catch, so the work is linear in its length.
     While the calls are small enough to broadcast, a traveller stays in one task and nothing is shuffled.
     """
-    recorded = "legs" in labels.columns
-    waiting = spread(labels.drop("rides"), *traveller).withColumnRenamed("arrival_sec", "ready_sec")
-    catchable = join_crowded(waiting, calls, ["stop_no"]).where(
-        f"departure_sec BETWEEN ready_sec AND deadline_sec AND ({may_board})"
-    )
-    first_call = [F.expr("min(stop_sequence) AS boarded_sequence")]
-    if recorded:
-        first_call.append(F.expr("min_by(struct(departure_sec, legs), stop_sequence) AS boarding"))
-    boarded = catchable.groupBy("trip_no", *traveller, "deadline_sec").agg(*first_call)
+    waiting = labels.withColumnRenamed("arrival_sec", "ready_sec")
+    waiting = spread(waiting, *traveller) if reads_little(calls) else waiting
+    catchable = join_crowded(waiting, calls, ["stop_no"]).where("departure_sec BETWEEN ready_sec AND deadline_sec")
+    first_call = F.expr("min(stop_sequence) AS boarded_sequence")
+    boarded = catchable.groupBy("trip_no", *traveller, "deadline_sec").agg(first_call)
     later_calls = boarded.join(calls, "trip_no").where(
         "stop_sequence > boarded_sequence AND arrival_sec <= deadline_sec"
     )
-    if recorded:
-        ride = leg("ride", "trip_id", "boarding.departure_sec", "arrival_sec")
-        later_calls = later_calls.withColumn("legs", F.expr(f"concat(boarding.legs, array({ride}))"))
-    return later_calls.drop("boarded_sequence", "boarding")
+    return later_calls.drop("boarded_sequence")
 
 
 def change_stops(labels: DataFrame, changes: DataFrame, traveller: Sequence[str]) -> DataFrame:
     """The earliest labels after one change. Staying put is a change too: each stop must link to itself."""
     walked = join_crowded(labels, changes, ["stop_no"]).withColumn("arrival_sec", F.expr("arrival_sec + walk_sec"))
-    if "legs" in labels.columns:
-        walk = leg("walk", "NULL", "arrival_sec - walk_sec", "arrival_sec")
-        walked = walked.withColumn("legs", F.expr(f"if(stop_no = to_stop_no, legs, concat(legs, array({walk})))"))
     in_time = walked.where("arrival_sec <= deadline_sec")
     return earliest(in_time.withColumn("stop_no", F.col("to_stop_no")), traveller)
 
 
 def earliest(labels: DataFrame, traveller: Sequence[str]) -> DataFrame:
-    """The best label per traveller and stop: the earliest and, if rides are counted, the most direct."""
-    keys = ["stop_no", *traveller, "deadline_sec"]
-    if "legs" in labels.columns:
-        values = [name for name in ("arrival_sec", "rides", "legs") if name in labels.columns]
-        return labels.groupBy(*keys).agg(F.min(F.struct(*values)).alias("best")).select(*keys, "best.*")
-    # Plain numbers keep this a hash aggregate; a minimum over structs would sort.
-    best = [F.expr("min(arrival_sec) AS arrival_sec")]
-    if "rides" in labels.columns:
-        best.append(F.expr("min_by(rides, shiftleft(bigint(arrival_sec), 32) + rides) AS rides"))
-    return labels.groupBy(*keys).agg(*best)
+    """The earliest label per traveller and stop."""
+    return labels.groupBy("stop_no", *traveller, "deadline_sec").agg(F.expr("min(arrival_sec) AS arrival_sec"))
 
 
 def reversed_in_time(calls: DataFrame) -> DataFrame:
@@ -118,9 +114,110 @@ def reversed_in_time(calls: DataFrame) -> DataFrame:
     )
 
 
+def _stops_in_reach(
+    starts: DataFrame, calls: DataFrame, changes: DataFrame, scout: Sequence[str], max_rides: int | None
+) -> DataFrame:
+    found = frontier = starts
+    for rides in count(1):
+        arrivals = alightings(frontier, calls, scout).select(*starts.columns)
+        if rides == max_rides:
+            found = found.unionByName(arrivals)
+            break
+        improved = _improvements(change_stops(earliest(arrivals, scout), changes, scout), found, scout)
+        frontier = materialize(improved, "improved-stops")
+        if max_rides is None and frontier.isEmpty():
+            break
+        found = found.unionByName(frontier)
+    return found.select(*scout, "stop_no").distinct()
+
+
 def _improvements(labels: DataFrame, found: DataFrame, traveller: Sequence[str]) -> DataFrame:
     """Labels that beat all found so far; only those can lead anywhere new."""
     keys = [*traveller, "stop_no"]
     known = found.selectExpr(*(f"{name} AS known_{name}" for name in (*keys, "arrival_sec")))
     same_place = " AND ".join(f"{key} = known_{key}" for key in keys)
     return labels.join(known, F.expr(f"{same_place} AND known_arrival_sec <= arrival_sec"), "left_anti")
+
+
+def _search(starts: pa.Table, nearby: pa.Table, keys: list[str], max_rides: int | None) -> pa.Table:
+    """Number one group's travellers and stops, search, and name them again."""
+    starts = _sorted(starts, [*keys, "stop_no"])
+    nearby = _sorted(nearby, ["trip_no", "stop_sequence", "stop_no", "to_stop_no"])
+    first_rows = key_run_starts(starts.select(keys))
+    who = np.searchsorted(first_rows, np.arange(starts.num_rows), "right") - 1
+    ends = starts["stop_no"], nearby["stop_no"], nearby["to_stop_no"].fill_null(nearby["stop_no"])
+    stops, number = np.unique(np.concatenate([end.to_numpy() for end in ends]), return_inverse=True)
+    start, tail, head = np.split(number, np.cumsum([starts.num_rows, nearby.num_rows]))
+    legs, open_calls = _legs(nearby, tail, head, len(stops)), _open_calls(starts, nearby)
+    names = _leg_names(starts, nearby) if "start_sec" in starts.column_names else None
+    legs = legs if names is None else legs._replace(rank=_ranks(names))
+    times = _numbers(starts, "arrival_sec"), _numbers(starts, "start_sec")
+    walked = Labels(who, start, *times, nearby.num_rows + np.arange(len(who)), np.full(len(who), -1))
+
+    # Travellers take turns, so that their labels stay few however much of the timetable they reach.
+    per_turn, found = max(_MAX_LABELS // max(len(stops), nearby.num_rows), 1), []
+    for first in range(0, len(first_rows), per_turn):
+        own = walked._replace(who=who - first).take((who >= first) & (who < first + per_turn))
+        travellers = starts.take(first_rows[first : first + per_turn])
+        may_board = open_calls[_numbers(travellers, "scenario")]
+        labels, best, rides = travel(own, legs, _numbers(travellers, "deadline_sec"), may_board, max_rides)
+        columns = {"stop_no": stops[labels.stop[best]], **{key: travellers[key].take(labels.who[best]) for key in keys}}
+        columns |= {"arrival_sec": labels.time[best], "rides": rides}
+        if names is not None:
+            steps, lengths = journeys(labels.previous, best)
+            seconds = pa.array(labels.since[steps]), pa.array(labels.time[steps])
+            parts = [*names.take(labels.leg[steps]).columns, *seconds]
+            travelled = pa.StructArray.from_arrays(parts, [*names.column_names, "start_sec", "end_sec"])
+            columns["legs"] = nest(travelled, lengths)
+        found.append(pa.table(columns))
+    return pa.concat_tables(found)
+
+
+def _legs(nearby: pa.RecordBatch, tail: np.ndarray, head: np.ndarray, stop_count: int) -> Legs:
+    def after_run(*names: str) -> np.ndarray:
+        borders = np.append(key_run_starts(nearby.select(names)), nearby.num_rows)
+        return np.repeat(borders[1:], np.diff(borders))
+
+    links = (Links.of(np.flatnonzero(rows), tail, stop_count) for rows in (_is_call(nearby), ~_is_call(nearby)))
+    seconds = (_numbers(nearby, name) for name in ("arrival_sec", "departure_sec", "walk_sec"))
+    return Legs(*links, head, *seconds, after_run("trip_no", "stop_sequence"), after_run("trip_no"))
+
+
+def _open_calls(starts: pa.RecordBatch, nearby: pa.RecordBatch) -> np.ndarray:
+    """Per scenario and row, whether it may be boarded."""
+    if "scenario" not in starts.column_names:
+        return np.ones((1, nearby.num_rows), bool)
+    listed = nearby["scenarios"].flatten().to_numpy()
+    rows = np.repeat(np.arange(nearby.num_rows), nearby["scenarios"].value_lengths().fill_null(0).to_numpy())
+    is_open = np.zeros((listed.max(initial=_numbers(starts, "scenario").max()) + 1, nearby.num_rows), bool)
+    is_open[listed, rows] = True
+    return is_open
+
+
+def _leg_names(starts: pa.RecordBatch, nearby: pa.RecordBatch) -> pa.RecordBatch:
+    """The kind and the ids of each call and change, and then of each first walk."""
+    starts = starts.append_column("trip_id", pa.nulls(starts.num_rows, nearby["trip_id"].type))
+    kind = np.where(np.append(_is_call(nearby), np.zeros(starts.num_rows, bool)), "ride", "walk")
+    ids = {name: pa.concat_arrays([nearby[name], starts[name]]) for name in _LEG_NAMES}
+    return pa.record_batch({"kind": pa.array(kind, nearby["trip_id"].type), **ids})
+
+
+def _ranks(rows: pa.RecordBatch) -> np.ndarray:
+    order = pc.sort_indices(rows, [(name, "ascending") for name in rows.column_names]).to_numpy()
+    return np.searchsorted(key_run_starts(rows.take(order)), np.argsort(order), "right")
+
+
+def _is_call(nearby: pa.RecordBatch) -> np.ndarray:
+    return nearby["trip_no"].is_valid().to_numpy(zero_copy_only=False)
+
+
+def _numbers(rows: pa.RecordBatch, name: str) -> np.ndarray:
+    """A column's whole numbers; zero where it is null or missing."""
+    if name not in rows.column_names:
+        return np.zeros(rows.num_rows, np.int32)
+    return rows[name].fill_null(0).cast(pa.int32()).to_numpy()
+
+
+def _sorted(rows: pa.Table, keys: Sequence[str]) -> pa.RecordBatch:
+    in_order = rows.sort_by([(key, "ascending") for key in keys])
+    return pa.record_batch([column.combine_chunks() for column in in_order.columns], rows.column_names)

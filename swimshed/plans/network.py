@@ -13,6 +13,7 @@ from swimshed.functions.gtfs import may_lie_between
 from swimshed.functions.sphere import walk_seconds
 from swimshed.operators.joins import salted_join
 from swimshed.operators.proximity import chained_groups, within_distance
+from swimshed.operators.routing import with_stop_numbers
 from swimshed.plans.timetable import located_stops, running_trips
 from swimshed.plans.trips import sound_stretches
 from swimshed.sources.gtfs import Feeds
@@ -96,7 +97,7 @@ def build_network(
     trips, stops = side_by_side(
         spark,
         lambda: numbered(running.join(under_way, TRIP, "left_semi"), "trip_no"),
-        lambda: numbered(located_stops(feeds.stops), "stop_no"),
+        lambda: lookup_table(with_stop_numbers(located_stops(feeds.stops)), "stops"),
     )
     packed = sound_stretches(feeds.stop_times.join(trips, TRIP).join(stops, STOP), ["trip_no"], "stop_no")
     calls = packed.selectExpr("trip_no", "inline(timed)").where(f"departure_sec >= {start} AND arrival_sec <= {end}")

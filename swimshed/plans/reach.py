@@ -14,7 +14,7 @@ from swimshed.functions.estimates import percent, total
 from swimshed.functions.sphere import walk_seconds
 from swimshed.operators.discs import union_of_discs
 from swimshed.operators.proximity import near_any, within_distance
-from swimshed.operators.routing import earliest_arrivals, leg
+from swimshed.operators.routing import earliest_arrivals
 from swimshed.plans.census import at_centroids, group_sums, metro_totals
 from swimshed.plans.network import Network, TravelRules
 from swimshed.plans.pools import ORIGIN
@@ -41,10 +41,10 @@ def walk_access(origins: DataFrame, stops: DataFrame, rules: TravelRules) -> Dat
     )
 
 
-def first_walks(origins: DataFrame, network: Network) -> DataFrame:
+def first_walks(origins: DataFrame, network: Network, traveller: Sequence[str] = TRAVELLER) -> DataFrame:
     """The stored `walk_sec` from each traveller's origin to each `stop_no` nearby."""
     walks = walk_access(origins, network.stops, network.rules)
-    return materialize(walks.select(*TRAVELLER, "stop_no", "walk_sec"), "first-walks")
+    return materialize(walks.select(*traveller, "stop_no", "walk_sec"), "first-walks")
 
 
 def first_walks_of_search(origins: DataFrame, network: Network) -> DataFrame:
@@ -74,18 +74,19 @@ def reached_stops(origins: DataFrame, network: Network) -> DataFrame:
 def itineraries(origins: DataFrame, network: Network) -> DataFrame:
     """Like `reached_stops`, with the `legs` of one journey that achieves each arrival."""
     rules, names = network.rules, network.stops.select("stop_no", *STOP)
-    first_leg = F.expr(f"array({leg('walk', 'NULL', rules.depart_sec, 'arrival_sec')})")
-    starts = first_labels(first_walks(origins, network), rules).join(names, "stop_no")
+    starts = first_labels(first_walks_of_search(origins, network), rules).join(names, "stop_no")
     calls = network.calls.join(names, "stop_no").join(network.trips.select("trip_no", "trip_id"), "trip_no")
     changes = network.changes.join(names.withColumnRenamed("stop_no", "to_stop_no"), "to_stop_no")
     arrivals = earliest_arrivals(
-        starts.withColumn("legs", first_leg).drop(*STOP),
-        lookup_table(calls, "named-calls"),
-        lookup_table(changes, "named-changes"),
-        TRAVELLER,
+        starts.withColumn("start_sec", F.lit(rules.depart_sec)),
+        lookup_table(calls.drop("metro_key"), "named-calls"),
+        lookup_table(changes.drop("metro_key"), "named-changes"),
+        ORIGIN,
         rules.max_rides,
     )
-    return arrivals.join(names, "stop_no").select(*ORIGIN_STOP, "arrival_sec", "rides", "legs")
+    # The last leg names the stop, which spares the journeys a join.
+    ends = (f"element_at(legs, -1).{name} AS {name}" for name in ("feed_id", "stop_id"))
+    return arrivals.selectExpr(*ORIGIN, *ends, "arrival_sec", "rides", "legs")
 
 
 def last_walk_starts(origins: DataFrame, walks: DataFrame, network: Network) -> DataFrame:

@@ -40,18 +40,19 @@ def by_departure_time(origins: DataFrame, feeds: Feeds, rules: TravelRules, depa
     """The number of stops reached and the mean time to them, for each origin and second of leaving."""
     network = build_network(feeds, rules, seconds=(min(departures), max(departures) + rules.budget_sec))
     scenario = F.explode(F.lit(list(departures))).alias("depart_sec")
-    starts = first_labels(first_walks(origins, network).select("*", scenario), rules, "depart_sec")
+    starts = first_labels(first_walks(origins, network, ORIGIN).select("*", scenario), rules, "depart_sec")
     return _summary(origins.select(*ORIGIN, scenario), _search(starts, network, "depart_sec"), network)
 
 
 def by_day(origins: DataFrame, feeds: Feeds, rules: TravelRules, first: date, last: date) -> DataFrame:
     """The number of stops reached and the mean time to them, for each origin and service date."""
     network = build_network(feeds, rules, days=(first, last))
-    network = _with_trip_facts(network, network.trips.select("trip_no", "service_dates"))
-    scenario = F.expr(f"explode(sequence(DATE '{first}', DATE '{last}')) AS service_date")
-    starts = first_labels(first_walks(origins, network).select("*", scenario), rules)
-    reached = _search(starts, network, "service_date", "array_contains(service_dates, service_date)")
-    return _summary(origins.select(*ORIGIN, scenario), reached, network)
+    days = f"transform(service_dates, day -> datediff(day, DATE '{first}')) AS scenarios"
+    network = _with_trip_facts(network, network.trips.selectExpr("trip_no", days))
+    day = F.expr(f"explode(sequence(DATE '{first}', DATE '{last}')) AS service_date")
+    walks = first_walks(origins, network, ORIGIN).select("*", day)
+    starts = first_labels(walks.withColumn("scenario", F.datediff("service_date", F.lit(first))), rules)
+    return _summary(origins.select(*ORIGIN, day), _search(starts, network, "service_date"), network)
 
 
 def week_of(day: date) -> tuple[date, date]:
@@ -71,11 +72,13 @@ def arrive_by(origins: DataFrame, feeds: Feeds, rules: TravelRules) -> DataFrame
 def bus_only(origins: DataFrame, network: Network, routes: DataFrame) -> DataFrame:
     """Each origin's reach on all modes and on buses alone, and the delay that buses alone cause."""
     buses = routes.where(f"route_type = {BUS_ROUTE_TYPE}").selectExpr(*ROUTE, "true AS is_bus").distinct()
-    network = _with_trip_facts(network, network.trips.join(buses, ROUTE).select("trip_no", "is_bus"))
-    walks = first_walks(origins, network).selectExpr("*", "explode(array(false, true)) AS by_bus")
-    reached = _search(first_labels(walks, network.rules), network, "by_bus", "is_bus OR NOT by_bus")
+    modes = network.trips.join(buses, ROUTE, "left")
+    network = _with_trip_facts(network, modes.selectExpr("trip_no", "if(is_bus, array(0, 1), array(0)) AS scenarios"))
+    both = "posexplode(array(false, true)) AS (scenario, by_bus)"
+    walks = first_walks(origins, network, ORIGIN).selectExpr("*", both)
+    reached = _search(first_labels(walks, network.rules), network, "by_bus")
     delay = F.expr("min(if(by_bus, arrival_sec, NULL)) - min(arrival_sec) AS delay_sec")
-    counts = reached.groupBy(*_PAIR).agg(delay).join(network.stops, "stop_no").groupBy(*ORIGIN).agg(
+    counts = reached.groupBy("stop_no", *ORIGIN).agg(delay).groupBy(*ORIGIN).agg(
         F.count("*").alias("stop_count"),
         F.count("delay_sec").alias("bus_stop_count"),
         F.expr("count_if(delay_sec > 0) AS delayed_stops"),
@@ -140,13 +143,12 @@ def _earliest_without(route: str) -> Column:
     return F.expr(f"min(if(first_route <=> {route} OR second_route <=> {route}, NULL, arrival_sec))")
 
 
-def _search(starts: DataFrame, network: Network, scenario: str, may_board: str = "true") -> DataFrame:
-    traveller = [*TRAVELLER, scenario]
-    return earliest_arrivals(starts, network.calls, network.changes, traveller, network.rules.max_rides, may_board)
+def _search(starts: DataFrame, network: Network, scenario: str) -> DataFrame:
+    return earliest_arrivals(starts, network.calls, network.changes, [*ORIGIN, scenario], network.rules.max_rides)
 
 
 def _summary(searches: DataFrame, reached: DataFrame, network: Network) -> DataFrame:
-    counts = reached.join(network.stops, "stop_no").groupBy(*searches.columns).agg(
+    counts = reached.groupBy(*searches.columns).agg(
         F.count("*").alias("stop_count"),
         F.expr(f"avg(arrival_sec - deadline_sec + {network.rules.budget_sec}) AS mean_travel_sec"),
     )
