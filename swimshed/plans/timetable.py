@@ -11,7 +11,7 @@ from swimshed.functions.gtfs import calendar_date
 from swimshed.plans.trips import sound_stretches
 from swimshed.sources.gtfs import Feeds
 from swimshed.sources.schemas import SERVICE, STOP, TRIP, WEEKDAYS
-from swimshed.workspace import numbered
+from swimshed.workspace import lookup_table
 
 # The GTFS exception types.
 _DAY_ADDED, _DAY_REMOVED = 1, 2
@@ -45,6 +45,19 @@ def located_stops(stops: DataFrame) -> DataFrame:
     return positioned.where("lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90").distinct()
 
 
+def unknown_stops(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+    """A lookup table of the stop ids that calls name but `stops` lack."""
+    # Spark would move an anti-join below the `distinct`, and so shuffle every call.
+    named = stop_times.select(*STOP).distinct().join(stops.selectExpr(*STOP, "true AS known"), STOP, "left")
+    return lookup_table(named.where("known IS NULL").drop("known"), "unknown-stops")
+
+
+def at_known_stops(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+    """The calls at one of the stops. They are joined to the missing stops, which are seldom too many to broadcast."""
+    named = stop_times.dropna(subset=STOP)
+    return named.join(unknown_stops(named, stops), STOP, "left_anti")
+
+
 def running_trips(feeds: Feeds, first: date, last: date) -> DataFrame:
     """Each trip that runs between two days, once, with its `service_dates` among them."""
     days = service_days(feeds.calendar, feeds.calendar_dates, first, last)
@@ -57,10 +70,9 @@ def timetable(feeds: Feeds, day: date) -> DataFrame:
 
     Calls without a valid time or a located stop are dropped, and then trips whose times run backward.
     """
-    trips = numbered(running_trips(feeds, day, day).drop("service_dates"), "trip_no")
-    calls = feeds.stop_times.join(trips, TRIP).join(located_stops(feeds.stops), STOP, "left_semi")
-    packed = sound_stretches(calls, ["trip_no"]).join(trips, "trip_no")
-    return packed.selectExpr("* EXCEPT (trip_no, timed)", "inline(timed)")
+    trips = running_trips(feeds, day, day).drop("service_dates")
+    packed = sound_stretches(at_known_stops(feeds.stop_times, located_stops(feeds.stops)), trips)
+    return packed.selectExpr("* EXCEPT (timed)", "inline(timed)")
 
 
 def headways(calls: DataFrame, evening_start_sec: int, evening_end_sec: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Calls are packed into stretches of at most 1,024 sequence numbers. Copies vanish before the shuffle, a
 trip's key travels once and not with every call, and no row can outgrow a task however long a trip is.
-What concerns a whole trip is then worked out from one short summary per stretch.
+They are shuffled once, by trip, and all that concerns a whole trip is worked out where they land.
 """
 
 from __future__ import annotations
@@ -13,61 +13,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimshed.functions.gtfs import clock_seconds
+from swimshed.operators.packing import packed_pieces
 from swimshed.sources.schemas import TRIP
+from swimshed.workspace import spread
 
 _STRETCH = [*TRIP, "stretch"]
 _STRETCH_BITS = 10
 
 
-def stretches(stop_times: DataFrame, trip: Sequence[str] = TRIP, stop: str = "stop_id") -> DataFrame:
+def stretches(stop_times: DataFrame, trips: DataFrame | None = None) -> DataFrame:
     """One row per stretch, with its distinct `calls` in order and, in `timed`, those that have a time.
 
-    A call with only one valid time uses it for both `arrival_sec` and `departure_sec`.
+    A call with only one valid time uses it for both `arrival_sec` and `departure_sec`. With `trips`, only
+    those are kept, and their columns are added.
     """
     # Later joins would infer these filters on one side only, and so keep Spark from sharing the shuffle.
-    keyed = stop_times.where(" AND ".join(f"{key} IS NOT NULL" for key in (*trip, "stop_sequence")))
-    parsed = keyed.withColumns({
-        "stretch": F.expr(f"coalesce(shiftright(stop_sequence, {_STRETCH_BITS}), 0)"),
+    has_trip = " AND ".join(f"{key} IS NOT NULL" for key in _STRETCH)
+    parsed = stop_times.withColumns({
+        "stretch": F.shiftright("stop_sequence", _STRETCH_BITS),
         "arrives": clock_seconds("arrival_time"),
         "departs": F.when(F.expr("NOT departure_time <=> arrival_time"), clock_seconds("departure_time")),
     })
-    calls = F.expr(f"""
-        sort_array(collect_set(struct(
-            stop_sequence, {stop},
-            coalesce(arrives, departs) AS arrival_sec, coalesce(departs, arrives) AS departure_sec)))""")
+    times = {"arrival_sec": F.coalesce("arrives", "departs"), "dwell_sec": F.expr("zeroifnull(departs - arrives)")}
+    values = ["stop_sequence", "stop_id", *times]
+    pieces = spread(packed_pieces(parsed.withColumns(times), _STRETCH, values).where(has_trip).drop("copies"), *TRIP)
+    if trips is not None:
+        # Packed rows are far wider than the planner assumes; it must not pick them for a broadcast.
+        pieces = pieces.join(spread(trips, *TRIP).hint("shuffle_hash"), TRIP)
+    calls = """transform(stop_sequence, (number, at) -> named_struct(
+        'stop_sequence', number, 'stop_id', stop_id[at],
+        'arrival_sec', arrival_sec[at], 'departure_sec', arrival_sec[at] + dwell_sec[at]))"""
     # The aggregate sorts, which is quickest with the most varied key first.
-    packed = parsed.groupBy(*reversed(trip), "stretch").agg(calls.alias("calls"))
+    keys = [*reversed(TRIP), *pieces.drop(*TRIP, *values).columns]
+    merged = "if(size(pieces) = 1, pieces[0], sort_array(array_distinct(flatten(pieces)))) AS calls"
+    packed = pieces.groupBy(*keys).agg(F.expr(f"collect_set({calls}) AS pieces")).selectExpr(*keys, merged)
     return packed.withColumn("timed", F.expr("filter(calls, call -> call.arrival_sec IS NOT NULL)"))
 
 
-def trip_summaries(packed: DataFrame, trip: Sequence[str] = TRIP) -> DataFrame:
+def trip_summaries(packed: DataFrame) -> DataFrame:
     """Per trip: whether its times ever run `backward`, and the `last_sequence` that has a time."""
-    last_time = """aggregate(timed, 0, (so_far, call) ->
-        if(call.arrival_sec BETWEEN so_far AND call.departure_sec, call.departure_sec, NULL))"""
-    spans = packed.selectExpr(
-        *trip,
-        "stretch",
-        "get(timed, 0).arrival_sec AS first_sec",
-        f"{last_time} AS last_sec",
-        "try_element_at(timed, -1).stop_sequence AS last_sequence",
-    )
-    before = Window.partitionBy(*reversed(trip)).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        spans.withColumn("earlier_sec", F.max("last_sec").over(before))
-        .groupBy(*trip)
-        .agg(
-            F.expr("bool_or(last_sec IS NULL OR (first_sec < earlier_sec) IS TRUE) AS backward"),
-            F.expr("max(last_sequence) AS last_sequence"),
-        )
-    )
+    return _with_summary(packed).select(*TRIP, "backward", "last_sequence").distinct()
 
 
-def sound_stretches(stop_times: DataFrame, trip: Sequence[str] = TRIP, stop: str = "stop_id") -> DataFrame:
-    """The `timed` calls of the trips that never run backward, still packed, with their `last_sequence`."""
-    packed = stretches(stop_times, trip, stop)
-    sound = trip_summaries(packed, trip).where("NOT backward").drop("backward")
-    # Packed rows are far wider than the planner assumes; it must not pick them for a broadcast.
-    return packed.select(*trip, "timed").join(sound.hint("merge"), list(reversed(trip)))
+def sound_stretches(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """The trips that never run backward, with their `last_sequence` and their `timed` calls, still packed."""
+    packed = _with_summary(stretches(stop_times, trips))
+    return packed.where("NOT backward").select("last_sequence", *trips.columns, "timed")
 
 
 def interpolated_times(stop_times: DataFrame) -> DataFrame:
@@ -97,6 +88,21 @@ def interpolated_times(stop_times: DataFrame) -> DataFrame:
     return gaps.selectExpr(*TRIP, "stop_sequence", "stop_id", f"int(if({running_time} >= 0, {time}, NULL)) AS time_sec")
 
 
+def _with_summary(packed: DataFrame) -> DataFrame:
+    """Give each stretch its trip's `backward` and `last_sequence`."""
+    last_time = """aggregate(timed, 0, (so_far, call) ->
+        if(call.arrival_sec BETWEEN so_far AND call.departure_sec, call.departure_sec, NULL))"""
+    in_order = Window.partitionBy(*reversed(TRIP)).orderBy("stretch")
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spans = packed.withColumn("last_sec", F.expr(last_time)).withColumn("earlier_sec", F.max("last_sec").over(before))
+    falls = "last_sec IS NULL OR (get(timed, 0).arrival_sec < earlier_sec) IS TRUE"
+    return spans.withColumns({
+        "backward": F.expr(f"bool_or({falls})").over(whole),
+        "last_sequence": F.expr("max(try_element_at(timed, -1).stop_sequence)").over(whole),
+    })
+
+
 def _anchors_around(packed: DataFrame) -> DataFrame:
     """The nearest timed calls in `earlier` and `later` stretches, placed relative to each stretch."""
     in_order = Window.partitionBy(*TRIP).orderBy("stretch")
