@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swimshed.functions.geometry import has_shape
 from swimshed.functions.gtfs import calendar_date, clock_seconds, is_blank
 from swimshed.operators.joins import join_null_safe
+from swimshed.operators.packing import packed_pieces
 from swimshed.operators.proximity import near_any
 from swimshed.plans.catchments import with_shape
 from swimshed.plans.census import REPORTED_GROUPS
 from swimshed.plans.pools import POOL, located
+from swimshed.plans.timetable import unknown_stops
 from swimshed.plans.trips import stretches, trip_summaries
 from swimshed.sources.gtfs import Feeds
 from swimshed.sources.json_arrays import json_object
-from swimshed.sources.schemas import FEED, GROUP_COUNTS, GTFS, TRIP, without
+from swimshed.sources.schemas import FEED, GROUP_COUNTS, GTFS, STOP, TRIP, without
+from swimshed.workspace import spread
 
 MOVED_M = 100
 
@@ -133,17 +137,31 @@ def _with_known(rows: DataFrame, targets: DataFrame, key: str, flag: str) -> Dat
     return rows.join(targets.selectExpr(*FEED, key, f"true AS {flag}").distinct(), [*FEED, key], "left")
 
 
+def _calls_by_trip(stop_times: DataFrame) -> DataFrame:
+    """The calls and their `copies`, shuffled in packed form. One can come again only if its trip `is_split`."""
+    values = list(without(GTFS["stop_times"], *TRIP))
+    is_split = F.count("*").over(Window.partitionBy(*reversed(TRIP))) > 1
+    pieces = spread(packed_pieces(stop_times, TRIP, values), *TRIP).withColumn("is_split", is_split)
+    return pieces.select(*TRIP, "is_split", F.inline(F.arrays_zip(*values, "copies")))
+
+
 def _call_issues(feeds: Feeds) -> DataFrame:
-    calls = feeds.stop_times.groupBy(*GTFS["stop_times"]).agg(F.count("*").alias("copies"))
-    calls = _with_known(_with_known(calls, feeds.trips, "trip_id", "has_trip"), feeds.stops, "stop_id", "has_stop")
+    """Calls are shuffled once. Only those that are faulty or may have a copy are then grouped."""
+    trips = feeds.trips.select(*TRIP).distinct().withColumn("has_trip", F.lit(True))
+    unknown = unknown_stops(feeds.stop_times, feeds.stops).withColumn("lacks_stop", F.lit(True))
+    calls = _calls_by_trip(feeds.stop_times).join(trips.hint("shuffle_hash"), TRIP, "left")
+    calls = join_null_safe(calls, unknown, STOP, "left")
     malformed = [~is_blank(time) & clock_seconds(time).isNull() for time in ("arrival_time", "departure_time")]
     checks = {
         "repeated_call": "copies > 1",
         "unknown_trip": "has_trip IS NULL",
-        "unknown_stop": "has_stop IS NULL",
+        "unknown_stop": "lacks_stop IS NOT NULL",
         "untimed_call": is_blank("arrival_time") & is_blank("departure_time"),
         "bad_time": malformed[0] | malformed[1],
     }
+    tests = (F.expr(check) if isinstance(check, str) else check for check in checks.values())
+    suspects = calls.where(reduce(or_, tests, F.col("is_split")))
+    calls = suspects.groupBy(*GTFS["stop_times"], "has_trip", "lacks_stop").agg(F.sum("copies").alias("copies"))
     return _with_issues(calls, checks).withColumn("occurrences", F.expr("if(issue = 'repeated_call', copies - 1, 1)"))
 
 

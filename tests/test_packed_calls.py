@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from swimshed.plans import timetable
+from swimshed.plans import audits, timetable
 from tests.support import tuples
 from tests.test_routing import DAY, feeds_of
 from tests.traffic import shuffled
@@ -41,3 +41,14 @@ def test_the_timetable_shuffles_trips_and_not_calls(spark, long_feeds):
 def test_scattered_calls_and_their_copies_make_one_trip(scrambled_feeds):
     calls = tuples(timetable.timetable(scrambled_feeds, DAY), "trip_id", "stop_sequence", "last_sequence")
     assert calls == [(trip, place, 29) for trip in ("t1", "t2") for place in range(30)]
+
+
+def test_the_feed_audit_shuffles_trips_and_not_calls(spark, long_feeds):
+    with shuffled(spark) as moved:
+        assert tuples(audits.feed_issues(long_feeds), "issue", "occurrences").count(("repeated_call", 1)) == 1
+    assert moved.most_rows < 2000
+
+
+def test_the_feed_audit_finds_scattered_copies(scrambled_feeds):
+    counts = dict(tuples(audits.feed_issue_counts(audits.feed_issues(scrambled_feeds)), "issue", "issue_count"))
+    assert counts == {"backward_trip": 1, "bad_time": 1, "repeated_call": 90, "unknown_route": 3, "unknown_stop": 1}
