@@ -13,7 +13,7 @@ from swimshed.functions.projection import to_utm
 from swimshed.operators.dissolve import dissolve
 from swimshed.operators.reproject import utm_zones
 from swimshed.sources.schemas import POPULATION_COUNTS, RACE_COUNTS
-from swimshed.workspace import spread_if_few_files
+from swimshed.workspace import lookup_table, spread_if_few_files
 
 COUNTY = ["statefp", "countyfp"]
 # The groups that the report covers, and the census count behind each.
@@ -51,7 +51,7 @@ def clean_demographics(demographics: DataFrame) -> DataFrame:
 
 def listed_tracts(tract_shapes: DataFrame, county_metro: DataFrame, metros: DataFrame) -> DataFrame:
     """The tracts in counties of the listed metros, with their own `metro_key` and their `shape`."""
-    counties = with_metro_key(county_metro.select(*COUNTY, "cbsa_title"), metros)
+    counties = lookup_table(with_metro_key(county_metro.select(*COUNTY, "cbsa_title"), metros), "counties")
     return tract_shapes.join(counties, COUNTY).withColumnRenamed("geometry", "shape")
 
 

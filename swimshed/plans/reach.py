@@ -114,9 +114,11 @@ def travel_times(origins: DataFrame, network: Network, tracts: DataFrame) -> Dat
     """Door-to-door `travel_sec` from each origin to each tract centre in reach, in any metro."""
     rules = network.rules
     centres = last_walk_starts(origins, first_walks_of_search(origins, network), network)
-    cell_m = rules.budget_sec * rules.walk_m_per_sec * 2 / 3
+    # A start is shuffled once for each cell it reaches, so cells are wider than most walks and radii do not travel.
+    cell_m = rules.budget_sec * rules.walk_m_per_sec * 4 / 3
+    radius_m = f"{float(rules.walk_m_per_sec)}D * ({rules.deadline_sec} - arrival_sec) + 1"
     targets = lookup_table(at_centroids(tracts, "geoid"), "tract-centres")
-    walks = within_distance(centres, targets, "radius_m + 1", cell_m).withColumn(
+    walks = within_distance(centres, targets, radius_m, cell_m).withColumn(
         "travel_sec", F.expr(f"arrival_sec - {rules.depart_sec}") + walk_seconds("distance_m", rules.walk_m_per_sec)
     )
     return walks.where(f"travel_sec <= {rules.budget_sec}").groupBy(*ORIGIN, "geoid").agg(

@@ -4,9 +4,12 @@ import time
 from pathlib import Path
 
 from swimshed.operators.spatial_join import candidate_pairs, touching
+from swimshed.plans.census import listed_tracts
 from swimshed.sources.schemas import SHAPE_TYPE
 from swimshed.workspace import job_stage, materialize, scratch_path
+from tests import town
 from tests.shapes import box
+from tests.support import input_frame
 from tests.traffic import shuffled
 
 
@@ -32,3 +35,13 @@ def test_a_job_stage_leaves_no_scratch_tables_or_shuffle_files(spark):
     while shuffle_files() - before and time.monotonic() < patience:
         time.sleep(0.1)
     assert not folder.exists() and not shuffle_files() - before
+
+
+def test_tracts_are_not_shuffled_to_find_their_metro(spark):
+    tracts = input_frame(spark, "tract_shapes", town.tract_tables([(box(0, 0, 1, 1), 1, 1)] * 200)["tract_shapes"])
+    counties, metros = (input_frame(spark, name, town.TABLES[name]) for name in ("county_metro", "metros"))
+    # Of unknown size, like any table that is derived from others.
+    tracts, counties = (rows.rdd.toDF(rows.schema) for rows in (tracts, counties))
+    with shuffled(spark) as moved:
+        assert listed_tracts(tracts, counties, metros).count() == 200
+    assert moved.most_rows < 200
