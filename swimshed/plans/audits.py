@@ -104,7 +104,8 @@ def feed_inventory(feeds: Feeds) -> DataFrame:
     for name, table in feeds._asdict().items():
         key = ids.get(name, "service_id")
         filled = " + ".join(f"int({column} IS NOT NULL)" for column in without(GTFS[name], *FEED))
-        records = table.groupBy(*GTFS[name]).agg(F.count("*").alias("copies"))
+        copies = F.count("*").alias("copies")
+        records = _counted_calls(table) if name == "stop_times" else table.groupBy(*GTFS[name]).agg(copies)
         facts = f"'{name}.txt' AS file_name", f"{filled} AS filled", f"{key} AS id"
         files.append(records.selectExpr(*FEED, "copies", *facts))
     return reduce(DataFrame.unionByName, files).groupBy(*FEED, "file_name").agg(
@@ -145,6 +146,13 @@ def _calls_by_trip(stop_times: DataFrame) -> DataFrame:
     return pieces.select(*TRIP, "is_split", F.inline(F.arrays_zip(*values, "copies")))
 
 
+def _counted_calls(stop_times: DataFrame) -> DataFrame:
+    """Each distinct call with its number of `copies`."""
+    calls = _calls_by_trip(stop_times)
+    merged = calls.where("is_split").groupBy(*GTFS["stop_times"]).agg(F.sum("copies").alias("copies"))
+    return calls.where("NOT is_split").drop("is_split").unionByName(merged)
+
+
 def _call_issues(feeds: Feeds) -> DataFrame:
     """Calls are shuffled once. Only those that are faulty or may have a copy are then grouped."""
     trips = feeds.trips.select(*TRIP).distinct().withColumn("has_trip", F.lit(True))

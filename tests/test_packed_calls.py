@@ -52,3 +52,14 @@ def test_the_feed_audit_shuffles_trips_and_not_calls(spark, long_feeds):
 def test_the_feed_audit_finds_scattered_copies(scrambled_feeds):
     counts = dict(tuples(audits.feed_issue_counts(audits.feed_issues(scrambled_feeds)), "issue", "issue_count"))
     assert counts == {"backward_trip": 1, "bad_time": 1, "repeated_call": 90, "unknown_route": 3, "unknown_stop": 1}
+
+
+def test_the_inventory_shuffles_trips_and_not_calls(spark, long_feeds):
+    with shuffled(spark) as moved:
+        files = tuples(audits.feed_inventory(long_feeds), "file_name", "row_count", "distinct_rows")
+    assert ("stop_times.txt", 10_001, 10_000) in files and moved.most_rows < 2000
+
+
+def test_the_inventory_counts_scattered_copies_once(scrambled_feeds):
+    files = tuples(audits.feed_inventory(scrambled_feeds), "file_name", "row_count", "distinct_rows", "filled_values")
+    assert ("stop_times.txt", 182, 92, 908) in files
