@@ -122,7 +122,7 @@ def route_closure_impact(origins: DataFrame, network: Network) -> DataFrame:
 
 
 def _arrivals_by_routes(origins: DataFrame, network: Network) -> DataFrame:
-    """The earliest arrival per origin, stop and the routes of up to two rides; null where there is none."""
+    """Arrivals that include the earliest per origin, stop and the routes of up to two rides; null for no ride."""
     one_route, two_routes = [*TRAVELLER, "first_route"], [*TRAVELLER, "first_route", "second_route"]
     walked = first_labels(first_walks(origins, network), network.rules)
     rode = alightings(walked, network.calls, TRAVELLER).withColumnRenamed("route_no", "first_route")
@@ -130,7 +130,7 @@ def _arrivals_by_routes(origins: DataFrame, network: Network) -> DataFrame:
     # Whichever route is cut, one of the two earliest ways to a stop is left, so later ones never help.
     boarding = top_k(changed, _PAIR, ["arrival_sec", "first_route"], 2).drop("place")
     rode_again = alightings(boarding, network.calls, one_route).withColumnRenamed("route_no", "second_route")
-    options = earliest(rode_again, two_routes).unionByName(changed, allowMissingColumns=True)
+    options = rode_again.select("stop_no", *two_routes, "arrival_sec").unionByName(changed, allowMissingColumns=True)
     return options.unionByName(walked, allowMissingColumns=True)
 
 
