@@ -3,10 +3,12 @@
 import time
 from pathlib import Path
 
+from swimshed.dataset import Dataset
+from swimshed.jobs.routing import CatchmentStore, route_pools
 from swimshed.operators.spatial_join import candidate_pairs, touching
 from swimshed.plans.census import listed_tracts
 from swimshed.sources.schemas import SHAPE_TYPE
-from swimshed.workspace import job_stage, materialize, scratch_path
+from swimshed.workspace import job_stage, materialize, scratch_path, scratch_scope
 from tests import town
 from tests.shapes import box
 from tests.support import input_frame
@@ -45,3 +47,12 @@ def test_tracts_are_not_shuffled_to_find_their_metro(spark):
     with shuffled(spark) as moved:
         assert listed_tracts(tracts, counties, metros).count() == 200
     assert moved.most_rows < 200
+
+
+def test_routing_keeps_its_catchments_and_frees_its_working_tables(spark, town_dir, tmp_path):
+    data = Dataset(spark, town_dir)
+    store = CatchmentStore(spark, str(tmp_path / "store"), data.rules)
+    with scratch_scope(spark):
+        route_pools(data.metros, data.table("facilities"), data.feeds, store)
+        assert not list(Path(scratch_path(spark, "here").removeprefix("file:")).parent.rglob("walk-starts-*"))
+    assert store.read().count() == 3
