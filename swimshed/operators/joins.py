@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swimshed.workspace import materialize, reads_little, spread
+from swimshed.workspace import lookup_table, materialize, reads_little, spread
 
 _EMPTY_PREFIX_KEYS = 1024
 _ROWS_PER_SHARE = 64
@@ -54,6 +54,21 @@ def join_crowded(left: DataFrame, right: DataFrame, keys: Sequence[str], *, dens
     return copied.join(dealt, [*keys, "_share"]).drop("_share", "_shares")
 
 
+def thinned_by_number(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose whole-number `key` is among the `wanted` ones, and no others if that takes no shuffle of them.
+
+    The wanted keys become a bitmap, which for numbers that lie close together can be broadcast long after the keys
+    themselves cannot. Rows that are small enough to broadcast are left as they are.
+    """
+    if reads_little(rows):
+        return rows
+    word, bit = F.shiftright(key, 6).alias("_word"), f"shiftleft(1L, int({key} & 63))"
+    bitmap = lookup_table(wanted.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits")), "wanted-keys")
+    if not reads_little(bitmap):
+        return rows
+    return rows.select("*", word).join(bitmap, "_word").where(f"(_bits & {bit}) != 0").drop("_word", "_bits")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:
     """Join rows to a stored lookup table whose column `size` counts the rows of each key.
 

@@ -2,8 +2,8 @@
 
 The search adds one ride at a time, as in RAPTOR (Delling, Pajor and Werneck, 2012). Travellers are grouped by the
 district they start in. Equi-joins first follow one scout per district, who starts wherever and whenever any of them
-does, and so finds all that they can reach. Each group then gets just those calls and changes and is searched in one
-pass, so no traveller's labels are shuffled. Nothing is grouped by metro or feed.
+does, and so finds all that they can reach. Each group then gets just the trips that its scout boards, packed, and
+is searched in one pass, so no traveller's labels are shuffled. Nothing is grouped by metro or feed.
 
     labels   the traveller's key columns, deadline_sec, stop_no, arrival_sec
     calls    trip_no, stop_sequence, stop_no, arrival_sec, departure_sec
@@ -11,7 +11,8 @@ pass, so no traveller's labels are shuffled. Nothing is grouped by metro or feed
 
 If the starting labels have a `scenario`, counted from 0, they board only calls that list it in `scenarios`.
 If they have the `start_sec` of their first walk, journeys are recorded in `legs`. Starts, calls and changes must
-then also have the `feed_id` and `stop_id` they lead to, and calls their `trip_id`.
+then also have the `feed_id` and `stop_id` they lead to, and calls their `trip_id`. Such columns can be given once per
+trip or stop instead, which keeps them out of the shuffles of calls.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from swimshed.kernels.rides import Labels, Legs, Links, journeys, travel
 from swimshed.kernels.rings import nest
 from swimshed.operators.grid import CELL, in_own_cell
-from swimshed.operators.joins import join_crowded
+from swimshed.operators.joins import join_crowded, thinned_by_number
 from swimshed.operators.overlay import key_run_starts
 from swimshed.workspace import materialize, reads_little, spread
 
@@ -48,12 +49,20 @@ def with_stop_numbers(stops: DataFrame) -> DataFrame:
 
 
 def earliest_arrivals(
-    starts: DataFrame, calls: DataFrame, changes: DataFrame, traveller: Sequence[str], max_rides: int | None
+    starts: DataFrame,
+    calls: DataFrame,
+    changes: DataFrame,
+    traveller: Sequence[str],
+    max_rides: int | None,
+    *,
+    trips: DataFrame | None = None,
+    stops: DataFrame | None = None,
 ) -> DataFrame:
     """Each traveller's earliest `arrival_sec` at every stop in reach, and the fewest `rides` for it.
 
     One of the `changes` may follow each ride but the last allowed one. With `max_rides` None, the search
     goes on until another ride improves nothing. Stops should be numbered by `with_stop_numbers`.
+    `trips` hold further columns of the calls by `trip_no`, and `stops` the ids of each `stop_no`.
     """
     keys, group = [*traveller, "deadline_sec"], ["district", "salt"]
     district = F.shiftright(F.min("stop_no").over(Window.partitionBy(*keys)), _DISTRICT_SHIFT)
@@ -62,8 +71,9 @@ def earliest_arrivals(
     districts = placed.groupBy("district").agg(salts.alias("salts"), F.max("deadline_sec").alias("deadline_sec"))
     districts = materialize(districts, "districts")
     scouts = placed.groupBy("district", "stop_no").agg(F.min("arrival_sec").alias("arrival_sec"))
-    in_reach = _stops_in_reach(scouts.join(districts, "district"), calls, changes, ["district", "salts"], max_rides)
-    nearby = calls.unionByName(changes, allowMissingColumns=True).join(in_reach, "stop_no")
+    scout = ["district", "salts"]
+    boarded = _boarded_trips(scouts.join(districts, "district"), calls, changes, scout, max_rides)
+    nearby = _packed_timetables(boarded, calls, changes, scout, trips, stops)
     copies = nearby.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
     dealt = placed.join(districts.drop("deadline_sec"), "district")
     dealt = dealt.withColumn("salt", F.pmod(F.xxhash64(*keys), "salts")).drop("salts")
@@ -80,15 +90,7 @@ def alightings(labels: DataFrame, calls: DataFrame, traveller: Sequence[str]) ->
     A trip is boarded once, at the first call the traveller can catch, so the work is linear in its length.
     While the calls are small enough to broadcast, a traveller stays in one task and nothing is shuffled.
     """
-    waiting = labels.withColumnRenamed("arrival_sec", "ready_sec")
-    waiting = spread(waiting, *traveller) if reads_little(calls) else waiting
-    catchable = join_crowded(waiting, calls, ["stop_no"]).where("departure_sec BETWEEN ready_sec AND deadline_sec")
-    first_call = F.expr("min(stop_sequence) AS boarded_sequence")
-    boarded = catchable.groupBy("trip_no", *traveller, "deadline_sec").agg(first_call)
-    later_calls = boarded.join(calls, "trip_no").where(
-        "stop_sequence > boarded_sequence AND arrival_sec <= deadline_sec"
-    )
-    return later_calls.drop("boarded_sequence")
+    return _later_calls(_boardings(labels, calls, traveller), calls)
 
 
 def change_stops(labels: DataFrame, changes: DataFrame, traveller: Sequence[str]) -> DataFrame:
@@ -114,35 +116,102 @@ def reversed_in_time(calls: DataFrame) -> DataFrame:
     )
 
 
-def _stops_in_reach(
+def _boardings(labels: DataFrame, calls: DataFrame, traveller: Sequence[str]) -> DataFrame:
+    """The first call, as `boarded_sequence`, at which each traveller can catch each trip."""
+    waiting = labels.withColumnRenamed("arrival_sec", "ready_sec")
+    waiting = spread(waiting, *traveller) if reads_little(calls) else waiting
+    catchable = join_crowded(waiting, calls, ["stop_no"]).where("departure_sec BETWEEN ready_sec AND deadline_sec")
+    first_call = F.expr("min(stop_sequence) AS boarded_sequence")
+    return catchable.groupBy("trip_no", *traveller, "deadline_sec").agg(first_call)
+
+
+def _later_calls(boarded: DataFrame, calls: DataFrame) -> DataFrame:
+    later = boarded.join(calls, "trip_no").where("stop_sequence > boarded_sequence AND arrival_sec <= deadline_sec")
+    return later.drop("boarded_sequence")
+
+
+def _boarded_trips(
     starts: DataFrame, calls: DataFrame, changes: DataFrame, scout: Sequence[str], max_rides: int | None
 ) -> DataFrame:
-    found = frontier = starts
-    for rides in count(1):
-        arrivals = alightings(frontier, calls, scout).select(*starts.columns)
-        if rides == max_rides:
-            found = found.unionByName(arrivals)
-            break
-        improved = _improvements(change_stops(earliest(arrivals, scout), changes, scout), found, scout)
-        frontier = materialize(improved, "improved-stops")
-        if max_rides is None and frontier.isEmpty():
-            break
-        found = found.unionByName(frontier)
-    return found.select(*scout, "stop_no").distinct()
+    """The `_boardings` of all rides. Each ride shuffles only the calls of stops and trips that the last improved."""
 
+    def boardings(labels: DataFrame) -> DataFrame:
+        return _boardings(labels, thinned_by_number(calls, labels, "stop_no"), scout)
 
-def _improvements(labels: DataFrame, found: DataFrame, traveller: Sequence[str]) -> DataFrame:
-    """Labels that beat all found so far; only those can lead anywhere new."""
-    keys = [*traveller, "stop_no"]
-    known = found.selectExpr(*(f"{name} AS known_{name}" for name in (*keys, "arrival_sec")))
+    found = starts
+    boarded = riding = materialize(boardings(starts), "boarded-trips")
+    for rides in count(1):
+        if rides == max_rides or (max_rides is None and riding.isEmpty()):
+            break
+        arrivals = earliest(_later_calls(riding, thinned_by_number(calls, riding, "trip_no")), scout)
+        arrivals = arrivals if reads_little(changes) else materialize(arrivals, "alightings")
+        walked = change_stops(arrivals, thinned_by_number(changes, arrivals, "stop_no"), scout)
+        frontier = materialize(_improvements(walked, found, [*scout, "stop_no"], "arrival_sec"), "improved-stops")
+        earlier = _improvements(boardings(frontier), boarded, [*scout, "trip_no"], "boarded_sequence")
+        riding = materialize(earlier, "boarded-trips")
+        found, boarded = found.unionByName(frontier), boarded.unionByName(riding)
+    return boarded
+
+
+def _improvements(offers: DataFrame, found: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Offers with a lower value than all found so far; only those can lead anywhere new."""
+    known = found.selectExpr(*(f"{name} AS known_{name}" for name in (*keys, value)))
     same_place = " AND ".join(f"{key} = known_{key}" for key in keys)
-    return labels.join(known, F.expr(f"{same_place} AND known_arrival_sec <= arrival_sec"), "left_anti")
+    return offers.join(known, F.expr(f"{same_place} AND known_{value} <= {value}"), "left_anti")
 
 
-def _search(starts: pa.Table, nearby: pa.Table, keys: list[str], max_rides: int | None) -> pa.Table:
+def _packed_timetables(
+    boarded: DataFrame,
+    calls: DataFrame,
+    changes: DataFrame,
+    scout: Sequence[str],
+    trips: DataFrame | None,
+    stops: DataFrame | None,
+) -> DataFrame:
+    """Per scout: a row of `calls` per boarded trip, one of `changes` per stop of those, and one per named stop."""
+    first = boarded.groupBy("trip_no", *scout, "deadline_sec").agg(F.min("boarded_sequence").alias("first_sequence"))
+    usable = first.join(thinned_by_number(calls, boarded, "trip_no"), "trip_no").where(
+        "stop_sequence >= first_sequence AND least(arrival_sec, departure_sec) <= deadline_sec"
+    )
+    rides = _packed(usable, ["trip_no", *scout], calls.drop("trip_no").columns, "calls")
+    rides = materialize(rides if trips is None else rides.join(trips, "trip_no", "left"), "rides")
+    served = rides.selectExpr("explode(calls.stop_no) AS stop_no", *scout).distinct()
+    walks = _packed(served.join(changes, "stop_no"), ["stop_no", *scout], changes.drop("stop_no").columns, "changes")
+    if stops is not None:
+        walks = materialize(walks, "walks")
+        ends = served.unionByName(walks.selectExpr("explode(changes.to_stop_no) AS stop_no", *scout)).distinct()
+        walks = walks.unionByName(ends.join(stops, "stop_no"), allowMissingColumns=True)
+    return rides.unionByName(walks, allowMissingColumns=True)
+
+
+def _packed(rows: DataFrame, keys: Sequence[str], values: Sequence[str], name: str) -> DataFrame:
+    """One row per key, with a struct that has an array per value."""
+    grouped = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*values))).alias(name))
+    return grouped.withColumn(name, F.struct(*(F.col(name)[value].alias(value) for value in values)))
+
+
+def _unpacked(timetable: pa.Table) -> pa.Table:
+    """A row per call and change of one scout's `_packed_timetables`."""
+    plain, parts = timetable.drop_columns(["calls", "changes"]), []
+    for name in ("calls", "changes"):
+        filled = timetable[name].is_valid()
+        arrays = timetable[name].filter(filled).combine_chunks()
+        shared = plain.filter(filled).take(pc.list_parent_indices(arrays.field(0)))
+        own = {field.name: arrays.field(field.name).flatten() for field in arrays.type}
+        parts.append(pa.table(dict(zip(shared.column_names, shared.columns)) | own))
+    legs = pa.concat_tables(parts, promote_options="permissive")
+    stops = plain.filter(pc.and_(timetable["calls"].is_null(), timetable["changes"].is_null()))
+    if stops.num_rows:
+        ends = stops.take(pc.index_in(pc.coalesce(legs["to_stop_no"], legs["stop_no"]), stops["stop_no"]))
+        for name in ("feed_id", "stop_id"):
+            legs = legs.drop_columns(name).append_column(name, ends[name])
+    return legs
+
+
+def _search(starts: pa.Table, timetable: pa.Table, keys: list[str], max_rides: int | None) -> pa.Table:
     """Number one group's travellers and stops, search, and name them again."""
     starts = _sorted(starts, [*keys, "stop_no"])
-    nearby = _sorted(nearby, ["trip_no", "stop_sequence", "stop_no", "to_stop_no"])
+    nearby = _sorted(_unpacked(timetable), ["trip_no", "stop_sequence", "stop_no", "to_stop_no"])
     first_rows = key_run_starts(starts.select(keys))
     who = np.searchsorted(first_rows, np.arange(starts.num_rows), "right") - 1
     ends = starts["stop_no"], nearby["stop_no"], nearby["to_stop_no"].fill_null(nearby["stop_no"])

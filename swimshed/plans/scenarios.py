@@ -48,11 +48,11 @@ def by_day(origins: DataFrame, feeds: Feeds, rules: TravelRules, first: date, la
     """The number of stops reached and the mean time to them, for each origin and service date."""
     network = build_network(feeds, rules, days=(first, last))
     days = f"transform(service_dates, day -> datediff(day, DATE '{first}')) AS scenarios"
-    network = _with_trip_facts(network, network.trips.selectExpr("trip_no", days))
+    trips = network.trips.selectExpr("trip_no", days)
     day = F.expr(f"explode(sequence(DATE '{first}', DATE '{last}')) AS service_date")
     walks = first_walks(origins, network, ORIGIN).select("*", day)
     starts = first_labels(walks.withColumn("scenario", F.datediff("service_date", F.lit(first))), rules)
-    return _summary(origins.select(*ORIGIN, day), _search(starts, network, "service_date"), network)
+    return _summary(origins.select(*ORIGIN, day), _search(starts, network, "service_date", trips), network)
 
 
 def week_of(day: date) -> tuple[date, date]:
@@ -143,8 +143,9 @@ def _earliest_without(route: str) -> Column:
     return F.expr(f"min(if(first_route <=> {route} OR second_route <=> {route}, NULL, arrival_sec))")
 
 
-def _search(starts: DataFrame, network: Network, scenario: str) -> DataFrame:
-    return earliest_arrivals(starts, network.calls, network.changes, [*ORIGIN, scenario], network.rules.max_rides)
+def _search(starts: DataFrame, network: Network, scenario: str, trips: DataFrame | None = None) -> DataFrame:
+    traveller = [*ORIGIN, scenario]
+    return earliest_arrivals(starts, network.calls, network.changes, traveller, network.rules.max_rides, trips=trips)
 
 
 def _summary(searches: DataFrame, reached: DataFrame, network: Network) -> DataFrame:

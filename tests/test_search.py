@@ -56,3 +56,24 @@ def test_a_search_across_districts_equals_trying_every_ride(spark, max_rides):
         max_rides,
     )
     assert tuples(found, "who", "stop_no", "arrival_sec", "rides") == sorted(key + best[key] for key in best)
+
+
+def chained_lines(spark, lines, trips):
+    """Lines of 20 stops, each starting where the one before it ends, and one traveller at the very first stop."""
+    numbered = spark.range(lines * trips * 20).selectExpr(
+        "id div 20 AS trip_no", "int(id % 20) AS stop_sequence", f"id div {20 * trips} * 19 + id % 20 AS stop_no"
+    )
+    calls = numbered.selectExpr("*", "int(stop_no) AS arrival_sec", "int(stop_no) AS departure_sec")
+    changes = spark.range(19 * lines + 1).selectExpr("id AS stop_no", "id AS to_stop_no", "0 AS walk_sec")
+    return spark.sql("SELECT 0 AS who, 0L AS stop_no, 0 AS arrival_sec, 50 AS deadline_sec"), calls, changes
+
+
+def test_scenarios_are_searched_without_shuffling_the_calls_out_of_reach(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "50k")
+    starts, calls, changes = chained_lines(spark, 50, 10)
+    both = starts.selectExpr("*", "explode(array(0, 1)) AS scenario")
+    trips = spark.range(500).selectExpr("id AS trip_no", "if(id < 10, array(0, 1), array(0)) AS scenarios")
+    with shuffled(spark) as moved:
+        found = tuples(earliest_arrivals(both, calls, changes, ["scenario"], 2, trips=trips), "scenario", "stop_no")
+    assert found == [(scenario, stop) for scenario, stops in enumerate([39, 20]) for stop in range(stops)]
+    assert moved.most_rows < 1000
\ No newline at end of file
