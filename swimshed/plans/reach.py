@@ -75,14 +75,14 @@ def itineraries(origins: DataFrame, network: Network) -> DataFrame:
     """Like `reached_stops`, with the `legs` of one journey that achieves each arrival."""
     rules, names = network.rules, network.stops.select("stop_no", *STOP)
     starts = first_labels(first_walks_of_search(origins, network), rules).join(names, "stop_no")
-    calls = network.calls.join(names, "stop_no").join(network.trips.select("trip_no", "trip_id"), "trip_no")
-    changes = network.changes.join(names.withColumnRenamed("stop_no", "to_stop_no"), "to_stop_no")
     arrivals = earliest_arrivals(
         starts.withColumn("start_sec", F.lit(rules.depart_sec)),
-        lookup_table(calls.drop("metro_key"), "named-calls"),
-        lookup_table(changes.drop("metro_key"), "named-changes"),
+        network.calls,
+        network.changes,
         ORIGIN,
         rules.max_rides,
+        trips=network.trips.select("trip_no", "trip_id"),
+        stops=names.drop("metro_key"),
     )
     # The last leg names the stop, which spares the journeys a join.
     ends = (f"element_at(legs, -1).{name} AS {name}" for name in ("feed_id", "stop_id"))

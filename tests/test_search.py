@@ -76,4 +76,16 @@ def test_scenarios_are_searched_without_shuffling_the_calls_out_of_reach(spark,
     with shuffled(spark) as moved:
         found = tuples(earliest_arrivals(both, calls, changes, ["scenario"], 2, trips=trips), "scenario", "stop_no")
     assert found == [(scenario, stop) for scenario, stops in enumerate([39, 20]) for stop in range(stops)]
-    assert moved.most_rows < 1000
\ No newline at end of file
+    assert moved.most_rows < 1000
+
+def test_legs_are_named_from_the_tables_of_trips_and_stops(spark):
+    starts, calls, changes = chained_lines(spark, 2, 1)
+    stops = spark.range(39).selectExpr("id AS stop_no", "'f' AS feed_id", "'s' || id AS stop_id")
+    trips = spark.range(2).selectExpr("id AS trip_no", "'t' || id AS trip_id")
+    named = starts.join(stops, "stop_no").selectExpr("*", "0 AS start_sec")
+    found = earliest_arrivals(named, calls, changes, ["who"], 2, trips=trips, stops=stops)
+    assert list(map(tuple, found.where("stop_no = 25").first().legs)) == [
+        ("walk", "f", "s0", None, 0, 0),
+        ("ride", "f", "s19", "t0", 0, 19),
+        ("ride", "f", "s25", "t1", 19, 25),
+    ]
\ No newline at end of file
