@@ -88,4 +88,11 @@ def test_legs_are_named_from_the_tables_of_trips_and_stops(spark):
         ("walk", "f", "s0", None, 0, 0),
         ("ride", "f", "s19", "t0", 0, 19),
         ("ride", "f", "s25", "t1", 19, 25),
-    ]
\ No newline at end of file
+    ]
+
+def test_further_rides_do_not_shuffle_the_whole_timetable_again(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "50k")
+    with shuffled(spark) as moved:
+        found = tuples(earliest_arrivals(*chained_lines(spark, 50, 10), ["who"], None), "stop_no", "rides")
+    assert found == [(stop, (stop + 18) // 19) for stop in range(51)]
+    assert moved.most_rows < 1000
