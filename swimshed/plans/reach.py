@@ -113,13 +113,15 @@ def with_catchment(origins: DataFrame, centres: DataFrame, shapes: DataFrame) ->
 def travel_times(origins: DataFrame, network: Network, tracts: DataFrame) -> DataFrame:
     """Door-to-door `travel_sec` from each origin to each tract centre in reach, in any metro."""
     rules = network.rules
-    centres = last_walk_starts(origins, first_walks_of_search(origins, network), network)
-    # A start is shuffled once for each cell it reaches, so cells are wider than most walks and radii do not travel.
-    cell_m = rules.budget_sec * rules.walk_m_per_sec * 4 / 3
-    radius_m = f"{float(rules.walk_m_per_sec)}D * ({rules.deadline_sec} - arrival_sec) + 1"
+    starts = materialize(_visited_places(origins, network), "visited-places")
+    radius_m = rules.budget_sec * rules.walk_m_per_sec + 1
     targets = lookup_table(at_centroids(tracts, "geoid"), "tract-centres")
-    walks = within_distance(centres, targets, radius_m, cell_m).withColumn(
-        "travel_sec", F.expr(f"arrival_sec - {rules.depart_sec}") + walk_seconds("distance_m", rules.walk_m_per_sec)
+    walks = (
+        within_distance(targets, starts, radius_m, 2 * radius_m, dense=True)
+        .withColumn("walk_sec", walk_seconds("distance_m", rules.walk_m_per_sec))
+        .where(f"first_sec + walk_sec <= {rules.deadline_sec}")
+        .selectExpr("metro_key", "geoid", "is_origin", "walk_sec", "inline(arrays_zip(facility_id, arrival_sec))")
+        .withColumn("travel_sec", F.expr(f"arrival_sec - {rules.depart_sec} + walk_sec"))
     )
     return walks.where(f"travel_sec <= {rules.budget_sec}").groupBy(*ORIGIN, "geoid").agg(
         F.min("travel_sec").alias("travel_sec"),
@@ -170,3 +172,16 @@ def population_near_service(tracts: DataFrame, metros: DataFrame, network: Netwo
     shares = metro_totals(tracts, metros).join(near, "metro_key", "left").fillna(0)
     share = percent("population_near", "population").alias("population_pct")
     return shares.select("metro_key", "tracts_near", "population_near", share)
+
+
+def _visited_places(origins: DataFrame, network: Network) -> DataFrame:
+    """Each origin and each stop reached, once, with arrays of who gets there when, and the `first_sec` of those.
+
+    A last walk is thus shuffled and measured once per stop, however many origins reach it.
+    """
+    place = ["metro_key", "lon", "lat"]
+    visits = F.expr("sort_array(collect_list(struct(facility_id, arrival_sec))) AS visits")
+    stops = search(first_walks_of_search(origins, network), network).groupBy("stop_no", *place).agg(visits)
+    at_stops = stops.selectExpr(*place, "visits.facility_id", "visits.arrival_sec", "false AS is_origin")
+    at_origins = origins.selectExpr(*place, "array(facility_id)", f"array({network.rules.depart_sec})", "true")
+    return at_stops.union(at_origins).withColumn("first_sec", F.array_min("arrival_sec"))
