@@ -11,7 +11,7 @@ from swimshed.functions.gtfs import calendar_date
 from swimshed.plans.trips import sound_stretches
 from swimshed.sources.gtfs import Feeds
 from swimshed.sources.schemas import SERVICE, STOP, TRIP, WEEKDAYS
-from swimshed.workspace import lookup_table
+from swimshed.workspace import lookup_table, spread
 
 # The GTFS exception types.
 _DAY_ADDED, _DAY_REMOVED = 1, 2
@@ -79,9 +79,11 @@ def headways(calls: DataFrame, evening_start_sec: int, evening_end_sec: int) ->
     """How often each route leaves each stop in each direction, and the gaps between departures.
 
     Departures are counted per second first, which bounds the window and the median at the busiest stop.
+    One shuffle by line serves the count, the window and the summary.
     """
     line = [*reversed(STOP), "route_id", "direction_id"]
-    seconds = calls.where("stop_sequence < last_sequence").groupBy(*line, "departure_sec").count()
+    departures = calls.where("stop_sequence < last_sequence").select(*line, "departure_sec")
+    seconds = spread(departures, *line).groupBy(*line, "departure_sec").count()
     previous = F.lag("departure_sec").over(Window.partitionBy(*line).orderBy("departure_sec"))
     gaps = (
         seconds.withColumn("gap", F.col("departure_sec") - previous)

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from swimshed.plans import audits, timetable
+from swimshed.workspace import materialize
 from tests.support import tuples
 from tests.test_routing import DAY, feeds_of
 from tests.traffic import shuffled
@@ -63,3 +64,14 @@ def test_the_inventory_shuffles_trips_and_not_calls(spark, long_feeds):
 def test_the_inventory_counts_scattered_copies_once(scrambled_feeds):
     files = tuples(audits.feed_inventory(scrambled_feeds), "file_name", "row_count", "distinct_rows", "filled_values")
     assert ("stop_times.txt", 182, 92, 908) in files
+
+
+def test_headways_shuffle_the_departures_once(spark):
+    line = "'m' AS metro_key", "'f' AS feed_id", "string(id % 4) AS stop_id", "'r' AS route_id", "0 AS direction_id"
+    calls = materialize(spark.range(40_000).selectExpr(*line, "int(id) AS departure_sec"), "calls")
+    with shuffled(spark) as once:
+        calls.repartition(8, "stop_id").write.format("noop").mode("append").save()
+    with shuffled(spark) as moved:
+        gaps = timetable.headways(calls.selectExpr("*", "0 AS stop_sequence", "1 AS last_sequence"), 0, 0)
+        assert tuples(gaps, "departures", "median_gap_sec") == [(10_000, 4)] * 4
+    assert moved.bytes < 1.3 * once.bytes
