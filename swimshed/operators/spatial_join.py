@@ -21,7 +21,7 @@ from swimshed.operators.joins import join_crowded
 from swimshed.operators.overlay import small_slices, split_polygons
 from swimshed.operators.tiling import short_polygons
 from swimshed.sources.tables import write_table
-from swimshed.workspace import reads_little, scratch_path, spread
+from swimshed.workspace import lookup_table, reads_little, scratch_path, spread
 
 CELL_DEG = 0.1
 
@@ -37,9 +37,11 @@ class ShapeIndex:
         self._cells = write_table(cells, scratch_path(shapes.sparkSession, "shape-index"), ["region"])
 
     def candidates(self, left: DataFrame) -> DataFrame:
-        """Like `candidate_pairs`, but reads only the regions that the left shapes reach."""
-        reached = _in_cells(split_polygons(left.select("shape")), CELL_DEG).selectExpr(_REGION).distinct()
-        nearby = self._cells.where(F.col("region").isin([region for (region,) in reached.collect()])).drop("region")
+        """Like `candidate_pairs`, but reads only the regions and shuffles only the cells that left shapes reach."""
+        cells = _reached_cells(left)
+        regions = [region for (region,) in cells.selectExpr(_REGION).distinct().collect()]
+        nearby = self._cells.where(F.col("region").isin(regions)).drop("region")
+        nearby = nearby.join(cells, cells.columns, "left_semi") if reads_little(cells) else nearby
         return _spread_pairs(_join_cells(_in_cells(short_polygons(left), CELL_DEG), nearby, (), CELL_DEG))
 
 
@@ -123,6 +125,11 @@ def _join_cells(left: DataFrame, right: DataFrame, on: Sequence[str], cell_deg:
     """).drop("cell_x", "cell_y", *BOX, *(theirs[name] for name in BOX))
 
 
+def _reached_cells(shapes: DataFrame) -> DataFrame:
+    cells = _in_cells(split_polygons(shapes.select("shape")), CELL_DEG)
+    return lookup_table(cells.select("cell_x", "cell_y").distinct(), "reached-cells")
+
+
 def _spread_pairs(pairs: DataFrame) -> DataFrame:
     """Deal out the pairs of small tables, which few tasks make. A large join has dealt out its own already."""
     return spread(pairs, *pairs.drop("shape", "other_shape").columns) if reads_little(pairs) else pairs

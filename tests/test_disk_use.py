@@ -5,13 +5,13 @@ from pathlib import Path
 
 from swimshed.dataset import Dataset
 from swimshed.jobs.routing import CatchmentStore, route_pools
-from swimshed.operators.spatial_join import candidate_pairs, touching
+from swimshed.operators.spatial_join import ShapeIndex, candidate_pairs, touching
 from swimshed.plans.census import listed_tracts
 from swimshed.sources.schemas import SHAPE_TYPE
 from swimshed.workspace import job_stage, materialize, scratch_path, scratch_scope
 from tests import town
 from tests.shapes import box
-from tests.support import input_frame
+from tests.support import input_frame, tuples
 from tests.traffic import shuffled
 
 
@@ -56,3 +56,14 @@ def test_routing_keeps_its_catchments_and_frees_its_working_tables(spark, town_d
         route_pools(data.metros, data.table("facilities"), data.feeds, store)
         assert not list(Path(scratch_path(spark, "here").removeprefix("file:")).parent.rglob("walk-starts-*"))
     assert store.read().count() == 3
+
+
+def test_a_shape_index_shuffles_only_the_cells_asked_for(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "5k")
+    corners = [(0.01 + x / 10, 0.01 + y / 10) for x in range(30) for y in range(30)]
+    rows = [(number, [[box(x, y, x + 0.05, y + 0.05)]]) for number, (x, y) in enumerate(corners)]
+    index = ShapeIndex(spark.createDataFrame(rows, f"tract int, shape {SHAPE_TYPE}"))
+    with shuffled(spark) as moved:
+        pairs = index.candidates(spark.createDataFrame(rows[:1], f"catchment int, shape {SHAPE_TYPE}"))
+        assert tuples(touching(pairs)) == [(0, 0)]
+    assert moved.most_rows < 100
\ No newline at end of file
