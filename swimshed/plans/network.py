@@ -93,13 +93,14 @@ def build_network(
     start, end = seconds or (rules.depart_sec, rules.deadline_sec)
     in_span = may_lie_between("arrival_time", start, end) | may_lie_between("departure_time", start, end)
     under_way = feeds.stop_times.where(in_span).select(*TRIP).distinct()
-    running = running_trips(feeds, *(days or (rules.service_date, rules.service_date)))
-    trips, stops, stop_times = side_by_side(
-        spark,
-        lambda: numbered(running.join(under_way, TRIP, "left_semi"), "trip_no"),
-        lambda: lookup_table(with_stop_numbers(located_stops(feeds.stops)), "stops"),
-        lambda: at_known_stops(feeds.stop_times, located_stops(feeds.stops)),
-    )
+    timely = feeds._replace(trips=feeds.trips.join(under_way, TRIP, "left_semi"))
+    running = running_trips(timely, *(days or (rules.service_date, rules.service_date)))
+
+    def stops_and_their_calls() -> tuple[DataFrame, DataFrame]:
+        stops = lookup_table(with_stop_numbers(located_stops(feeds.stops)), "stops")
+        return stops, at_known_stops(feeds.stop_times, stops)
+
+    trips, (stops, stop_times) = side_by_side(spark, lambda: numbered(running, "trip_no"), stops_and_their_calls)
     packed = sound_stretches(_thinned_to(stop_times, trips), trips.select(*TRIP, "trip_no"))
     calls = packed.selectExpr(*FEED, "trip_no", "inline(timed)")
     calls = calls.where(f"departure_sec >= {start} AND arrival_sec <= {end}").join(stops, STOP)
