@@ -73,10 +73,10 @@ def bus_only(origins: DataFrame, network: Network, routes: DataFrame) -> DataFra
     """Each origin's reach on all modes and on buses alone, and the delay that buses alone cause."""
     buses = routes.where(f"route_type = {BUS_ROUTE_TYPE}").selectExpr(*ROUTE, "true AS is_bus").distinct()
     modes = network.trips.join(buses, ROUTE, "left")
-    network = _with_trip_facts(network, modes.selectExpr("trip_no", "if(is_bus, array(0, 1), array(0)) AS scenarios"))
+    trips = modes.selectExpr("trip_no", "if(is_bus, array(0, 1), array(0)) AS scenarios")
     both = "posexplode(array(false, true)) AS (scenario, by_bus)"
     walks = first_walks(origins, network, ORIGIN).selectExpr("*", both)
-    reached = _search(first_labels(walks, network.rules), network, "by_bus")
+    reached = _search(first_labels(walks, network.rules), network, "by_bus", trips)
     delay = F.expr("min(if(by_bus, arrival_sec, NULL)) - min(arrival_sec) AS delay_sec")
     counts = reached.groupBy("stop_no", *ORIGIN).agg(delay).groupBy(*ORIGIN).agg(
         F.count("*").alias("stop_count"),
