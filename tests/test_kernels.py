@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from swimshed.kernels.discs import draw_discs
+from swimshed.kernels.discs import draw_discs, outline_discs
 from swimshed.kernels.overlay import covered, intersect, into_polygons
 from swimshed.kernels.rings import ARROW_SHAPE, Rings
 from tests import shapes
@@ -114,3 +114,21 @@ def test_trimmed_discs_have_the_union_of_whole_ones(latitude, sides):
     areas = [covered(rings._replace(row=0 * rings.row))[0].areas().sum() for rings in (trimmed, whole)]
     assert len(trimmed.points) < len(whole.points) == 60 * sides
     assert areas[0] == pytest.approx(areas[1], rel=1e-12)
+
+
+@pytest.mark.parametrize("latitude, sides", [(0, 32), (-79, 32), (45, 8), (10, 4)])
+def test_discs_are_outlined_without_an_overlay(latitude, sides):
+    random = np.random.default_rng(3)
+    centre = np.tile(random.normal(20, 0.04, 60) + 1j * random.normal(latitude, 0.04, 60), 2)
+    radius = np.tile(random.uniform(0.001, 0.02, 60), 2)
+    outline, whole = outline_discs(centre, radius, np.array([0]), sides), draw_discs(centre, radius, range(120), sides)
+    (union,) = covered(whole._replace(row=0 * whole.row))
+    assert not outline.row.any() and len(outline.points) == len(union.points)
+    assert np.sort(outline.areas()) == pytest.approx(np.sort(union.areas()), rel=1e-9)
+
+
+@pytest.mark.parametrize("step", [0.02, 1e-13])
+def test_discs_that_touch_or_nearly_coincide_are_left_to_an_overlay(step):
+    centre, radius, starts = 20 + 0j + step * np.arange(50), np.full(50, 0.01), np.array([0])
+    outlined, drawn = (draw(centre, radius, starts, 32) for draw in (outline_discs, draw_discs))
+    assert all(np.array_equal(*arrays) for arrays in zip(outlined, drawn))
