@@ -21,6 +21,7 @@ Result = TypeVar("Result")
 
 _MAX_BROADCAST_ROWS = 3_000_000
 _FILES_PER_CORE = 16
+_LARGE_FILES_PER_CORE = 0.5
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -116,9 +117,15 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def spread_if_few_files(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a table that has too few files to even out the work over all cores; a larger one is not shuffled."""
-    enough = _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or len(rows._jdf.inputFiles()) >= enough else spread(rows, key)
+    """Spread a table that has too few files to even out the work over all cores.
+
+    One that is too large to broadcast is shuffled only if it would leave most cores idle.
+    """
+    if rows.isStreaming:
+        return rows
+    per_core = _FILES_PER_CORE if reads_little(rows) else _LARGE_FILES_PER_CORE
+    enough = per_core * rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows._jdf.inputFiles()) >= enough else spread(rows, key)
 
 
 def _task_count(spark: SparkSession) -> int:

@@ -8,7 +8,7 @@ from swimshed.jobs.routing import CatchmentStore, route_pools
 from swimshed.operators.spatial_join import ShapeIndex, candidate_pairs, touching
 from swimshed.plans.census import listed_tracts
 from swimshed.sources.schemas import SHAPE_TYPE
-from swimshed.workspace import job_stage, materialize, scratch_path, scratch_scope
+from swimshed.workspace import job_stage, materialize, scratch_path, scratch_scope, spread_if_few_files
 from tests import town
 from tests.shapes import box
 from tests.support import input_frame, tuples
@@ -66,4 +66,11 @@ def test_a_shape_index_shuffles_only_the_cells_asked_for(spark, configure):
     with shuffled(spark) as moved:
         pairs = index.candidates(spark.createDataFrame(rows[:1], f"catchment int, shape {SHAPE_TYPE}"))
         assert tuples(touching(pairs)) == [(0, 0)]
-    assert moved.most_rows < 100
\ No newline at end of file
+    assert moved.most_rows < 100
+
+def test_a_large_table_with_a_file_per_core_is_not_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    table = materialize(spark.range(0, 100_000, 1, spark.sparkContext.defaultParallelism), "numbers")
+    with shuffled(spark) as moved:
+        spread_if_few_files(table, "id").write.format("noop").mode("append").save()
+    assert moved.bytes == 0
