@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swimshed.workspace import lookup_table, materialize, reads_little, spread
+from swimshed.workspace import broadcast_room, lookup_table, materialize, reads_little, spread
 
 _EMPTY_PREFIX_KEYS = 1024
 _ROWS_PER_SHARE = 64
 _MAX_HOT_KEYS = 1000
 _ROWS_PER_SALT = 500
+_FILTER_ROW_BYTES = 16
+_KEYS_PER_WORD = 2
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -69,6 +71,24 @@ def thinned_by_number(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame
     return rows.select("*", word).join(bitmap, "_word").where(f"(_bits & {bit}) != 0").drop("_word", "_bits")
 
 
+def thinned_by_hash(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are among the stored `wanted` ones, and few others. The rows are not shuffled.
+
+    Keys that are too many to broadcast become a Bloom filter, with three bits of one word each. It never outgrows
+    the broadcast limit; more keys only let more other rows pass. Both sides' keys must have the same types.
+    """
+    if reads_little(wanted):
+        return rows.join(wanted, list(keys), "left_semi")
+    words = min(wanted.count() // _KEYS_PER_WORD + 1, broadcast_room(rows.sparkSession, _FILTER_ROW_BYTES))
+    if not words:
+        return rows
+    digest, word = F.xxhash64(*keys).alias("_digest"), F.pmod(F.shiftright("_digest", 18), words).alias("_word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_digest, {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = wanted.select(digest).groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.select("*", digest).select("*", word).join(F.broadcast(bloom), "_word")
+    return probed.where(f"(~_bits & ({bits})) = 0").drop("_digest", "_word", "_bits")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:
     """Join rows to a stored lookup table whose column `size` counts the rows of each key.
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from swimshed.functions.gtfs import may_lie_between
 from swimshed.functions.sphere import walk_seconds
-from swimshed.operators.joins import salted_join
+from swimshed.operators.joins import salted_join, thinned_by_hash
 from swimshed.operators.proximity import chained_groups, within_distance
 from swimshed.operators.routing import with_stop_numbers
 from swimshed.plans.timetable import at_known_stops, located_stops, running_trips
 from swimshed.plans.trips import sound_stretches
 from swimshed.sources.gtfs import Feeds
 from swimshed.sources.schemas import FEED, STOP, TRIP
-from swimshed.workspace import lookup_table, materialize, numbered, reads_little, side_by_side
+from swimshed.workspace import lookup_table, materialize, numbered, side_by_side
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,7 @@ def build_network(
 ) -> Network:
     """Prepare routing for the rules' day and time, or for a wider span of seconds or days.
 
-    Trips that are not under way in the span are set aside; before their calls are parsed, if that takes no shuffle.
+    Trips that are not under way in the span are set aside, most of them before their calls are parsed or shuffled.
     """
     spark = feeds.stops.sparkSession
     start, end = seconds or (rules.depart_sec, rules.deadline_sec)
@@ -101,7 +101,7 @@ def build_network(
         return stops, at_known_stops(feeds.stop_times, stops)
 
     trips, (stops, stop_times) = side_by_side(spark, lambda: numbered(running, "trip_no"), stops_and_their_calls)
-    packed = sound_stretches(_thinned_to(stop_times, trips), trips.select(*TRIP, "trip_no"))
+    packed = sound_stretches(thinned_by_hash(stop_times, trips, TRIP), trips.select(*TRIP, "trip_no"))
     calls = packed.selectExpr(*FEED, "trip_no", "inline(timed)")
     calls = calls.where(f"departure_sec >= {start} AND arrival_sec <= {end}").join(stops, STOP)
     calls = calls.select("trip_no", "stop_sequence", "stop_no", "arrival_sec", "departure_sec")
@@ -130,17 +130,6 @@ def stop_groups(stops: DataFrame, rules: TravelRules) -> DataFrame:
     return named.drop("component")
 
 
-def _thinned_to(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
-    """All calls of the trips, without those of other trips that can be told apart with no shuffle."""
-    if reads_little(trips):
-        return stop_times.join(trips, TRIP, "left_semi")
-    digest = F.hash(*TRIP).alias("digest")
-    digests = lookup_table(trips.select(digest), "trip-digests")
-    if reads_little(digests):
-        return stop_times.select("*", digest).join(digests, "digest", "left_semi").drop("digest")
-    return stop_times
-
-
 def _short_walks(starts: DataFrame, stops: DataFrame, rules: TravelRules) -> DataFrame:
     """From each starting stop to each stop of its metro within a change's walk, itself included."""
     targets = stops.withColumnsRenamed({name: f"to_{name}" for name in ("feed_id", "stop_id", "stop_no")})

@@ -95,6 +95,11 @@ def reads_little(rows: DataFrame) -> bool:
     return sum(sizes) <= _broadcast_limit(rows.sparkSession)
 
 
+def broadcast_room(spark: SparkSession, row_bytes: int) -> int:
+    """How many rows of a fixed size `spark.sql.autoBroadcastJoinThreshold` allows."""
+    return min(max(_broadcast_limit(spark), 0) // row_bytes, _MAX_BROADCAST_ROWS)
+
+
 def numbered(rows: DataFrame, column: str) -> DataFrame:
     """A lookup table of the rows, each with a unique number. Being stored, the numbers cannot change."""
     return lookup_table(rows.withColumn(column, F.monotonically_increasing_id()), column)
