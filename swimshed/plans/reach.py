@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from swimshed.functions.estimates import percent, total
 from swimshed.functions.sphere import walk_seconds
 from swimshed.operators.discs import union_of_discs
+from swimshed.operators.packing import packed_pieces
 from swimshed.operators.proximity import near_any, within_distance
 from swimshed.operators.routing import earliest_arrivals
 from swimshed.plans.census import at_centroids, group_sums, metro_totals
@@ -61,9 +62,7 @@ def first_labels(walks: DataFrame, rules: TravelRules, depart: int | str | None
 
 def search(walks: DataFrame, network: Network) -> DataFrame:
     """The earliest arrival and its rides at each stop in reach of the first walks, with the stop's columns."""
-    rules = network.rules
-    arrivals = earliest_arrivals(first_labels(walks, rules), network.calls, network.changes, TRAVELLER, rules.max_rides)
-    return arrivals.join(network.stops, "stop_no")
+    return _arrivals(walks, network).join(network.stops, "stop_no")
 
 
 def reached_stops(origins: DataFrame, network: Network) -> DataFrame:
@@ -113,11 +112,12 @@ def with_catchment(origins: DataFrame, centres: DataFrame, shapes: DataFrame) ->
 def travel_times(origins: DataFrame, network: Network, tracts: DataFrame) -> DataFrame:
     """Door-to-door `travel_sec` from each origin to each tract centre in reach, in any metro."""
     rules = network.rules
-    starts = materialize(_visited_places(origins, network), "visited-places")
-    radius_m = rules.budget_sec * rules.walk_m_per_sec + 1
+    time_left = f"{rules.deadline_sec} - first_sec"
+    radius_m = f"{float(rules.walk_m_per_sec)}D * ({time_left}) + 1"
+    cell_m = 2 * rules.budget_sec * rules.walk_m_per_sec
     targets = lookup_table(at_centroids(tracts, "geoid"), "tract-centres")
     walks = (
-        within_distance(targets, starts, radius_m, 2 * radius_m, dense=True)
+        within_distance(_visited_places(origins, network), targets, radius_m, cell_m, dense=True)
         .withColumn("walk_sec", walk_seconds("distance_m", rules.walk_m_per_sec))
         .where(f"first_sec + walk_sec <= {rules.deadline_sec}")
         .selectExpr("metro_key", "geoid", "is_origin", "walk_sec", "inline(arrays_zip(facility_id, arrival_sec))")
@@ -174,14 +174,19 @@ def population_near_service(tracts: DataFrame, metros: DataFrame, network: Netwo
     return shares.select("metro_key", "tracts_near", "population_near", share)
 
 
+def _arrivals(walks: DataFrame, network: Network) -> DataFrame:
+    rules = network.rules
+    return earliest_arrivals(first_labels(walks, rules), network.calls, network.changes, TRAVELLER, rules.max_rides)
+
+
 def _visited_places(origins: DataFrame, network: Network) -> DataFrame:
-    """Each origin and each stop reached, once, with arrays of who gets there when, and the `first_sec` of those.
+    """Each origin and each stop reached, with arrays of who gets there when, and the `first_sec` of those.
 
-    A last walk is thus shuffled and measured once per stop, however many origins reach it.
+    Arrivals are packed as they leave the search, so they are never sorted or shuffled one by one, and the origins of
+    a row share its last walks. A stop can come in several rows, and none grows with the number of its visitors.
     """
-    place = ["metro_key", "lon", "lat"]
-    visits = F.expr("sort_array(collect_list(struct(facility_id, arrival_sec))) AS visits")
-    stops = search(first_walks_of_search(origins, network), network).groupBy("stop_no", *place).agg(visits)
-    at_stops = stops.selectExpr(*place, "visits.facility_id", "visits.arrival_sec", "false AS is_origin")
+    place, visit = ["metro_key", "lon", "lat"], ["facility_id", "arrival_sec"]
+    visits = packed_pieces(_arrivals(first_walks_of_search(origins, network), network), ["stop_no"], visit)
+    at_stops = visits.join(network.stops, "stop_no").selectExpr(*place, *visit, "false AS is_origin")
     at_origins = origins.selectExpr(*place, "array(facility_id)", f"array({network.rules.depart_sec})", "true")
     return at_stops.union(at_origins).withColumn("first_sec", F.array_min("arrival_sec"))

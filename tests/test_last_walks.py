@@ -1,7 +1,10 @@
 """Walks from the stops reached to tracts, on a feed and tracts that are made up for the test."""
 
+from dataclasses import replace
+
 from swimshed.plans.reach import travel_times
 from swimshed.sources.schemas import SHAPE_TYPE
+from swimshed.workspace import materialize
 from tests.shapes import box
 from tests.support import tuples
 from tests.test_routing import METRE, network_of
@@ -19,3 +22,19 @@ def test_a_stop_that_many_pools_reach_is_not_copied_for_each_of_them(spark, conf
         times = tuples(travel_times(origins, network, tracts), "facility_id", "travel_sec", "walk_only")
     assert times == [(pool, 1840, False) for pool in range(300)]
     assert moved.most_rows <= 300 * 30
+
+
+def test_arrivals_are_not_shuffled_one_by_one_on_their_way_to_the_tracts(spark, configure):
+    stops = {f"s{place}": (2000 * place, 0) for place in range(30)}
+    network = network_of(spark, stops, {"line": " ".join(f"s{place} 18:{max(place, 1):02}" for place in range(30))})
+    origins = spark.range(300).selectExpr("'m' AS metro_key", "id AS facility_id", "1e-4 AS lon", "1e-4 AS lat")
+    centres = {"just in time": 59_859.5, "too late": 59_860.5}
+    shapes = [(name, [[box((x - 1) * METRE, -METRE, (x + 1) * METRE, METRE)]]) for name, x in centres.items()]
+    tracts = spark.createDataFrame(shapes, f"geoid string, shape {SHAPE_TYPE}")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "4000")
+    network = replace(network, stops=materialize(network.stops, "stops"))
+    with shuffled(spark) as moved:
+        times = tuples(travel_times(origins, network, tracts), "facility_id", "geoid", "travel_sec")
+    assert times == [(pool, "just in time", 3600) for pool in range(300)]
+    assert moved.most_rows < 3000
