@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 
 from swimshed.kernels.rides import Labels, Legs, Links, journeys, travel
 from swimshed.kernels.rings import nest
-from swimshed.operators.grid import CELL, in_own_cell
+from swimshed.operators.grid import CELL, in_own_cell, in_reached_cells
 from swimshed.operators.joins import join_crowded, thinned_by_number
 from swimshed.operators.overlay import key_run_starts
 from swimshed.workspace import materialize, reads_little, spread
 
 _DISTRICT_M = 40_000
 _DISTRICT_SHIFT = 32
+_DISTRICT_OF_CELL = "shiftleft(cell_lat, 16) + cell_lon"
 _TRAVELLERS_PER_GROUP = 1024
 _MAX_LABELS = 2_000_000
 _LEG_NAMES = ["feed_id", "stop_id", "trip_id"]
@@ -43,7 +44,7 @@ _LEGS = "array<struct<kind:string,feed_id:string,stop_id:string,trip_id:string,s
 
 def with_stop_numbers(stops: DataFrame) -> DataFrame:
     """Add a unique `stop_no` whose high bits name the district that the stop's `lon` and `lat` lie in."""
-    district = F.shiftleft(F.expr("shiftleft(cell_lat, 16) + cell_lon"), _DISTRICT_SHIFT)
+    district = F.shiftleft(F.expr(_DISTRICT_OF_CELL), _DISTRICT_SHIFT)
     place = F.row_number().over(Window.partitionBy(*CELL).orderBy(*stops.columns))
     return in_own_cell(stops, _DISTRICT_M).withColumn("stop_no", district + place).drop(*CELL)
 
@@ -57,12 +58,14 @@ def earliest_arrivals(
     *,
     trips: DataFrame | None = None,
     stops: DataFrame | None = None,
+    scouted: DataFrame | None = None,
 ) -> DataFrame:
     """Each traveller's earliest `arrival_sec` at every stop in reach, and the fewest `rides` for it.
 
     One of the `changes` may follow each ride but the last allowed one. With `max_rides` None, the search
     goes on until another ride improves nothing. Stops should be numbered by `with_stop_numbers`.
     `trips` hold further columns of the calls by `trip_no`, and `stops` the ids of each `stop_no`.
+    Given `scouted` from `district_timetables`, whose bounds the starts must keep, no scouts are sent out again.
     """
     keys, group = [*traveller, "deadline_sec"], ["district", "salt"]
     district = F.shiftright(F.min("stop_no").over(Window.partitionBy(*keys)), _DISTRICT_SHIFT)
@@ -70,10 +73,14 @@ def earliest_arrivals(
     salts = F.greatest(F.ceil(F.approx_count_distinct(F.xxhash64(*keys)) / _TRAVELLERS_PER_GROUP), F.lit(1))
     districts = placed.groupBy("district").agg(salts.alias("salts"), F.max("deadline_sec").alias("deadline_sec"))
     districts = materialize(districts, "districts")
-    scouts = placed.groupBy("district", "stop_no").agg(F.min("arrival_sec").alias("arrival_sec"))
     scout = ["district", "salts"]
-    boarded = _boarded_trips(scouts.join(districts, "district"), calls, changes, scout, max_rides)
-    nearby = _packed_timetables(boarded, calls, changes, scout, trips, stops)
+    if scouted is None:
+        scouts = placed.groupBy("district", "stop_no").agg(F.min("arrival_sec").alias("arrival_sec"))
+        boarded = _boarded_trips(scouts.join(districts, "district"), calls, changes, scout, max_rides)
+        nearby = _packed_timetables(boarded, calls, changes, scout, trips, stops)
+    else:
+        # The globe has only so many districts.
+        nearby = scouted.join(F.broadcast(districts.select(*scout)), "district")
     copies = nearby.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
     dealt = placed.join(districts.drop("deadline_sec"), "district")
     dealt = dealt.withColumn("salt", F.pmod(F.xxhash64(*keys), "salts")).drop("salts")
@@ -84,6 +91,27 @@ def earliest_arrivals(
     return travellers.cogroup(timetables).applyInArrow(lambda own, local: _search(own, local, keys, max_rides), schema)
 
 
+def district_timetables(
+    stops: DataFrame,
+    calls: DataFrame,
+    changes: DataFrame,
+    max_rides: int | None,
+    seconds: tuple[int, int],
+    apart_m: float,
+) -> DataFrame:
+    """Store, packed by district, all that any traveller starting there could use, for many searches to share.
+
+    That holds for journeys within the span of `seconds` whose starting stops lie at most `apart_m` from each other.
+    """
+    settled = stops.select(F.shiftright("stop_no", _DISTRICT_SHIFT).alias("district")).distinct()
+    scouts = in_reached_cells(stops, apart_m, _DISTRICT_M).selectExpr(
+        f"{_DISTRICT_OF_CELL} AS district", "stop_no", f"{seconds[0]} AS arrival_sec", f"{seconds[1]} AS deadline_sec"
+    )
+    scouts = materialize(scouts.join(F.broadcast(settled), "district"), "scouts")
+    boarded = _boarded_trips(scouts, calls, changes, ["district"], max_rides)
+    return materialize(_packed_timetables(boarded, calls, changes, ["district"], None, None), "district-timetables")
+
+
 def alightings(labels: DataFrame, calls: DataFrame, traveller: Sequence[str]) -> DataFrame:
     """Every call at which a traveller can get off by the deadline after one more ride.
 

@@ -60,6 +60,7 @@ class Network:
 
     `stops` and `trips` give each a number, `stop_no` or `trip_no`. The large tables, `calls` and walking
     `changes`, hold only numbers, which makes them several times cheaper to join and shuffle.
+    A network that is searched again and again can also keep its timetables `scouted` by district.
     """
 
     rules: TravelRules
@@ -67,6 +68,7 @@ class Network:
     trips: DataFrame
     calls: DataFrame
     given_changes: DataFrame | None = None
+    scouted: DataFrame | None = None
 
     @property
     def served_stops(self) -> DataFrame:

@@ -6,6 +6,7 @@ Origins are rows of `pools_by_metro` with a point. Walks are straight lines.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from swimshed.functions.sphere import walk_seconds
 from swimshed.operators.discs import union_of_discs
 from swimshed.operators.packing import packed_pieces
 from swimshed.operators.proximity import near_any, within_distance
-from swimshed.operators.routing import earliest_arrivals
+from swimshed.operators.routing import district_timetables, earliest_arrivals
 from swimshed.plans.census import at_centroids, group_sums, metro_totals
 from swimshed.plans.network import Network, TravelRules
 from swimshed.plans.pools import ORIGIN
@@ -32,8 +33,7 @@ _QUANTILE_ACCURACY = 1000
 
 def walk_access(origins: DataFrame, stops: DataFrame, rules: TravelRules) -> DataFrame:
     """The stops of its own metro within the first walk of each origin, and the time of arrival."""
-    limit_sec = min(rules.first_walk_sec, rules.budget_sec)
-    radius_m = (limit_sec + 1) * rules.walk_m_per_sec
+    limit_sec, radius_m = _first_walk_limits(rules)
     return (
         within_distance(origins.select(*ORIGIN, "lon", "lat"), stops, radius_m, radius_m, ["metro_key"])
         .withColumn("walk_sec", walk_seconds("distance_m", rules.walk_m_per_sec))
@@ -65,6 +65,15 @@ def search(walks: DataFrame, network: Network) -> DataFrame:
     return _arrivals(walks, network).join(network.stops, "stop_no")
 
 
+def for_many_searches(network: Network) -> Network:
+    """The network with all work done that does not depend on the origins, so that no search joins its calls again."""
+    rules, changes = network.rules, network.changes
+    _, radius_m = _first_walk_limits(rules)
+    seconds = rules.depart_sec, rules.deadline_sec
+    scouted = district_timetables(network.stops, network.calls, changes, rules.max_rides, seconds, 2 * radius_m)
+    return replace(network, given_changes=changes, scouted=scouted)
+
+
 def reached_stops(origins: DataFrame, network: Network) -> DataFrame:
     """The earliest `arrival_sec` at each stop in reach of each origin, and the fewest `rides` for it."""
     return search(first_walks_of_search(origins, network), network).select(*ORIGIN_STOP, "arrival_sec", "rides")
@@ -174,9 +183,15 @@ def population_near_service(tracts: DataFrame, metros: DataFrame, network: Netwo
     return shares.select("metro_key", "tracts_near", "population_near", share)
 
 
+def _first_walk_limits(rules: TravelRules) -> tuple[int, float]:
+    """The most seconds that a first walk may take, and a distance that none exceeds."""
+    limit_sec = min(rules.first_walk_sec, rules.budget_sec)
+    return limit_sec, (limit_sec + 1) * rules.walk_m_per_sec
+
+
 def _arrivals(walks: DataFrame, network: Network) -> DataFrame:
-    rules = network.rules
-    return earliest_arrivals(first_labels(walks, rules), network.calls, network.changes, TRAVELLER, rules.max_rides)
+    starts, max_rides = first_labels(walks, network.rules), network.rules.max_rides
+    return earliest_arrivals(starts, network.calls, network.changes, TRAVELLER, max_rides, scouted=network.scouted)
 
 
 def _visited_places(origins: DataFrame, network: Network) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swimshed.plans.network import Network
 from swimshed.plans.pools import ORIGIN, located, pools_by_metro
-from swimshed.plans.reach import reached_stops
+from swimshed.plans.reach import for_many_searches, reached_stops
 from swimshed.sources.schemas import STOP, typed
 from swimshed.streaming.job import StreamingJob
 from swimshed.workspace import materialize
@@ -36,8 +34,8 @@ class PoolRouting(StreamingJob):
 
     def __init__(self, metros: DataFrame, network: Network, output: str):
         super().__init__(metros.sparkSession, output)
-        # Left to the first batch, the changes would be stored in its scratch space and end with it.
-        self.metros, self.network = metros, replace(network, given_changes=network.changes)
+        # Left to the first batch, the shared tables would be stored in its scratch space and end with it.
+        self.metros, self.network = metros, for_many_searches(network)
         self.reached = self.table("reached", REACHED, partition_by=["metro_key"])
         self.pools = self.table("pools", POOLS)
 
