@@ -2,7 +2,8 @@
 
 Calls are packed into stretches of at most 1,024 sequence numbers. Copies vanish before the shuffle, a
 trip's key travels once and not with every call, and no row can outgrow a task however long a trip is.
-They are shuffled once, by trip, and all that concerns a whole trip is worked out where they land.
+They are shuffled once, by trip, and all that concerns a whole trip is worked out where they land. That takes
+several sorts, so the number of tasks follows the size of the input and the sorts need not spill.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from swimshed.functions.gtfs import clock_seconds
 from swimshed.operators.packing import packed_pieces
 from swimshed.sources.schemas import TRIP
-from swimshed.workspace import spread
+from swimshed.workspace import spread, tasks_to_sort
 
 _STRETCH = [*TRIP, "stretch"]
 _STRETCH_BITS = 10
@@ -36,10 +37,12 @@ def stretches(stop_times: DataFrame, trips: DataFrame | None = None) -> DataFram
     })
     times = {"arrival_sec": F.coalesce("arrives", "departs"), "dwell_sec": F.expr("zeroifnull(departs - arrives)")}
     values = ["stop_sequence", "stop_id", *times]
-    pieces = spread(packed_pieces(parsed.withColumns(times), _STRETCH, values).where(has_trip).drop("copies"), *TRIP)
+    pieces = packed_pieces(parsed.withColumns(times), _STRETCH, values).where(has_trip).drop("copies")
+    tasks = tasks_to_sort(stop_times)
+    pieces = spread(pieces, *TRIP, min_tasks=tasks)
     if trips is not None:
         # Packed rows are far wider than the planner assumes; it must not pick them for a broadcast.
-        pieces = pieces.join(spread(trips, *TRIP).hint("shuffle_hash"), TRIP)
+        pieces = pieces.join(spread(trips, *TRIP, min_tasks=tasks).hint("shuffle_hash"), TRIP)
     calls = """transform(stop_sequence, (number, at) -> named_struct(
         'stop_sequence', number, 'stop_id', stop_id[at],
         'arrival_sec', arrival_sec[at], 'departure_sec', arrival_sec[at] + dwell_sec[at]))"""

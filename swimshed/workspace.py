@@ -22,6 +22,8 @@ Result = TypeVar("Result")
 _MAX_BROADCAST_ROWS = 3_000_000
 _FILES_PER_CORE = 16
 _LARGE_FILES_PER_CORE = 0.5
+_STORED_BYTES_PER_SORT = 4 << 20
+_UNKNOWN_BYTES = 2**63 - 1
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -90,9 +92,7 @@ def lookup_table(rows: DataFrame, label: str) -> DataFrame:
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether all that the rows are made from is under `spark.sql.autoBroadcastJoinThreshold`."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
-    return sum(sizes) <= _broadcast_limit(rows.sparkSession)
+    return sum(_source_bytes(rows)) <= _broadcast_limit(rows.sparkSession)
 
 
 def broadcast_room(spark: SparkSession, row_bytes: int) -> int:
@@ -113,12 +113,17 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         return [future.result() for future in started]
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+def spread(rows: DataFrame, *keys: str | Column, min_tasks: int = 1) -> DataFrame:
     """Hash rows over all tasks ahead of work that costs far more than its bytes suggest.
 
     The task count is explicit because adaptive execution would merge such partitions by size.
     """
-    return rows.repartition(_task_count(rows.sparkSession), *keys)
+    return rows.repartition(max(_task_count(rows.sparkSession), min_tasks), *keys)
+
+
+def tasks_to_sort(rows: DataFrame) -> int:
+    """Enough tasks for each to sort its share in memory, where rows take dozens of times their room in Parquet."""
+    return sum(size for size in _source_bytes(rows) if size < _UNKNOWN_BYTES) // _STORED_BYTES_PER_SORT + 1
 
 
 def spread_if_few_files(rows: DataFrame, key: str) -> DataFrame:
@@ -141,6 +146,11 @@ def _task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(key))
 
 
+def _source_bytes(rows: DataFrame) -> list[int]:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size())]
+
+
 def _is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 

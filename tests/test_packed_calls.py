@@ -5,6 +5,7 @@ import random
 import pytest
 
 from swimshed.plans import audits, timetable
+from swimshed.plans.trips import stretches
 from swimshed.workspace import materialize
 from tests.support import tuples
 from tests.test_routing import DAY, feeds_of
@@ -44,6 +45,19 @@ def test_scattered_calls_and_their_copies_make_one_trip(scrambled_feeds):
     assert calls == [(trip, place, 29) for trip in ("t1", "t2") for place in range(30)]
 
 
+def test_a_larger_timetable_does_not_give_each_task_more_to_sort(spark, configure):
+    def most_trips_in_a_task(count):
+        trip = "'m' AS metro_key", "'f' AS feed_id", "string(id div 20) AS trip_id", "int(id % 20) AS stop_sequence"
+        call = "sha2(string(id), 512) AS stop_id", "'8:00:00' AS arrival_time", "'8:00:00' AS departure_time"
+        packed = stretches(materialize(spark.range(20 * count).selectExpr(*trip, *call), "calls"))
+        sizes = packed.select("trip_id").rdd.glom().map(len).collect()
+        assert sum(sizes) == count
+        return max(sizes)
+
+    configure("spark.sql.shuffle.partitions", "1")
+    assert most_trips_in_a_task(6000) < 1.5 * most_trips_in_a_task(1500)
+
+
 def test_the_feed_audit_shuffles_trips_and_not_calls(spark, long_feeds):
     with shuffled(spark) as moved:
         assert tuples(audits.feed_issues(long_feeds), "issue", "occurrences").count(("repeated_call", 1)) == 1
