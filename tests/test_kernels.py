@@ -132,3 +132,15 @@ def test_discs_that_touch_or_nearly_coincide_are_left_to_an_overlay(step):
     centre, radius, starts = 20 + 0j + step * np.arange(50), np.full(50, 0.01), np.array([0])
     outlined, drawn = (draw(centre, radius, starts, 32) for draw in (outline_discs, draw_discs))
     assert all(np.array_equal(*arrays) for arrays in zip(outlined, drawn))
+
+
+def test_a_dense_crowd_of_discs_is_outlined_without_an_overlay():
+    random = np.random.default_rng(5)
+    centre = random.uniform(20, 20.01, 512) + 1j * random.uniform(45, 45.01, 512)
+    radius = random.uniform(0.0199, 0.02, 512)
+    outline = outline_discs(centre, radius, np.array([0]), 32)
+    union = draw_discs(centre, radius, range(512), 32)
+    for _ in range(3):
+        (union,) = covered(union._replace(row=union.row // 8))
+    assert not outline.row.any() and len(outline.points) == len(union.points)
+    assert outline.areas() == pytest.approx(union.areas(), rel=1e-9)
